@@ -1,0 +1,16 @@
+"""Look at any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below `folder` that match the glob `pattern`; none if the folder is absent."""
+    context = spark.sparkContext
+    literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)
+    glob = context._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
+    statuses = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
+    return sorted(status.getPath().toString() for status in statuses or [])
