@@ -18,10 +18,11 @@ def _parse_day(text: str) -> date:
     return date(*map(int, text.split("-")))
 
 
-def _zone_info(zone: str) -> ZoneInfo:
+def check_zone(zone: str) -> str:
+    """Return `zone` if it is exactly an IANA name, else raise."""
     if zone not in zone_names():
         raise ValueError(f"{zone!r} is not an IANA time zone name")
-    return ZoneInfo(zone)
+    return zone
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,14 @@ class Period:
     zone: str = DEFAULT_ZONE
 
     def __post_init__(self) -> None:
-        _zone_info(self.zone)
+        check_zone(self.zone)
         if self.start > self.end:
             raise ValueError(f"the period is reversed: {self.start} is after {self.end}")
 
     @classmethod
     def parse(cls, start: str, end: str | None = None, zone: str = DEFAULT_ZONE) -> Period:
         """Read dates such as `2018-11-05` or `2018-11-5`. Without `end` the period runs through today."""
-        last = _parse_day(end) if end else datetime.now(_zone_info(zone)).date()
+        last = _parse_day(end) if end else datetime.now(ZoneInfo(check_zone(zone))).date()
         return cls(_parse_day(start), last, zone)
 
     @property

@@ -22,8 +22,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns, types and rows, repeats included. Even doubles must be equal to the last bit."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Require the same columns, types and rows, with doubles equal to the last bit; return the row count."""
     with connect(data_dir) as connection:
         connection.register("delivered", result.toArrow())
         columns = [f'"{name}"' + f'::TIMESTAMP AS "{name}"' * (kind == "timestamp") for name, kind in result.dtypes]
@@ -34,3 +34,4 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         surplus = connection.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL LIMIT 5").fetchall()
         missing = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL LIMIT 5").fetchall()
         assert not surplus and not missing, f"surplus rows: {surplus}\nmissing rows: {missing}"
+        return len(actual)
