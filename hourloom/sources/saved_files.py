@@ -7,6 +7,8 @@ the file. An unusable document raises; it never passes for an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from hourloom.sources.schemas import TABLES
 _ORIGIN = ["file", "block", "line"]
 
 
-def _read_documents(spark: SparkSession, path: str, lines: bool) -> DataFrame:
+def _good_documents(spark: SparkSession, path: str, lines: bool, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     documents = spark.read.text(path, wholetext=not lines).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -27,27 +29,26 @@ def _read_documents(spark: SparkSession, path: str, lines: bool) -> DataFrame:
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
     )
-    return documents.where(F.trim("body") != "") if lines else documents
-
-
-def _all_good(checked: DataFrame) -> DataFrame:
-    checked = materialize(checked.drop("body"))
+    checked = materialize(check(documents.where(F.trim("body") != "") if lines else documents).drop("body"))
     failure = payloads.rejected(checked).first()
     if failure:
         raise ValueError(f"{failure['file']} holds an unusable document: {failure['reason']}")
+    # Spark gives no row at all for a file of zero bytes.
+    if not lines and checked.count() < len(documents.inputFiles()):
+        raise ValueError(f"{path} includes an empty file")
     return checked
 
 
 def scan_teams(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
     """Team listings as `rosters`. They name no account, so `account_id` is the document's rank."""
-    checked = _all_good(payloads.check_team_responses(_read_documents(spark, path, lines)))
+    checked = _good_documents(spark, path, lines, payloads.check_team_responses)
     rosters = payloads.response_rosters(checked, *_ORIGIN, "fetched_at")
     return scan(rosters, [], _ORIGIN, account_id=count_before()).select(*TABLES["rosters"].names)
 
 
 def scan_time_entries(spark: SparkSession, path: str, team_id: str, lines: bool = False) -> DataFrame:
     """One team's entry responses as `time_entries`."""
-    checked = _all_good(payloads.check_entry_responses(_read_documents(spark, path, lines)))
+    checked = _good_documents(spark, path, lines, payloads.check_entry_responses)
     entries = payloads.response_raw_entries(checked, *_ORIGIN, "fetched_at").drop("item")
     numbered = scan(entries, [], [*_ORIGIN, "item_pos"], entry_pos=count_before())
     return numbered.withColumn("team_id", F.lit(team_id)).select(*TABLES["time_entries"].names)
@@ -55,6 +56,6 @@ def scan_time_entries(spark: SparkSession, path: str, team_id: str, lines: bool
 
 def scan_tasks(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
     """Maps from task id to document as `task_docs`; a later snapshot's documents are the current ones."""
-    checked = _all_good(payloads.check_task_snapshots(_read_documents(spark, path, lines)))
+    checked = _good_documents(spark, path, lines, payloads.check_task_snapshots)
     docs = payloads.snapshot_task_docs(checked, *_ORIGIN, "fetched_at")
     return scan(docs, [], [*_ORIGIN, "task_key"], doc_pos=count_before()).select(*TABLES["task_docs"].names)
