@@ -1,8 +1,8 @@
-"""Accept a column by name or as an expression, as Spark's own functions do."""
+"""Helpers for handling columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -11,3 +11,12 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly value that must be computed only once per row.
+
+    Spark copies a projected expression into every filter that it pushes below it, once per mention. It
+    pushes no filter through the generator that makes a column, so the value is exploded from an array of one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
 
-from hourloom.functions.columns import ColumnOrName, as_column
+from hourloom.functions.columns import ColumnOrName, as_column, with_computed
 from hourloom.functions.numbers import parse_user_id
 
 _WHITE_SPACE = " \t\r\n"
@@ -29,9 +29,8 @@ def with_json_object(rows: DataFrame, name: str, text: ColumnOrName) -> DataFram
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     opens_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    # Filters are not pushed through a generator, so no later filter parses the text a second time.
-    parsed_once = rows.withColumn(name, F.explode(F.array(F.when(opens_object, framed))))
-    return parsed_once.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+    parsed = rows.withColumn(name, F.when(opens_object, framed))
+    return with_computed(parsed, name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def field(value: ColumnOrName, name: str) -> Column:

@@ -16,13 +16,14 @@ INTEGER_DIGITS = 13
 LARGEST_INTEGER = 10**INTEGER_DIGITS - 1
 
 
-def parse_integer(text: ColumnOrName) -> Column:
-    """An optional minus and 1 to 13 ASCII digits as a number; anything else is null.
+def is_integer(text: ColumnOrName) -> Column:
+    """Whether text is an optional minus and 1 to 13 ASCII digits. A cast would also take `+5` and ` 5 `."""
+    return as_column(text).rlike(rf"\A-?[0-9]{{1,{INTEGER_DIGITS}}}\z")
 
-    A plain cast would also take `+5` and ` 5 `, which the service never sends for a sound entry.
-    """
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A-?[0-9]{{1,{INTEGER_DIGITS}}}\z"), text.cast("long"))
+
+def parse_integer(text: ColumnOrName) -> Column:
+    """Text as a number, null unless `is_integer`."""
+    return F.when(is_integer(text), as_column(text).cast("long"))
 
 
 def parse_user_id(text: ColumnOrName) -> Column:

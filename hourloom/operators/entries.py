@@ -11,20 +11,26 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.columns import ColumnOrName
 from hourloom.functions.json_values import decode, with_json_object
-from hourloom.functions.numbers import INTEGER_DIGITS, hours, parse_integer
+from hourloom.functions.numbers import INTEGER_DIGITS, hours, is_integer, parse_integer
 from hourloom.sources.schemas import BLOCKED_TASK, ID_AND_NAME
 
 # Most tasks arrive in exactly this form, without escapes. Matching it takes a third of a parser's time.
 _PLAIN_TASK = r'\A\{"id":"([^"\\\x00-\x1f]++)","name":"[^"\\\x00-\x1f]*+"\}\z'
 
 
-def with_times(raw: DataFrame) -> DataFrame:
-    """Add `start_ms`, `end_ms` and `duration_ms` (null unless integers), `user_id` and `user_name`."""
+def with_times(raw: DataFrame, required: bool = False) -> DataFrame:
+    """Add `start_ms`, `end_ms` and `duration_ms` (null unless integers), `user_id` and `user_name`.
+
+    With `required`, rows without a start or a duration are left out, at one check of each text.
+    """
+    if required:
+        raw = raw.where(is_integer("time_start") & is_integer("time_duration"))
+    number = (lambda text: F.col(text).try_cast("long")) if required else parse_integer
     return raw.withColumns(
         {
-            "start_ms": parse_integer("time_start"),
+            "start_ms": number("time_start"),
             "end_ms": parse_integer("time_end"),
-            "duration_ms": parse_integer("time_duration"),
+            "duration_ms": number("time_duration"),
             "user_id": F.col("assignee.id"),
             "user_name": F.col("assignee.username"),
         }
@@ -59,14 +65,17 @@ def drop_blocked(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("task") != BLOCKED_TASK)
 
 
+def named_tasks(raw: DataFrame) -> DataFrame:
+    """The raw rows that name a task, whatever their times."""
+    return with_task(drop_blocked(raw)).where(F.col("task_id").isNotNull())
+
+
 def reportable_entries(raw: DataFrame) -> DataFrame:
     """The entries that reports count: those with a task id, a start and a duration.
 
     Repeated deliveries and negative durations (running timers) stay.
     """
-    return flatten_entries(drop_blocked(raw)).where(
-        F.col("start_ms").isNotNull() & F.col("duration_ms").isNotNull() & F.col("task_id").isNotNull()
-    )
+    return named_tasks(with_times(raw, required=True))
 
 
 def timed_entries(raw: DataFrame) -> DataFrame:
@@ -74,9 +83,7 @@ def timed_entries(raw: DataFrame) -> DataFrame:
 
     They have a user id, a start and a positive duration; `end_ms` is start plus duration.
     """
-    entries = with_times(raw).where(
-        F.col("user_id").isNotNull() & F.col("start_ms").isNotNull() & (F.col("duration_ms") > 0)
-    )
+    entries = with_times(raw, required=True).where(F.col("user_id").isNotNull() & (F.col("duration_ms") > 0))
     return entries.withColumn("end_ms", F.col("start_ms") + F.col("duration_ms"))
 
 
@@ -100,7 +107,7 @@ def filter_period(raw: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """Keep the entries that start from `from_ms` through `to_ms`."""
     if from_ms >= 0 and len(str(from_ms)) == len(str(to_ms)) == INTEGER_DIGITS:
         # Numbers of full width sort like their text, and a filter on the stored text skips Parquet row groups.
-        raw = raw.where(F.col("time_start").between(str(from_ms), str(to_ms)))
+        return raw.where(F.col("time_start").between(str(from_ms), str(to_ms)) & is_integer("time_start"))
     return raw.where(parse_integer("time_start").between(from_ms, to_ms))
 
 
@@ -115,11 +122,6 @@ def in_hours(totals: DataFrame) -> DataFrame:
     return totals.withColumn("hours", hours("duration_ms")).drop("duration_ms")
 
 
-def named_tasks(raw: DataFrame) -> DataFrame:
-    """The raw rows that name a task, whatever their times."""
-    return with_task(drop_blocked(raw)).where(F.col("task_id").isNotNull())
-
-
 def distinct_tasks(raw: DataFrame) -> DataFrame:
     """Each named task once, under the last name seen, with its numbers of `names` and `entries`."""
     per_name = (

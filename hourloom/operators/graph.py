@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.joins import skew_join, with_group_values
-from hourloom.session import stage
+from hourloom.session import materialize
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stage(links.where(F.col("a") != F.col("b")).distinct())
+    return materialize(links.where(F.col("a") != F.col("b")).distinct())
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not levels or not links.isEmpty():
         ends = F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "candidate")
         choice = F.min_by("candidate", F.xxhash64(F.lit(len(levels)), "candidate"))
-        leaders = stage(links.select(ends).groupBy("node").agg(choice.alias("leader")))
+        leaders = materialize(links.select(ends).groupBy("node").agg(choice.alias("leader")))
         links = _distinct_links(_relabel(_relabel(links, "a", leaders), "b", leaders))
         levels.append(leaders)
     # Composed from the last, smallest level back to the first.
@@ -55,14 +55,14 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     is_open = F.col("is_open")
     onward = pointers.select(F.col("node").alias("target"), F.lit(True).alias("is_open"))
     paths = skew_join(pointers, onward, ["target"]).fillna({"is_open": False})
-    paths = stage(paths.withColumn("hops", F.lit(1).cast("long")))
+    paths = materialize(paths.withColumn("hops", F.lit(1).cast("long")))
     open_before, open_now = None, paths.where(is_open).count()
     while open_now and open_now != open_before:
         ahead = paths.select(F.col("node").alias("target"), F.struct("target", "is_open", "hops").alias("ahead"))
         extended = skew_join(paths.where(is_open), ahead, ["target"], "inner").select(
             "node", "ahead.target", "ahead.is_open", (F.col("hops") + F.col("ahead.hops")).alias("hops")
         )
-        paths = stage(paths.where(~is_open).unionByName(extended))
+        paths = materialize(paths.where(~is_open).unionByName(extended))
         open_before, open_now = open_now, paths.where(is_open).count()
     return paths.select(
         "node", F.when(~is_open, F.col("target")).alias("end"), F.when(~is_open, F.col("hops")).alias("hops")
@@ -105,14 +105,14 @@ def subtree_totals(forest: DataFrame) -> DataFrame:
     reached nodes stops shrinking hang on a loop. The reached ones are the loop, which is known by its
     lowest node, and each of them gets the total of all that hang on it.
     """
-    own = stage(forest.withColumn("nodes", F.lit(1).cast("long")))
+    own = materialize(forest.withColumn("nodes", F.lit(1).cast("long")))
     state = own.select("node", "nodes", "weight", F.col("parent").alias("ancestor"), F.col("node").alias("lowest"))
     is_climbing = F.col("ancestor").isNotNull()
     settled: list[DataFrame] = []
     reached_before = None
     while True:
         settled.append(state.where(~is_climbing))
-        state = stage(_double_reach(state.where(is_climbing)))
+        state = materialize(_double_reach(state.where(is_climbing)))
         climbing, reached, lowered = state.agg(F.count("ancestor"), F.count("reached"), F.count_if("lowered")).first()
         if not climbing or (reached == reached_before and not lowered):
             break

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.joins import skew_join
-from hourloom.session import materialize
+from hourloom.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
 _PIECES = MAX_EDITS + 1
@@ -58,7 +58,9 @@ def _without(text: Column, position: str) -> Column:
 
 
 def _deletion_keys(names: DataFrame) -> DataFrame:
-    cuts = names.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("name")))).withColumn(
+    # Few bytes go in and hundreds of keys a name come out, so adaptive execution must not merge the tasks.
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "scope", "name")
+    cuts = spread.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("name")))).withColumn(
         "earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0))))
     )
     remainder = _without(_without(F.col("name"), "later"), "earlier")
@@ -79,7 +81,7 @@ def near_names(names: DataFrame) -> DataFrame:
     keys = materialize(skew_join(keys, blocks, ["scope", "key"], "inner"))
 
     sparse = keys.where(~F.col("is_crowded"))
-    crowded = _deletion_keys(keys.where("is_crowded").select("scope", "name").distinct())
+    crowded = materialize(_deletion_keys(keys.where("is_crowded").select("scope", "name").distinct()))
     candidates = _sharing_a_key(sparse, sparse.where("is_own")).union(_sharing_a_key(crowded, crowded))
     measured = candidates.withColumn("edits", F.levenshtein("name", "other", MAX_EDITS))
     return measured.where(F.col("edits") > 0).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions import clock
+from hourloom.functions.columns import with_computed
 from hourloom.functions.numbers import MINUTE_MS, parse_integer
 from hourloom.functions.text import TIMESHEET_KIND, report_name, task_report_kind
 from hourloom.operators.entries import in_hours, sum_time
@@ -35,17 +36,13 @@ def judge_requests(requests: DataFrame, rosters: DataFrame) -> DataFrame:
     teams = first_team(rosters).select("account_id", "team_id", F.array_size("members").alias("team_size"))
     today = clock.local_date(F.unix_millis("requested_at"), F.col("zone"))
     everyone = _is_blank("member_choice")
-    understood = (
-        skew_join(requests.distinct(), teams, ["account_id"])
-        # As a generator's output the zone is looked up once, not once more for each use in a later filter.
-        .withColumn("zone", F.explode(F.array(clock.parse_zone("time_zone"))))
-        .withColumns(
-            {
-                "first_day": clock.parse_day("start_text"),
-                "last_day": F.when(_is_blank("end_text"), today).otherwise(clock.parse_day("end_text")),
-                "member_no": F.when(everyone, EVERYONE).otherwise(parse_integer("member_choice")),
-            }
-        )
+    zoned = with_computed(skew_join(requests.distinct(), teams, ["account_id"]), "zone", clock.parse_zone("time_zone"))
+    understood = zoned.withColumns(
+        {
+            "first_day": clock.parse_day("start_text"),
+            "last_day": F.when(_is_blank("end_text"), today).otherwise(clock.parse_day("end_text")),
+            "member_no": F.when(everyone, EVERYONE).otherwise(parse_integer("member_choice")),
+        }
     )
     verdict = (
         F.when(F.col("zone").isNull(), "bad_zone")

@@ -9,7 +9,7 @@ from hourloom.operators.tasks import hours_as_booked
 from hourloom.plans.defaults import ZONE
 from hourloom.plans.inputs import Inputs
 from hourloom.session import materialize
-from hourloom.sinks.output import Output
+from hourloom.sinks.output import Output, in_file_order
 
 
 def project_weekly_statement(
@@ -18,7 +18,8 @@ def project_weekly_statement(
     """The client's weekly measurement per team and project, with hours to date, as a CSV folder per week."""
     data = Inputs(spark, data_dir)
     statement = materialize(dashboard.weekly_statement(data.entries(), data.tasks(), zone))
-    Output(spark, out_dir).write_csv("weekly_statements", statement, ["team_id", "project"], partition_by=["week_start"])
+    ordered = in_file_order(statement, "week_start", "team_id", "project")
+    Output(spark, out_dir).write_csv("weekly_statements", ordered, partition_by=["week_start"])
     return statement
 
 

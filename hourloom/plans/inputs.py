@@ -37,6 +37,10 @@ class Inputs(Tables):
         """The members of every account's first team, optionally only those with one number."""
         return select_members(self.read("rosters"), member_no)
 
+    def member_entries(self, period: Period) -> DataFrame:
+        """The single entries of first-team members, with their project."""
+        return with_project(filter_assignees(self.entries(period), self.members()), self.tasks())
+
     def member_time(self, period: Period | None, *detail: ColumnOrName) -> DataFrame:
         """The time of first-team members by user name, project and `detail`, summed before any join."""
         totals = sum_time(self.entries(period), "team_id", "user_id", "user_name", "task_id", *detail)

@@ -69,9 +69,7 @@ def entry_facts_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def period_entries(spark: SparkSession, data_dir: str, period: Period = BILLING_PERIOD) -> DataFrame:
     """The single entries behind a period's reports: unblocked, booked by a member, with their project."""
-    data = Inputs(spark, data_dir)
-    booked = tasks.with_project(members.filter_assignees(data.entries(period), data.members()), data.tasks())
-    return booked.select(
+    return Inputs(spark, data_dir).member_entries(period).select(
         "entry_pos", "team_id", "user_id", "user_name", "task_id", "task_name", "project", "start_ms", "duration_ms"
     )
 

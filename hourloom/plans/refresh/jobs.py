@@ -12,7 +12,7 @@ from hourloom.operators import members, refresh
 from hourloom.operators.tasks import list_history
 from hourloom.plans.defaults import ZONE
 from hourloom.plans.inputs import Inputs
-from hourloom.session import stage
+from hourloom.session import materialize
 from hourloom.sinks.output import Output
 from hourloom.sources import payloads
 
@@ -54,7 +54,7 @@ def task_dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     out.write_table("rejected_task_snapshots", payloads.rejected(snapshots))
     table = out.commit_table("current_tasks", TASK_SCHEMA, ["task_id"])
     table.create(data.tasks())
-    changes = stage(refresh.task_changes(table.read(), payloads.snapshot_task_docs(snapshots, "run_id")))
+    changes = materialize(refresh.task_changes(table.read(), payloads.snapshot_task_docs(snapshots, "run_id")))
     table.merge(changes)
     kinds = changes.select("task_id", "change_kind")
     return table.read().join(kinds, "task_id", "left").fillna({"change_kind": "unchanged"})
@@ -71,12 +71,12 @@ def restated_weekly_hours(
 ) -> DataFrame:
     """Update the published weekly totals with refetched entries, and return the person-weeks that changed."""
     data = Inputs(spark, data_dir)
-    stored = stage(refresh.stored_entries(data.raw_entries()).drop("description"))
-    updates = stage(refresh.refetched_entries(data.entry_responses()).drop("description"))
+    stored = materialize(refresh.stored_entries(data.raw_entries()).drop("description"))
+    updates = materialize(refresh.refetched_entries(data.entry_responses()).drop("description"))
     table = Output(spark, out_dir).commit_table("weekly_totals", WEEK_SCHEMA, ["week_start", "user_id"])
     table.create(refresh.weekly_totals(stored, zone))
     # Changes are measured from the first version, so that a repeat sets the same totals again.
-    restated = stage(refresh.restated_totals(table.read(before=1), stored, updates, zone))
+    restated = materialize(refresh.restated_totals(table.read(before=1), stored, updates, zone))
     table.merge(restated)
     return refresh.restatement_notice(restated)
 
@@ -91,6 +91,6 @@ def roster_changes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write the refreshed member table, and return who joined, left or was renamed in each first team."""
     data = Inputs(spark, data_dir)
     stored = data.read("rosters")
-    newest = stage(members.newest_rosters(payloads.response_rosters(data.team_responses(), "response_id", "account_id")))
+    newest = materialize(members.newest_rosters(payloads.response_rosters(data.team_responses(), "response_id", "account_id")))
     Output(spark, out_dir).write_table("members", members.number_members(members.refreshed_rosters(stored, newest)))
     return members.roster_changes(stored, newest)

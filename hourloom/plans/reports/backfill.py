@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.session import stage
+from hourloom.session import materialize
 from hourloom.sinks.output import Output
 
 
@@ -22,7 +22,7 @@ def backfill_weeks(
     week = F.col("week_start")
     # Lists of weeks are bounded by the calendar. As a literal filter they also reach below the aggregation.
     finished = [row.week_start for row in ledger.read().collect()]
-    pending = stage(rows.where(~week.isin(finished)).hint("rebalance", "week_start").sortWithinPartitions(week))
+    pending = materialize(rows.where(~week.isin(finished)).hint("rebalance", "week_start").sortWithinPartitions(week))
     weeks = sorted(row.week_start for row in pending.select(week).distinct().collect())
 
     steps = [weeks[first : first + weeks_per_step] for first in range(0, len(weeks), weeks_per_step)]

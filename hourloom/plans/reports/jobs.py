@@ -19,7 +19,7 @@ from hourloom.plans.reports.backfill import backfill_weeks
 from hourloom.plans.reports.period_run import run_period
 from hourloom.session import materialize
 from hourloom.sinks import person_files
-from hourloom.sinks.output import Output
+from hourloom.sinks.output import Output, in_file_order
 from hourloom.sources import payloads
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -59,7 +59,7 @@ def timesheet_by_start_instant(
 ) -> DataFrame:
     """Write and return every member's timesheet cells by exact start instant, with every midnight and totals."""
     out = Output(spark, out_dir).folder(f"instant_timesheets/{period}")
-    cells = materialize(timesheet.instant_cells(Inputs(spark, data_dir).member_time(period, "start_ms"), period))
+    cells = materialize(timesheet.instant_cells(Inputs(spark, data_dir).member_entries(period), period))
     person_files.write_people_index(out, cells, period)
     person_files.write_instant_timesheets(out, cells, period.zone)
     return cells
@@ -70,7 +70,8 @@ def task_report_export(
 ) -> DataFrame:
     """Write each member's numbered hours per project and task as CSV, and return what the files hold."""
     out = Output(spark, out_dir).folder(f"task_reports/{period}")
-    rows = reports.index_task_rows(reports.task_hours(Inputs(spark, data_dir).member_time(period, "task_name")))
+    booked = Inputs(spark, data_dir).member_time(period, "task_name")
+    rows = materialize(reports.index_task_rows(reports.task_hours(booked)))
     person_files.write_people_index(out, rows, period, lang)
     person_files.write_task_reports(out, rows)
     return person_files.read_task_reports(out)
@@ -83,7 +84,8 @@ def monthly_timesheet_export(
     data, out = Inputs(spark, data_dir), Output(spark, out_dir)
     booked = project_time(data.entries(), data.tasks(), "user_name", local_date("start_ms", zone).alias("work_date"))
     sheets = timesheet.monthly_timesheets(booked)
-    out.write_csv("monthly_timesheets", sheets, ["user_name", "is_total", "project"], partition_by=["month_start"])
+    ordered = in_file_order(sheets, "month_start", "user_name", "is_total", "project")
+    out.write_csv("monthly_timesheets", ordered, partition_by=["month_start"])
     return out.read_csv("monthly_timesheets", sheets.schema).select(*sheets.columns)
 
 
@@ -103,7 +105,7 @@ def member_task_report_english(
     rows = materialize(reports.task_hours(booked, "account_id").withColumn("file_name", file_name))
 
     out = Output(spark, out_dir).folder(f"member_task_reports/{period}_member-{member_no}")
-    out.write_csv("tasks", rows, ["account_id", "user_name", "project", "task"])
+    out.write_csv("tasks", in_file_order(rows, "account_id", "user_name", "project", "task"))
     out.write_table("accounts_without_member", accounts_lacking_member(data.read("rosters"), member_no))
     return rows
 
@@ -123,7 +125,7 @@ def project_summary_text(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write and return every person's hours and share per project as fixed-width lines of text."""
     data = Inputs(spark, data_dir)
     lines = materialize(reports.summary_lines(project_time(data.entries(), data.tasks(), "user_name")))
-    Output(spark, out_dir).write_text("project_summaries", lines, ["user_name", "line_no"], "line_text")
+    person_files.write_summaries(Output(spark, out_dir), lines)
     return lines
 
 
@@ -136,7 +138,7 @@ def ordered_task_hours(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One numbered task report for everybody, written as CSV files whose name order is the report's order."""
     data = Inputs(spark, data_dir)
     rows = reports.order_report(reports.task_hours(project_time(data.entries(), data.tasks(), "user_name", "task_name")))
-    Output(spark, out_dir).write_csv("ordered_task_hours", rows, ["report_pos"])
+    Output(spark, out_dir).write_csv("ordered_task_hours", in_file_order(rows, "report_pos"))
     return rows
 
 

@@ -12,7 +12,7 @@ from hourloom.operators.members import filter_assignees, select_members
 from hourloom.operators.tasks import current_tasks, project_time, referenced_tasks
 from hourloom.operators.timesheet import period_timesheets
 from hourloom.period import Period
-from hourloom.session import materialize
+from hourloom.session import materialize, run_together
 from hourloom.sinks import person_files
 from hourloom.sinks.output import Output
 
@@ -39,15 +39,18 @@ def run_period(
     in_period = flatten_entries(filter_period(raw, period.start_ms, period.eod_ms))
     fetched = materialize(filter_assignees(in_period, members).withColumn("reason", rejection_reason()))
     tasks = materialize(referenced_tasks(current_tasks(docs), fetched))
-    out.write_json("snapshots/time_entries", fetched.select(*raw.columns))
-    out.write_json("snapshots/tasks", tasks)
-    out.write_table("quarantine", fetched.where(F.col("reason") != "blocked").select(*raw.columns, "reason"))
-
+    malformed = fetched.where(F.col("reason") != "blocked").select(*raw.columns, "reason")
     work_date = local_date("start_ms", period.zone).alias("work_date")
     booked = materialize(project_time(fetched.where(F.isnull("reason")), tasks, "user_name", "task_name", work_date))
-    timesheets = period_timesheets(booked, period)
-    person_files.write_people_index(out, booked, period, lang)
-    person_files.write_task_reports(out, reports.index_task_rows(reports.task_hours(booked)))
-    person_files.write_timesheets(out, timesheets)
-    out.write_text("summaries", reports.summary_lines(booked), ["user_name", "line_no"], "line_text")
+    timesheets = materialize(period_timesheets(booked, period))
+    run_together(
+        out.spark,
+        lambda: out.write_json("snapshots/time_entries", fetched.select(*raw.columns)),
+        lambda: out.write_json("snapshots/tasks", tasks),
+        lambda: out.write_table("quarantine", malformed),
+        lambda: person_files.write_people_index(out, booked, period, lang),
+        lambda: person_files.write_task_reports(out, reports.index_task_rows(reports.task_hours(booked))),
+        lambda: person_files.write_timesheets(out, timesheets),
+        lambda: person_files.write_summaries(out, reports.summary_lines(booked)),
+    )
     return timesheets

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,10 +21,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master` it is left to `spark-submit`."""
@@ -40,6 +46,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -59,18 +70,49 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, into the shared folder, and cut their lineage."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, so that the optimizer sees the true size.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` now, once, as a Parquet table in the shared folder, which cuts their lineage.
 
-    Loops need this: a checkpoint keeps the size estimate of its plan, and every join multiplies it.
+    Unlike a checkpoint, a table can be read by column and has a true size for the optimizer, instead of an
+    estimate that every join in a loop multiplies. `spark` names another session to read it in.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_dir(spark, "stage")
     rows.write.parquet(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that `materialize` made inside it, and nothing else."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, folder = _locate(spark, path)
+            file_system.delete(folder, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below `folder`, on any file system, that match the glob `pattern`."""
+    literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)
+    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            running.result()

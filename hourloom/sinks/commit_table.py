@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourloom.operators.joins import latest_per_key, skew_join
-from hourloom.sinks.filesystem import matching_paths
+from hourloom.session import matching_paths
 
 _FULL, _CHANGES = "full", "changes"
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourloom.functions.columns import ColumnOrName
-from hourloom.session import scratch_dir
+from hourloom.session import default_settings, matching_paths, scratch_dir
 from hourloom.sinks.commit_table import CommitTable
-from hourloom.sinks.filesystem import matching_paths
 
 # CSV as spreadsheets expect it: quotes are doubled, and spaces around a value belong to it.
 CSV_DIALECT = {
@@ -26,8 +25,8 @@ CSV_DIALECT = {
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 
 
-def _in_file_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort so that files, taken in name order, follow `order`. A large group spans several files."""
+def in_file_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort so that the written files, taken in name order, follow `order`."""
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -66,34 +65,34 @@ class Output:
 
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         """A Parquet table, with its columns in the order of `schema`."""
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self._load(name, "parquet", schema).select(*schema.names)
 
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a JSON Lines snapshot and return what it now holds."""
         options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
         rows.write.options(**options).json(self._replaceable(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).options(**options).json(self.path(name), mode="FAILFAST")
-
-    def write_csv(
-        self,
-        name: str,
-        rows: DataFrame,
-        order: Sequence[ColumnOrName],
-        partition_by: Sequence[str] = (),
-        columns: Sequence[ColumnOrName] = ("*",),
-    ) -> None:
-        """Replace a CSV report of `columns`, sorted by `order`. Null is a blank cell; empty text is `""`."""
-        writer = _in_file_order(rows, [*partition_by, *order]).select(*columns).write.partitionBy(*partition_by)
-        writer.options(**CSV_DIALECT).csv(self._replaceable(name), mode="overwrite")
+        return self._load(name, "json", rows.schema, **options, mode="FAILFAST")
+
+    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Replace a CSV report. Null is a blank cell and empty text is `""`.
+
+        Rows keep their order, provided that it begins with `partition_by`.
+        """
+        rows.write.partitionBy(*partition_by).options(**CSV_DIALECT).csv(self._replaceable(name), mode="overwrite")
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A CSV report whose text cells are never null, so that an empty one is empty text."""
-        reader = self.spark.read.schema(schema).options(**CSV_DIALECT)
-        return reader.csv(self.path(name), multiLine=True, mode="FAILFAST").fillna("")
+        return self._load(name, "csv", schema, **CSV_DIALECT, multiLine="true", mode="FAILFAST").fillna("")
+
+    def write_text(self, name: str, lines: DataFrame) -> None:
+        """Replace a text report by the one column of `lines`."""
+        lines.write.mode("overwrite").text(self._replaceable(name))
 
-    def write_text(self, name: str, rows: DataFrame, order: Sequence[ColumnOrName], line: str) -> None:
-        """Replace a text report made of the column `line`, sorted by `order`."""
-        _in_file_order(rows, order).select(line).write.mode("overwrite").text(self._replaceable(name))
+    def _load(self, name: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
+        # Left alone, Spark lists each partition folder in a task of its own.
+        tasks = str(4 * self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return self.spark.read.load(self.path(name), file_format, schema, **options)
 
     def _replaceable(self, name: str) -> str:
         path = self.path(name)

@@ -1,20 +1,27 @@
 """Reports that are handed to each person separately.
 
 Every report has one `person=<folder>` directory per user name. User names are not safe as paths, so a
-`people` index beside the reports says whose folder is which.
+`people` index beside the reports says whose folder is which. The writers read their rows more than
+once, so costly ones should be materialized first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.clock import local_time
+from hourloom.functions.columns import ColumnOrName
 from hourloom.functions.text import TIMESHEET_KIND, person_folder, report_name, task_report_kind
 from hourloom.operators.joins import skew_join
 from hourloom.operators.timesheet import TOTAL_LABEL
 from hourloom.period import Period
-from hourloom.sinks.output import Output
+from hourloom.session import shuffle_partitions
+from hourloom.sinks.output import Output, in_file_order
+
+LONGEST_SINGLE_FILE = 1_000_000
 
 PEOPLE_SCHEMA = "person STRING, user_name STRING, task_file STRING, timesheet_file STRING"
 TASK_FILE_SCHEMA = "index BIGINT, Project STRING, Task STRING, hours DOUBLE, person STRING"
@@ -25,9 +32,18 @@ def period_report_name(kind: Column, period: Period) -> Column:
     return report_name("user_name", kind, F.lit(period.start), F.lit(period.end))
 
 
-def _write_per_person(out: Output, name: str, rows: DataFrame, order: list, columns: list) -> None:
-    with_folder = rows.withColumn("person", person_folder("user_name"))
-    out.write_csv(name, with_folder, order, partition_by=["person"], columns=["person", *columns])
+def _write_per_person(
+    out: Output, name: str, rows: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[ColumnOrName]
+) -> None:
+    """One sorted file per person; a very long report continues over several, in name order."""
+    # There is at most one such name for every LONGEST_SINGLE_FILE rows.
+    long_reports = F.broadcast(rows.groupBy("user_name").count().where(F.col("count") > LONGEST_SINGLE_FILE))
+    cut = F.when(F.col("count").isNotNull(), F.struct(*order))
+    # The cost is in opening files, not in bytes, so adaptive execution must not merge the tasks.
+    tasks = shuffle_partitions(out.spark)
+    spread = skew_join(rows, long_reports, ["user_name"]).repartitionByRange(tasks, "user_name", cut)
+    files = spread.withColumn("person", person_folder("user_name")).sortWithinPartitions("person", *order)
+    out.write_csv(name, files.select("person", *columns), partition_by=["person"])
 
 
 def write_people_index(out: Output, rows: DataFrame, period: Period, lang: str = "pt") -> None:
@@ -39,7 +55,7 @@ def write_people_index(out: Output, rows: DataFrame, period: Period, lang: str =
         period_report_name(task_report_kind(F.lit(lang)), period).alias("task_file"),
         period_report_name(F.lit(TIMESHEET_KIND), period).alias("timesheet_file"),
     )
-    out.write_csv("people", index, ["user_name"])
+    out.write_csv("people", in_file_order(index, "user_name"))
 
 
 def write_task_reports(out: Output, task_rows: DataFrame) -> None:
@@ -76,5 +92,10 @@ def write_instant_timesheets(out: Output, cells: DataFrame, zone: str) -> None:
         "start_ms",
         "hours",
     ]
-    order = [F.asc_nulls_last("project"), F.asc_nulls_last("start_ms")]
+    order = [F.isnull("project"), "project", F.isnull("start_ms"), "start_ms"]
     _write_per_person(out, "instant_timesheets", cells, order, columns)
+
+
+def write_summaries(out: Output, lines: DataFrame) -> None:
+    """Write everybody's summary lines as one text, each person's together and in order."""
+    out.write_text("summaries", in_file_order(lines, "user_name", "line_no").select("line_text"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.functions.columns import with_computed
 from hourloom.functions.json_values import as_text, decode, elements, fields, with_json_object
 from hourloom.functions.numbers import parse_integer
 from hourloom.sources.schemas import BLOCKED_TASK, ENTRY_DOCUMENT, ID_AND_NAME, TASK_DOCUMENT, TEAM_DOCUMENT
@@ -23,9 +24,8 @@ def _check_listing(responses: DataFrame, array_name: str) -> DataFrame:
         .when(F.col("document").isNull(), "malformed")
         .when(F.col("items").isNull(), "no_data")
     )
-    # As a generator's output the array is built once per response, not once more for every filter.
-    items = F.explode(F.array(elements("document", f"$.{array_name}")))
-    return parsed.withColumn("items", items).withColumn("reason", reason).drop("document")
+    listed = with_computed(parsed, "items", elements("document", f"$.{array_name}"))
+    return listed.withColumn("reason", reason).drop("document")
 
 
 def check_entry_responses(responses: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def _entry_items(checked: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     items = good(checked).select(*keep, F.posexplode("items").alias("item_pos", "item"))
-    return items.withColumn("entry", decode("item", ENTRY_DOCUMENT))
+    return with_computed(items, "entry", decode("item", ENTRY_DOCUMENT))
 
 
 def response_entries(checked: DataFrame, *keep: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from hourloom.functions.json_values import with_json_object
 from hourloom.functions.numbers import DAY_MS, parse_integer
 from hourloom.operators.joins import with_group_values
-from hourloom.session import stage
+from hourloom.session import materialize
 from hourloom.sources import payloads
 from hourloom.sources.transport import NOT_FOUND, OK, TOO_LARGE, Service
 
@@ -41,7 +41,7 @@ def _send(calls: DataFrame, service: Service, array_name: str | None = None) ->
     schema = StructType(list(calls.schema)).add("http_status", "integer").add("body", "string")
     spread = calls.repartition(service.connections, "path").sortWithinPartitions("path")
     answers = spread.mapInArrow(partial(service.answer_batches, array_name=array_name), schema)
-    return stage(answers.drop("path").withColumn("fetched_at", F.current_timestamp()))
+    return materialize(answers.drop("path").withColumn("fetched_at", F.current_timestamp()))
 
 
 def _raise_on_failure(checked: DataFrame, what: str) -> None:

@@ -13,7 +13,7 @@ from hourloom.functions.numbers import hours
 from hourloom.operators import workload
 from hourloom.operators.entries import timed_entries
 from hourloom.operators.joins import skew_join
-from hourloom.session import stage
+from hourloom.session import materialize
 from hourloom.sinks.output import Output
 from hourloom.streaming.runner import new_totals, run_stream, touched_rows
 
@@ -30,12 +30,12 @@ def keep_work_sessions(
     table = out.commit_table("work_sessions", SESSION_SCHEMA, ["user_id", "start_ms"])
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(batch)
+        arrived = materialize(batch)
         reach = arrived.groupBy("user_id").agg(
             (F.min("start_ms") - gap_ms).alias("from_ms"), (F.max("end_ms") + gap_ms).alias("to_ms")
         )
         in_reach = (F.col("end_ms") >= F.col("from_ms")) & (F.col("start_ms") <= F.col("to_ms"))
-        reopened = stage(skew_join(table.read(before=batch_id), reach, ["user_id"], "left_semi", in_reach))
+        reopened = materialize(skew_join(table.read(before=batch_id), reach, ["user_id"], "left_semi", in_reach))
         table.merge(workload.merge_sessions(reopened.unionByName(arrived), gap_ms), reopened, batch_id)
 
     run_stream(workload.entry_sessions(timed_entries(raw)), handle_batch, out, "work_sessions", every)
@@ -53,17 +53,17 @@ def watch_overtime(
     alerts = out.commit_table("overtime_alerts", OVERTIME_SCHEMA)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(batch)
-        sums = stage(new_totals(totals, arrived.drop("start_ms"), batch_id, day="week_start"))
+        arrived = materialize(batch)
+        sums = materialize(new_totals(totals, arrived.drop("start_ms"), batch_id, day="week_start"))
         known = overtime.read(before=batch_id).select(*week, F.col("crossed_ms").alias("crossed_before"))
-        over = stage(skew_join(sums.where(F.col("duration_ms") > limit_ms), known, week))
+        over = materialize(skew_join(sums.where(F.col("duration_ms") > limit_ms), known, week))
 
         # More time can only bring a crossing forward, so bookings after a known one need not be sorted again.
         history = touched_rows(bookings.read(before=batch_id), over, week, day="week_start").unionByName(arrived)
         matters = F.isnull("crossed_before") | (F.col("start_ms") <= F.col("crossed_before"))
         early = skew_join(history, over.drop("duration_ms"), week, "left_semi", matters)
         crossings = workload.overtime_crossings(early, limit_ms)
-        current = stage(over.join(crossings, week).withColumn("hours", hours("duration_ms")))
+        current = materialize(over.join(crossings, week).withColumn("hours", hours("duration_ms")))
 
         alerts.append(current.where(F.isnull("crossed_before")), batch_id)
         overtime.merge(current, version=batch_id)

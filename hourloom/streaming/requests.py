@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourloom.operators.entries import filter_period, reportable_entries
 from hourloom.operators.joins import skew_join
 from hourloom.operators.requests import judge_requests, refused_requests, requested_totals, valid_requests
-from hourloom.session import scratch_dir, stage
+from hourloom.session import materialize
 from hourloom.sinks.output import Output
 from hourloom.sources.schemas import TABLES
 from hourloom.streaming.runner import run_stream
@@ -25,9 +25,7 @@ def serve_requests(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has no adaptive execution, so the batch is read again outside it.
-        path = scratch_dir(out.spark, "requests")
-        batch.write.parquet(path)
-        judged = stage(judge_requests(out.spark.read.schema(batch.schema).parquet(path), rosters))
+        judged = materialize(judge_requests(materialize(batch, out.spark), rosters))
         refused.append(refused_requests(judged), batch_id)
 
         valid = valid_requests(judged)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.joins import skew_join
-from hourloom.session import default_settings
+from hourloom.session import default_settings, scratch_scope
 from hourloom.sinks.commit_table import CommitTable
 from hourloom.sinks.output import Output
 
@@ -30,7 +30,12 @@ def run_stream(
     mode: str = "append",
 ) -> None:
     """Pass each micro-batch and its id to `handle_batch`, resuming from the checkpoint `name` below `out`."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(out.spark):
+            handle_batch(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(rows.sparkSession, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=out.path(f"checkpoints/{name}"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourloom.functions.clock import local_date
 from hourloom.operators.entries import in_hours, reportable_entries, sum_time
 from hourloom.operators.tasks import answered_lookups, project_time
-from hourloom.session import stage
+from hourloom.session import materialize
 from hourloom.sinks.output import Output
 from hourloom.streaming.runner import new_totals, run_stream, touched_rows
 
@@ -30,7 +30,7 @@ def keep_daily_timesheet(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         booked = project_time(batch, tasks, "user_name", "work_date").where(F.col("project").isNotNull())
-        increments = stage(sum_time(booked, *table.keys))
+        increments = materialize(sum_time(booked, *table.keys))
         table.merge(new_totals(table, increments, batch_id, day="work_date"), version=batch_id)
 
     run_stream(entries, handle_batch, out, "daily_timesheet", every)
@@ -67,11 +67,11 @@ def keep_list_totals(raw: DataFrame, docs: DataFrame, out: Output, every: str |
     lookups = answered_lookups(docs).select("task_id", "doc_pos", "list_id")
 
     def handle_batch(events: DataFrame, batch_id: int) -> None:
-        arrived = stage(_per_task(events))
-        old = stage(touched_rows(task_table.read(before=batch_id), arrived, ["task_id"]))
+        arrived = materialize(_per_task(events))
+        old = materialize(touched_rows(task_table.read(before=batch_id), arrived, ["task_id"]))
         new = _per_task(old.unionByName(arrived))
         task_table.merge(new, version=batch_id)
-        totals = stage(new_totals(list_table, _list_shares(new, 1).union(_list_shares(old, -1)), batch_id))
+        totals = materialize(new_totals(list_table, _list_shares(new, 1).union(_list_shares(old, -1)), batch_id))
         is_empty = F.col("tasks") == 0
         list_table.merge(totals.where(~is_empty), totals.where(is_empty), batch_id)
 

@@ -28,7 +28,7 @@ def test_csv_keeps_every_character(spark, tmp_path):
     texts = [name for name in NAMES if name is not None] + ["\n", "\r", " ", '"', ",", "﻿a", "a\0b", '\\"', "\t"]
     rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "first STRING, n INT, last STRING")
     out = Output(spark, str(tmp_path))
-    out.write_csv("report", rows, ["n"])
+    out.write_csv("report", rows)
     assert rows_of(out.read_csv("report", rows.schema)) == rows_of(rows)
 
 
