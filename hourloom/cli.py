@@ -5,19 +5,29 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
+from pyspark.sql import SparkSession
+
 from hourloom.functions.text import TASK_KINDS
 from hourloom.period import DEFAULT_ZONE, Period, check_zone
 from hourloom.plans.catalog import GROUPS, Job, all_jobs, jobs_of
 from hourloom.plans.loading.acquire import fetch_tables, import_tables
-from hourloom.session import build_session
+from hourloom.session import build_session, scratch_scope
 from hourloom.sinks.output import Output
 from hourloom.sources.service import ServiceError
 from hourloom.sources.transport import HttpsTransport, Service
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    spark = build_session()
+    with scratch_scope(spark):
+        yield spark
+
+
 def _period(args: argparse.Namespace) -> Period:
     return Period.parse(args.start, args.end, args.zone or DEFAULT_ZONE)
 
@@ -50,25 +60,26 @@ def _job_options(job: Job, args: argparse.Namespace) -> dict[str, object]:
 def _run_job(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     options = _job_options(job, args)
-    spark = build_session()
     if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, args.data, out_dir=args.out, **options)
-    else:
+        options["out_dir"] = args.out
+    with _session() as spark:
         result = job(spark, args.data, **options)
-    if args.save:
-        result = Output(spark, args.out).write_table(f"results/{args.job}", result)
-    if args.show:
-        result.show(args.show, truncate=False)
+        if args.save:
+            result = Output(spark, args.out).write_table(f"results/{args.job}", result)
+        if args.show:
+            result.show(args.show, truncate=False)
 
 
 def _fetch(args: argparse.Namespace) -> None:
     service = Service(HttpsTransport(args.url, args.key_variable, args.user_agent), args.connections)
     period = _period(args)
-    fetch_tables(service, Output(build_session(), args.data), period, args.member_no)
+    with _session() as spark:
+        fetch_tables(service, Output(spark, args.data), period, args.member_no)
 
 
 def _import(args: argparse.Namespace) -> None:
-    import_tables(args.teams, args.entries, args.tasks, Output(build_session(), args.data), args.lines)
+    with _session() as spark:
+        import_tables(args.teams, args.entries, args.tasks, Output(spark, args.data), args.lines)
 
 
 def _add_selection(command: argparse.ArgumentParser, needs_period: bool) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hourloom.functions.columns import ColumnOrName, as_column
-from hourloom.functions.numbers import DAY_MS, HOUR_MS
+from hourloom.functions.numbers import DAY_MS, HOUR_MS, MINUTE_MS
 
 Zone = Column | str
 
@@ -104,3 +104,11 @@ def calendar_days(first: ColumnOrName, last: ColumnOrName) -> Column:
 def day_label(day: ColumnOrName) -> Column:
     """A day as English month and two-digit day, like `Nov 04`."""
     return F.format_string("%s %02d", F.monthname(day), F.dayofmonth(day))
+
+
+def instant_label(ms: ColumnOrName, zone: Zone) -> Column:
+    """An instant's wall-clock time and offset, like `2019-02-16 23:30:00-02:00`, unique even in a repeated hour."""
+    minutes = ((_wall_clock_ms(ms, zone) - as_column(ms)) / MINUTE_MS).cast("int")
+    sign = F.when(minutes < 0, "-").otherwise("+")
+    offset = F.format_string("%02d:%02d", (F.abs(minutes) / 60).cast("int"), F.abs(minutes) % 60)
+    return F.concat(local_time(ms, zone).cast("string"), sign, offset)

@@ -19,4 +19,4 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark copies a projected expression into every filter that it pushes below it, once per mention. It
     pushes no filter through the generator that makes a column, so the value is exploded from an array of one.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

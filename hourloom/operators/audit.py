@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.clock import local_month
 from hourloom.functions.numbers import WEEK_MS, hours, hours_or_zero, parse_integer
-from hourloom.operators.entries import flatten_entries, sum_time
+from hourloom.operators.entries import flatten_entries, sum_time, with_times
 from hourloom.operators.joins import earliest_per_key, skew_join, top_per_key, with_group_values
 from hourloom.operators.members import team_users
 from hourloom.operators.ordered import exact_quantile, value_ranks
@@ -22,9 +22,8 @@ def reconcile_time(raw: DataFrame, tasks: DataFrame, members: DataFrame) -> Data
         .when(F.isnull("task_id"), "no_task")
         .when(F.isnull("start_ms") | F.isnull("duration_ms"), "bad_number")
     )
-    groups = sum_time(
-        flatten_entries(raw), "team_id", "user_id", "task_id", flaw.alias("flaw"), F.isnull("user_name").alias("unnamed")
-    )
+    marked = flatten_entries(raw).withColumns({"flaw": flaw, "unnamed": F.isnull("user_name")})
+    groups = sum_time(marked, "team_id", "user_id", "task_id", "flaw", "unnamed")
     listed = team_users(members).withColumn("listed", F.lit(True))
     documents = tasks.select("task_id", "doc_pos", "list_name")
     known = skew_join(skew_join(groups, listed, ["team_id", "user_id"]), documents, ["task_id"])
@@ -83,7 +82,7 @@ def duration_mismatches(entries: DataFrame) -> DataFrame:
 
 def late_entry_profile(raw: DataFrame, zone: str, late_after_ms: int = WEEK_MS) -> DataFrame:
     """How long after their start entries first arrive, as exact quantiles per team and month."""
-    deliveries = raw.select("time_id", "team_id", "fetched_at", "entry_pos", parse_integer("time_start").alias("start_ms"))
+    deliveries = with_times(raw).select("time_id", "team_id", "fetched_at", "entry_pos", "start_ms")
     firsts = earliest_per_key(deliveries, ["time_id"], F.struct("fetched_at", "entry_pos"))
     delays = firsts.where(F.col("start_ms").isNotNull()).select(
         "team_id",

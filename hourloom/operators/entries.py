@@ -107,7 +107,8 @@ def filter_period(raw: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """Keep the entries that start from `from_ms` through `to_ms`."""
     if from_ms >= 0 and len(str(from_ms)) == len(str(to_ms)) == INTEGER_DIGITS:
         # Numbers of full width sort like their text, and a filter on the stored text skips Parquet row groups.
-        return raw.where(F.col("time_start").between(str(from_ms), str(to_ms)) & is_integer("time_start"))
+        has_full_width = is_integer("time_start") & (F.octet_length("time_start") == INTEGER_DIGITS)
+        return raw.where(F.col("time_start").between(str(from_ms), str(to_ms)) & has_full_width)
     return raw.where(parse_integer("time_start").between(from_ms, to_ms))
 
 

@@ -31,14 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
     every node merges into the neighbour, itself included, with the smallest hash. Each pass uses another
-    hash and removes a constant share of the nodes, so even a long chain is gone after a few.
+    hash and removes a constant share of the nodes, so even a long chain is gone after a few. The first two
+    passes go by the ids themselves, which collapses stars around small ids at once.
     """
     links = _distinct_links(edges)
     levels: list[DataFrame] = []
     while not levels or not links.isEmpty():
         ends = F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "candidate")
-        choice = F.min_by("candidate", F.xxhash64(F.lit(len(levels)), "candidate"))
-        leaders = materialize(links.select(ends).groupBy("node").agg(choice.alias("leader")))
+        rank = F.col("candidate") if len(levels) < 2 else F.xxhash64(F.lit(len(levels)), "candidate")
+        leaders = materialize(links.select(ends).groupBy("node").agg(F.min_by("candidate", rank).alias("leader")))
         links = _distinct_links(_relabel(_relabel(links, "a", leaders), "b", leaders))
         levels.append(leaders)
     # Composed from the last, smallest level back to the first.
@@ -118,7 +119,8 @@ def subtree_totals(forest: DataFrame) -> DataFrame:
             break
         reached_before = reached
     settled.append(state.where(~is_climbing | F.isnull("reached")))
-    tree_totals = _sum_per(reduce(DataFrame.union, [part.select("node", "nodes", "weight") for part in settled]), "node")
+    partial_sums = reduce(DataFrame.union, [part.select("node", "nodes", "weight") for part in settled])
+    tree_totals = _sum_per(partial_sums, "node")
 
     loops = state.where(is_climbing & F.col("reached")).select("node", "lowest")
     hanging = skew_join(state.select("node", "ancestor"), loops.toDF("ancestor", "lowest"), ["ancestor"], "inner")

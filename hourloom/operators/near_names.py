@@ -76,8 +76,8 @@ def _sharing_a_key(probes: DataFrame, targets: DataFrame) -> DataFrame:
 def near_names(names: DataFrame) -> DataFrame:
     """The pairs `name` < `other` of one `scope` that are 1 or 2 `edits` apart, in code points."""
     keys = _piece_keys(materialize(names.select("scope", "name").distinct()))
-    owners = keys.where("is_own").groupBy("scope", "key").agg(F.count("*").alias("owners"), F.min(F.length("name")).alias("length"))
-    blocks = owners.select("scope", "key", (F.col("owners") > F.pow("length", 2) / 2).alias("is_crowded"))
+    is_crowded = F.count("*") > F.min(F.length("name")) ** 2 / 2
+    blocks = keys.where("is_own").groupBy("scope", "key").agg(is_crowded.alias("is_crowded"))
     keys = materialize(skew_join(keys, blocks, ["scope", "key"], "inner"))
 
     sparse = keys.where(~F.col("is_crowded"))

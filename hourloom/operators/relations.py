@@ -22,8 +22,9 @@ from hourloom.session import materialize
 
 def subtask_rollup(entries: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each task's own hours, its number of descendants at any depth, and the hours of all of them."""
-    own = tasks.select("task_id", "parent_id").join(sum_time(entries, "task_id"), "task_id", "left")
-    own = materialize(own.select(F.col("task_id").alias("node"), "parent_id", F.nvl("duration_ms", F.lit(0)).alias("weight")))
+    booked = tasks.select("task_id", "parent_id").join(sum_time(entries, "task_id"), "task_id", "left")
+    weight = F.coalesce("duration_ms", F.lit(0)).alias("weight")
+    own = materialize(booked.select(F.col("task_id").alias("node"), "parent_id", weight))
     known = own.select(F.col("node").alias("parent_id"), F.col("node").alias("parent"))
     totals = subtree_totals(skew_join(own, known, ["parent_id"]).drop("parent_id"))
     return totals.join(own.select("node", hours("weight").alias("own_hours")), "node").select(
@@ -67,9 +68,8 @@ def collaboration_groups(entries: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each person's group: everyone connected to them through lists that both booked on."""
     worked = entries.where(F.col("user_id").isNotNull()).select("user_id", "task_id").distinct()
     ties = materialize(enrich_entries(worked, tasks).select("user_id", F.col("list_id").alias("tie")).distinct())
-    groups = with_group_values(
-        _linked_users(ties), ["component"], group_people=F.count_distinct("user_id"), group_lists=F.count_distinct("tie")
-    )
+    sizes = {"group_people": F.count_distinct("user_id"), "group_lists": F.count_distinct("tie")}
+    groups = with_group_values(_linked_users(ties), ["component"], **sizes)
     return groups.select("user_id", F.col("component").alias("group_id"), "group_people", "group_lists").distinct()
 
 
@@ -122,23 +122,29 @@ def collaborator_pairs(entries: DataFrame, tile_people: int = 128) -> DataFrame:
     return pairs.withColumn("similarity", F.col("shared_tasks") / either).drop("tasks_a", "tasks_b")
 
 
+def _expand_both_sides(pairs: DataFrame, lists: DataFrame, known: str, wanted: str) -> DataFrame:
+    """Add `<wanted>_1` and `<wanted>_2`: every value that goes with the side's `known` one in its space."""
+    values = lists.select("space_id", known, wanted).distinct()
+    for side in (1, 2):
+        renamed = values.toDF("space_id", f"{known}_{side}", f"{wanted}_{side}")
+        pairs = skew_join(pairs, renamed, ["space_id", f"{known}_{side}"], "inner")
+    return pairs
+
+
 def name_variants(docs: DataFrame) -> DataFrame:
     """Pairs of differently named lists in one space that are at most two edits apart, case and spacing aside."""
     listed = task_hierarchy(docs).where(F.col("list_id").isNotNull())
     lists = latest_per_key(listed, ["list_id"], "doc_pos").dropna(subset=["space_id", "list_name"])
     form = F.regexp_replace(F.trim(F.lower("list_name")), " +", " ")
-    lists = materialize(lists.select("space_id", form.alias("form"), "list_name", "list_id"))
+    lists = materialize(lists.select("space_id", form, "list_name", "list_id").toDF("space_id", "form", "name", "id"))
 
     forms = lists.select("space_id", "form").distinct()
     same_form = forms.select("space_id", "form", "form", F.lit(0))
     pairs = near_names(forms.toDF("scope", "name")).union(same_form).toDF("space_id", "form_1", "form_2", "edits")
     # Spellings are paired before lists are, so that the many lists of one name never meet each other.
-    spellings = lists.drop("list_id").distinct()
-    for n in (1, 2):
-        pairs = skew_join(pairs, spellings.toDF("space_id", f"form_{n}", f"name_{n}"), ["space_id", f"form_{n}"], "inner")
-    pairs = pairs.where((F.col("edits") > 0) | (F.col("name_1") < F.col("name_2")))
-    for n in (1, 2):
-        pairs = skew_join(pairs, lists.drop("form").toDF("space_id", f"name_{n}", f"id_{n}"), ["space_id", f"name_{n}"], "inner")
+    spellings = _expand_both_sides(pairs, lists, "form", "name")
+    differing = spellings.where((F.col("edits") > 0) | (F.col("name_1") < F.col("name_2")))
+    pairs = _expand_both_sides(differing, lists, "name", "id")
 
     sides = [F.struct(F.col(f"id_{n}").alias("id"), F.col(f"name_{n}").alias("name")) for n in (1, 2)]
     a, b = F.least(*sides), F.greatest(*sides)

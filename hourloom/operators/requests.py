@@ -1,10 +1,12 @@
-"""Report requests: judge the typed answers, and serve any number of them in one plan.
+"""Report requests: check the typed answers, and serve any number of them in one plan.
 
 Every request has its own period, zone and member choice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from hourloom.operators.joins import range_join, skew_join, with_group_values
 from hourloom.operators.members import EVERYONE, assignee_lists, first_team, member_choices
 from hourloom.operators.reports import project_share
 from hourloom.operators.timesheet import timesheet_cells
+from hourloom.session import materialize
 
 VALID = "valid"
 
@@ -27,7 +30,7 @@ def _is_blank(column: str) -> Column:
     return F.coalesce(column, F.lit("")) == ""
 
 
-def judge_requests(requests: DataFrame, rosters: DataFrame) -> DataFrame:
+def vet_requests(requests: DataFrame, rosters: DataFrame) -> DataFrame:
     """Each distinct request with its `verdict`: `valid`, or the first thing that is wrong with it.
 
     What its answers mean is added as `zone`, `first_day`, `last_day`, `member_no` and `team_id`. A blank
@@ -56,15 +59,15 @@ def judge_requests(requests: DataFrame, rosters: DataFrame) -> DataFrame:
     return understood.withColumn("verdict", verdict).drop("team_size")
 
 
-def refused_requests(judged: DataFrame) -> DataFrame:
+def refused_requests(vetted: DataFrame) -> DataFrame:
     """The requests that cannot run, as they were typed, with their verdict."""
-    return judged.where(F.col("verdict") != VALID).drop("team_id", "zone", "first_day", "last_day", "member_no")
+    return vetted.where(F.col("verdict") != VALID).drop("team_id", "zone", "first_day", "last_day", "member_no")
 
 
-def valid_requests(judged: DataFrame) -> DataFrame:
+def valid_requests(vetted: DataFrame) -> DataFrame:
     """The requests that can run, with the starts they cover as `from_ms` and `to_ms`."""
     zone = F.col("zone")
-    return judged.where(F.col("verdict") == VALID).withColumns(
+    return vetted.where(F.col("verdict") == VALID).withColumns(
         {"from_ms": clock.day_start_ms("first_day", zone), "to_ms": clock.day_eod_ms("last_day", zone)}
     )
 
@@ -129,33 +132,38 @@ def _slot_start_ms() -> Column:
     return F.col("start_ms") - offset + stretch
 
 
-def covered_time(valid: DataFrame, rosters: DataFrame, entries: DataFrame, *detail: str) -> DataFrame:
-    """The time that each request covers, by user name, `detail` columns and time slot.
+def covered_time(
+    valid: DataFrame, rosters: DataFrame, entries: DataFrame, detail: Sequence[str] = (), by_day: bool = False
+) -> DataFrame:
+    """The time that each request covers, by member, user name, `detail` columns and optionally `work_date`.
 
-    Entries are summed per slot before they meet the requests, so a busy login costs a request a bounded
-    number of rows per day.
+    Both sides shrink before they meet: entries are summed per time slot, and requests for the same member
+    and period are answered once. So neither a busy login nor a popular team multiplies the work.
     """
+    asked = skew_join(valid, member_choices(rosters, "user_id"), ["account_id", "member_no"], "inner")
+    question = ["team_id", "user_id", "from_ms", "to_ms", "zone"]
+    asked = materialize(asked.select("request_id", "first_day", "last_day", *question))
+
     named = entries.where(F.col("user_name").isNotNull())
     slots = sum_time(named, "team_id", "user_id", "user_name", *detail, _slot_start_ms().alias("start_ms"))
-    scopes = skew_join(valid, member_choices(rosters, "user_id"), ["account_id", "member_no"], "inner")
-    return range_join(slots, scopes, ["team_id", "user_id"])
+    covered = range_join(slots, asked.select(*question).distinct(), ["team_id", "user_id"])
+    day = [clock.local_date("start_ms", F.col("zone")).alias("work_date")] if by_day else []
+    return skew_join(sum_time(covered, *question, "user_name", *detail, *day), asked, question, "inner")
 
 
 def requested_totals(valid: DataFrame, rosters: DataFrame, entries: DataFrame) -> DataFrame:
     """Entries and hours per request and person."""
-    totals = sum_time(covered_time(valid, rosters, entries), "request_id", "user_name")
-    return in_hours(totals)
+    return in_hours(sum_time(covered_time(valid, rosters, entries), "request_id", "user_name"))
 
 
 def requested_shares(valid: DataFrame, rosters: DataFrame, booked: DataFrame) -> DataFrame:
     """Hours and share per request, person and project."""
-    return project_share(covered_time(valid, rosters, booked, "project"), "request_id")
+    return project_share(covered_time(valid, rosters, booked, ["project"]), "request_id")
 
 
 def requested_timesheets(valid: DataFrame, rosters: DataFrame, booked: DataFrame) -> DataFrame:
     """The long daily timesheet per request and person, by the days of the request's own zone."""
-    covered = covered_time(valid, rosters, booked, "project")
+    daily = covered_time(valid, rosters, booked, ["project"], by_day=True)
     sheet = ["request_id", "user_name", "first_day", "last_day"]
-    daily = sum_time(covered, *sheet, "project", clock.local_date("start_ms", F.col("zone")).alias("work_date"))
     cells = timesheet_cells(daily, sheet, "work_date", clock.calendar_days("first_day", "last_day"))
     return cells.drop("first_day", "last_day")

@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-GROUPS = ("reports", "requests", "loading", "refresh", "dashboard", "workload", "audit", "relations", "live", "learning")
+GROUPS = (
+    "reports",
+    "requests",
+    "loading",
+    "refresh",
+    "dashboard",
+    "workload",
+    "audit",
+    "relations",
+    "live",
+    "learning",
+)
 
 
 def jobs_of(group: str) -> dict[str, Job]:

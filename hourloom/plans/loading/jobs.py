@@ -20,7 +20,8 @@ def ingest_entry_payloads(spark: SparkSession, data_dir: str, out_dir: str | Non
     responses, out = Inputs(spark, data_dir).entry_responses(), Output(spark, out_dir)
     out.write_table("rejected_entry_responses", payloads.rejected(responses))
     rows = payloads.response_entries(responses, "run_id", "team_id")
-    return out.write_table("response_entries", rows.select("run_id", "item_pos", *rows.drop("run_id", "item_pos").columns))
+    key = ("run_id", "item_pos")
+    return out.write_table("response_entries", rows.select(*key, *rows.drop(*key).columns))
 
 
 def ingest_task_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,8 +37,9 @@ def ingest_team_payloads(spark: SparkSession, data_dir: str, out_dir: str | None
     responses, out = Inputs(spark, data_dir).team_responses(), Output(spark, out_dir)
     reason = F.coalesce("reason", F.when(F.array_size("items") == 0, "no_team"))
     out.write_table("rejected_team_responses", payloads.rejected(responses.withColumn("reason", reason)))
-    keys = ("response_id", "account_id")
-    return out.write_table("response_members", members.flatten_members(payloads.response_rosters(responses, *keys), *keys))
+    origin = ("response_id", "account_id")
+    rosters = payloads.response_rosters(responses, *origin)
+    return out.write_table("response_members", members.flatten_members(rosters, *origin))
 
 
 def failed_fetch_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +55,8 @@ def entry_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     data, out = Inputs(spark, data_dir), Output(spark, out_dir)
     data.check_schema("time_entries")
     status = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
-    judged = entries.with_rejection_reason(data.raw_entries()).withColumn("status", status)
-    written = out.write_table("validated_entries", judged, partition_by=["status"])
+    vetted = entries.with_rejection_reason(data.raw_entries()).withColumn("status", status)
+    written = out.write_table("validated_entries", vetted, partition_by=["status"])
     out.write_table("validation_counts", written.groupBy("status", "reason").count())
     return written.where(F.col("status") == "quarantined").select("entry_pos", "team_id", "time_id", "reason")
 
@@ -89,7 +91,8 @@ def distinct_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def referenced_task_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current space, folder and list of every task that an entry names."""
     data = Inputs(spark, data_dir)
-    return tasks.referenced_tasks(data.tasks(), entries.named_tasks(data.raw_entries())).select("task_id", *tasks.HIERARCHY)
+    named = entries.named_tasks(data.raw_entries())
+    return tasks.referenced_tasks(data.tasks(), named).select("task_id", *tasks.HIERARCHY)
 
 
 def extract_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,7 @@ def roster_changes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write the refreshed member table, and return who joined, left or was renamed in each first team."""
     data = Inputs(spark, data_dir)
     stored = data.read("rosters")
-    newest = materialize(members.newest_rosters(payloads.response_rosters(data.team_responses(), "response_id", "account_id")))
+    fetched = payloads.response_rosters(data.team_responses(), "response_id", "account_id")
+    newest = materialize(members.newest_rosters(fetched))
     Output(spark, out_dir).write_table("members", members.number_members(members.refreshed_rosters(stored, newest)))
     return members.roster_changes(stored, newest)

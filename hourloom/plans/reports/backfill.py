@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.functions.clock import local_week
+from hourloom.operators.reports import project_share
+from hourloom.plans.inputs import Inputs
 from hourloom.session import materialize
 from hourloom.sinks.output import Output
 
@@ -12,7 +15,7 @@ from hourloom.sinks.output import Output
 def backfill_weeks(
     rows: DataFrame, out: Output, name: str, weeks_per_step: int = 13, max_steps: int | None = None
 ) -> DataFrame:
-    """Write the weeks of `rows` that are not finished yet, oldest first, and return the table.
+    """Write the weeks of `rows` that are not finished yet, oldest first, and return all finished weeks.
 
     Each step replaces its own weeks' partitions and only then records them in `<name>_finished_weeks`, so
     a restart skips what is recorded and overwrites whatever a stop left half written. `max_steps` ends
@@ -29,4 +32,11 @@ def backfill_weeks(
     for step in steps[:max_steps]:
         out.replace_partitions(name, pending.where(week.isin(step)), "week_start")
         ledger.append(out.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(step)).alias("week_start")))
-    return out.read_table(name, rows.schema) if ledger.exists() else pending.limit(0)
+        finished += step
+    return out.read_table(name, rows.schema).where(week.isin(finished)) if finished else pending.limit(0)
+
+
+def backfill_weekly_reports(data: Inputs, out: Output, zone: str, max_steps: int | None = None) -> DataFrame:
+    """Backfill the table `weekly_reports` with each member's hours and share per project and week."""
+    booked = data.member_time(None, local_week("start_ms", zone).alias("week_start"))
+    return backfill_weeks(project_share(booked, "week_start"), out, "weekly_reports", max_steps=max_steps)

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.functions.clock import local_date, local_week
+from hourloom.functions.clock import local_date
 from hourloom.functions.text import TASK_KINDS
 from hourloom.operators import reports, timesheet
 from hourloom.operators.entries import filter_period, reportable_entries, sum_time
 from hourloom.operators.joins import skew_join
 from hourloom.operators.members import accounts_lacking_member
+from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.tasks import project_time, with_project
 from hourloom.period import Period
 from hourloom.plans.defaults import BILLING_PERIOD, REPORT_WEEK, ZONE
 from hourloom.plans.inputs import Inputs
-from hourloom.plans.reports.backfill import backfill_weeks
+from hourloom.plans.reports.backfill import backfill_weekly_reports
 from hourloom.plans.reports.period_run import run_period
 from hourloom.session import materialize
 from hourloom.sinks import person_files
@@ -61,10 +62,22 @@ def timesheet_by_start_instant(
     out = Output(spark, out_dir).folder(f"instant_timesheets/{period}")
     cells = materialize(timesheet.instant_cells(Inputs(spark, data_dir).member_entries(period), period))
     person_files.write_people_index(out, cells, period)
-    person_files.write_instant_timesheets(out, cells, period.zone)
+    person_files.write_instant_cells(out, cells, period.zone)
     return cells
 
 
+def instant_sheet_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = BILLING_PERIOD
+) -> DataFrame:
+    """Write every member's timesheet with a column per start instant, and return its lines."""
+    out = Output(spark, out_dir).folder(f"instant_timesheets/{period}")
+    cells = materialize(timesheet.instant_cells(Inputs(spark, data_dir).member_entries(period), period))
+    lines = materialize(instant_sheet_lines(cells, period.zone))
+    person_files.write_people_index(out, lines, period)
+    person_files.write_instant_sheets(out, lines)
+    return lines
+
+
 def task_report_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = BILLING_PERIOD, lang: str = "pt"
 ) -> DataFrame:
@@ -137,7 +150,8 @@ def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_task_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One numbered task report for everybody, written as CSV files whose name order is the report's order."""
     data = Inputs(spark, data_dir)
-    rows = reports.order_report(reports.task_hours(project_time(data.entries(), data.tasks(), "user_name", "task_name")))
+    booked = project_time(data.entries(), data.tasks(), "user_name", "task_name")
+    rows = reports.order_report(reports.task_hours(booked))
     Output(spark, out_dir).write_csv("ordered_task_hours", in_file_order(rows, "report_pos"))
     return rows
 
@@ -146,9 +160,7 @@ def weekly_report_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = ZONE, max_steps: int | None = None
 ) -> DataFrame:
     """Write members' project shares for every week of history, resuming where an earlier run stopped."""
-    booked = Inputs(spark, data_dir).member_time(None, local_week("start_ms", zone).alias("week_start"))
-    shares = reports.project_share(booked, "week_start")
-    return backfill_weeks(shares, Output(spark, out_dir), "weekly_reports", max_steps=max_steps)
+    return backfill_weekly_reports(Inputs(spark, data_dir), Output(spark, out_dir), zone, max_steps)
 
 
 def archived_run_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

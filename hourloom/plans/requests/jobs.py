@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from hourloom.operators import members, requests
 from hourloom.operators.tasks import with_project
 from hourloom.plans.inputs import Inputs
+from hourloom.session import materialize
 from hourloom.sinks.output import Output
 
 
-def _judged(data: Inputs, quarantine: Output | None = None) -> DataFrame:
-    judged = requests.judge_requests(data.read("report_requests"), data.read("rosters"))
+def _vetted(data: Inputs, quarantine: Output | None = None) -> DataFrame:
+    vetted = requests.vet_requests(data.read("report_requests"), data.read("rosters"))
     if quarantine:
-        quarantine.write_table("refused_requests", requests.refused_requests(judged))
-    return judged
+        vetted = materialize(vetted)
+        quarantine.write_table("refused_requests", requests.refused_requests(vetted))
+    return vetted
 
 
 def _valid(data: Inputs, quarantine: Output | None = None) -> DataFrame:
-    return requests.valid_requests(_judged(data, quarantine))
+    return requests.valid_requests(_vetted(data, quarantine))
 
 
 def member_menu(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def roster_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The verdict on every request; the refused ones are also written to a quarantine."""
-    return _judged(Inputs(spark, data_dir), Output(spark, out_dir)).select("request_id", "account_id", "verdict")
+    return _vetted(Inputs(spark, data_dir), Output(spark, out_dir)).select("request_id", "account_id", "verdict")
 
 
 def request_assignee_lists(spark: SparkSession, data_dir: str) -> DataFrame:

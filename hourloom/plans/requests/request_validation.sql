@@ -1 +1 @@
-SELECT request_id, account_id, verdict FROM judged_requests
+SELECT request_id, account_id, verdict FROM vetted_requests

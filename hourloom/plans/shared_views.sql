@@ -153,7 +153,7 @@ typed_requests AS (
     LEFT JOIN pg_timezone_names() z ON z.name = q.time_zone
     LEFT JOIN rosters r USING (account_id)
 ),
-judged_requests AS (
+vetted_requests AS (
     SELECT *,
         CASE
             WHEN zone IS NULL THEN 'bad_zone'
@@ -177,13 +177,13 @@ zone_days AS (
         SELECT zone, midnight, midnight::DATE AS day, midnight + INTERVAL 86399 SECOND AS eod
         FROM (
             SELECT DISTINCT zone, unnest(generate_series(first_day, final_day + 1, INTERVAL 1 DAY)) AS midnight
-            FROM judged_requests WHERE verdict = 'valid'
+            FROM vetted_requests WHERE verdict = 'valid'
         )
     )
 ),
 valid_requests AS (
     SELECT q.*, a.first_ms AS from_ms, b.eod_ms AS to_ms
-    FROM judged_requests q
+    FROM vetted_requests q
     JOIN zone_days a ON a.zone = q.zone AND a.day = q.first_day
     JOIN zone_days b ON b.zone = q.zone AND b.day = q.final_day
     WHERE verdict = 'valid'

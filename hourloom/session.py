@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -18,7 +17,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -54,14 +52,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Without the setting, the context's checkpoint folder serves. Only a local session may have neither.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{configured.rstrip('/')}/hourloom-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
+        if context.master.split("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hourloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hourloom-"))
     return context.getCheckpointDir()
 
 
@@ -104,15 +103,17 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths below `folder`, on any file system, that match the glob `pattern`."""
-    literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)
-    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder on any file system; none if the folder is absent."""
+    file_system, folder = _locate(spark, path)
+    if not file_system.exists(folder):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
-            running.result()
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        for action in running:
+            action.result()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourloom.operators.joins import latest_per_key, skew_join
-from hourloom.session import matching_paths
+from hourloom.session import list_folder, materialize
 
 _FULL, _CHANGES = "full", "changes"
+_FOLDER_NAME = re.compile(r"(?P<version>\d{12})-(?P<kind>\w+)-\w+")
 
 
 class _Commit(NamedTuple):
@@ -38,14 +40,14 @@ class CommitTable:
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.names
         self.keys = list(keys)
         self.compact_every = compact_every
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything was committed, optionally only below version `before`."""
-        return bool(self._live_commits(before))
+        return any(self._newest_first(before))
 
     def has_version(self, version: int) -> bool:
         """Whether the table has reached that version."""
@@ -54,10 +56,9 @@ class CommitTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was below version `before`. Later commits do not change the result."""
         commits = self._live_commits(before)
-        changes = [commit for commit in commits if commit.kind == _CHANGES]
-        if not self.keys or not changes:
+        if not self.keys or len(commits) < 2:
             return self._scan(commits).select(*self.columns)
-        return self._apply(self._scan(commits[:1]), self._scan(changes))
+        return self._apply(self._scan(commits[:1]), self._scan(commits[1:]))
 
     def create(self, rows: DataFrame) -> None:
         """Make `rows` the first version, unless the table exists."""
@@ -67,8 +68,7 @@ class CommitTable:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError("a table with keys takes merge, not append")
-        version = self._next_version() if version is None else version
-        self._commit(self._conform(rows), _CHANGES, version)
+        self._commit(self._conform(rows), _CHANGES, self._next_version() if version is None else version)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
         """In one commit, remove the keys of `deletes` and then put in `upserts`, which has each key once."""
@@ -84,15 +84,21 @@ class CommitTable:
             removed = deletes.select(*self.keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        if len(commits) < self.compact_every:
-            self._commit(changes, _CHANGES, version)
-        else:
+        if self._worth_compacting(commits):
             # Sorted by key, so that a filter on the leading key skips most files.
-            merged = self._apply(self.read(version), changes)
+            merged = self._apply(self.read(version), materialize(changes))
             self._commit(merged.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), _FULL, version)
+        else:
+            self._commit(changes, _CHANGES, version)
+
+    def _worth_compacting(self, commits: list[_Commit]) -> bool:
+        """Waiting for changes of half the table's size keeps rewriting in proportion to what was merged."""
+        if len(commits) % self.compact_every:
+            return False
+        return 2 * self._scan(commits[1:]).count() >= self._scan(commits[:1]).count()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(StructType.fromDDL(self.schema))
+        return rows.select(*self.columns).to(self.schema)
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         newest = latest_per_key(changes, self.keys, F.col("_version") * 2 + F.col("_present").cast("long"))
@@ -100,26 +106,31 @@ class CommitTable:
         return untouched.select(*self.columns).unionByName(newest.where("_present").select(*self.columns))
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _present BOOLEAN, _version BIGINT")
-        return reader.parquet(*[commit.path for commit in commits])
+        stored = StructType(list(self.schema)).add("_present", "boolean").add("_version", "long")
+        if not commits:
+            return self.spark.range(0).limit(0).to(stored)
+        return self.spark.read.schema(stored).parquet(*[commit.path for commit in commits])
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         if not self.has_version(version):
-            rows.write.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
 
     def _next_version(self) -> int:
-        commits = self._live_commits()
-        return commits[-1].version + 1 if commits else 0
+        return next((commit.version + 1 for commit in self._newest_first()), 0)
 
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
+    def _live_commits(self, before: int | None) -> list[_Commit]:
         """The finished commits from the newest full one onwards."""
-        live: list[_Commit] = []
-        for marker in matching_paths(self.spark, self.path, "*/_SUCCESS"):
-            folder = marker.rsplit("/", 1)[0]
-            version, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            if before is not None and int(version) >= before:
+        live = []
+        for commit in self._newest_first(before):
+            live.append(commit)
+            if commit.kind == _FULL:
                 break
-            if kind == _FULL:
-                live.clear()
-            live.append(_Commit(int(version), kind, folder))
-        return live
+        return live[::-1]
+
+    def _newest_first(self, before: int | None = None) -> Iterator[_Commit]:
+        for name in reversed(list_folder(self.spark, self.path)):
+            if parts := _FOLDER_NAME.fullmatch(name):
+                commit = _Commit(int(parts["version"]), parts["kind"], f"{self.path}/{name}")
+                if (before is None or commit.version < before) and "_SUCCESS" in list_folder(self.spark, commit.path):
+                    yield commit

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourloom.functions.columns import ColumnOrName
-from hourloom.session import default_settings, matching_paths, scratch_dir
+from hourloom.session import default_settings, list_folder, scratch_dir
 from hourloom.sinks.commit_table import CommitTable
 
 # CSV as spreadsheets expect it: quotes are doubled, and spaces around a value belong to it.
@@ -55,13 +55,12 @@ class Output:
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return what it now holds."""
-        rows.write.parquet(self._replaceable(name), mode="overwrite", partitionBy=list(partition_by))
+        self._save(name, "parquet", rows, partition_by)
         return self.read_table(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace those partitions of a Parquet table that `rows` has a value of `column` for."""
-        writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._replaceable(name), mode="overwrite", partitionBy=column)
+        self._save(name, "parquet", rows.hint("rebalance", column), [column], partitionOverwriteMode="dynamic")
 
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         """A Parquet table, with its columns in the order of `schema`."""
@@ -70,7 +69,7 @@ class Output:
     def write_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a JSON Lines snapshot and return what it now holds."""
         options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-        rows.write.options(**options).json(self._replaceable(name), mode="overwrite")
+        self._save(name, "json", rows, **options)
         return self._load(name, "json", rows.schema, **options, mode="FAILFAST")
 
     def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -78,15 +77,15 @@ class Output:
 
         Rows keep their order, provided that it begins with `partition_by`.
         """
-        rows.write.partitionBy(*partition_by).options(**CSV_DIALECT).csv(self._replaceable(name), mode="overwrite")
+        self._save(name, "csv", rows, partition_by, **CSV_DIALECT)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A CSV report whose text cells are never null, so that an empty one is empty text."""
         return self._load(name, "csv", schema, **CSV_DIALECT, multiLine="true", mode="FAILFAST").fillna("")
 
-    def write_text(self, name: str, lines: DataFrame) -> None:
+    def write_text(self, name: str, lines: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a text report by the one column of `lines`."""
-        lines.write.mode("overwrite").text(self._replaceable(name))
+        self._save(name, "text", lines, partition_by)
 
     def _load(self, name: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
         # Left alone, Spark lists each partition folder in a task of its own.
@@ -94,9 +93,12 @@ class Output:
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return self.spark.read.load(self.path(name), file_format, schema, **options)
 
-    def _replaceable(self, name: str) -> str:
+    def _save(
+        self, name: str, file_format: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str
+    ) -> None:
         path = self.path(name)
-        for found in matching_paths(self.spark, path, "*"):
-            if not _WRITTEN_BY_SPARK.fullmatch(found.rsplit("/", 1)[-1]):
+        for found in list_folder(self.spark, path):
+            if not _WRITTEN_BY_SPARK.fullmatch(found):
                 raise FileExistsError(f"refusing to replace {path}: {found} is not part of an earlier result")
-        return path
+        writer = rows.write.option("partitionOverwriteMode", "static").options(**options)
+        writer.partitionBy(*partition_by).save(path, file_format, mode="overwrite")

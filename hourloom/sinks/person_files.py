@@ -32,18 +32,16 @@ def period_report_name(kind: Column, period: Period) -> Column:
     return report_name("user_name", kind, F.lit(period.start), F.lit(period.end))
 
 
-def _write_per_person(
-    out: Output, name: str, rows: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[ColumnOrName]
-) -> None:
-    """One sorted file per person; a very long report continues over several, in name order."""
+def _per_person(rows: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[ColumnOrName]) -> DataFrame:
+    """Arrange `columns` for one sorted file per `person`; a very long report continues over several."""
     # There is at most one such name for every LONGEST_SINGLE_FILE rows.
     long_reports = F.broadcast(rows.groupBy("user_name").count().where(F.col("count") > LONGEST_SINGLE_FILE))
     cut = F.when(F.col("count").isNotNull(), F.struct(*order))
     # The cost is in opening files, not in bytes, so adaptive execution must not merge the tasks.
-    tasks = shuffle_partitions(out.spark)
+    tasks = shuffle_partitions(rows.sparkSession)
     spread = skew_join(rows, long_reports, ["user_name"]).repartitionByRange(tasks, "user_name", cut)
     files = spread.withColumn("person", person_folder("user_name")).sortWithinPartitions("person", *order)
-    out.write_csv(name, files.select("person", *columns), partition_by=["person"])
+    return files.select("person", *columns)
 
 
 def write_people_index(out: Output, rows: DataFrame, period: Period, lang: str = "pt") -> None:
@@ -61,7 +59,7 @@ def write_people_index(out: Output, rows: DataFrame, period: Period, lang: str =
 def write_task_reports(out: Output, task_rows: DataFrame) -> None:
     """Write each person's numbered task hours under the header `index, Project, Task, hours`."""
     renamed = task_rows.withColumnsRenamed({"row_index": "index", "project": "Project", "task": "Task"})
-    _write_per_person(out, "tasks", renamed, ["index"], ["index", "Project", "Task", "hours"])
+    out.write_csv("tasks", _per_person(renamed, ["index"], ["index", "Project", "Task", "hours"]), ["person"])
 
 
 def read_task_reports(out: Output) -> DataFrame:
@@ -80,11 +78,11 @@ def read_task_reports(out: Output) -> DataFrame:
 def write_timesheets(out: Output, sheets: DataFrame) -> None:
     """Write each person's wide timesheet: projects in order, the total row last, empty cells blank."""
     columns = [column for column in sheets.columns if column not in ("user_name", "is_total")]
-    _write_per_person(out, "timesheets", sheets, ["is_total", "project"], columns)
+    out.write_csv("timesheets", _per_person(sheets, ["is_total", "project"], columns), ["person"])
 
 
-def write_instant_timesheets(out: Output, cells: DataFrame, zone: str) -> None:
-    """Write each person's cells by start instant, one per line, since a sheet has a column per entry."""
+def write_instant_cells(out: Output, cells: DataFrame, zone: str) -> None:
+    """Write each person's cells by start instant, one per line, ascending and with totals last."""
     total = F.lit(TOTAL_LABEL)
     columns = [
         F.coalesce("project", total).alias("project"),
@@ -93,7 +91,12 @@ def write_instant_timesheets(out: Output, cells: DataFrame, zone: str) -> None:
         "hours",
     ]
     order = [F.isnull("project"), "project", F.isnull("start_ms"), "start_ms"]
-    _write_per_person(out, "instant_timesheets", cells, order, columns)
+    out.write_csv("instant_cells", _per_person(cells, order, columns), ["person"])
+
+
+def write_instant_sheets(out: Output, lines: DataFrame) -> None:
+    """Write each person's `instant_sheet_lines`: comma-separated text with a column per start instant."""
+    out.write_text("instant_sheets", _per_person(lines, ["page", "section", "project"], ["line_text"]), ["person"])
 
 
 def write_summaries(out: Output, lines: DataFrame) -> None:

@@ -52,7 +52,7 @@ def _raise_on_failure(checked: DataFrame, what: str) -> None:
 
 def fetch_roster(spark: SparkSession, service: Service, account_id: int = 0) -> DataFrame:
     """The teams that the access key's account sees, as one row of `rosters`."""
-    call = spark.range(account_id, account_id + 1).select(F.col("id").alias("account_id"), F.lit(TEAMS_PATH).alias("path"))
+    call = spark.range(account_id, account_id + 1).toDF("account_id").withColumn("path", F.lit(TEAMS_PATH))
     checked = payloads.check_team_responses(_send(call, service, "teams"))
     _raise_on_failure(checked, "the teams")
     roster = payloads.response_rosters(checked, "account_id", "fetched_at")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.entries import flatten_entries
 from hourloom.operators.tasks import with_project
+from hourloom.session import materialize
 from hourloom.sinks.output import Output
 from hourloom.sources.payloads import check_entry_responses, rejected, response_entries
 from hourloom.sources.schemas import TABLES
@@ -26,11 +27,12 @@ def ingest_responses(responses: DataFrame, tasks: DataFrame, out: Output, every:
     """Append the reportable entries of arriving responses, with their project; set bad responses aside."""
     ingested = out.commit_table("ingested_entries", INGESTED_SCHEMA)
     quarantine = out.commit_table("rejected_responses", f"{TABLES['entry_payloads'].toDDL()}, reason STRING")
+    projects = materialize(tasks.select("task_id", "list_name"))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         checked = check_entry_responses(batch)
         usable = response_entries(checked, "run_id").dropna(subset=["task_id", "start_ms", "duration_ms"])
-        ingested.append(with_project(usable, tasks), batch_id)
+        ingested.append(with_project(usable, projects), batch_id)
         quarantine.append(rejected(checked), batch_id)
 
     run_stream(responses, handle_batch, out, "ingested_entries", every)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.entries import filter_period, reportable_entries
 from hourloom.operators.joins import skew_join
-from hourloom.operators.requests import judge_requests, refused_requests, requested_totals, valid_requests
+from hourloom.operators.requests import vet_requests, refused_requests, requested_totals, valid_requests
 from hourloom.session import materialize
 from hourloom.sinks.output import Output
 from hourloom.sources.schemas import TABLES
@@ -25,10 +25,10 @@ def serve_requests(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has no adaptive execution, so the batch is read again outside it.
-        judged = materialize(judge_requests(materialize(batch, out.spark), rosters))
-        refused.append(refused_requests(judged), batch_id)
+        vetted = materialize(vet_requests(materialize(batch, out.spark), rosters))
+        refused.append(refused_requests(vetted), batch_id)
 
-        valid = valid_requests(judged)
+        valid = valid_requests(vetted)
         from_ms, to_ms = valid.agg(F.min("from_ms"), F.max("to_ms")).first()
         if from_ms is not None:
             teams = valid.select("team_id").distinct()

@@ -27,9 +27,10 @@ def keep_daily_timesheet(
         .where(F.col("user_name").isNotNull())
         .select("user_name", "task_id", local_date("start_ms", zone).alias("work_date"), "duration_ms")
     )
+    projects = materialize(tasks.select("task_id", "list_name"))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        booked = project_time(batch, tasks, "user_name", "work_date").where(F.col("project").isNotNull())
+        booked = project_time(batch, projects, "user_name", "work_date").where(F.col("project").isNotNull())
         increments = materialize(sum_time(booked, *table.keys))
         table.merge(new_totals(table, increments, batch_id, day="work_date"), version=batch_id)
 

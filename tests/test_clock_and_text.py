@@ -56,7 +56,7 @@ def test_requests_see_the_true_day_where_clocks_change_a_minute_after_midnight(s
     rosters = frame(spark, "rosters", [roster(1, team("T1", (1, "Ana")))])
     typed = {"start_text": "2006-10-28", "end_text": "2006-10-29", "time_zone": zone}
     queue = frame(spark, "report_requests", [{"request_id": 1, "account_id": 1, "requested_at": FETCHED, **typed}])
-    valid = requests.valid_requests(requests.judge_requests(queue, rosters))
+    valid = requests.valid_requests(requests.vet_requests(queue, rosters))
     cells = requests.requested_timesheets(valid, rosters, reportable_entries(raw).withColumn("project", F.lit("Alpha")))
     assert rows_of(cells.dropna(), "work_date", "hours") == [(date(2006, 10, 28), 2.0), (date(2006, 10, 29), 1.0)]
 

@@ -62,7 +62,7 @@ def test_duration_quantiles(spark, data_dir):
 
 
 def test_audit_sample(spark, data_dir):
-    strata = query(data_dir, "SELECT team_id, month_start, list(entry_pos ORDER BY entry_pos) FROM entries GROUP BY ALL")
+    strata = query(data_dir, "SELECT team_id, month_start, list_sort(list(entry_pos)) FROM entries GROUP BY ALL")
     sample = rows_of(audit_sample(spark, data_dir))
     draws = defaultdict(list)
     for team_id, month, *draw in sample:
@@ -106,7 +106,8 @@ def test_suggestions_beat_the_most_frequent_list(spark, sample_dir, tmp_path):
     for _, team_id, list_id, _ in filter(lambda row: row[3], rows):
         seen[team_id].append(list_id)
     usual = {team_id: max(sorted(set(lists)), key=lists.count) for team_id, lists in seen.items()}
-    baseline = np.mean([usual.get(team_id) == list_id for _, team_id, list_id, trained in rows if list_id and not trained])
+    held_out = [(team_id, list_id) for _, team_id, list_id, trained in rows if list_id and not trained]
+    baseline = np.mean([usual.get(team_id) == list_id for team_id, list_id in held_out])
     found = learning.project_suggestion(spark, sample_dir, str(tmp_path)).collect()
     accuracy = np.mean([actual == suggested for _, actual, suggested in found if actual])
     assert accuracy >= baseline + 0.10
@@ -174,7 +175,8 @@ def test_durations_are_estimated_for_later_entries_and_running_timers(spark, dat
 
 def test_duration_estimates_beat_the_median(spark, sample_dir, tmp_path):
     ((median,),) = query(sample_dir, f"SELECT median(ms) FROM entries WHERE ms > 0 AND start_ms < {TRAINING_CUTOFF_MS}")
-    _, actual, estimated = np.array(learning.entry_duration_estimate(spark, sample_dir, str(tmp_path)).dropna().collect()).T
+    found = learning.entry_duration_estimate(spark, sample_dir, str(tmp_path))
+    _, actual, estimated = np.array(found.dropna().collect()).T
     error = np.abs(np.log(estimated / actual)).mean()
     assert error <= 0.8 * np.abs(np.log(median / actual)).mean()
     assert quality(tmp_path)["log_error"] == pytest.approx(error)
@@ -209,7 +211,9 @@ def test_few_distinct_profiles_among_many_equal_ones(spark, kinds):
 
 def test_planted_oddities_rank_first(cluster_like, tmp_path):
     monday, night_owl = at("2019-01-07 09:00"), (2, "Bo")
-    rows = [entry(n, monday + n % 30 * DAY, HOUR + n % 7 * 5 * MINUTE, time_description="daily work") for n in range(90)]
+    rows = [
+        entry(n, monday + n % 30 * DAY, HOUR + n % 7 * 5 * MINUTE, time_description="daily work") for n in range(90)
+    ]
     rows += [entry(100 + n, monday + n * DAY - 7 * HOUR, user=night_owl) for n in range(30)]
     rows += [
         entry(201, monday - 7 * HOUR, time_description="daily work"),
@@ -220,4 +224,4 @@ def test_planted_oddities_rank_first(cluster_like, tmp_path):
     data = write_tables(tmp_path, time_entries=rows, task_docs=[doc(1, "t1", "Alpha"), doc(2, "t2", "Beta")])
     ranked = rows_of(learning.suspicious_entry_scores(cluster_like, data), "review_rank", "entry_pos", "reason")
     assert [row[0] for row in ranked] == list(range(1, len(rows) + 1))
-    assert sorted(row[1:] for row in ranked[:4]) == [(201, "hour"), (202, "length"), (203, "project"), (204, "description")]
+    assert dict(row[1:] for row in ranked[:4]) == {201: "hour", 202: "length", 203: "project", 204: "description"}

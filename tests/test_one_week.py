@@ -9,8 +9,6 @@ import pytest
 
 from hourloom import Period
 from hourloom.cli import main
-from hourloom.operators.timesheet import timesheet_pivot
-from hourloom.plans.inputs import Inputs
 from hourloom.plans.loading import jobs as loading
 from hourloom.plans.reports import jobs as reports
 from tests.builders import HOUR, MINUTE, at, rows_of, team
@@ -93,7 +91,8 @@ def test_project_shares(spark, week_dir):
 
 
 def test_the_last_task_name_wins(spark, week_dir):
-    assert rows_of(loading.distinct_tasks(spark, week_dir), "task_id", "task_name", "names")[0] == ("t1", "Design v2", 2)
+    tasks = loading.distinct_tasks(spark, week_dir)
+    assert rows_of(tasks, "task_id", "task_name", "names")[0] == ("t1", "Design v2", 2)
 
 
 def test_timesheet_file(written):
@@ -135,7 +134,8 @@ def test_summary_file(written):
 def test_snapshots_and_quarantine(spark, written):
     entries = spark.read.json(str(written / "snapshots" / "time_entries"))
     assert {row.time_id for row in entries.collect()} == {f"e{n}" for n in (0, 1, 2, 3, 4, 5, 6, 8, 10, 11, 12)}
-    assert rows_of(spark.read.json(str(written / "snapshots" / "tasks")), "task_id") == [(f"t{n}",) for n in (1, 2, 3, 4)]
+    tasks = spark.read.json(str(written / "snapshots" / "tasks"))
+    assert rows_of(tasks, "task_id") == [(f"t{n}",) for n in (1, 2, 3, 4)]
     assert rows_of(spark.read.parquet(str(written / "quarantine")), "time_id", "reason") == [("e11", "bad_duration")]
 
 
@@ -163,12 +163,14 @@ def test_accounts_without_the_chosen_member_are_listed(spark, week_dir, tmp_path
     assert rows_of(spark.read.parquet(str(listed))) == [(0, "T1")]
 
 
-def test_one_persons_sheet_can_be_widened_by_instant(spark, week_dir):
-    instants = {"first": WEEK.start_ms, "idle": at("2021-09-07 00:00"), "last": WEEK.eod_ms}
-    booked = Inputs(spark, week_dir).member_time(WEEK, "start_ms").where("user_id = 102")
-    assert rows_of(timesheet_pivot(booked, ["user_name"], "start_ms", instants).drop("user_name")) == [
-        ("Alpha", False, 1.0, None, 0.5, 1.5),
-        ("Total", True, 1.0, 0.0, 0.5, 1.5),
+def test_sheet_with_a_column_per_instant(spark, week_dir, tmp_path):
+    reports.instant_sheet_export(spark, week_dir, str(tmp_path), WEEK)
+    (path,) = folder_of(tmp_path / "instant_timesheets" / str(WEEK), "instant_sheets", "João/QA").glob("*.txt")
+    midnights = [f"2021-09-{day:02d} 00:00:00-03:00" for day in range(6, 11)]
+    assert list(csv.reader(path.read_text().splitlines())) == [
+        ["project", *midnights, "2021-09-10 23:59:59-03:00", "Total"],
+        ["Alpha", "1.0", "", "", "", "", "0.5", "1.5"],
+        ["Total", "1.0", "0.0", "0.0", "0.0", "0.0", "0.5", "1.5"],
     ]
 
 

@@ -19,7 +19,8 @@ def tasks_of(spark, texts):
 
 
 def responses(spark, *bodies):
-    return spark.createDataFrame([(n, 200, body) for n, body in enumerate(bodies)], "n INT, http_status INT, body STRING")
+    rows = [(n, 200, body) for n, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, "n INT, http_status INT, body STRING")
 
 
 def test_integers(spark):
@@ -42,8 +43,9 @@ def test_task_json(spark):
         '{"id": ["a"], "name": true}': (None, None),
         '{"ID": "a"}': (None, None),
     }
-    malformed = ['{"id":"a","name":"x"} x', '{"id":"a"}{}', '{"id":"a"},{}', '{"id":"a"}]', '[{"id":"a"}]', "{'id':'a'}"]
-    malformed += ['{"id":"a",}', '{"id":"a","n":NaN}', '{"id":"a","name":"tab\t"}', '"{\\"id\\":\\"a\\"}"', "", "0", None]
+    malformed = ['{"id":"a","name":"x"} x', '{"id":"a"}{}', '{"id":"a"},{}', '{"id":"a"}]', '[{"id":"a"}]']
+    malformed += ["{'id':'a'}", "", "0", None]
+    malformed += ['{"id":"a",}', '{"id":"a","n":NaN}', '{"id":"a","name":"tab\t"}', '"{\\"id\\":\\"a\\"}"']
     cases |= dict.fromkeys(malformed, (None, None))
     assert dict(zip(cases, tasks_of(spark, cases))) == cases
 
@@ -84,7 +86,8 @@ def test_the_last_value_of_a_repeated_snapshot_key_counts(spark):
 
 
 def test_empty_teams_and_members_keep_their_positions(spark):
-    teams = [None, {"id": "A", "members": "none"}, {"id": 5, "members": [None, {"user": {"id": "7", "username": "Bo"}}]}]
+    members = [None, {"user": {"id": "7", "username": "Bo"}}]
+    teams = [None, {"id": "A", "members": "none"}, {"id": 5, "members": members}]
     rosters = payloads.response_rosters(payloads.check_team_responses(responses(spark, json.dumps({"teams": teams}))))
     assert rows_of(flatten_members(rosters)) == [(2, "5", 0, None, None, None), (2, "5", 1, 7, "Bo", None)]
 

@@ -73,7 +73,8 @@ def test_connected_components(spark):
 
 def test_tiling_does_not_change_collaborator_pairs(spark, awkward_dir):
     entries = Inputs(spark, awkward_dir).entries()
-    assert rows_of(relations.collaborator_pairs(entries, tile_people=2)) == rows_of(relations.collaborator_pairs(entries))
+    tiled = relations.collaborator_pairs(entries, tile_people=2)
+    assert rows_of(tiled) == rows_of(relations.collaborator_pairs(entries))
 
 
 def edit_distance(a, b):
@@ -105,7 +106,8 @@ def test_near_names_finds_every_pair(cluster_like):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_project_name_variants(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    docs = rows_of(Inputs(spark, data_dir).read("task_docs"), "doc_pos", "task_list.id", "task_space.id", "task_list.name")
+    stored = Inputs(spark, data_dir).read("task_docs")
+    docs = rows_of(stored, "doc_pos", "task_list.id", "task_space.id", "task_list.name")
     lists = sorted(row for row in {row[1]: row[1:] for row in docs}.values() if None not in row)
     expected = []
     for (id_a, space, name_a), (id_b, space_b, name_b) in combinations(lists, 2):

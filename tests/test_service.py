@@ -43,8 +43,9 @@ class FakeService:
             return failures.get(parts[1], found)
         query = {name: values[0] for name, values in parse_qs(url.query).items()}
         margin = 0 if self.includes_bounds else 1
+        task = {"id": "a/b c+"}
         items = [
-            {"id": n, "task": {"id": "a/b c+"}, "start": start, "duration": HOUR, "user": {"id": user, "username": user}}
+            {"id": n, "task": task, "start": start, "duration": HOUR, "user": {"id": user, "username": user}}
             for n, (user, start) in enumerate(self.starts)
             if parts[1] == TEAM
             and str(user) in query["assignee"].split(",")
@@ -109,7 +110,8 @@ def test_an_account_without_a_team_is_an_error(spark):
 
 def test_from_the_service_to_a_report(spark, tmp_path):
     period = Period.parse("2019-01-07", "2019-01-13")
-    starts = [(1, at("2019-01-07 09:00")), (2, at("2019-01-07 09:00")), (2, at("2019-01-13 23:00")), (2, period.last_ms + 1)]
+    monday = at("2019-01-07 09:00")
+    starts = [(1, monday), (2, monday), (2, at("2019-01-13 23:00")), (2, period.last_ms + 1)]
     service = Service(FakeService(starts, [team(TEAM, (1, "1"), (2, "2")), team("other", (3, "3"))]))
     fetch_tables(service, Output(spark, str(tmp_path)), period, member_no=2)
     assert rows_of(project_share_report(spark, str(tmp_path), period)) == [("2", "Alpha", 2.0, 1.0)]

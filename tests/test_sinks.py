@@ -71,7 +71,13 @@ def test_validation_refuses_a_table_with_another_schema(spark, tmp_path):
 
 def test_merges_deletes_and_compaction(spark, tmp_path):
     table = CommitTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=3)
-    steps = [({"a": 1, None: 2}, []), ({"b": 3}, ["a"]), ({None: 4, "b": None}, ["b"]), ({"a": 5}, []), ({}, [None, "z"])]
+    steps = [
+        ({"a": 1, None: 2}, []),
+        ({"b": 3}, ["a"]),
+        ({None: 4, "b": None}, ["b"]),
+        ({"a": 5}, []),
+        ({}, [None, "z"]),
+    ]
     states = [{}]
     for upserts, deletes in steps:
         removed = spark.createDataFrame([(key,) for key in deletes], "key STRING")
