@@ -74,7 +74,7 @@ def _fetch(args: argparse.Namespace) -> None:
     service = Service(HttpsTransport(args.url, args.key_variable, args.user_agent), args.connections)
     period = _period(args)
     with _session() as spark:
-        fetch_tables(service, Output(spark, args.data), period, args.member_no)
+        fetch_tables(service, Output(spark, args.data), period, args.member_no).show()
 
 
 def _import(args: argparse.Namespace) -> None:

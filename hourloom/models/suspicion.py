@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourloom.models.features import day_band
 from hourloom.operators.joins import skew_join
-from hourloom.operators.ordered import count_before, scan
+from hourloom.operators.ordered import number_rows
 from hourloom.session import materialize
 
 TRAITS = ("hour", "length", "project", "description")
@@ -63,5 +63,5 @@ def suspicion_scores(booked: DataFrame, zone: str) -> DataFrame:
         strongest["name"].alias("reason"),
         sum(parts.values()).alias("score"),
     )
-    ranked = scan(scored.withColumn("ease", -F.col("score")), [], ["ease", "entry_pos"], ahead=count_before())
-    return ranked.select(*scored.columns, (F.col("ahead") + 1).alias("review_rank"))
+    ranked = number_rows(scored.withColumn("ease", -F.col("score")), ["ease", "entry_pos"], "review_rank", first=1)
+    return ranked.drop("ease")

@@ -10,7 +10,8 @@ completed from one summary row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -85,38 +86,58 @@ def previous_row(*columns: str) -> Running:
     return Running(F.struct(*columns), lambda column, window: F.lag(column).over(window), F.max_by, F.coalesce)
 
 
-def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # Range borders come from a sample, so they are fixed in storage before two plans read the slices.
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    far = {name: f"_far_{name}" for name in columns}
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *[step.condense(step.value, F.struct(*order)).alias(far[name]) for name, step in columns.items()]
-    )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    from_other_slices = summaries.select(
-        *keys,
-        _SLICE,
-        *[step.over(far[name], slices).alias(far[name]) for name, step in columns.items()],
-        F.count("*").over(_whole(slices)).alias("_slices"),
-    )
-    # Only a slice's first and last group can reach beyond it: at most two rows per shuffle partition.
-    crossing = F.broadcast(from_other_slices.where(F.col("_slices") > 1).drop("_slices"))
-
-    within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    near = sliced.withColumns({name: step.over(step.value, within) for name, step in columns.items()})
-    return (
-        skew_join(near, crossing, [*keys, _SLICE], nulls_match=True)
-        .withColumns({name: step.merge(F.col(name), F.col(far[name])) for name, step in columns.items()})
-        .drop(*far.values())
-    )
+@dataclass(frozen=True)
+class _Ordering:
+    """The three steps of a scan over the groups of `keys`, each taken in ascending `order`."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Number the slices. Their borders come from a sample, so they are stored before two plans read them."""
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+    def within_slices(self, sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """Add `columns` as if each group ended at the borders of its slice."""
+        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        return sliced.withColumns({name: step.over(step.value, window) for name, step in columns.items()})
+
+    def across_slices(self, partial: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """Complete the `columns` of `within_slices` with what the group's other slices hold."""
+        piece = [*self.keys, _SLICE]
+        far = {name: f"_far_{name}" for name in columns}
+        summaries = partial.groupBy(*piece).agg(
+            *[step.condense(step.value, F.struct(*self.order)).alias(far[name]) for name, step in columns.items()]
+        )
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = summaries.select(
+            *piece,
+            *[step.over(far[name], slices).alias(far[name]) for name, step in columns.items()],
+            F.count("*").over(_whole(slices)).alias("_slices"),
+        )
+        # Only a slice's first and last group can reach beyond it: at most two rows per shuffle partition.
+        crossing = F.broadcast(carried.where(F.col("_slices") > 1).drop("_slices"))
+        return (
+            skew_join(partial, crossing, piece, nulls_match=True)
+            .withColumns({name: step.merge(F.col(name), F.col(far[name])) for name, step in columns.items()})
+            .drop(*far.values())
+        )
+
+    def scan(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """All three steps."""
+        return self.across_slices(self.within_slices(self.cut(rows), columns), columns)
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running `columns` to the rows of each group of `keys`, taken in ascending `order`."""
-    return _scan_slices(_cut_into_slices(rows, keys, order), keys, order, **columns).drop(_SLICE)
+    return _Ordering(keys, order).scan(rows, columns).drop(_SLICE)
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
+    """Number all rows in ascending `order`, from `first` and without gaps."""
+    numbered = scan(rows.withColumn("_all", F.lit(True)), ["_all"], order, **{name: count_before()})
+    return numbered.withColumn(name, F.col(name) + first).drop("_all")
 
 
 def segments(
@@ -124,11 +145,11 @@ def segments(
 ) -> DataFrame:
     """Add `segment_no`, which counts the group's rows up to this one for which `opens` holds.
 
-    `opens` may use the running columns of `context`.
+    `opens` may use the running columns of `context`. Both scans share one set of slices and one sort.
     """
-    scanned = _scan_slices(_cut_into_slices(rows, keys, order), keys, order, **context)
-    marked = materialize(scanned.withColumn("_opens", opens.cast("int")).drop(*context))
-    counted = _scan_slices(marked, keys, order, _opened=sum_before("_opens"))
+    ordering, counter = _Ordering(keys, order), {"_opened": sum_before("_opens")}
+    marked = ordering.scan(rows, context).withColumn("_opens", opens.cast("int")).drop(*context)
+    counted = ordering.across_slices(materialize(ordering.within_slices(marked, counter)), counter)
     return counted.select(*rows.columns, (F.col("_opened") + F.col("_opens")).alias("segment_no"))
 
 

@@ -14,7 +14,7 @@ from hourloom.functions.numbers import hours
 from hourloom.functions.text import summary_heading, summary_line
 from hourloom.operators.entries import in_hours, sum_time
 from hourloom.operators.joins import skew_join
-from hourloom.operators.ordered import count_before, scan
+from hourloom.operators.ordered import count_before, number_rows, scan
 
 
 def user_totals(entries: DataFrame) -> DataFrame:
@@ -69,8 +69,8 @@ def index_task_rows(task_rows: DataFrame) -> DataFrame:
 
 def order_report(task_rows: DataFrame) -> DataFrame:
     """Number everybody's `task_hours` from 1 by person, project and task."""
-    numbered = scan(task_rows, [], ["user_name", "project", "task"], earlier=count_before())
-    return numbered.select((F.col("earlier") + 1).alias("report_pos"), *task_rows.columns)
+    numbered = number_rows(task_rows, ["user_name", "project", "task"], "report_pos", first=1)
+    return numbered.select("report_pos", *task_rows.columns)
 
 
 def replay_task_hours(entries: DataFrame, docs: DataFrame) -> DataFrame:

@@ -121,13 +121,10 @@ def overlapping_entries(timed: DataFrame) -> DataFrame:
 def peak_timers(timed: DataFrame, zone: str) -> DataFrame:
     """The most entries of a team running at one of a day's start instants, and the first such instant."""
     edges = F.stack(F.lit(2), "start_ms", F.lit(1), "end_ms", F.lit(-1)).alias("at_ms", "step")
-    instants = (
-        timed.select("team_id", edges)
-        .groupBy("team_id", "at_ms")
-        .agg(F.sum("step").alias("change"), (F.max("step") == 1).alias("is_start"))
-    )
-    starts = scan(instants, ["team_id"], ["at_ms"], running_before=sum_before("change")).where("is_start")
-    running = F.col("running_before") + F.col("change")
+    # At one instant ends come before starts, so its last start sees the true count and the others less.
+    order = ["at_ms", "step", "entry_pos"]
+    sweep = scan(timed.select("team_id", "entry_pos", edges), ["team_id"], order, running_before=sum_before("step"))
+    starts, running = sweep.where(F.col("step") == 1), F.col("running_before") + 1
     return starts.groupBy("team_id", local_date("at_ms", zone).alias("work_date")).agg(
         F.max(running).alias("peak_timers"), F.min_by("at_ms", F.struct(-running, "at_ms")).alias("peak_ms")
     )

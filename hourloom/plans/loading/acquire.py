@@ -24,8 +24,11 @@ def snapshot_tasks(raw: DataFrame, service: Service, out: Output) -> DataFrame:
     return out.write_json("snapshots/tasks", lookup_tasks(named_tasks(raw), service))
 
 
-def fetch_tables(service: Service, out: Output, period: Period, member_no: int | None = None) -> None:
-    """Fetch the account's roster, its first team's entries of a period, and the tasks these name."""
+def fetch_tables(service: Service, out: Output, period: Period, member_no: int | None = None) -> DataFrame:
+    """Fetch the account's roster, its first team's entries of a period, and the tasks these name.
+
+    Returns the number of task lookups per outcome, since time on a task that was not found has no project.
+    """
     roster = fetch_roster(out.spark, service)
     members = select_members(roster, member_no)
     if member_no is not None and members.isEmpty():
@@ -35,7 +38,9 @@ def fetch_tables(service: Service, out: Output, period: Period, member_no: int |
     position = F.monotonically_increasing_id()
     _store(out, "rosters", roster)
     raw = _store(out, "time_entries", fetched.withColumn("entry_pos", position))
-    _store(out, "task_docs", snapshot_tasks(raw, service, out).withColumn("doc_pos", position))
+    lookups = snapshot_tasks(raw, service, out)
+    _store(out, "task_docs", lookups.withColumn("doc_pos", position))
+    return lookups.groupBy("outcome").agg(F.count("*").alias("tasks"))
 
 
 def import_tables(teams_path: str, entries_path: str, tasks_path: str, out: Output, lines: bool = False) -> None:

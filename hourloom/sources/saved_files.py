@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.operators.ordered import count_before, scan
+from hourloom.operators.ordered import number_rows
 from hourloom.session import materialize
 from hourloom.sources import payloads
 from hourloom.sources.schemas import TABLES
@@ -43,14 +43,14 @@ def scan_teams(spark: SparkSession, path: str, lines: bool = False) -> DataFrame
     """Team listings as `rosters`. They name no account, so `account_id` is the document's rank."""
     checked = _good_documents(spark, path, lines, payloads.check_team_responses)
     rosters = payloads.response_rosters(checked, *_ORIGIN, "fetched_at")
-    return scan(rosters, [], _ORIGIN, account_id=count_before()).select(*TABLES["rosters"].names)
+    return number_rows(rosters, _ORIGIN, "account_id").select(*TABLES["rosters"].names)
 
 
 def scan_time_entries(spark: SparkSession, path: str, team_id: str, lines: bool = False) -> DataFrame:
     """One team's entry responses as `time_entries`."""
     checked = _good_documents(spark, path, lines, payloads.check_entry_responses)
     entries = payloads.response_raw_entries(checked, *_ORIGIN, "fetched_at").drop("item")
-    numbered = scan(entries, [], [*_ORIGIN, "item_pos"], entry_pos=count_before())
+    numbered = number_rows(entries, [*_ORIGIN, "item_pos"], "entry_pos")
     return numbered.withColumn("team_id", F.lit(team_id)).select(*TABLES["time_entries"].names)
 
 
@@ -58,4 +58,4 @@ def scan_tasks(spark: SparkSession, path: str, lines: bool = False) -> DataFrame
     """Maps from task id to document as `task_docs`; a later snapshot's documents are the current ones."""
     checked = _good_documents(spark, path, lines, payloads.check_task_snapshots)
     docs = payloads.snapshot_task_docs(checked, *_ORIGIN, "fetched_at")
-    return scan(docs, [], [*_ORIGIN, "task_key"], doc_pos=count_before()).select(*TABLES["task_docs"].names)
+    return number_rows(docs, [*_ORIGIN, "task_key"], "doc_pos").select(*TABLES["task_docs"].names)

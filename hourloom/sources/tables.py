@@ -26,7 +26,9 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream: the files it has now, then each new one."""
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark ignores a file that turns up with a modification time over a week old.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(TABLES[name]).options(**options)
         # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 

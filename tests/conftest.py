@@ -13,7 +13,7 @@ from tests.builders import CLUSTER_LIKE, session_settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The session's zone is an unusual one on purpose: no result may depend on it.
+    # The session's zone is an unusual one on purpose: no result may depend on it. Tasks get two attempts.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

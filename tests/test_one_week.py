@@ -9,6 +9,7 @@ import pytest
 
 from hourloom import Period
 from hourloom.cli import main
+from hourloom.plans.catalog import all_jobs
 from hourloom.plans.loading import jobs as loading
 from hourloom.plans.reports import jobs as reports
 from tests.builders import HOUR, MINUTE, at, rows_of, team
@@ -197,6 +198,7 @@ def test_bad_arguments_are_refused_before_anything_is_written(week_dir, tmp_path
     assert not list(tmp_path.iterdir())
 
 
-def test_list_describes_every_job(capsys):
+def test_the_list_and_the_readme_name_every_job(capsys):
     assert main(["list"]) == 0
-    assert "timesheet_report" in capsys.readouterr().out
+    listing, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()
+    assert not [name for name in all_jobs() if name not in listing or f"`{name}`" not in readme]

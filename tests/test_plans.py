@@ -57,5 +57,5 @@ def test_a_hot_key_is_split_even_when_the_other_side_is_an_aggregate(cluster_lik
 
 def test_a_hot_group_is_cut_into_even_slices(cluster_like):
     rows = cluster_like.range(80_000).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
-    sizes = ordered._cut_into_slices(rows, ["key"], ["id"]).groupBy("_slice").count().collect()
+    sizes = ordered._Ordering(["key"], ["id"]).cut(rows).groupBy("_slice").count().collect()
     assert max(size for _, size in sizes) < 80_000 / 4

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from urllib.parse import parse_qs, unquote, urlsplit
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from hourloom import Period
 from hourloom.plans.loading.acquire import fetch_tables
@@ -77,6 +77,21 @@ def test_every_entry_comes_once_however_requests_are_cut(spark, quirks):
     assert rows_of(raw, "assignee.id", "time_start") == expected
 
 
+def test_a_task_that_dies_halfway_doubles_nothing(spark):
+    class DiesOnce(FakeService):
+        calls = 0
+
+        def get(self, path):
+            self.calls += 1
+            if self.calls == 3 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("ended by the test")
+            return super().get(path)
+
+    service = Service(DiesOnce([(1, start) for start in range(100, 200)]), connections=2)
+    raw = extract_time_entries(users(spark, 1), 100, 199, service, slice_ms=10)
+    assert rows_of(raw, "time_start") == [(str(start),) for start in range(100, 200)]
+
+
 @pytest.mark.parametrize("answer", [Response(None), Response(401), Response(413), Response(200, '{"err": "x"}')])
 def test_a_lasting_failure_is_raised(spark, answer):
     with pytest.raises(ServiceError):

@@ -1,6 +1,9 @@
 """Streams end at the batch result, whatever the arrival order, batch borders and stops."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from hourloom.plans.catalog import job_sql
 from hourloom.plans.inputs import Inputs
 from hourloom.plans.live import jobs as live
+from hourloom.session import list_folder, shared_dir
 from hourloom.sinks.commit_table import CommitTable
 from hourloom.sources.payloads import rejected
 from hourloom.streaming.people import OVERTIME_SCHEMA
@@ -100,3 +104,30 @@ def test_hours_follow_a_task_from_list_to_list(spark, tmp_path):
     ]
     for tables, list_id in arrivals:
         assert rows_of(after_arrival(spark, live.stream_project_totals, tmp_path, **tables)) == [(list_id, 1, 1, 1.0)]
+
+
+def test_a_file_with_an_old_date_still_counts_and_batches_leave_no_scratch(spark, tmp_path):
+    scratch = list_folder(spark, shared_dir(spark))
+    after_arrival(spark, live.stream_work_sessions, tmp_path, time_entries=[entry(1, "2019-01-07 08:00")])
+    add_file(tmp_path / "data", "time_entries", [entry(2, "2019-01-08 08:00")])
+    os.utime(max((tmp_path / "data" / "time_entries.parquet").iterdir()), (10**9, 10**9))
+    assert after_arrival(spark, live.stream_work_sessions, tmp_path).count() == 2
+    assert list_folder(spark, shared_dir(spark)) == scratch
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    data = write_tables(tmp_path / "data", time_entries=[entry(1, "2019-01-07 08:00", -HOUR)])
+    add_file(tmp_path / "later", "time_entries", [entry(2, "2019-01-07 08:00", time_id="e1")])
+    (later,) = (tmp_path / "later").rglob("part-*")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live.stream_latest_entries, spark, data, str(tmp_path / "out"), "100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            Path(data, "time_entries.parquet", "later.parquet").hardlink_to(later)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "time_id", "running", "deliveries") == [("e1", False, 2)]
