@@ -1,20 +1,23 @@
 """Per-person reports: totals, project shares, task hours and the printed summary.
 
-People, projects and tasks are grouped by their exact names, so namesakes merge and a rename splits.
+People, projects and tasks are grouped by their exact names, so namesakes merge and a rename splits. A
+name like "admin" thus gathers projects from any number of teams, and no step holds one name in one task.
+
 `booked` has `user_name`, `project` and `duration_ms`, per entry or already summed. Time without a project
 gets no row of its own but counts in the person's total.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.functions.columns import with_computed
 from hourloom.functions.numbers import hours
 from hourloom.functions.text import summary_heading, summary_line
 from hourloom.operators.entries import in_hours, sum_time
 from hourloom.operators.joins import skew_join
-from hourloom.operators.ordered import count_before, number_rows, scan
+from hourloom.operators.ordered import count_before, group_sum, number_rows, scan
 
 
 def user_totals(entries: DataFrame) -> DataFrame:
@@ -30,29 +33,36 @@ def project_hours(booked: DataFrame) -> DataFrame:
     return totals.select("user_name", "project", hours("duration_ms").alias("hours"))
 
 
-def _shares(booked: DataFrame, person: list[str]) -> DataFrame:
-    totals = sum_time(booked.where(F.col("user_name").isNotNull()), *person, "project")
-    # The window sees one row per project of a person, however many entries that person has.
-    fraction = F.try_divide("duration_ms", F.sum("duration_ms").over(Window.partitionBy(*person)))
-    return totals.select(*person, "project", hours("duration_ms").alias("hours"), fraction.alias("fraction"))
-
-
 def project_share(booked: DataFrame, *report: str) -> DataFrame:
     """Hours per person and project, and their `fraction` of the person's time; null if that time is 0.
 
     `report` names columns that tell several reports apart, such as a week or a request.
     """
-    return _shares(booked, [*report, "user_name"]).where(F.col("project").isNotNull())
+    person = [*report, "user_name"]
+    totals = sum_time(booked.where(F.col("user_name").isNotNull()), *person, "project")
+    people = totals.groupBy(*person).agg(F.sum("duration_ms").alias("person_ms"))
+    # Keeping this filter above the aggregation lets both sides of the join read one shuffle.
+    shown = with_computed(totals, "is_shown", F.col("project").isNotNull()).where("is_shown")
+    fraction = F.try_divide("duration_ms", "person_ms")
+    return skew_join(shown, people, person, nulls_match=True).select(
+        *person, "project", hours("duration_ms").alias("hours"), fraction.alias("fraction")
+    )
 
 
 def summary_lines(booked: DataFrame) -> DataFrame:
     """Each person's summary as text: a heading as `line_no` 0, then a line per project in name order."""
-    projects = Window.partitionBy("user_name").orderBy(F.asc_nulls_last("project"))
-    numbered = _shares(booked, ["user_name"]).withColumn("line_no", F.row_number().over(projects).cast("long"))
-    heading = F.when(F.col("line_no") == 1, summary_heading("user_name"))
-    line = F.when(F.col("project").isNotNull(), summary_line("project", "hours", "fraction"))
-    lines = F.stack(F.lit(2), F.lit(0).cast("long"), heading, "line_no", line).alias("line_no", "line_text")
-    return numbered.select("user_name", lines).dropna(subset=["line_text"])
+    totals = sum_time(booked.where(F.col("user_name").isNotNull()), "user_name", "project")
+    numbered = scan(
+        totals.withColumn("is_hidden", F.isnull("project")),
+        ["user_name"],
+        ["is_hidden", "project"],
+        earlier=count_before(),
+        person_ms=group_sum("duration_ms"),
+    )
+    heading = F.when(F.col("earlier") == 0, summary_heading("user_name"))
+    text = summary_line("project", hours("duration_ms"), F.try_divide("duration_ms", "person_ms"))
+    lines = F.stack(F.lit(2), "earlier", heading, F.col("earlier") + 1, F.when(~F.col("is_hidden"), text))
+    return numbered.select("user_name", lines.alias("line_no", "line_text")).dropna(subset=["line_text"])
 
 
 def task_hours(booked: DataFrame, *report: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A resumable backfill of a table that is partitioned by week."""
+"""A resumable backfill of the weekly project report."""
 
 from __future__ import annotations
 
@@ -11,32 +11,29 @@ from hourloom.plans.inputs import Inputs
 from hourloom.session import materialize
 from hourloom.sinks.output import Output
 
+TABLE = "weekly_reports"
+LEDGER = "weekly_reports_finished"
+WEEKS_PER_STEP = 13
 
-def backfill_weeks(
-    rows: DataFrame, out: Output, name: str, weeks_per_step: int = 13, max_steps: int | None = None
-) -> DataFrame:
-    """Write the weeks of `rows` that are not finished yet, oldest first, and return all finished weeks.
 
-    Each step replaces its own weeks' partitions and only then records them in `<name>_finished_weeks`, so
-    a restart skips what is recorded and overwrites whatever a stop left half written. `max_steps` ends
-    the run early, to spread a long history over several maintenance windows.
+def backfill_weekly_reports(data: Inputs, out: Output, zone: str, max_steps: int | None = None) -> DataFrame:
+    """Write members' project shares for the weeks not finished yet, oldest first; return all finished weeks.
+
+    Each step replaces its own weeks' partitions and only then records them in a ledger, so a restart
+    skips what is recorded and overwrites whatever a stop left half written. `max_steps` ends the run
+    early, to spread a long history over several maintenance windows.
     """
-    ledger = out.commit_table(f"{name}_finished_weeks", "week_start DATE")
-    week = F.col("week_start")
-    # Lists of weeks are bounded by the calendar. As a literal filter they also reach below the aggregation.
+    ledger, week = out.commit_table(LEDGER, "week_start DATE"), F.col("week_start")
+    # Lists of weeks are bounded by the calendar. As a literal filter they reach below every shuffle.
     finished = [row.week_start for row in ledger.read().collect()]
-    pending = materialize(rows.where(~week.isin(finished)).hint("rebalance", "week_start").sortWithinPartitions(week))
+    booked = data.member_time(None, local_week("start_ms", zone).alias("week_start")).where(~week.isin(finished))
+    # One pass computes all open weeks. They are stored by week, so that each step reads only its own.
+    pending = materialize(project_share(booked, "week_start").hint("rebalance", week).sortWithinPartitions(week))
     weeks = sorted(row.week_start for row in pending.select(week).distinct().collect())
 
-    steps = [weeks[first : first + weeks_per_step] for first in range(0, len(weeks), weeks_per_step)]
+    steps = [weeks[first : first + WEEKS_PER_STEP] for first in range(0, len(weeks), WEEKS_PER_STEP)]
     for step in steps[:max_steps]:
-        out.replace_partitions(name, pending.where(week.isin(step)), "week_start")
+        out.replace_partitions(TABLE, pending.where(week.isin(step)), "week_start")
         ledger.append(out.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(step)).alias("week_start")))
         finished += step
-    return out.read_table(name, rows.schema).where(week.isin(finished)) if finished else pending.limit(0)
-
-
-def backfill_weekly_reports(data: Inputs, out: Output, zone: str, max_steps: int | None = None) -> DataFrame:
-    """Backfill the table `weekly_reports` with each member's hours and share per project and week."""
-    booked = data.member_time(None, local_week("start_ms", zone).alias("week_start"))
-    return backfill_weeks(project_share(booked, "week_start"), out, "weekly_reports", max_steps=max_steps)
+    return out.read_table(TABLE, pending.schema).where(week.isin(finished)) if finished else pending.limit(0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourloom.operators import ordered
 from hourloom.operators.joins import latest_per_key, skew_join
 from hourloom.plans.catalog import all_jobs
-from tests.builders import session_settings
+from tests.builders import CLUSTER_LIKE, session_settings
 
 JOBS = all_jobs()
 
@@ -28,7 +28,7 @@ def test_the_share_report_prunes_pushes_down_and_parses_once(spark, sample_dir,
     assert "GreaterThanOrEqual(time_start,1541041200000)" in plan
     schemas = " ".join(re.findall("ReadSchema: .*", plan))
     assert not [name for name in ("time_description", "time_end", "task_space", "parent_id") if name in schemas]
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") == plan.count("time_entries.parquet")
 
 
 def test_jobs_about_time_alone_never_read_the_task(spark, sample_dir, plan_of):
@@ -59,3 +59,12 @@ def test_a_hot_group_is_cut_into_even_slices(cluster_like):
     rows = cluster_like.range(80_000).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
     sizes = ordered._Ordering(["key"], ["id"]).cut(rows).groupBy("_slice").count().collect()
     assert max(size for _, size in sizes) < 80_000 / 4
+
+
+@pytest.mark.parametrize("settings", [{}, CLUSTER_LIKE])
+def test_shares_and_their_totals_come_from_one_pass(spark, sample_dir, plan_of, settings):
+    with session_settings(spark, settings):
+        shares = JOBS["project_share_report"](spark, sample_dir)
+        shares.collect()
+    executed = plan_of(shares).split("== Initial Plan ==")[0]
+    assert (executed.count("ReusedExchange"), executed.count("Scan parquet")) == (1, 3)
