@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from hourloom.functions.text import TASK_KINDS
@@ -138,7 +139,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.action(args)
-    except (ValueError, FileExistsError, ServiceError) as error:
+    except (ValueError, FileExistsError, AnalysisException, ServiceError) as error:
         print(f"hourloom: {error}", file=sys.stderr)
         return 1
     return 0

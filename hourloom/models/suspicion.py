@@ -52,7 +52,7 @@ def suspicion_scores(booked: DataFrame, zone: str) -> DataFrame:
     surprises = {name: F.log(F.col("entries") / F.col(f"same_{name}")) for name in categories}
     surprises["length"] = LENGTH_WEIGHT * F.log1p((log_ms - F.col("mean")) ** 2 / F.greatest("variance", F.lit(1e-6)))
     # Rounding hides the last bits, which depend on the order of summation, from the ranking.
-    parts = {name: F.round(surprises[name], 6) for name in TRAITS}
+    parts = {name: F.rint(surprises[name] * 1e6) / 1e6 for name in TRAITS}
     strongest = F.greatest(*[F.struct(parts[name].alias("part"), F.lit(name).alias("name")) for name in TRAITS])
     scored = skew_join(rows, profile, ["user_id", *categories], nulls_match=True).select(
         "entry_pos",

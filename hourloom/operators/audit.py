@@ -26,7 +26,7 @@ def reconcile_time(raw: DataFrame, tasks: DataFrame, members: DataFrame) -> Data
     groups = sum_time(marked, "team_id", "user_id", "task_id", "flaw", "unnamed")
     listed = team_users(members).withColumn("listed", F.lit(True))
     documents = tasks.select("task_id", "doc_pos", "list_name")
-    known = skew_join(skew_join(groups, listed, ["team_id", "user_id"]), documents, ["task_id"])
+    known = skew_join(skew_join(groups, listed, ["user_id", "team_id"]), documents, ["task_id"])
     omission = (
         F.when(F.isnull("listed"), "not_member")
         .when(F.col("unnamed"), "no_name")

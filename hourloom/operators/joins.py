@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.functions.columns import ColumnOrName
-from hourloom.functions.numbers import LARGEST_INTEGER, WEEK_MS
+from hourloom.functions.numbers import DAY_MS, LARGEST_INTEGER
 from hourloom.session import materialize
 
 
@@ -35,28 +35,27 @@ def skew_join(
     return rows.join(other, on if condition is None else [*on, condition], how).drop(*aliases.values())
 
 
-def _week_number(ms: str) -> Column:
-    return F.floor(F.least(F.greatest(ms, F.lit(-LARGEST_INTEGER)), F.lit(LARGEST_INTEGER)) / WEEK_MS)
-
-
 def range_join(
     rows: DataFrame, ranges: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
     """Match rows to the `ranges` of their key that hold their `start_ms`, from `from_ms` through `to_ms`.
 
-    A range is repeated for each week it touches and the week joins the key, so a row only meets the
-    ranges of its own week, each once, and a busy key is spread over its weeks.
+    Time is cut into bins, a range is repeated for each bin it touches, and the bin joins the key. So a row
+    meets only the ranges around it, each once, and a busy key is spread over its bins. Bins are as long as
+    the average range, measured here, so the ranges grow at most threefold however long some of them are.
     """
-    weeks = F.explode(F.sequence(_week_number("from_ms"), _week_number("to_ms")))
-    weekly_ranges = ranges.where(F.col("from_ms") <= F.col("to_ms")).withColumn("_week", weeks)
+    first, last = F.greatest("from_ms", F.lit(-LARGEST_INTEGER)), F.least("to_ms", F.lit(LARGEST_INTEGER))
+    ranges = ranges.where(first <= last)
+    bin_ms = ranges.agg(F.greatest(F.avg((last - first).cast("double")), F.lit(DAY_MS))).first()[0]
+    bins = F.explode(F.sequence(F.floor(first / bin_ms), F.floor(last / bin_ms)))
     inside = F.col("start_ms").between(F.col("from_ms"), F.col("to_ms"))
     return skew_join(
-        rows.withColumn("_week", _week_number("start_ms")),
-        weekly_ranges,
-        [*keys, "_week"],
+        rows.withColumn("_bin", F.floor(F.col("start_ms") / bin_ms)),
+        ranges.withColumn("_bin", bins),
+        [*keys, "_bin"],
         how,
         inside if condition is None else inside & condition,
-    ).drop("_week")
+    ).drop("_bin")
 
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable, position: ColumnOrName) -> DataFrame:

@@ -62,7 +62,7 @@ def team_users(members: DataFrame) -> DataFrame:
 
 def filter_assignees(entries: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the rows that one of `members` booked in their team. Being listed twice multiplies nothing."""
-    return skew_join(entries, team_users(members), ["team_id", "user_id"], "left_semi")
+    return skew_join(entries, team_users(members), ["user_id", "team_id"], "left_semi")
 
 
 def member_choices(rosters: DataFrame, column: str) -> DataFrame:

@@ -59,7 +59,7 @@ def _without(text: Column, position: str) -> Column:
 
 def _deletion_keys(names: DataFrame) -> DataFrame:
     # Few bytes go in and hundreds of keys a name come out, so adaptive execution must not merge the tasks.
-    spread = names.repartition(shuffle_partitions(names.sparkSession), "scope", "name")
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "scope", "name").distinct()
     cuts = spread.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("name")))).withColumn(
         "earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0))))
     )
@@ -67,9 +67,9 @@ def _deletion_keys(names: DataFrame) -> DataFrame:
     return cuts.select("scope", "name", F.xxhash64(remainder).alias("key")).distinct()
 
 
-def _sharing_a_key(probes: DataFrame, targets: DataFrame) -> DataFrame:
+def _sharing_a_key(probes: DataFrame, targets: DataFrame, wanted: Column) -> DataFrame:
     others = targets.select("scope", "key", F.col("name").alias("other"))
-    pairs = skew_join(probes, others, ["scope", "key"], "inner", F.col("name") != F.col("other"))
+    pairs = skew_join(probes, others, ["key", "scope"], "inner", wanted)
     return pairs.select("scope", F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other"))
 
 
@@ -78,10 +78,11 @@ def near_names(names: DataFrame) -> DataFrame:
     keys = _piece_keys(materialize(names.select("scope", "name").distinct()))
     is_crowded = F.count("*") > F.min(F.length("name")) ** 2 / 2
     blocks = keys.where("is_own").groupBy("scope", "key").agg(is_crowded.alias("is_crowded"))
-    keys = materialize(skew_join(keys, blocks, ["scope", "key"], "inner"))
+    keys = materialize(skew_join(keys, blocks, ["key", "scope"], "inner"))
 
     sparse = keys.where(~F.col("is_crowded"))
-    crowded = materialize(_deletion_keys(keys.where("is_crowded").select("scope", "name").distinct()))
-    candidates = _sharing_a_key(sparse, sparse.where("is_own")).union(_sharing_a_key(crowded, crowded))
-    measured = candidates.withColumn("edits", F.levenshtein("name", "other", MAX_EDITS))
+    crowded = materialize(_deletion_keys(keys.where("is_crowded").select("scope", "name")))
+    by_piece = _sharing_a_key(sparse, sparse.where("is_own"), F.col("name") != F.col("other"))
+    by_deletion = _sharing_a_key(crowded, crowded, F.col("name") < F.col("other"))
+    measured = by_piece.union(by_deletion).withColumn("edits", F.levenshtein("name", "other", MAX_EDITS))
     return measured.where(F.col("edits") > 0).distinct()

@@ -15,6 +15,7 @@ from hourloom.operators.entries import flatten_entries, with_times
 from hourloom.operators.joins import earliest_per_key, latest_per_key, range_join, skew_join
 from hourloom.operators.ordered import max_before, scan
 from hourloom.operators.tasks import HIERARCHY, answered_lookups
+from hourloom.session import materialize
 from hourloom.sources.payloads import good, response_entries
 
 ENTRY_COLUMNS = ("time_id", "team_id", "user_id", "task_id", "description", "start_ms", "duration_ms")
@@ -50,7 +51,8 @@ def entry_updates(stored: DataFrame, runs: DataFrame) -> DataFrame:
 def run_scopes(runs: DataFrame) -> DataFrame:
     """What each good run asked for: one row per run and distinct user, with team and range of starts."""
     user_ids = F.array_distinct(F.transform(F.split("assignees", ","), lambda text: text.try_cast("long")))
-    return good(runs).select("run_id", "team_id", "from_ms", "to_ms", F.explode(user_ids).alias("user_id"))
+    scopes = good(runs).select("run_id", "team_id", "from_ms", "to_ms", F.explode(user_ids).alias("user_id"))
+    return materialize(scopes)
 
 
 def stored_period_rows(raw: DataFrame) -> DataFrame:
@@ -65,22 +67,21 @@ def period_changes(stored: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataF
     The runs need not be played one by one: in the end a stored row is gone if any run covers it, and an
     element stays if its own run covers it and no later one does.
     """
-    scopes = (
-        run_scopes(runs).groupBy("team_id", "user_id", "from_ms", "to_ms").agg(F.max("run_id").alias("last_run"))
-    )
-    removed = range_join(stored, scopes, ["team_id", "user_id"], "left_semi")
+    asked = run_scopes(runs)
+    scopes = asked.groupBy("team_id", "user_id", "from_ms", "to_ms").agg(F.max("run_id").alias("last_run"))
+    removed = range_join(stored, scopes, ["user_id", "team_id"], "left_semi")
 
     entries = response_entries(runs, "run_id", "team_id").withColumnRenamed("item_pos", "source_pos")
     in_range = F.col("start_ms").between(F.col("from_ms"), F.col("to_ms"))
-    own = skew_join(entries, run_scopes(runs).drop("team_id"), ["run_id", "user_id"], "left_semi", in_range)
-    added = range_join(own, scopes, ["team_id", "user_id"], "left_anti", F.col("last_run") > F.col("run_id"))
+    own = skew_join(entries, asked.drop("team_id"), ["run_id", "user_id"], "left_semi", in_range)
+    added = range_join(own, scopes, ["user_id", "team_id"], "left_anti", F.col("last_run") > F.col("run_id"))
     return added.select(*PERIOD_COLUMNS), removed
 
 
 def refetch_differences(stored: DataFrame, runs: DataFrame) -> DataFrame:
     """The entries that each run, compared on its own with `stored_entries`, adds, edits or removes."""
     content = F.struct("task_id", "start_ms", "duration_ms", "description")
-    old = range_join(stored, run_scopes(runs), ["team_id", "user_id"])
+    old = range_join(stored, run_scopes(runs), ["user_id", "team_id"])
     new = latest_per_key(_identified_entries(runs), ["run_id", "time_id"], "item_pos")
     keys = ["run_id", "time_id"]
     both = old.select(*keys, content.alias("old")).join(new.select(*keys, content.alias("new")), keys, "full")

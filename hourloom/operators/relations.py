@@ -17,7 +17,7 @@ from hourloom.operators.joins import latest_per_key, skew_join, with_group_value
 from hourloom.operators.members import flatten_members
 from hourloom.operators.near_names import near_names
 from hourloom.operators.tasks import answered_lookups, current_tasks, enrich_entries, task_hierarchy
-from hourloom.session import materialize
+from hourloom.session import materialize, shuffle_partitions
 
 
 def subtask_rollup(entries: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -108,9 +108,12 @@ def collaborator_pairs(entries: DataFrame, tile_people: int = 128) -> DataFrame:
         F.pmod(F.xxhash64("user_id"), bands).alias("own_band"),
         F.explode(F.sequence(F.lit(0), bands - 1)).alias("other_band"),
     )
-    first, second = seats.toDF(*task, "user_a", "band_a", "band_b"), seats.toDF(*task, "user_b", "band_b", "band_a")
+    tile = [*task, "band_a", "band_b"]
+    # A tile yields far more rows than it reads, so the tiles are spread by count and never broadcast.
+    first = seats.toDF(*task, "user_a", "band_a", "band_b").repartition(shuffle_partitions(seats.sparkSession), *tile)
+    second = seats.toDF(*task, "user_b", "band_b", "band_a").hint("merge")
     pairs = (
-        first.join(second, [*task, "band_a", "band_b"])
+        first.join(second, tile)
         .where(F.col("user_a") < F.col("user_b"))
         .groupBy("team_id", "user_a", "user_b")
         .agg(F.count("*").alias("shared_tasks"))

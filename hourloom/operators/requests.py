@@ -141,12 +141,12 @@ def covered_time(
     and period are answered once. So neither a busy login nor a popular team multiplies the work.
     """
     asked = skew_join(valid, member_choices(rosters, "user_id"), ["account_id", "member_no"], "inner")
-    question = ["team_id", "user_id", "from_ms", "to_ms", "zone"]
+    question = ["user_id", "team_id", "from_ms", "to_ms", "zone"]
     asked = materialize(asked.select("request_id", "first_day", "last_day", *question))
 
     named = entries.where(F.col("user_name").isNotNull())
     slots = sum_time(named, "team_id", "user_id", "user_name", *detail, _slot_start_ms().alias("start_ms"))
-    covered = range_join(slots, asked.select(*question).distinct(), ["team_id", "user_id"])
+    covered = range_join(slots, asked.select(*question).distinct(), ["user_id", "team_id"])
     day = [clock.local_date("start_ms", F.col("zone")).alias("work_date")] if by_day else []
     return skew_join(sum_time(covered, *question, "user_name", *detail, *day), asked, question, "inner")
 

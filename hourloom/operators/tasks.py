@@ -104,28 +104,21 @@ def hours_as_booked(entries: DataFrame, docs: DataFrame) -> DataFrame:
     """
     lookups = answered_lookups(docs)
     seen = F.struct("fetched_at", "doc_pos", "list_name")
-    lookup_events = lookups.select(
-        "task_id",
-        F.unix_micros("fetched_at").alias("at_us"),
-        F.lit(False).alias("is_entry"),
-        F.col("doc_pos").alias("pos"),
-        seen.alias("lookup"),
-    )
-    entry_events = entries.select(
-        "task_id",
-        (F.col("start_ms") * 1000).alias("at_us"),
-        F.lit(True).alias("is_entry"),
-        F.col("entry_pos").alias("pos"),
-        "team_id",
-        "duration_ms",
-    )
-    events = lookup_events.unionByName(entry_events, allowMissingColumns=True)
-    timeline = scan(events, ["task_id"], ["at_us", "is_entry", "pos"], in_force=max_before("lookup"))
-    per_lookup = sum_time(timeline.where("is_entry"), "team_id", "task_id", "in_force")
-
-    ends = lookups.groupBy("task_id").agg(
-        F.min(seen).alias("first_lookup"), F.max_by("list_name", "doc_pos").alias("current_project")
+    name = F.struct("list_name")
+    histories = lookups.groupBy("task_id").agg(
+        F.min(seen)["list_name"].alias("first_project"),
+        F.max_by("list_name", "doc_pos").alias("current_project"),
+        (F.min(name) != F.max(name)).alias("has_changed"),
     )
-    booked_project = F.coalesce("in_force", "first_lookup")["list_name"].alias("booked_project")
-    totals = sum_time(skew_join(per_lookup, ends, ["task_id"]), "team_id", booked_project, "current_project")
-    return in_hours(totals)
+    # Most tasks never change their project, so when they were worked on does not matter and is summed away.
+    at_us = F.when(F.col("has_changed"), F.col("start_ms") * 1000).alias("at_us")
+    booked = skew_join(entries, histories, ["task_id"])
+    bookings = sum_time(booked, "task_id", at_us, "team_id", "first_project", "current_project")
+    sightings = lookups.groupBy("task_id", F.unix_micros("fetched_at").alias("at_us")).agg(F.max(seen).alias("lookup"))
+
+    # A lookup has no team, so it sorts before the work of the same instant.
+    events = bookings.unionByName(sightings, allowMissingColumns=True)
+    timeline = scan(events, ["task_id"], ["at_us", "team_id"], in_force=max_before("lookup"))
+    project = F.when(F.isnull("in_force"), F.col("first_project")).otherwise(F.col("in_force.list_name"))
+    worked = timeline.where(F.isnull("lookup"))
+    return in_hours(sum_time(worked, "team_id", project.alias("booked_project"), "current_project"))

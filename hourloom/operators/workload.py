@@ -82,7 +82,7 @@ def missing_weeks(raw: DataFrame, members: DataFrame, period: Period) -> DataFra
     earlier = F.filter("booked", lambda week: week < F.col("week_start"))
     return (
         team_users(members)
-        .join(booked, ["team_id", "user_id"], "left")
+        .join(booked, ["user_id", "team_id"], "left")
         .withColumn("week_start", idle)
         .select("team_id", "user_id", "week_start", F.array_max(earlier).alias("last_booked_week"))
     )

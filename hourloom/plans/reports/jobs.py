@@ -113,7 +113,7 @@ def member_task_report_english(
     chosen = data.members(member_no).select("account_id", "team_id", "user_id")
     entries = reportable_entries(filter_period(data.raw_entries(), period.start_ms - 1, period.eod_ms))
     per_task = sum_time(entries, "team_id", "user_id", "user_name", "task_id", "task_name")
-    booked = with_project(skew_join(per_task, chosen, ["team_id", "user_id"], "inner"), data.tasks())
+    booked = with_project(skew_join(per_task, chosen, ["user_id", "team_id"], "inner"), data.tasks())
     file_name = person_files.period_report_name(F.lit(TASK_KINDS["en"]), period)
     rows = materialize(reports.task_hours(booked, "account_id").withColumn("file_name", file_name))
 
