@@ -16,9 +16,11 @@ from hourloom.functions.text import TASK_KINDS
 from hourloom.period import DEFAULT_ZONE, Period, check_zone
 from hourloom.plans.catalog import GROUPS, Job, all_jobs, jobs_of
 from hourloom.plans.loading.acquire import fetch_tables, import_tables
-from hourloom.session import build_session, scratch_scope
+from hourloom.scratch import scratch_scope
+from hourloom.session import build_session
 from hourloom.sinks.output import Output
 from hourloom.sources.service import ServiceError
+from hourloom.sources.tables import Tables
 from hourloom.sources.transport import HttpsTransport, Service
 
 
@@ -75,12 +77,12 @@ def _fetch(args: argparse.Namespace) -> None:
     service = Service(HttpsTransport(args.url, args.key_variable, args.user_agent), args.connections)
     period = _period(args)
     with _session() as spark:
-        fetch_tables(service, Output(spark, args.data), period, args.member_no).show()
+        fetch_tables(service, Tables(spark, args.data), period, args.member_no).show()
 
 
 def _import(args: argparse.Namespace) -> None:
     with _session() as spark:
-        import_tables(args.teams, args.entries, args.tasks, Output(spark, args.data), args.lines)
+        import_tables(args.teams, args.entries, args.tasks, Tables(spark, args.data), args.lines)
 
 
 def _add_selection(command: argparse.ArgumentParser, needs_period: bool) -> None:
@@ -117,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--max-steps", type=int, help="end a backfill after this many steps")
     run.set_defaults(action=_run_job)
 
-    fetch = commands.add_parser("fetch", help="fill a data folder from the service")
+    fetch = commands.add_parser("fetch", help="fill a new data folder from the service")
     _add_selection(fetch, needs_period=True)
     fetch.add_argument("--url", required=True, help="the root of the service's API")
     fetch.add_argument("--key-variable", default=HttpsTransport.key_variable, help="the variable with the access key")
@@ -125,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--connections", type=int, default=Service.connections, help="most requests at once")
     fetch.set_defaults(action=_fetch)
 
-    load = commands.add_parser("import", help="fill a data folder from saved JSON responses")
+    load = commands.add_parser("import", help="fill a new data folder from saved JSON responses")
     load.add_argument("--data", required=True, help="the folder of the stored tables")
     for name in ("teams", "entries", "tasks"):
         load.add_argument(f"--{name}", required=True, help=f"a file, folder or pattern with the {name}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourloom.models.features import words
 from hourloom.operators.joins import skew_join
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 
 # The factors in the order they are fitted, each with the number of entries that earns half its effect.
 SHRINKAGE = {"person": 3.0, "kind": 5.0, "task": 2.0}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourloom.models.features import day_band
 from hourloom.operators.joins import skew_join
 from hourloom.operators.ordered import number_rows
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 
 TRAITS = ("hour", "length", "project", "description")
 # Assumed spread of log durations, which carries the weight of one entry, for people with few or equal ones.

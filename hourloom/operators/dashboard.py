@@ -14,7 +14,7 @@ from hourloom.functions.numbers import hours
 from hourloom.operators.entries import sum_time
 from hourloom.operators.joins import top_per_key, with_group_values
 from hourloom.operators.tasks import enrich_entries, project_time, with_project
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 
 
 def _weekly_project_time(entries: DataFrame, tasks: DataFrame, zone: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.joins import skew_join, with_group_values
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:

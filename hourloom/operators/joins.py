@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.columns import ColumnOrName
 from hourloom.functions.numbers import DAY_MS, LARGEST_INTEGER
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 
 
 def skew_join(

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.joins import skew_join
-from hourloom.session import materialize, shuffle_partitions
+from hourloom.scratch import materialize
+from hourloom.session import shuffle_partitions
 
 MAX_EDITS = 2
 _PIECES = MAX_EDITS + 1

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.columns import ColumnOrName
 from hourloom.operators.joins import skew_join
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 
 _SLICE = "_slice"
 

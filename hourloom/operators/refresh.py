@@ -15,7 +15,7 @@ from hourloom.operators.entries import flatten_entries, with_times
 from hourloom.operators.joins import earliest_per_key, latest_per_key, range_join, skew_join
 from hourloom.operators.ordered import max_before, scan
 from hourloom.operators.tasks import HIERARCHY, answered_lookups
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sources.payloads import good, response_entries
 
 ENTRY_COLUMNS = ("time_id", "team_id", "user_id", "task_id", "description", "start_ms", "duration_ms")

@@ -17,7 +17,8 @@ from hourloom.operators.joins import latest_per_key, skew_join, with_group_value
 from hourloom.operators.members import flatten_members
 from hourloom.operators.near_names import near_names
 from hourloom.operators.tasks import answered_lookups, current_tasks, enrich_entries, task_hierarchy
-from hourloom.session import materialize, shuffle_partitions
+from hourloom.scratch import materialize
+from hourloom.session import shuffle_partitions
 
 
 def subtask_rollup(entries: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from hourloom.operators.joins import range_join, skew_join, with_group_values
 from hourloom.operators.members import EVERYONE, assignee_lists, first_team, member_choices
 from hourloom.operators.reports import project_share
 from hourloom.operators.timesheet import timesheet_cells
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 
 VALID = "valid"
 

@@ -8,7 +8,7 @@ from hourloom.operators import dashboard, sketches
 from hourloom.operators.tasks import hours_as_booked
 from hourloom.plans.defaults import ZONE
 from hourloom.plans.inputs import Inputs
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output, in_file_order
 
 

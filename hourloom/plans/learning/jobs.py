@@ -11,7 +11,7 @@ from hourloom.operators.tasks import enrich_entries, with_project
 from hourloom.period import Period
 from hourloom.plans.defaults import FORECAST_HISTORY, TRAINING_CUTOFF_MS, ZONE
 from hourloom.plans.inputs import Inputs
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
 
 

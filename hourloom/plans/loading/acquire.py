@@ -1,22 +1,33 @@
-"""Fill a data folder with the three tables that reports read, from the service or from saved files."""
+"""Fill a new data folder with the three tables that reports read, from the service or from saved files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.filesystem import exists
 from hourloom.operators.entries import named_tasks
-from hourloom.operators.members import select_members
+from hourloom.operators.members import first_team, select_members
 from hourloom.period import Period
 from hourloom.sinks.output import Output
 from hourloom.sources import saved_files
 from hourloom.sources.schemas import TABLES
 from hourloom.sources.service import extract_time_entries, fetch_roster, lookup_tasks
+from hourloom.sources.tables import Tables
 from hourloom.sources.transport import Service
 
+REPORT_TABLES = ("rosters", "time_entries", "task_docs")
 
-def _store(out: Output, name: str, rows: DataFrame) -> DataFrame:
-    return out.write_table(f"{name}.parquet", rows.select(*TABLES[name].names))
+
+def _require_new(tables: Tables) -> None:
+    """Stored tables are raw data that may exist nowhere else, so they are never replaced."""
+    for name in REPORT_TABLES:
+        if exists(tables.spark, tables.path(name)):
+            raise FileExistsError(f"{tables.path(name)} exists already; choose a new data folder")
+
+
+def _store(tables: Tables, name: str, rows: DataFrame) -> None:
+    rows.select(*TABLES[name].names).write.parquet(tables.path(name))
 
 
 def snapshot_tasks(raw: DataFrame, service: Service, out: Output) -> DataFrame:
@@ -24,32 +35,34 @@ def snapshot_tasks(raw: DataFrame, service: Service, out: Output) -> DataFrame:
     return out.write_json("snapshots/tasks", lookup_tasks(named_tasks(raw), service))
 
 
-def fetch_tables(service: Service, out: Output, period: Period, member_no: int | None = None) -> DataFrame:
+def fetch_tables(service: Service, tables: Tables, period: Period, member_no: int | None = None) -> DataFrame:
     """Fetch the account's roster, its first team's entries of a period, and the tasks these name.
 
     Returns the number of task lookups per outcome, since time on a task that was not found has no project.
     """
-    roster = fetch_roster(out.spark, service)
+    _require_new(tables)
+    roster = fetch_roster(tables.spark, service)
     members = select_members(roster, member_no)
     if member_no is not None and members.isEmpty():
         raise ValueError(f"the first team has no member number {member_no}")
-    fetched = extract_time_entries(members, period.start_ms, period.last_ms, service)
+    raw = extract_time_entries(members, period.start_ms, period.last_ms, service)
+    lookups = snapshot_tasks(raw, service, Output(tables.spark, tables.data_dir))
     # The answers lie in fixed files by now, so a retried task numbers its rows the same way again.
     position = F.monotonically_increasing_id()
-    _store(out, "rosters", roster)
-    raw = _store(out, "time_entries", fetched.withColumn("entry_pos", position))
-    lookups = snapshot_tasks(raw, service, out)
-    _store(out, "task_docs", lookups.withColumn("doc_pos", position))
+    _store(tables, "rosters", roster)
+    _store(tables, "time_entries", raw.withColumn("entry_pos", position))
+    _store(tables, "task_docs", lookups.withColumn("doc_pos", position))
     return lookups.groupBy("outcome").agg(F.count("*").alias("tasks"))
 
 
-def import_tables(teams_path: str, entries_path: str, tasks_path: str, out: Output, lines: bool = False) -> None:
+def import_tables(teams_path: str, entries_path: str, tasks_path: str, tables: Tables, lines: bool = False) -> None:
     """Load saved responses. The entries are taken to be those of the first listing's first team."""
-    rosters = saved_files.scan_teams(out.spark, teams_path, lines)
-    team = rosters.where(F.col("account_id") == 0).select(F.get("teams", 0)["id"].alias("id")).dropna().first()
-    if team is None:
+    _require_new(tables)
+    rosters = saved_files.scan_teams(tables.spark, teams_path, lines)
+    first = first_team(rosters).where(F.col("account_id") == 0).select("team_id").dropna().first()
+    if first is None:
         raise ValueError(f"{teams_path} names no team")
-    raw = saved_files.scan_time_entries(out.spark, entries_path, team.id, lines)
-    docs = saved_files.scan_tasks(out.spark, tasks_path, lines)
-    for name, rows in {"rosters": rosters, "time_entries": raw, "task_docs": docs}.items():
-        _store(out, name, rows)
+    raw = saved_files.scan_time_entries(tables.spark, entries_path, first.team_id, lines)
+    docs = saved_files.scan_tasks(tables.spark, tasks_path, lines)
+    for name, rows in zip(REPORT_TABLES, (rosters, raw, docs)):
+        _store(tables, name, rows)

@@ -12,7 +12,7 @@ from hourloom.operators import members, refresh
 from hourloom.operators.tasks import list_history
 from hourloom.plans.defaults import ZONE
 from hourloom.plans.inputs import Inputs
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
 from hourloom.sources import payloads
 

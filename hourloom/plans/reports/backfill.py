@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourloom.functions.clock import local_week
 from hourloom.operators.reports import project_share
 from hourloom.plans.inputs import Inputs
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
 
 TABLE = "weekly_reports"

@@ -18,7 +18,7 @@ from hourloom.plans.defaults import BILLING_PERIOD, REPORT_WEEK, ZONE
 from hourloom.plans.inputs import Inputs
 from hourloom.plans.reports.backfill import backfill_weekly_reports
 from hourloom.plans.reports.period_run import run_period
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks import person_files
 from hourloom.sinks.output import Output, in_file_order
 from hourloom.sources import payloads

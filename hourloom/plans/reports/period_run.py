@@ -12,7 +12,8 @@ from hourloom.operators.members import filter_assignees, select_members
 from hourloom.operators.tasks import current_tasks, project_time, referenced_tasks
 from hourloom.operators.timesheet import period_timesheets
 from hourloom.period import Period
-from hourloom.session import materialize, run_together
+from hourloom.scratch import materialize
+from hourloom.session import run_together
 from hourloom.sinks import person_files
 from hourloom.sinks.output import Output
 

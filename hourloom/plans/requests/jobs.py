@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourloom.operators import members, requests
 from hourloom.operators.tasks import with_project
 from hourloom.plans.inputs import Inputs
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
 
 

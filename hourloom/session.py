@@ -1,19 +1,14 @@
-"""Session settings and the shared scratch space that lets jobs survive the loss of executors."""
+"""The Spark session and its settings."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import copy_context
 
-from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,8 +17,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master` it is left to `spark-submit`."""
@@ -49,68 +42,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
-
-    Without the setting, the context's checkpoint folder serves. Only a local session may have neither.
-    """
-    context = spark.sparkContext
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
-        return f"{configured.rstrip('/')}/hourloom-{context.applicationId}"
-    if context.getCheckpointDir() is None:
-        if context.master.split("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hourloom-"))
-    return context.getCheckpointDir()
-
-
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` now, once, as a Parquet table in the shared folder, which cuts their lineage.
-
-    Unlike a checkpoint, a table can be read by column and has a true size for the optimizer, instead of an
-    estimate that every join in a loop multiplies. `spark` names another session to read it in.
-    """
-    spark = spark or rows.sparkSession
-    path = scratch_dir(spark, "stage")
-    rows.write.parquet(path)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Delete, at the end of the block, the tables that `materialize` made inside it, and nothing else."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            file_system, folder = _locate(spark, path)
-            file_system.delete(folder, True)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
-
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder on any file system; none if the folder is absent."""
-    file_system, folder = _locate(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

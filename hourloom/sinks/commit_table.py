@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourloom.filesystem import list_folder
 from hourloom.operators.joins import latest_per_key, skew_join
-from hourloom.session import list_folder, materialize
+from hourloom.scratch import materialize
 
 _FULL, _CHANGES = "full", "changes"
 _FOLDER_NAME = re.compile(r"(?P<version>\d{12})-(?P<kind>\w+)-\w+")

@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hourloom.filesystem import exists, list_folder, touch
 from hourloom.functions.columns import ColumnOrName
-from hourloom.session import default_settings, list_folder, scratch_dir
+from hourloom.scratch import scratch_dir
+from hourloom.session import default_settings
 from hourloom.sinks.commit_table import CommitTable
 
 # CSV as spreadsheets expect it: quotes are doubled, and spaces around a value belong to it.
@@ -33,8 +35,9 @@ def in_file_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
 class Output:
     """Writes named results below `root`; without a root, below a new folder in the shared scratch space.
 
-    Writing a name again replaces that one result through Spark's overwrite mode. The root itself is never
-    overwritten, and neither is a folder that holds files of another origin.
+    Writing a name again replaces that one result through Spark's overwrite mode. A hidden marker beside
+    each result says that it was written here; the root, and any folder with files of another origin, is
+    never overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -96,9 +99,16 @@ class Output:
     def _save(
         self, name: str, file_format: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str
     ) -> None:
-        path = self.path(name)
-        for found in list_folder(self.spark, path):
-            if not _WRITTEN_BY_SPARK.fullmatch(found):
-                raise FileExistsError(f"refusing to replace {path}: {found} is not part of an earlier result")
         writer = rows.write.option("partitionOverwriteMode", "static").options(**options)
-        writer.partitionBy(*partition_by).save(path, file_format, mode="overwrite")
+        writer.partitionBy(*partition_by).save(self._claim(name), file_format, mode="overwrite")
+
+    def _claim(self, name: str) -> str:
+        """The path of a result, once it is certain to hold nothing but an earlier one written here."""
+        path = self.path(name)
+        parent, leaf = path.rsplit("/", 1)
+        marker = f"{parent}/.{leaf}.hourloom"
+        found = list_folder(self.spark, path)
+        if found and not (exists(self.spark, marker) and all(map(_WRITTEN_BY_SPARK.fullmatch, found))):
+            raise FileExistsError(f"refusing to replace {path}: it holds files that are not an earlier result")
+        touch(self.spark, marker)
+        return path

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.operators.ordered import number_rows
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sources import payloads
 from hourloom.sources.schemas import TABLES
 

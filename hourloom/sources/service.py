@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from hourloom.functions.json_values import with_json_object
 from hourloom.functions.numbers import DAY_MS, parse_integer
 from hourloom.operators.joins import with_group_values
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sources import payloads
 from hourloom.sources.transport import NOT_FOUND, OK, TOO_LARGE, Service
 

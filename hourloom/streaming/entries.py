@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.entries import flatten_entries
 from hourloom.operators.tasks import with_project
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
 from hourloom.sources.payloads import check_entry_responses, rejected, response_entries
 from hourloom.sources.schemas import TABLES

@@ -13,7 +13,7 @@ from hourloom.functions.numbers import hours
 from hourloom.operators import workload
 from hourloom.operators.entries import timed_entries
 from hourloom.operators.joins import skew_join
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
 from hourloom.streaming.runner import new_totals, run_stream, touched_rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourloom.operators.entries import filter_period, reportable_entries
 from hourloom.operators.joins import skew_join
 from hourloom.operators.requests import vet_requests, refused_requests, requested_totals, valid_requests
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
 from hourloom.sources.schemas import TABLES
 from hourloom.streaming.runner import run_stream

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.joins import skew_join
-from hourloom.session import default_settings, scratch_scope
+from hourloom.scratch import scratch_scope
+from hourloom.session import default_settings
 from hourloom.sinks.commit_table import CommitTable
 from hourloom.sinks.output import Output
 

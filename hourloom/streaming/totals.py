@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourloom.functions.clock import local_date
 from hourloom.operators.entries import in_hours, reportable_entries, sum_time
 from hourloom.operators.tasks import answered_lookups, project_time
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
 from hourloom.streaming.runner import new_totals, run_stream, touched_rows
 

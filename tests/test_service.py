@@ -11,10 +11,9 @@ from urllib.parse import parse_qs, unquote, urlsplit
 import pytest
 from pyspark import TaskContext, cloudpickle
 
-from hourloom import Period
+from hourloom import Period, Tables
 from hourloom.plans.loading.acquire import fetch_tables
 from hourloom.plans.reports.jobs import project_share_report
-from hourloom.sinks.output import Output
 from hourloom.sources.service import ServiceError, extract_time_entries, fetch_roster, lookup_tasks
 from hourloom.sources.transport import HttpsTransport, Response, Service
 from tests.builders import HOUR, at, rows_of, team
@@ -128,7 +127,9 @@ def test_from_the_service_to_a_report(spark, tmp_path):
     monday = at("2019-01-07 09:00")
     starts = [(1, monday), (2, monday), (2, at("2019-01-13 23:00")), (2, period.last_ms + 1)]
     service = Service(FakeService(starts, [team(TEAM, (1, "1"), (2, "2")), team("other", (3, "3"))]))
-    fetch_tables(service, Output(spark, str(tmp_path)), period, member_no=2)
+    assert rows_of(fetch_tables(service, Tables(spark, str(tmp_path)), period, member_no=2)) == [("found", 1)]
+    with pytest.raises(FileExistsError):
+        fetch_tables(service, Tables(spark, str(tmp_path)), period)
     assert rows_of(project_share_report(spark, str(tmp_path), period)) == [("2", "Alpha", 2.0, 1.0)]
 
 

@@ -10,7 +10,7 @@ from hourloom.operators.sheet_text import PAGE_COLUMNS, PROJECTS, instant_sheet_
 from hourloom.operators.timesheet import instant_cells
 from hourloom.plans.defaults import BILLING_PERIOD
 from hourloom.plans.inputs import Inputs
-from hourloom.session import materialize
+from hourloom.scratch import materialize
 from tests.builders import rows_of
 
 

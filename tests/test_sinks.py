@@ -9,16 +9,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hourloom import Period
 from hourloom.operators.refresh import weekly_totals
 from hourloom.plans.catalog import job_sql
 from hourloom.plans.loading import jobs as loading
 from hourloom.plans.refresh import jobs as refresh
 from hourloom.plans.reports import jobs as reports
-from hourloom.session import shared_dir
+from hourloom.scratch import shared_dir
+from hourloom.sinks import person_files
 from hourloom.sinks.commit_table import CommitTable
 from hourloom.sinks.output import Output
 from tests.awkward_data import NAMES
-from tests.builders import ZONE, entry, rows_of, write_tables
+from tests.builders import ZONE, at, doc, entry, roster, rows_of, team, write_tables
 from tests.comparison import assert_matches_sql
 
 PAIRS = "key STRING, value INT"
@@ -47,14 +49,50 @@ def test_nothing_remains_of_an_earlier_snapshot(spark, awkward_dir, tmp_path):
     assert rows_of(loading.snapshot_time_entries(spark, later, str(tmp_path / "out")), "time_id") == [("e1",)]
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "report").mkdir()
+def test_a_table_of_another_origin_is_not_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "report"))
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).write_table("report", spark.range(1))
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 3
+
+
+def test_a_result_that_someone_added_files_to_is_not_replaced(spark, tmp_path):
+    Output(spark, str(tmp_path)).write_table("report", spark.range(1))
     (tmp_path / "report" / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
         Output(spark, str(tmp_path)).write_table("report", spark.range(1))
     assert (tmp_path / "report" / "notes.txt").exists()
 
 
+def test_only_a_very_long_report_is_split_over_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(person_files, "LONGEST_SINGLE_FILE", 100)
+    sizes = {"Ana": 100, "Shared": 700, "Zoe": 100}
+    rows = [(name, n, "Alpha", "Design", 1.0) for name, size in sizes.items() for n in reversed(range(size))]
+    schema = "user_name STRING, row_index BIGINT, project STRING, task STRING, hours DOUBLE"
+    person_files.write_task_reports(Output(spark, str(tmp_path)), spark.createDataFrame(rows, schema))
+    for name, size in sizes.items():
+        files = sorted(tmp_path.glob(f"tasks/person={name}-*/*.csv"))
+        lines = [line for path in files for line in path.read_text().splitlines()[1:]]
+        assert (len(files) > 1) == (size > 100)
+        assert lines == [f"{n},Alpha,Design,1.0" for n in range(size)]
+
+
+def test_instant_cells_are_written_ascending_with_totals_last(spark, tmp_path):
+    starts = [at("2019-01-07 10:00"), at("2019-01-07 09:00")]
+    data = write_tables(
+        tmp_path / "data",
+        time_entries=[entry(n, start) for n, start in enumerate(starts)],
+        task_docs=[doc(1, "t1", "Zeta")],
+        rosters=[roster(1, team("T1", (1, "Ana")))],
+    )
+    reports.timesheet_by_start_instant(spark, data, str(tmp_path / "out"), Period.parse("2019-01-07", "2019-01-07"))
+    (path,) = tmp_path.rglob("instant_cells/*/*.csv")
+    assert [line.split(",")[:2] for line in path.read_text().replace("2019-01-07 ", "").splitlines()[1:]] == [
+        *[["Zeta", time] for time in ("09:00:00", "10:00:00", "Total")],
+        *[["Total", time] for time in ("00:00:00", "09:00:00", "10:00:00", "Total")],
+    ]
+
+
 def test_accepted_and_quarantined_rows_are_the_whole_table(spark, awkward_dir, tmp_path):
     rejected = loading.entry_quarantine(spark, awkward_dir, str(tmp_path))
     raw = spark.read.parquet(f"{awkward_dir}/time_entries.parquet")

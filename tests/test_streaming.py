@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hourloom.filesystem import list_folder
 from hourloom.plans.catalog import job_sql
 from hourloom.plans.inputs import Inputs
 from hourloom.plans.live import jobs as live
-from hourloom.session import list_folder, shared_dir
+from hourloom.scratch import shared_dir
 from hourloom.sinks.commit_table import CommitTable
 from hourloom.sources.payloads import rejected
 from hourloom.streaming.people import OVERTIME_SCHEMA
