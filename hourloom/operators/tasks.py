@@ -75,6 +75,9 @@ def entry_facts(entries: DataFrame, tasks: DataFrame, zone: str) -> DataFrame:
         local_date("start_ms", zone).alias("work_date"),
         "duration_ms",
         hours("duration_ms").alias("hours"),
+        "team_id",
+        "start_ms",
+        "end_ms",
     )
     return enrich_entries(facts, tasks)
 

@@ -62,11 +62,16 @@ def entry_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def entry_facts_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = ZONE) -> DataFrame:
-    """Write each entry with its local times, hours, space, folder and list, partitioned by day."""
+    """Write each entry with its local times, hours, space, folder and list, partitioned by day.
+
+    The stored table also keeps the team and the instants, so operators can take it in place of raw entries
+    and skip the parsing.
+    """
     data = Inputs(spark, data_dir)
     # Rebalancing gathers a day into few files, and splits a day that is too large for one task.
     facts = tasks.entry_facts(data.entries(), data.tasks(), zone).hint("rebalance", "work_date")
-    return Output(spark, out_dir).write_table("entry_facts", facts, partition_by=["work_date"])
+    stored = Output(spark, out_dir).write_table("entry_facts", facts, partition_by=["work_date"])
+    return stored.drop("team_id", "start_ms", "end_ms")
 
 
 def period_entries(spark: SparkSession, data_dir: str, period: Period = BILLING_PERIOD) -> DataFrame:

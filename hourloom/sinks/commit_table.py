@@ -29,7 +29,7 @@ class CommitTable:
     """Every commit is a new numbered folder, which counts once Spark has marked it `_SUCCESS`.
 
     So a stopped writer leaves the old table readable, and a commit costs as much as its changes, not as
-    much as the table. Committing a `version` that already exists does nothing, which makes the replay of a
+    much as the table. Committing the last `version` again does nothing, which makes the replay of a
     micro-batch harmless. Nothing is ever deleted: folders below the newest `full` one are no longer read
     and can be expired by the storage's own rules. There is one writer at a time.
 
@@ -69,13 +69,13 @@ class CommitTable:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError("a table with keys takes merge, not append")
-        self._commit(self._conform(rows), _CHANGES, self._next_version() if version is None else version)
+        self._commit(self._conform(rows), _CHANGES, self._version_for(version))
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
         """In one commit, remove the keys of `deletes` and then put in `upserts`, which has each key once."""
         if not self.keys:
             raise ValueError("a table without keys takes append, not merge")
-        version = self._next_version() if version is None else version
+        version = self._version_for(version)
         commits = self._live_commits(version)
         if not commits:
             self._commit(self._conform(upserts), _FULL, version)
@@ -117,6 +117,13 @@ class CommitTable:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
 
+    def _version_for(self, wanted: int | None) -> int:
+        upcoming = self._next_version()
+        # Only the last batch is ever replayed. Skipping older ones in silence would drop their new rows.
+        if wanted is not None and wanted < upcoming - 1:
+            raise ValueError(f"{self.path} is past version {wanted}; was its stream's checkpoint lost?")
+        return upcoming if wanted is None else wanted
+
     def _next_version(self) -> int:
         return next((commit.version + 1 for commit in self._newest_first()), 0)
 

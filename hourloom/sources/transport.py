@@ -84,7 +84,8 @@ class Service:
 
     transport: Transport
     connections: int = 8
-    attempts: int = 4
+    # The waits add up to just over a minute, which outlasts a per-minute rate limit.
+    attempts: int = 7
     first_wait_seconds: float = 1.0
 
     def get(self, path: str, array_name: str | None = None) -> Response:

@@ -17,8 +17,3 @@ def test_sample_data(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_data_with_large_data_plans(cluster_like, awkward_dir, name):
     assert assert_matches_sql(JOBS[name](cluster_like, awkward_dir), job_sql(JOBS[name]), awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []

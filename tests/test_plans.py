@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hourloom.operators import ordered
@@ -68,3 +69,19 @@ def test_shares_and_their_totals_come_from_one_pass(spark, sample_dir, plan_of,
         shares.collect()
     executed = plan_of(shares).split("== Initial Plan ==")[0]
     assert (executed.count("ReusedExchange"), executed.count("Scan parquet")) == (1, 3)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_give_empty_results_by_plans_without_pairwise_joins_or_python(spark, empty_dir, monkeypatch, name):
+    computed, begin_write = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        computed.append(rows)
+        begin_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    result = JOBS[name](spark, empty_dir)
+    for rows in [*computed, result]:
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert result.collect() == []

@@ -10,8 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hourloom import Period
+from hourloom.operators.dashboard import hour_of_week
 from hourloom.operators.refresh import weekly_totals
 from hourloom.plans.catalog import job_sql
+from hourloom.plans.dashboard.jobs import hour_of_week_heatmap
 from hourloom.plans.loading import jobs as loading
 from hourloom.plans.refresh import jobs as refresh
 from hourloom.plans.reports import jobs as reports
@@ -139,6 +141,8 @@ def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
     table.merge(newer)
     assert rows_of(table.read()) == [("a", 2)]
+    with pytest.raises(ValueError, match="past version 0"):
+        table.merge(newer, version=0)
 
 
 @pytest.mark.parametrize("job", [refresh.entry_upsert, refresh.period_refresh, refresh.restated_weekly_hours])
@@ -180,6 +184,12 @@ def test_a_range_of_days_of_the_fact_table_is_a_partition_filter(spark, awkward_
     assert "2019-03-01" in line
 
 
+def test_operators_run_on_the_stored_fact_table(spark, awkward_dir, tmp_path):
+    loading.entry_facts_table(spark, awkward_dir, str(tmp_path))
+    facts = spark.read.parquet(str(tmp_path / "entry_facts"))
+    assert_matches_sql(hour_of_week(facts, ZONE), job_sql(hour_of_week_heatmap), awkward_dir)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"sparkContext.getCheckpointDir.return_value": None, "conf.get.return_value": None})
     session.sparkContext.master = "yarn"
