@@ -87,6 +87,7 @@ class Service:
     # The waits add up to just over a minute, which outlasts a per-minute rate limit.
     attempts: int = 7
     first_wait_seconds: float = 1.0
+    piece_chars: int = 4 * 2**20
 
     def get(self, path: str, array_name: str | None = None) -> Response:
         """Ask until the answer is final, waiting twice as long each time.
@@ -102,19 +103,39 @@ class Service:
         return response
 
     def answer_batches(self, batches: Iterator[pa.RecordBatch], array_name: str | None) -> Iterator[pa.RecordBatch]:
-        """Add `http_status` and `body` to Arrow batches with a `path`, holding few bodies at a time."""
+        """Add `http_status` and `body` to Arrow batches with a `path`, holding few bodies at a time.
+
+        A listing longer than `piece_chars` becomes several rows, which Spark can then decode side by side.
+        """
         for batch in batches:
-            pending: list[Response] = []
+            pending: list[tuple[int, int | None, str | None]] = []
             size = 0
-            for done, path in enumerate(batch["path"].to_pylist(), start=1):
-                pending.append(self.get(path, array_name))
-                size += len(pending[-1].body or "")
-                if size >= 2**22 or done == len(batch):
-                    statuses, bodies = zip(*pending)
-                    answered = batch.slice(done - len(pending), len(pending))
-                    answered = answered.append_column("http_status", pa.array(statuses, pa.int32()))
-                    yield answered.append_column("body", pa.array(bodies, pa.string()))
-                    pending, size = [], 0
+            for row, path in enumerate(batch["path"].to_pylist()):
+                response = self.get(path, array_name)
+                for body in self._pieces(response, array_name):
+                    pending.append((row, response.status, body))
+                    size += len(body or "")
+                    if size >= self.piece_chars:
+                        yield _answered(batch, pending)
+                        pending, size = [], 0
+            if pending:
+                yield _answered(batch, pending)
+
+    def _pieces(self, response: Response, array_name: str | None) -> Iterator[str | None]:
+        is_long = array_name and response.status == OK and len(response.body or "") > self.piece_chars
+        items = json.loads(response.body)[array_name] if is_long and _is_final(response, array_name) else []
+        if not items:
+            yield response.body
+            return
+        step = max(1, len(items) * self.piece_chars // len(response.body))
+        for first in range(0, len(items), step):
+            yield json.dumps({array_name: items[first : first + step]})
+
+
+def _answered(batch: pa.RecordBatch, answers: list[tuple[int, int | None, str | None]]) -> pa.RecordBatch:
+    rows, statuses, bodies = zip(*answers)
+    with_status = batch.take(list(rows)).append_column("http_status", pa.array(statuses, pa.int32()))
+    return with_status.append_column("body", pa.array(bodies, pa.string()))
 
 
 def _is_final(response: Response, array_name: str | None) -> bool:

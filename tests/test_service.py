@@ -76,6 +76,12 @@ def test_every_entry_comes_once_however_requests_are_cut(spark, quirks):
     assert rows_of(raw, "assignee.id", "time_start") == expected
 
 
+def test_a_long_answer_that_cannot_be_narrowed_arrives_whole_in_pieces(spark):
+    service = Service(FakeService([(1, 100)] * 500 + [(2, 101)]), piece_chars=1000)
+    raw = extract_time_entries(users(spark, 1, 2), 100, 102, service, slice_ms=1)
+    assert sorted(int(time_id) for (time_id,) in rows_of(raw, "time_id")) == list(range(501))
+
+
 def test_a_task_that_dies_halfway_doubles_nothing(spark):
     class DiesOnce(FakeService):
         calls = 0
