@@ -18,19 +18,23 @@ from hourloom.sources.schemas import BLOCKED_TASK, ID_AND_NAME
 _PLAIN_TASK = r'\A\{"id":"([^"\\\x00-\x1f]++)","name":"[^"\\\x00-\x1f]*+"\}\z'
 
 
-def with_times(raw: DataFrame, required: bool = False) -> DataFrame:
-    """Add `start_ms`, `end_ms` and `duration_ms` (null unless integers), `user_id` and `user_name`.
+def with_times(raw: DataFrame) -> DataFrame:
+    """Add `start_ms`, `end_ms` and `duration_ms` (null unless integers), `user_id` and `user_name`."""
+    return _with_numbers(raw, parse_integer("time_start"), parse_integer("time_duration"))
 
-    With `required`, rows without a start or a duration are left out, at one check of each text.
-    """
-    if required:
-        raw = raw.where(is_integer("time_start") & is_integer("time_duration"))
-    number = (lambda text: F.col(text).try_cast("long")) if required else parse_integer
+
+def _complete_times(raw: DataFrame) -> DataFrame:
+    """`with_times` of the rows that have a start and a duration. The filter checks them, so casts suffice."""
+    complete = raw.where(is_integer("time_start") & is_integer("time_duration"))
+    return _with_numbers(complete, F.col("time_start").try_cast("long"), F.col("time_duration").try_cast("long"))
+
+
+def _with_numbers(raw: DataFrame, start_ms: Column, duration_ms: Column) -> DataFrame:
     return raw.withColumns(
         {
-            "start_ms": number("time_start"),
+            "start_ms": start_ms,
             "end_ms": parse_integer("time_end"),
-            "duration_ms": number("time_duration"),
+            "duration_ms": duration_ms,
             "user_id": F.col("assignee.id"),
             "user_name": F.col("assignee.username"),
         }
@@ -75,7 +79,7 @@ def reportable_entries(raw: DataFrame) -> DataFrame:
 
     Repeated deliveries and negative durations (running timers) stay.
     """
-    return named_tasks(with_times(raw, required=True))
+    return named_tasks(_complete_times(raw))
 
 
 def timed_entries(raw: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def timed_entries(raw: DataFrame) -> DataFrame:
 
     They have a user id, a start and a positive duration; `end_ms` is start plus duration.
     """
-    entries = with_times(raw, required=True).where(F.col("user_id").isNotNull() & (F.col("duration_ms") > 0))
+    entries = _complete_times(raw).where(F.col("user_id").isNotNull() & (F.col("duration_ms") > 0))
     return entries.withColumn("end_ms", F.col("start_ms") + F.col("duration_ms"))
 
 
