@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -209,6 +210,15 @@ def test_few_distinct_profiles_among_many_equal_ones(spark, kinds):
     assert {row.cluster_id for row in clustered} == set(range(min(kinds, 4)))
 
 
+def test_a_cluster_that_k_means_leaves_empty_gets_the_worst_served_profile(spark, monkeypatch):
+    corners = [[float(n == band) for n in range(6)] for band in range(5)]
+    fit = Mock(**{"clusterCenters.return_value": corners[:4], "summary.clusterSizes": [3, 1, 1, 0]})
+    monkeypatch.setattr(patterns.KMeans, "fit", lambda *_: fit)
+    profiles = spark.createDataFrame(corners, patterns.BANDS)
+    clustered = patterns.assign_clusters(profiles, patterns.fit_centres(profiles, starts=1))
+    assert {row.cluster_id for row in clustered.collect()} == {0, 1, 2, 3}
+
+
 def test_planted_oddities_rank_first(cluster_like, tmp_path):
     monday, night_owl = at("2019-01-07 09:00"), (2, "Bo")
     rows = [

@@ -152,6 +152,11 @@ def test_a_rerun_replaces_only_its_own_period_and_choice(spark, week_dir, writte
     assert sorted(written.rglob("*")) == before
 
 
+def test_a_period_longer_than_a_week_has_dates_as_headings(spark, week_dir):
+    sheets = reports.timesheet_report(spark, week_dir, period=Period.parse("2021-09-01", "2021-09-30"))
+    assert rows_of(sheets.where("is_total"), "2021-09-05", "total") == [(0.0, 0.0), (0.0, 5.0), (1.0, 3.0)]
+
+
 def test_the_english_period_begins_a_millisecond_early(spark, week_dir, tmp_path):
     assert rows_of(reports.member_task_report_english(spark, week_dir, str(tmp_path), WEEK, member_no=2)) == [
         (0, "João/QA", "Alpha", "Design", 2.5, "João/QA - tasks Sep 06 - Sep 10.csv")
@@ -189,6 +194,9 @@ def test_run_saves_a_jobs_result(spark, week_dir, tmp_path):
         (["report", "--start", "2021-09-06", "--zone", "BRT"], "not an IANA time zone"),
         (["report", "--start", "2021-09-06", "--member", "0"], "numbered from 1"),
         (["report", "--start", "2021-09-06", "--member", "5"], "member number 5"),
+        (["run", "project_share_report", "--end", "2021-09-06"], "needs --start"),
+        (["run", "project_share_report", "--zone", "utc"], "not an IANA time zone"),
+        (["run", "weekly_hours_forecast", "--start", "2021-09-07", "--end", "2021-09-12"], "whole weeks"),
         (["run", "user_totals", "--member", "1"], "takes no member_no"),
     ],
 )

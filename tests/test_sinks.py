@@ -190,8 +190,20 @@ def test_operators_run_on_the_stored_fact_table(spark, awkward_dir, tmp_path):
     assert_matches_sql(hour_of_week(facts, ZONE), job_sql(hour_of_week_heatmap), awkward_dir)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    session = Mock(**{"sparkContext.getCheckpointDir.return_value": None, "conf.get.return_value": None})
-    session.sparkContext.master = "yarn"
+def session_without_shared_folder(master):
+    return Mock(
+        **{"sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None},
+        **{"conf.get.return_value": None},
+    )
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_dir(session)
+        shared_dir(session_without_shared_folder(master))
+
+
+def test_a_local_session_gets_a_temporary_folder():
+    session = session_without_shared_folder("local[2]")
+    shared_dir(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()

@@ -43,7 +43,9 @@ def stop_after_first_commit(patch):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_batches_with_a_stop_in_the_middle(spark, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize("compacts", [False, True])
+def test_shuffled_batches_with_a_stop_in_the_middle(spark, tmp_path, monkeypatch, job, compacts):
+    monkeypatch.setattr(CommitTable, "_worth_compacting", lambda *_: compacts)
     tables = awkward_tables(seed=2)
     arriving = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
     data, out = write_tables(tmp_path / "data", **tables), str(tmp_path / "out")
