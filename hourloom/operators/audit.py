@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.functions.clock import local_month
+from hourloom.functions.clock import day_eod_ms, local_date, local_month
+from hourloom.functions.columns import with_computed
 from hourloom.functions.numbers import WEEK_MS, hours, hours_or_zero, parse_integer
-from hourloom.operators.entries import flatten_entries, sum_time, with_times
+from hourloom.operators.entries import flatten_entries, in_hours, sum_time, with_times
 from hourloom.operators.joins import earliest_per_key, skew_join, top_per_key, with_group_values
 from hourloom.operators.members import team_users
 from hourloom.operators.ordered import exact_quantile, value_ranks
@@ -37,6 +38,30 @@ def reconcile_time(raw: DataFrame, tasks: DataFrame, members: DataFrame) -> Data
     return outcomes.withColumn("hours", hours_or_zero("duration_ms")).drop("duration_ms")
 
 
+def entries_after_eod(entries: DataFrame, zone: str) -> DataFrame:
+    """Entries that start after their day's first 23:59:59.000, which includes a whole repeated last hour.
+
+    Neither a period that ends on that day nor the one after it counts them.
+    """
+    dated = with_computed(entries, "work_date", local_date("start_ms", zone))
+    return dated.where(F.col("start_ms") > day_eod_ms("work_date", zone)).select(
+        "entry_pos", "team_id", "user_id", "work_date", "start_ms", hours("duration_ms").alias("hours")
+    )
+
+
+def undocumented_tasks(entries: DataFrame, docs: DataFrame) -> DataFrame:
+    """Tasks with time but no document, so no project: the hours at stake and how the last lookup ended."""
+    lacking = sum_time(entries, "task_id").join(docs.select("task_id").distinct(), "task_id", "left_anti")
+    attempts = docs.groupBy("task_key").agg(
+        F.count("*").alias("lookups"),
+        F.max_by("task_id", "doc_pos").alias("merged_into"),
+        F.max_by("err", "doc_pos").alias("last_error"),
+    )
+    reason = F.when(F.isnull("lookups"), "never_asked").when(F.isnull("merged_into"), "failed").otherwise("merged")
+    tried = lacking.join(attempts.withColumnRenamed("task_key", "task_id"), "task_id", "left")
+    return in_hours(tried.withColumn("reason", reason)).fillna({"lookups": 0})
+
+
 def namesake_collisions(entries: DataFrame, tasks: DataFrame) -> DataFrame:
     """The people and lists that share a name, and so a report row, with the hours of each."""
     placed = enrich_entries(sum_time(entries, "user_id", "user_name", "task_id"), tasks)

@@ -116,6 +116,12 @@ def filter_period(raw: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     return raw.where(parse_integer("time_start").between(from_ms, to_ms))
 
 
+def undated_entries(raw: DataFrame, since_ms: int) -> DataFrame:
+    """The entries without a readable start that were fetched late enough to have begun at `since_ms` or after."""
+    is_recent = F.col("fetched_at") >= F.timestamp_millis(F.lit(since_ms))
+    return raw.where(is_recent & parse_integer("time_start").isNull())
+
+
 def sum_time(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The `entries` and `duration_ms` per group. Rows are single entries, or sums made by this function."""
     entries = F.sum("entries") if "entries" in rows.columns else F.count("*")

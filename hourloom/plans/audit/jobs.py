@@ -15,6 +15,17 @@ def unreported_time_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return audit.reconcile_time(data.raw_entries(), data.tasks(), data.members())
 
 
+def period_gap_entries(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
+    """Entries that fall between a period ending on their day and the next one, and so would never be billed."""
+    return audit.entries_after_eod(Inputs(spark, data_dir).entries(), zone)
+
+
+def task_lookup_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks whose hours reach no project for want of a document, and whether asking again could help."""
+    data = Inputs(spark, data_dir)
+    return audit.undocumented_tasks(data.entries(), data.read("task_docs"))
+
+
 def namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and lists whose hours the reports merge because they group by name."""
     data = Inputs(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.clock import local_date
 from hourloom.operators import reports
-from hourloom.operators.entries import filter_period, flatten_entries, rejection_reason
+from hourloom.operators.entries import filter_period, flatten_entries, rejection_reason, undated_entries
 from hourloom.operators.members import filter_assignees, select_members
 from hourloom.operators.tasks import current_tasks, project_time, referenced_tasks
 from hourloom.operators.timesheet import period_timesheets
@@ -40,7 +40,10 @@ def run_period(
     in_period = flatten_entries(filter_period(raw, period.start_ms, period.eod_ms))
     fetched = materialize(filter_assignees(in_period, members).withColumn("reason", rejection_reason()))
     tasks = materialize(referenced_tasks(current_tasks(docs), fetched))
-    malformed = fetched.where(F.col("reason") != "blocked").select(*raw.columns, "reason")
+    undated = filter_assignees(flatten_entries(undated_entries(raw, period.start_ms)), members)
+    doubtful = fetched.unionByName(undated.withColumn("reason", rejection_reason()))
+    malformed = doubtful.where(F.col("reason") != "blocked").select(*raw.columns, "reason")
+
     work_date = local_date("start_ms", period.zone).alias("work_date")
     booked = materialize(project_time(fetched.where(F.isnull("reason")), tasks, "user_name", "task_name", work_date))
     timesheets = materialize(period_timesheets(booked, period))

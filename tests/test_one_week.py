@@ -34,6 +34,8 @@ ENTRIES = [
     (JOAO, ("t1", "Design"), "2021-09-07 11:00", "soon"),
     (ZERO, ("t1", "Design v2"), "2021-09-09 08:00", 0),
     (OTHER, ("t3", "Patch"), "2021-09-06 09:00", HOUR),
+    (IDLE, ("t3", "Patch"), None, HOUR),
+    (OTHER, ("t3", "Patch"), None, HOUR),
 ]
 
 
@@ -48,7 +50,7 @@ def week_dir(spark, tmp_path_factory):
                 {
                     "id": f"e{n}",
                     "task": {"id": task[0], "name": task[1]} if task else "0",
-                    "start": str(at(start)),
+                    "start": str(at(start)) if start else "NaN",
                     "duration": duration,
                     "user": {"id": user[0], "username": user[1]},
                 }
@@ -137,7 +139,8 @@ def test_snapshots_and_quarantine(spark, written):
     assert {row.time_id for row in entries.collect()} == {f"e{n}" for n in (0, 1, 2, 3, 4, 5, 6, 8, 10, 11, 12)}
     tasks = spark.read.json(str(written / "snapshots" / "tasks"))
     assert rows_of(tasks, "task_id") == [(f"t{n}",) for n in (1, 2, 3, 4)]
-    assert rows_of(spark.read.parquet(str(written / "quarantine")), "time_id", "reason") == [("e11", "bad_duration")]
+    quarantine = spark.read.parquet(str(written / "quarantine"))
+    assert rows_of(quarantine, "time_id", "reason") == [("e11", "bad_duration"), ("e14", "bad_start")]
 
 
 def test_a_rerun_replaces_only_its_own_period_and_choice(spark, week_dir, written):
