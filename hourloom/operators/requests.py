@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions import clock
 from hourloom.functions.columns import with_computed
-from hourloom.functions.numbers import MINUTE_MS, parse_integer
+from hourloom.functions.numbers import MINUTE_MS, hours_or_zero, parse_integer
 from hourloom.functions.text import TIMESHEET_KIND, report_name, task_report_kind
 from hourloom.operators.entries import in_hours, sum_time
 from hourloom.operators.joins import range_join, skew_join, with_group_values
@@ -142,7 +142,7 @@ def covered_time(
     """
     asked = skew_join(valid, member_choices(rosters, "user_id"), ["account_id", "member_no"], "inner")
     question = ["user_id", "team_id", "from_ms", "to_ms", "zone"]
-    asked = materialize(asked.select("request_id", "first_day", "last_day", *question))
+    asked = materialize(asked.select("request_id", "requested_at", "first_day", "last_day", *question))
 
     named = entries.where(F.col("user_name").isNotNull())
     slots = sum_time(named, "team_id", "user_id", "user_name", *detail, _slot_start_ms().alias("start_ms"))
@@ -167,3 +167,15 @@ def requested_timesheets(valid: DataFrame, rosters: DataFrame, booked: DataFrame
     sheet = ["request_id", "user_name", "first_day", "last_day"]
     cells = timesheet_cells(daily, sheet, "work_date", clock.calendar_days("first_day", "last_day"))
     return cells.drop("first_day", "last_day")
+
+
+def stale_reports(valid: DataFrame, rosters: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per request and person, the covered time that was only fetched after the request was made."""
+    covered = covered_time(valid, rosters, entries, ["fetched_at"])
+    is_late = F.col("fetched_at") > F.col("requested_at")
+    reports = covered.groupBy("request_id", "user_name").agg(
+        hours_or_zero(F.sum(F.when(~is_late, F.col("duration_ms")))).alias("reported_hours"),
+        F.sum(F.when(is_late, F.col("entries"))).alias("late_entries"),
+        hours_or_zero(F.sum(F.when(is_late, F.col("duration_ms")))).alias("late_hours"),
+    )
+    return reports.where(F.col("late_entries") > 0)

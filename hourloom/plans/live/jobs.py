@@ -1,7 +1,8 @@
 """Jobs that read stored tables as streams.
 
 Each run takes the files that have arrived since the last run with the same `out_dir`, and returns the
-result table. With `every`, such as "5 minutes", it keeps running instead.
+result table. With `every`, such as "5 minutes", it keeps running instead. Tables that a job does not
+stream are taken as they were when it started.
 """
 
 from __future__ import annotations

@@ -13,25 +13,36 @@ from hourloom.operators.tasks import list_history
 from hourloom.plans.defaults import ZONE
 from hourloom.plans.inputs import Inputs
 from hourloom.scratch import materialize
+from hourloom.sinks.commit_table import TableSpec
 from hourloom.sinks.output import Output
 from hourloom.sources import payloads
 
-ENTRY_SCHEMA = (
+CURRENT_ENTRIES = TableSpec(
+    "current_entries",
     "time_id STRING, team_id STRING, user_id BIGINT, task_id STRING, description STRING, start_ms BIGINT, "
-    "duration_ms BIGINT, last_run_id BIGINT"
+    "duration_ms BIGINT, last_run_id BIGINT",
+    keys=["time_id"],
 )
-PERIOD_SCHEMA = (
+REFRESHED_ENTRIES = TableSpec(
+    "refreshed_entries",
     "run_id BIGINT, source_pos BIGINT, team_id STRING, time_id STRING, user_id BIGINT, start_ms BIGINT, "
-    "duration_ms BIGINT"
+    "duration_ms BIGINT",
+    keys=["source_pos", "run_id"],
+)
+CURRENT_TASKS = TableSpec(
+    "current_tasks",
+    "task_id STRING, task_name STRING, space_id STRING, folder_id STRING, list_id STRING, list_name STRING",
+    keys=["task_id"],
+)
+WEEKLY_TOTALS = TableSpec(
+    "weekly_totals", "user_id BIGINT, week_start DATE, total_ms BIGINT", keys=["week_start", "user_id"]
 )
-TASK_SCHEMA = "task_id STRING, task_name STRING, space_id STRING, folder_id STRING, list_id STRING, list_name STRING"
-WEEK_SCHEMA = "user_id BIGINT, week_start DATE, total_ms BIGINT"
 
 
 def entry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge refetched entries into the stored table by entry id, so that late and edited ones count once."""
     data = Inputs(spark, data_dir)
-    table = Output(spark, out_dir).commit_table("current_entries", ENTRY_SCHEMA, ["time_id"])
+    table = Output(spark, out_dir).commit_table(CURRENT_ENTRIES)
     table.create(refresh.stored_entries(data.raw_entries()))
     table.merge(refresh.entry_updates(table.read(), data.entry_responses()))
     return table.read()
@@ -40,7 +51,7 @@ def entry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def period_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let each good response replace all that is stored for its team, people and period, deletions included."""
     data = Inputs(spark, data_dir)
-    table = Output(spark, out_dir).commit_table("refreshed_entries", PERIOD_SCHEMA, ["run_id", "source_pos"])
+    table = Output(spark, out_dir).commit_table(REFRESHED_ENTRIES)
     table.create(refresh.stored_period_rows(data.raw_entries()))
     added, removed = refresh.period_changes(table.read(), data.entry_responses())
     table.merge(added, removed)
@@ -52,7 +63,7 @@ def task_dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     data, out = Inputs(spark, data_dir), Output(spark, out_dir)
     snapshots = data.task_snapshots()
     out.write_table("rejected_task_snapshots", payloads.rejected(snapshots))
-    table = out.commit_table("current_tasks", TASK_SCHEMA, ["task_id"])
+    table = out.commit_table(CURRENT_TASKS)
     table.create(data.tasks())
     changes = materialize(refresh.task_changes(table.read(), payloads.snapshot_task_docs(snapshots, "run_id")))
     table.merge(changes)
@@ -73,7 +84,7 @@ def restated_weekly_hours(
     data = Inputs(spark, data_dir)
     stored = materialize(refresh.stored_entries(data.raw_entries()).drop("description"))
     updates = materialize(refresh.refetched_entries(data.entry_responses()).drop("description"))
-    table = Output(spark, out_dir).commit_table("weekly_totals", WEEK_SCHEMA, ["week_start", "user_id"])
+    table = Output(spark, out_dir).commit_table(WEEKLY_TOTALS)
     table.create(refresh.weekly_totals(stored, zone))
     # Changes are measured from the first version, so that a repeat sets the same totals again.
     restated = materialize(refresh.restated_totals(table.read(before=1), stored, updates, zone))

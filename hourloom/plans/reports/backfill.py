@@ -9,10 +9,11 @@ from hourloom.functions.clock import local_week
 from hourloom.operators.reports import project_share
 from hourloom.plans.inputs import Inputs
 from hourloom.scratch import materialize
+from hourloom.sinks.commit_table import TableSpec
 from hourloom.sinks.output import Output
 
 TABLE = "weekly_reports"
-LEDGER = "weekly_reports_finished"
+LEDGER = TableSpec("weekly_reports_finished", "week_start DATE")
 WEEKS_PER_STEP = 13
 
 
@@ -23,7 +24,7 @@ def backfill_weekly_reports(data: Inputs, out: Output, zone: str, max_steps: int
     skips what is recorded and overwrites whatever a stop left half written. `max_steps` ends the run
     early, to spread a long history over several maintenance windows.
     """
-    ledger, week = out.commit_table(LEDGER, "week_start DATE"), F.col("week_start")
+    ledger, week = out.commit_table(LEDGER), F.col("week_start")
     # Lists of weeks are bounded by the calendar. As a literal filter they reach below every shuffle.
     finished = [row.week_start for row in ledger.read().collect()]
     booked = data.member_time(None, local_week("start_ms", zone).alias("week_start")).where(~week.isin(finished))

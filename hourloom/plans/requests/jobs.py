@@ -74,3 +74,9 @@ def requested_timesheets_batch(spark: SparkSession, data_dir: str, out_dir: str
     booked = with_project(data.entries(), data.tasks())
     cells = requests.requested_timesheets(_valid(data, out), data.read("rosters"), booked)
     return out.write_table("requested_timesheets", cells)
+
+
+def stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports to issue again, because entries of their period arrived after they were requested."""
+    data = Inputs(spark, data_dir)
+    return requests.stale_reports(_valid(data), data.read("rosters"), data.entries())

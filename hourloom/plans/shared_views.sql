@@ -194,7 +194,7 @@ requested_members AS (
     WHERE everyone OR chosen_no = m.member_no
 ),
 requested_facts AS (
-    SELECT request_id, first_day, final_day, f.user_name, project, ms,
+    SELECT request_id, requested_at, first_day, final_day, f.user_name, fetched_at, project, ms,
         timezone(zone, timezone('UTC', epoch_ms(start_ms)))::DATE AS work_date
     FROM (SELECT DISTINCT * EXCLUDE (member_no, user_name) FROM requested_members) q
     JOIN facts f USING (team_id, user_id)

@@ -19,6 +19,14 @@ _FULL, _CHANGES = "full", "changes"
 _FOLDER_NAME = re.compile(r"(?P<version>\d{12})-(?P<kind>\w+)-\w+")
 
 
+class TableSpec(NamedTuple):
+    """What the writer and all readers of a CommitTable must agree on; `schema` is DDL."""
+
+    name: str
+    schema: str
+    keys: Sequence[str] = ()
+
+
 class _Commit(NamedTuple):
     version: int
     kind: str
@@ -36,14 +44,12 @@ class CommitTable:
     With `keys` the table holds one row per key and takes `merge`; without, it only takes `append`.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_every: int = 20
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int = 20) -> None:
         self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.path = f"{root}/{spec.name}"
+        self.schema = StructType.fromDDL(spec.schema)
         self.columns = self.schema.names
-        self.keys = list(keys)
+        self.keys = list(spec.keys)
         self.compact_every = compact_every
 
     def exists(self, before: int | None = None) -> bool:

@@ -12,7 +12,7 @@ from hourloom.filesystem import exists, list_folder, touch
 from hourloom.functions.columns import ColumnOrName
 from hourloom.scratch import scratch_dir
 from hourloom.session import default_settings
-from hourloom.sinks.commit_table import CommitTable
+from hourloom.sinks.commit_table import CommitTable, TableSpec
 
 # CSV as spreadsheets expect it: quotes are doubled, and spaces around a value belong to it.
 CSV_DIALECT = {
@@ -23,6 +23,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# On a local disk Hadoop puts a checksum file beside each file, which slows down a report per person and makes
+# an edited one unreadable. Other file systems ignore these options.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 # What Spark's writers leave in a folder: data files, partition folders and hidden bookkeeping.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 
@@ -52,9 +56,9 @@ class Output:
         """A group of results of its own, such as one period's."""
         return Output(self.spark, self.path(name))
 
-    def commit_table(self, name: str, schema: str, keys: Sequence[str] = ()) -> CommitTable:
+    def commit_table(self, spec: TableSpec) -> CommitTable:
         """A table that is changed in place instead of being replaced."""
-        return CommitTable(self.spark, self.path(name), schema, keys)
+        return CommitTable(self.spark, self.root, spec)
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return what it now holds."""
@@ -80,7 +84,7 @@ class Output:
 
         Rows keep their order, provided that it begins with `partition_by`.
         """
-        self._save(name, "csv", rows, partition_by, **CSV_DIALECT)
+        self._save(name, "csv", rows, partition_by, **CSV_DIALECT, **_NO_CHECKSUM_FILES)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A CSV report whose text cells are never null, so that an empty one is empty text."""
@@ -88,7 +92,7 @@ class Output:
 
     def write_text(self, name: str, lines: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a text report by the one column of `lines`."""
-        self._save(name, "text", lines, partition_by)
+        self._save(name, "text", lines, partition_by, **_NO_CHECKSUM_FILES)
 
     def _load(self, name: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
         # Left alone, Spark lists each partition folder in a task of its own.

@@ -81,3 +81,8 @@ TABLES = {
     "task_payloads": _struct(run_id=LONG, fetched_at=INSTANT, body=TEXT),
     "team_payloads": _struct(response_id=LONG, account_id=LONG, fetched_at=INSTANT, http_status=INT, body=TEXT),
 }
+
+
+def table_ddl(name: str) -> str:
+    """A stored table's columns as DDL. Unlike `StructType.toDDL`, this needs no running session."""
+    return ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in TABLES[name])

@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 from hourloom.operators.entries import flatten_entries
 from hourloom.operators.tasks import with_project
 from hourloom.scratch import materialize
+from hourloom.sinks.commit_table import TableSpec
 from hourloom.sinks.output import Output
 from hourloom.sources.payloads import check_entry_responses, rejected, response_entries
-from hourloom.sources.schemas import TABLES
+from hourloom.sources.schemas import table_ddl
 from hourloom.streaming.runner import run_stream
 
-INGESTED_SCHEMA = (
+INGESTED_ENTRIES = TableSpec(
+    "ingested_entries",
     "run_id BIGINT, item_pos INT, time_id STRING, user_id BIGINT, task_id STRING, start_ms BIGINT, "
-    "duration_ms BIGINT, project STRING"
+    "duration_ms BIGINT, project STRING",
 )
-LATEST_SCHEMA = (
+REJECTED_RESPONSES = TableSpec("rejected_responses", f"{table_ddl('entry_payloads')}, reason STRING")
+LATEST_ENTRIES = TableSpec(
+    "latest_entries",
     "time_id STRING, entry_pos BIGINT, team_id STRING, user_id BIGINT, task_id STRING, start_ms BIGINT, "
-    "duration_ms BIGINT, running BOOLEAN, deliveries BIGINT"
+    "duration_ms BIGINT, running BOOLEAN, deliveries BIGINT",
+    keys=["time_id"],
 )
 
 
 def ingest_responses(responses: DataFrame, tasks: DataFrame, out: Output, every: str | None = None) -> DataFrame:
     """Append the reportable entries of arriving responses, with their project; set bad responses aside."""
-    ingested = out.commit_table("ingested_entries", INGESTED_SCHEMA)
-    quarantine = out.commit_table("rejected_responses", f"{TABLES['entry_payloads'].toDDL()}, reason STRING")
+    ingested = out.commit_table(INGESTED_ENTRIES)
+    quarantine = out.commit_table(REJECTED_RESPONSES)
     projects = materialize(tasks.select("task_id", "list_name"))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +46,7 @@ def ingest_responses(responses: DataFrame, tasks: DataFrame, out: Output, every:
 
 def keep_latest_entries(raw: DataFrame, out: Output, every: str | None = None) -> DataFrame:
     """Keep each entry's delivery with the highest load position, whenever it arrives, and count them all."""
-    table = out.commit_table("latest_entries", LATEST_SCHEMA, ["time_id"])
+    table = out.commit_table(LATEST_ENTRIES)
     version = F.struct("entry_pos", "team_id", "user_id", "task_id", "start_ms", "duration_ms")
     latest = (
         flatten_entries(raw)

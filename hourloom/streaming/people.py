@@ -14,20 +14,30 @@ from hourloom.operators import workload
 from hourloom.operators.entries import timed_entries
 from hourloom.operators.joins import skew_join
 from hourloom.scratch import materialize
+from hourloom.sinks.commit_table import TableSpec
 from hourloom.sinks.output import Output
 from hourloom.streaming.runner import new_totals, run_stream, touched_rows
 
-SESSION_SCHEMA = "user_id BIGINT, start_ms BIGINT, end_ms BIGINT, entries BIGINT, booked_ms BIGINT"
-BOOKING_SCHEMA = "user_id BIGINT, week_start DATE, start_ms BIGINT, duration_ms BIGINT"
-WEEK_SCHEMA = "user_id BIGINT, week_start DATE, duration_ms BIGINT"
-OVERTIME_SCHEMA = "user_id BIGINT, week_start DATE, hours DOUBLE, crossed_ms BIGINT"
+WORK_SESSIONS = TableSpec(
+    "work_sessions",
+    "user_id BIGINT, start_ms BIGINT, end_ms BIGINT, entries BIGINT, booked_ms BIGINT",
+    keys=["user_id", "start_ms"],
+)
+WEEKLY_BOOKINGS = TableSpec("weekly_bookings", "user_id BIGINT, week_start DATE, start_ms BIGINT, duration_ms BIGINT")
+WEEKLY_TIME = TableSpec(
+    "weekly_time", "user_id BIGINT, week_start DATE, duration_ms BIGINT", keys=["week_start", "user_id"]
+)
+WEEKLY_OVERTIME = TableSpec(
+    "weekly_overtime", "user_id BIGINT, week_start DATE, hours DOUBLE, crossed_ms BIGINT", keys=WEEKLY_TIME.keys
+)
+OVERTIME_ALERTS = TableSpec("overtime_alerts", WEEKLY_OVERTIME.schema)
 
 
 def keep_work_sessions(
     raw: DataFrame, out: Output, every: str | None = None, gap_ms: int = workload.SESSION_GAP_MS
 ) -> DataFrame:
     """Keep each person's work sessions. A late entry may extend a session or unite several."""
-    table = out.commit_table("work_sessions", SESSION_SCHEMA, ["user_id", "start_ms"])
+    table = out.commit_table(WORK_SESSIONS)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
@@ -46,11 +56,11 @@ def watch_overtime(
     raw: DataFrame, out: Output, zone: str, every: str | None = None, limit_ms: int = workload.WEEKLY_LIMIT_MS
 ) -> DataFrame:
     """Keep the person-weeks above the limit, and append each to `overtime_alerts` once, when it first is."""
-    week = ["week_start", "user_id"]
-    bookings = out.commit_table("weekly_bookings", BOOKING_SCHEMA)
-    totals = out.commit_table("weekly_booked_time", WEEK_SCHEMA, week)
-    overtime = out.commit_table("weekly_overtime", OVERTIME_SCHEMA, week)
-    alerts = out.commit_table("overtime_alerts", OVERTIME_SCHEMA)
+    bookings = out.commit_table(WEEKLY_BOOKINGS)
+    totals = out.commit_table(WEEKLY_TIME)
+    overtime = out.commit_table(WEEKLY_OVERTIME)
+    alerts = out.commit_table(OVERTIME_ALERTS)
+    week = totals.keys
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)

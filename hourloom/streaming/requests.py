@@ -9,19 +9,21 @@ from hourloom.operators.entries import filter_period, reportable_entries
 from hourloom.operators.joins import skew_join
 from hourloom.operators.requests import vet_requests, refused_requests, requested_totals, valid_requests
 from hourloom.scratch import materialize
+from hourloom.sinks.commit_table import TableSpec
 from hourloom.sinks.output import Output
-from hourloom.sources.schemas import TABLES
+from hourloom.sources.schemas import table_ddl
 from hourloom.streaming.runner import run_stream
 
-ANSWER_SCHEMA = "request_id BIGINT, user_name STRING, entries BIGINT, hours DOUBLE"
+REQUEST_ANSWERS = TableSpec("request_answers", "request_id BIGINT, user_name STRING, entries BIGINT, hours DOUBLE")
+REFUSED_REQUESTS = TableSpec("refused_request_log", f"{table_ddl('report_requests')}, verdict STRING")
 
 
 def serve_requests(
     requests: DataFrame, rosters: DataFrame, raw: DataFrame, out: Output, every: str | None = None
 ) -> DataFrame:
     """Answer each request once with its people's totals from the stored entries; set invalid ones aside."""
-    answers = out.commit_table("request_answers", ANSWER_SCHEMA)
-    refused = out.commit_table("refused_request_log", f"{TABLES['report_requests'].toDDL()}, verdict STRING")
+    answers = out.commit_table(REQUEST_ANSWERS)
+    refused = out.commit_table(REFUSED_REQUESTS)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has no adaptive execution, so the batch is read again outside it.

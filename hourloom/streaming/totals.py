@@ -9,19 +9,30 @@ from hourloom.functions.clock import local_date
 from hourloom.operators.entries import in_hours, reportable_entries, sum_time
 from hourloom.operators.tasks import answered_lookups, project_time
 from hourloom.scratch import materialize
+from hourloom.sinks.commit_table import TableSpec
 from hourloom.sinks.output import Output
 from hourloom.streaming.runner import new_totals, run_stream, touched_rows
 
-DAILY_SCHEMA = "user_name STRING, project STRING, work_date DATE, entries BIGINT, duration_ms BIGINT"
-TASK_SCHEMA = "task_id STRING, doc_pos BIGINT, list_id STRING, entries BIGINT, duration_ms BIGINT"
-LIST_SCHEMA = "list_id STRING, tasks BIGINT, entries BIGINT, duration_ms BIGINT"
+DAILY_TIMESHEET = TableSpec(
+    "daily_timesheet",
+    "user_name STRING, project STRING, work_date DATE, entries BIGINT, duration_ms BIGINT",
+    keys=["work_date", "user_name", "project"],
+)
+TASK_TOTALS = TableSpec(
+    "task_totals",
+    "task_id STRING, doc_pos BIGINT, list_id STRING, entries BIGINT, duration_ms BIGINT",
+    keys=["task_id"],
+)
+LIST_TOTALS = TableSpec(
+    "list_totals", "list_id STRING, tasks BIGINT, entries BIGINT, duration_ms BIGINT", keys=["list_id"]
+)
 
 
 def keep_daily_timesheet(
     raw: DataFrame, tasks: DataFrame, out: Output, zone: str, every: str | None = None
 ) -> DataFrame:
     """Keep entries and hours per person, project and local day, however late an entry comes."""
-    table = out.commit_table("daily_timesheet", DAILY_SCHEMA, ["work_date", "user_name", "project"])
+    table = out.commit_table(DAILY_TIMESHEET)
     entries = (
         reportable_entries(raw)
         .where(F.col("user_name").isNotNull())
@@ -62,8 +73,8 @@ def keep_list_totals(raw: DataFrame, docs: DataFrame, out: Output, every: str |
     A table per task holds its time and its current list. When either changes, the task's old share is
     taken from its old list and its new share added to its new one, so no entry is ever read again.
     """
-    task_table = out.commit_table("task_totals", TASK_SCHEMA, ["task_id"])
-    list_table = out.commit_table("list_totals", LIST_SCHEMA, ["list_id"])
+    task_table = out.commit_table(TASK_TOTALS)
+    list_table = out.commit_table(LIST_TOTALS)
     bookings = reportable_entries(raw).select("task_id", F.lit(1).alias("entries"), "duration_ms")
     lookups = answered_lookups(docs).select("task_id", "doc_pos", "list_id")
 

@@ -19,7 +19,7 @@ from hourloom.plans.refresh import jobs as refresh
 from hourloom.plans.reports import jobs as reports
 from hourloom.scratch import shared_dir
 from hourloom.sinks import person_files
-from hourloom.sinks.commit_table import CommitTable
+from hourloom.sinks.commit_table import CommitTable, TableSpec
 from hourloom.sinks.output import Output
 from tests.awkward_data import NAMES
 from tests.builders import ZONE, at, doc, entry, roster, rows_of, team, write_tables
@@ -110,7 +110,7 @@ def test_validation_refuses_a_table_with_another_schema(spark, tmp_path):
 
 
 def test_merges_deletes_and_compaction(spark, tmp_path):
-    table = CommitTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=3)
+    table = CommitTable(spark, str(tmp_path), TableSpec("pairs", PAIRS, ["key"]), compact_every=3)
     steps = [
         ({"a": 1, None: 2}, []),
         ({"b": 3}, ["a"]),
@@ -123,20 +123,20 @@ def test_merges_deletes_and_compaction(spark, tmp_path):
         removed = spark.createDataFrame([(key,) for key in deletes], "key STRING")
         table.merge(spark.createDataFrame(list(upserts.items()), PAIRS), removed)
         states.append({key: value for key, value in states[-1].items() if key not in deletes} | upserts)
-    assert len(list(tmp_path.glob("*-full-*"))) == 2
+    assert len(list(tmp_path.glob("pairs/*-full-*"))) == 2
     for version, state in enumerate(states):
         found = table.read(before=version).collect()
         assert dict(found) == state and len(found) == len(state)
 
 
 def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
-    table = CommitTable(spark, str(tmp_path), PAIRS, ["key"])
+    table = CommitTable(spark, str(tmp_path), TableSpec("pairs", PAIRS, ["key"]))
     table.create(spark.createDataFrame([("a", 1)], PAIRS))
     newer = spark.createDataFrame([("a", 2)], PAIRS)
     with pytest.raises(PySparkException):
         table.merge(newer.withColumn("value", F.raise_error("stopped").cast("int")))
-    (tmp_path / "000000000001-full-unfinished").mkdir()
-    pq.write_table(newer.toArrow(), tmp_path / "000000000001-full-unfinished" / "part-0.parquet")
+    (tmp_path / "pairs" / "000000000001-full-unfinished").mkdir()
+    pq.write_table(newer.toArrow(), tmp_path / "pairs" / "000000000001-full-unfinished" / "part-0.parquet")
     table.merge(newer, version=0)
     assert rows_of(table.read()) == [("a", 1)]
     table.merge(newer)
@@ -154,7 +154,7 @@ def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, job):
 def test_restated_totals_equal_totals_of_the_upserted_entries(spark, awkward_dir, tmp_path):
     for _ in range(2):
         refresh.restated_weekly_hours(spark, awkward_dir, str(tmp_path))
-    table = CommitTable(spark, str(tmp_path / "weekly_totals"), refresh.WEEK_SCHEMA, ["week_start", "user_id"])
+    table = CommitTable(spark, str(tmp_path), refresh.WEEKLY_TOTALS)
     recomputed = weekly_totals(refresh.entry_upsert(spark, awkward_dir), ZONE)
     assert rows_of(table.read().where("total_ms != 0")) == rows_of(recomputed.where("total_ms != 0"))
 

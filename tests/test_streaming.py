@@ -16,7 +16,8 @@ from hourloom.plans.live import jobs as live
 from hourloom.scratch import shared_dir
 from hourloom.sinks.commit_table import CommitTable
 from hourloom.sources.payloads import rejected
-from hourloom.streaming.people import OVERTIME_SCHEMA
+from hourloom.streaming.entries import REJECTED_RESPONSES
+from hourloom.streaming.people import OVERTIME_ALERTS
 from tests.awkward_data import awkward_tables
 from tests.builders import HOUR, MINUTE, add_file, at, doc, entry, rows_of, write_tables
 from tests.comparison import assert_matches_sql
@@ -64,11 +65,11 @@ def test_shuffled_batches_with_a_stop_in_the_middle(spark, tmp_path, monkeypatch
     assert assert_matches_sql(result, job_sql(job), data) > 0
 
     if job is live.stream_weekly_overtime:
-        alerts = CommitTable(spark, f"{out}/overtime_alerts", OVERTIME_SCHEMA).read()
+        alerts = CommitTable(spark, out, OVERTIME_ALERTS).read()
         assert rows_of(alerts, "user_id", "week_start") == rows_of(result, "user_id", "week_start")
     if job is live.stream_entry_ingest:
-        quarantine = CommitTable(spark, f"{out}/rejected_responses", "run_id BIGINT, body STRING").read()
-        assert rows_of(quarantine) == rows_of(rejected(Inputs(spark, data).entry_responses()), "run_id", "body")
+        quarantine = CommitTable(spark, out, REJECTED_RESPONSES).read()
+        assert rows_of(quarantine) == rows_of(rejected(Inputs(spark, data).entry_responses()))
 
 
 def after_arrival(spark, job, folder: Path, **tables):
@@ -94,7 +95,7 @@ def test_a_late_entry_moves_the_crossing_but_raises_no_second_alert(spark, tmp_p
     for row, expected in arrivals:
         result = after_arrival(spark, live.stream_weekly_overtime, tmp_path, time_entries=[row])
         assert rows_of(result, "hours", "crossed_ms") == expected
-    alerts = CommitTable(spark, str(tmp_path / "out" / "overtime_alerts"), OVERTIME_SCHEMA)
+    alerts = CommitTable(spark, str(tmp_path / "out"), OVERTIME_ALERTS)
     assert rows_of(alerts.read(), "hours") == [(40.5,)]
 
 
