@@ -62,7 +62,8 @@ def team_users(members: DataFrame) -> DataFrame:
 
 def filter_assignees(entries: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the rows that one of `members` booked in their team. Being listed twice multiplies nothing."""
-    return skew_join(entries, team_users(members), ["user_id", "team_id"], "left_semi")
+    # Not a semi-join, which Spark may move below an aggregation of the entries and then shuffle them unsummed.
+    return skew_join(entries, team_users(members), ["user_id", "team_id"], "inner")
 
 
 def member_choices(rosters: DataFrame, column: str) -> DataFrame:

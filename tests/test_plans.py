@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hourloom.operators import ordered
 from hourloom.operators.joins import latest_per_key, skew_join
 from hourloom.plans.catalog import all_jobs
+from hourloom.plans.inputs import Inputs
 from tests.builders import CLUSTER_LIKE, session_settings
 
 JOBS = all_jobs()
@@ -32,6 +33,11 @@ def test_the_share_report_prunes_pushes_down_and_parses_once(spark, sample_dir,
     assert plan.count("parseJson") == plan.count("time_entries.parquet")
 
 
+def test_entries_are_summed_before_they_meet_any_other_table(spark, sample_dir, plan_of):
+    tree = plan_of(Inputs(spark, sample_dir).member_time(None)).split("Scan parquet")[0]
+    assert tree.rindex("Join") < tree.index("HashAggregate")
+
+
 def test_jobs_about_time_alone_never_read_the_task(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["booking_gaps"](spark, sample_dir))
     assert "ReadSchema: struct<time_start:string,time_duration:string,assignee:struct<id:bigint>>" in plan
