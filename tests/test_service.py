@@ -6,12 +6,13 @@ import sys
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
+from unittest.mock import Mock
 from urllib.parse import parse_qs, unquote, urlsplit
 
 import pytest
 from pyspark import TaskContext, cloudpickle
 
-from hourloom import Period, Tables
+from hourloom import Period, Tables, cli
 from hourloom.plans.loading.acquire import fetch_tables
 from hourloom.plans.reports.jobs import project_share_report
 from hourloom.sources.service import ServiceError, extract_time_entries, fetch_roster, lookup_tasks
@@ -139,6 +140,15 @@ def test_from_the_service_to_a_report(spark, tmp_path):
     assert rows_of(project_share_report(spark, str(tmp_path), period)) == [("2", "Alpha", 2.0, 1.0)]
 
 
+def test_the_fetch_command_passes_its_options_on(spark, monkeypatch):
+    fetch = Mock()
+    monkeypatch.setattr(cli, "fetch_tables", fetch)
+    options = "--url https://service.example --key-variable KEY --connections 2 --member 3"
+    assert cli.main(f"fetch --data tables --start 2019-1-7 --end 2019-1-13 --zone UTC {options}".split()) == 0
+    service = Service(HttpsTransport("https://service.example", key_variable="KEY"), connections=2)
+    fetch.assert_called_once_with(service, Tables(spark, "tables"), Period.parse("2019-1-7", "2019-1-13", "UTC"), 3)
+
+
 @pytest.fixture
 def https(monkeypatch):
     """An HttpsTransport whose requests are recorded and answered from a list instead of being sent."""
