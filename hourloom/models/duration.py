@@ -1,8 +1,9 @@
 """Estimate how long an entry takes, for timers that are still running.
 
-The logarithm of a duration is modelled as the overall median plus effects of the person, of the kind of
-work (the first word of the task's name) and of the task. Each effect is the mean of what the earlier ones
-left unexplained, shrunk towards 0 where there are few entries. Whatever is unseen has no effect.
+The logarithm of a duration is modelled as the overall median plus effects of the team, the person, the words of
+the task's name, the task, the words of the description, and the time of the week. Each effect is the mean of what
+the earlier ones left unexplained, shrunk towards 0 where there are few entries. A text has the mean effect of all
+its known words, and whatever is unseen has no effect.
 """
 
 from __future__ import annotations
@@ -12,34 +13,43 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.models.features import words
+from hourloom.functions.clock import local_date
+from hourloom.models.features import day_band, words
 from hourloom.operators.joins import skew_join
 from hourloom.scratch import materialize
 
 # The factors in the order they are fitted, each with the number of entries that earns half its effect.
-SHRINKAGE = {"person": 3.0, "kind": 5.0, "task": 2.0}
+SHRINKAGE = {"team": 20.0, "person": 3.0, "task_word": 5.0, "task": 2.0, "description_word": 50.0, "start": 50.0}
 OVERALL = "overall"
 # The estimate when there is nothing to learn from.
 FALLBACK_MS = 3_600_000
 
 
-def _factors() -> list[Column]:
+def _factors(zone: str) -> list[Column]:
+    """For each factor, the array of an entry's levels."""
+    start = F.concat_ws("/", F.weekday(local_date("start_ms", zone)), day_band(zone))
     return [
-        F.col("user_id").cast("string").alias("person"),
-        F.get(words("task_name"), 0).alias("kind"),
-        F.col("task_id").alias("task"),
+        F.array("team_id").alias("team"),
+        F.array(F.col("user_id").cast("string")).alias("person"),
+        words("task_name").alias("task_word"),
+        F.array("task_id").alias("task"),
+        words("time_description").alias("description_word"),
+        F.array(start).alias("start"),
     ]
 
 
-def _add_effect(rows: DataFrame, model: DataFrame, factor: str) -> DataFrame:
-    effects = model.where(F.col("factor") == factor).select(F.col("level").alias(factor), "effect")
-    fitted = F.col("fitted") + F.coalesce("effect", F.lit(0.0))
-    return skew_join(rows, effects, [factor]).withColumn("fitted", fitted).drop("effect")
+def _add_effect(rows: DataFrame, cases: DataFrame, model: DataFrame, factor: str) -> DataFrame:
+    """Add a factor's effect to `fitted`. It is worked out once for each distinct array of levels in `cases`."""
+    levels = cases.select(factor).distinct().select(F.xxhash64(factor).alias("case"), F.explode(factor).alias("level"))
+    known = skew_join(levels, model.where(F.col("factor") == factor), ["level"], "inner")
+    effects = known.groupBy("case").agg(F.avg("effect").alias("effect"))
+    joined = skew_join(rows.withColumn("case", F.xxhash64(factor)).drop(factor), effects, ["case"])
+    return joined.withColumn("fitted", F.col("fitted") + F.coalesce("effect", F.lit(0.0))).drop("case", "effect")
 
 
-def train(entries: DataFrame) -> DataFrame:
+def train(entries: DataFrame, zone: str) -> DataFrame:
     """Learn the effects (`factor`, `level`, `effect`) from entries with a positive duration."""
-    examples = materialize(entries.select(*_factors(), F.log("duration_ms").alias("observed")))
+    examples = materialize(entries.select(*_factors(zone), F.log("duration_ms").alias("observed")))
     median = F.coalesce(F.percentile_approx("observed", 0.5), F.log(F.lit(FALLBACK_MS)))
     overall = examples.agg(median).first()[0]
     parts = [
@@ -47,22 +57,22 @@ def train(entries: DataFrame) -> DataFrame:
             F.lit(OVERALL).alias("factor"), F.lit("").alias("level"), F.lit(overall).alias("effect")
         )
     ]
-    cells = examples.groupBy(*SHRINKAGE).agg(F.count("*").alias("n"), F.avg("observed").alias("observed"))
-    cells = cells.withColumn("fitted", F.lit(overall))
+    rows = examples.withColumn("fitted", F.lit(overall))
     for factor, shrinkage in SHRINKAGE.items():
-        effect = F.sum((F.col("observed") - F.col("fitted")) * F.col("n")) / (F.sum("n") + shrinkage)
-        effects = cells.groupBy(F.col(factor).alias("level")).agg(effect.alias("effect")).dropna()
+        rows = materialize(rows) if parts[1:] else rows
+        effect = F.sum(F.col("observed") - F.col("fitted")) / (F.count("*") + shrinkage)
+        effects = rows.withColumn("level", F.explode(factor)).groupBy("level").agg(effect.alias("effect")).dropna()
         parts.append(materialize(effects.withColumn("factor", F.lit(factor))))
-        cells = _add_effect(cells, parts[-1], factor)
+        rows = _add_effect(rows, examples, parts[-1], factor)
     return reduce(DataFrame.unionByName, parts)
 
 
-def predict(model: DataFrame, entries: DataFrame, *keep: str) -> DataFrame:
+def predict(model: DataFrame, entries: DataFrame, zone: str, *keep: str) -> DataFrame:
     """The `keep` columns with `estimated_ms`, and `median_ms` as the baseline's estimate."""
     overall = model.where(F.col("factor") == OVERALL).first()["effect"]
-    rows = entries.select(*keep, *_factors(), F.lit(overall).alias("fitted"))
+    rows = cases = materialize(entries.select(*keep, *_factors(zone), F.lit(overall).alias("fitted")))
     for factor in SHRINKAGE:
-        rows = _add_effect(rows, model, factor)
+        rows = _add_effect(rows, cases, model, factor)
     return rows.select(*keep, F.exp("fitted").alias("estimated_ms"), F.exp(F.lit(overall)).alias("median_ms"))
 
 

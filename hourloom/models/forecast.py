@@ -1,8 +1,8 @@
 """Forecast each person's weekly hours.
 
 A week's hours swing with leave and forgotten timers, so the forecast is a median, which minimises the
-absolute error: that of the person's weeks since they first booked. It fades for someone who has booked
-nothing lately and may have left.
+absolute error: that of the person's weeks since they first booked. It is scaled by how long the person has
+been idle, with the factors that would have served best had the same forecast been made in earlier weeks.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from hourloom.functions.clock import local_date
 from hourloom.functions.numbers import hours
 from hourloom.period import Period
+from hourloom.scratch import materialize
 
-# The share of the median to expect after 0, 1, 2 and more idle weeks in a row.
-PRESENCE = (1.0, 0.8, 0.3, 0.0)
+# Spells of this many idle weeks or more share one factor. Factors are chosen in twentieths, from 0 to 1.5.
+LONG_IDLE = 3
+_FACTOR_STEPS = 20
 
 
 def _median(values: Column) -> Column:
@@ -23,6 +25,32 @@ def _median(values: Column) -> Column:
     return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
 
 
+def _booked(week: Column) -> Column:
+    return F.coalesce(F.try_element_at("booked", week), F.lit(0.0))
+
+
+def _outlook(people: DataFrame, origins: Column) -> DataFrame:
+    """A person's median `level` and `idle` weeks as seen from each `origin` week after their first."""
+    seen = people.withColumn("origin", F.explode(origins)).where(F.col("origin") > F.col("first_week"))
+    last_week = F.array_max(F.filter(F.map_keys("booked"), lambda week: week < F.col("origin")))
+    level = _median(F.transform(F.sequence("first_week", F.col("origin") - 1), _booked))
+    return seen.withColumns({"level": level, "idle": F.least(F.col("origin") - 1 - last_week, F.lit(LONG_IDLE))})
+
+
+def _presence(people: DataFrame, known: int, horizon: int) -> list[float]:
+    """For 0 to LONG_IDLE idle weeks, the factor with the least error inside the history; 1 if there is no case."""
+    ahead = F.sequence("origin", F.least(F.col("origin") + horizon - 1, F.lit(known - 1)))
+    trials = _outlook(people, F.sequence(F.lit(0), F.lit(known - 1))).withColumn("week", F.explode(ahead))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(_FACTOR_STEPS * 3 // 2)))
+    tried = trials.select("idle", "level", _booked(F.col("week")).alias("actual")).withColumn("step", steps)
+    # Errors are summed as decimals, so that the order of summation cannot decide a tie.
+    error = F.abs(F.col("level") * F.col("step") / _FACTOR_STEPS - F.col("actual")).cast("decimal(28,6)")
+    errors = tried.groupBy("idle", "step").agg(F.sum(error).alias("error"))
+    best = F.min_by("step", F.struct("error", F.abs(F.col("step") - _FACTOR_STEPS), "step"))
+    chosen = dict(errors.groupBy("idle").agg(best).collect())
+    return [chosen.get(idle, _FACTOR_STEPS) / _FACTOR_STEPS for idle in range(LONG_IDLE + 1)]
+
+
 def forecast_weeks(timed: DataFrame, history: Period, horizon: int = 4) -> DataFrame:
     """`forecast_hours` for the `horizon` weeks after `history`, for everyone who booked during it.
 
@@ -37,28 +65,19 @@ def forecast_weeks(timed: DataFrame, history: Period, horizon: int = 4) -> DataF
         .agg(hours(F.sum("duration_ms")).alias("hours"))
         .where(F.col("week").between(0, known + horizon - 1))
     )
-    past_week = F.when(F.col("week") < known, F.col("week"))
     # A person's map has at most one value for each week of the history and the horizon.
     people = weekly.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("week", "hours"))).alias("booked"),
-        F.min(past_week).alias("first_week"),
-        F.max(past_week).alias("last_week"),
-    )
-
-    def booked(number: Column) -> Column:
-        return F.coalesce(F.try_element_at("booked", number), F.lit(0.0))
-
-    level = _median(F.transform(F.sequence("first_week", F.lit(known - 1)), booked))
-    idle_weeks = F.least(known - 1 - F.col("last_week"), F.lit(len(PRESENCE) - 1))
-    forecasts = people.where(F.col("first_week").isNotNull()).withColumn(
-        "forecast_hours", level * F.get(F.lit(list(PRESENCE)), idle_weeks)
+        F.map_from_entries(F.collect_list(F.struct("week", "hours"))).alias("booked"), F.min("week").alias("first_week")
     )
+    people = materialize(people)
+    factor = F.get(F.lit(_presence(people, known, horizon)), F.col("idle"))
+    forecasts = _outlook(people, F.array(F.lit(known)))
     return forecasts.withColumn("week", F.explode(F.sequence(F.lit(known), F.lit(known + horizon - 1)))).select(
         "user_id",
         F.date_add(F.lit(history.start), F.col("week") * 7).alias("week_start"),
-        booked(F.col("week")).alias("actual_hours"),
-        "forecast_hours",
-        booked(F.lit(known - 1)).alias("last_hours"),
+        _booked(F.col("week")).alias("actual_hours"),
+        (F.col("level") * factor).alias("forecast_hours"),
+        _booked(F.lit(known - 1)).alias("last_hours"),
     )
 
 

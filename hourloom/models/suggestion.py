@@ -7,29 +7,28 @@ with in that team. The model is a sparse table of votes, and predicting is a joi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.models.features import words
 from hourloom.operators.joins import skew_join, with_group_values
+from hourloom.scratch import materialize
 
 # The clue that every entry has. Its votes are the team's habits, and its favourite is the baseline.
 TEAM_CLUE = "#team"
-# A clue votes for its favourite and for lists with this share of its sightings, so for twenty at most.
-SMALLEST_SHARE = 0.05
 # Imaginary sightings elsewhere, which keep a clue seen once or twice from sounding certain.
 DOUBT = 2.0
 
 
-def _clues(entries: DataFrame, *keep: str) -> DataFrame:
+def _clues() -> Column:
     person = F.concat(F.lit("@"), F.coalesce(F.col("user_id").cast("string"), F.lit("")))
-    clues = F.concat(F.array(F.lit(TEAM_CLUE), person), words("time_description"))
-    return entries.select("team_id", *keep, F.explode(clues).alias("clue"))
+    return F.concat(F.array(F.lit(TEAM_CLUE), person), F.sort_array(words("time_description")))
 
 
 def train(labelled: DataFrame) -> DataFrame:
     """Learn the votes (`team_id`, `clue`, `list_id`, `vote`, `is_favourite`) from entries with a `list_id`."""
-    counts = _clues(labelled, "list_id").groupBy("team_id", "clue", "list_id").agg(F.count("*").alias("together"))
+    sightings = labelled.select("team_id", "list_id", F.explode(_clues()).alias("clue"))
+    counts = sightings.groupBy("team_id", "clue", "list_id").agg(F.count("*").alias("together"))
     compared = with_group_values(
         counts,
         ["team_id", "clue"],
@@ -39,7 +38,7 @@ def train(labelled: DataFrame) -> DataFrame:
     share = F.col("together") / (F.col("sightings") + DOUBT)
     is_favourite = F.col("list_id") == F.col("favourite")
     # Odds, not shares: one clue that nearly always means a list outweighs several that often do.
-    return compared.where(is_favourite | (share >= SMALLEST_SHARE)).select(
+    return compared.select(
         "team_id", "clue", "list_id", (share / (1 - share)).alias("vote"), is_favourite.alias("is_favourite")
     )
 
@@ -47,19 +46,22 @@ def train(labelled: DataFrame) -> DataFrame:
 def predict(model: DataFrame, entries: DataFrame, *keep: str) -> DataFrame:
     """Per `entry_pos`: `suggested_list_id` and the team's most frequent list, `usual_list_id`.
 
-    Both are null for a team that the model has not seen.
+    Both are null for a team that the model has not seen. Entries with the same team and clues are one case,
+    which meets the votes only once.
     """
-    entry = ["entry_pos", *keep]
-    votes = skew_join(_clues(entries, *entry), model, ["team_id", "clue"])
-    tallies = votes.groupBy(*entry, "list_id").agg(
+    rows = entries.select("entry_pos", *keep, "team_id", _clues().alias("clues"))
+    rows = materialize(rows.withColumn("case", F.unhex(F.sha2(F.to_json(F.struct("team_id", "clues")), 256))))
+    cases = rows.select("case", "team_id", "clues").distinct().withColumn("clue", F.explode("clues")).drop("clues")
+    tallies = skew_join(cases, model, ["team_id", "clue"]).groupBy("case", "list_id").agg(
         # Fixed-point votes add up the same in any order, so ties always fall the same way.
         F.sum((F.col("vote") * 1e6).cast("long")).alias("score"),
         F.max(F.col("is_favourite") & (F.col("clue") == TEAM_CLUE)).alias("is_usual"),
     )
-    return tallies.groupBy(*entry).agg(
+    verdicts = tallies.groupBy("case").agg(
         F.min_by("list_id", F.struct(-F.coalesce("score", F.lit(-1)), "list_id")).alias("suggested_list_id"),
         F.max(F.when(F.col("is_usual"), F.col("list_id"))).alias("usual_list_id"),
     )
+    return skew_join(rows.select("entry_pos", *keep, "case"), verdicts, ["case"]).drop("case")
 
 
 def evaluate(predictions: DataFrame, actual: str) -> DataFrame:

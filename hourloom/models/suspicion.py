@@ -3,8 +3,9 @@
 Four traits are each scored as a surprise, in nats, against the person's other entries, and added up:
 
 - hour, project: minus the logarithm of the share of their entries with this band of the day, or project;
-- description: the same for its size class, so that a pasted log or a rare blank stands out;
-- length: the logarithm of 1 + z^2, z being the log duration in standard deviations from their mean.
+- description: the mean of the same over its distinct words, a blank counting as a word of its own;
+- length: the logarithm of 1 + z^2, z being the log duration in standard deviations from their mean. A running
+  timer or an entry of no length is scored by the share of their entries that are like it.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.models.features import day_band
-from hourloom.operators.joins import skew_join
+from hourloom.models.features import day_band, words
+from hourloom.operators.joins import skew_join, with_group_values
 from hourloom.operators.ordered import number_rows
 from hourloom.scratch import materialize
 
@@ -24,33 +25,41 @@ PRIOR_VARIANCE = 0.5
 LENGTH_WEIGHT = 2.0
 
 
+def _word_usage(rows: DataFrame) -> DataFrame:
+    """Per `entry_pos`, the mean logarithm of the number of the person's entries that have each of its words."""
+    said = rows.select("entry_pos", "user_id", F.explode_outer("words").alias("word"))
+    counted = with_group_values(said, ["user_id", "word"], uses=F.count("*"))
+    return counted.groupBy("entry_pos").agg(F.avg(F.log("uses")).alias("log_uses"))
+
+
 def suspicion_scores(booked: DataFrame, zone: str) -> DataFrame:
-    """Every entry of `booked` (timed, with `project`) with its scores, main `reason` and `review_rank` from 1."""
-    categories = {
-        "hour": day_band(zone),
-        "project": F.col("project"),
-        "description": F.ceil(F.log(4.0, F.length(F.coalesce("time_description", F.lit(""))) + 1)),
-    }
+    """Every entry of `booked` (with `project`) with its scores, main `reason` and `review_rank` from 1.
+
+    Entries without a user id are compared with each other.
+    """
+    categories = {"hour": day_band(zone), "project": F.col("project"), "state": F.signum("duration_ms")}
     traits = [value.alias(name) for name, value in categories.items()]
-    rows = materialize(booked.select("entry_pos", "user_id", "duration_ms", *traits))
+    rows = booked.select("entry_pos", "user_id", "duration_ms", words("time_description").alias("words"), *traits)
+    rows = materialize(rows)
 
-    # Surprises are worked out per combination of traits, so that the entries are joined only once.
-    log_ms = F.log("duration_ms")
-    kinds = materialize(
-        rows.groupBy("user_id", *categories).agg(
-            F.count("*").alias("n"), F.sum(log_ms).alias("total"), F.sum(log_ms**2).alias("squares")
-        )
-    )
-    n, mean = F.sum("n"), F.sum("total") / F.sum("n")
-    variance = (F.sum("squares") - n * mean**2 + PRIOR_VARIANCE) / n
-    habits = kinds.groupBy("user_id").agg(n.alias("entries"), mean.alias("mean"), variance.alias("variance"))
-    profile = skew_join(kinds.select("user_id", *categories), habits, ["user_id"])
+    # Surprises are worked out per combination of traits, so that the entries are joined to them only once.
+    log_ms = F.when(F.col("duration_ms") > 0, F.log("duration_ms"))
+    sums = {"n": F.count("*"), "timed": F.count(log_ms), "total": F.sum(log_ms), "squares": F.sum(log_ms**2)}
+    kinds = materialize(rows.groupBy("user_id", *categories).agg(*[value.alias(name) for name, value in sums.items()]))
+    timed = F.nullif(F.sum("timed"), F.lit(0))
+    mean = F.sum("total") / timed
+    variance = (F.sum("squares") - timed * mean**2 + PRIOR_VARIANCE) / timed
+    habits = kinds.groupBy("user_id").agg(F.sum("n").alias("entries"), mean.alias("mean"), variance.alias("variance"))
+    profile = skew_join(kinds.select("user_id", *categories), habits, ["user_id"], nulls_match=True)
     for name in categories:
         alike = kinds.groupBy("user_id", name).agg(F.sum("n").alias(f"same_{name}"))
         profile = skew_join(profile, alike, ["user_id", name], nulls_match=True)
 
     surprises = {name: F.log(F.col("entries") / F.col(f"same_{name}")) for name in categories}
-    surprises["length"] = LENGTH_WEIGHT * F.log1p((log_ms - F.col("mean")) ** 2 / F.greatest("variance", F.lit(1e-6)))
+    surprises["description"] = F.greatest(F.log("entries") - F.col("log_uses"), F.lit(0.0))
+    deviation = F.log1p((log_ms - F.col("mean")) ** 2 / F.greatest("variance", F.lit(1e-6)))
+    surprises["length"] = LENGTH_WEIGHT * F.coalesce(deviation, surprises["state"])
+    rows = rows.drop("words").join(_word_usage(rows), "entry_pos")
     # Rounding hides the last bits, which depend on the order of summation, from the ranking.
     parts = {name: F.rint(surprises[name] * 1e6) / 1e6 for name in TRAITS}
     strongest = F.greatest(*[F.struct(parts[name].alias("part"), F.lit(name).alias("name")) for name in TRAITS])

@@ -23,7 +23,7 @@ def with_times(raw: DataFrame) -> DataFrame:
     return _with_numbers(raw, parse_integer("time_start"), parse_integer("time_duration"))
 
 
-def _complete_times(raw: DataFrame) -> DataFrame:
+def complete_entries(raw: DataFrame) -> DataFrame:
     """`with_times` of the rows that have a start and a duration. The filter checks them, so casts suffice."""
     complete = raw.where(is_integer("time_start") & is_integer("time_duration"))
     return _with_numbers(complete, F.col("time_start").try_cast("long"), F.col("time_duration").try_cast("long"))
@@ -79,7 +79,7 @@ def reportable_entries(raw: DataFrame) -> DataFrame:
 
     Repeated deliveries and negative durations (running timers) stay.
     """
-    return named_tasks(_complete_times(raw))
+    return named_tasks(complete_entries(raw))
 
 
 def timed_entries(raw: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def timed_entries(raw: DataFrame) -> DataFrame:
 
     They have a user id, a start and a positive duration; `end_ms` is start plus duration.
     """
-    entries = _complete_times(raw).where(F.col("user_id").isNotNull() & (F.col("duration_ms") > 0))
+    entries = complete_entries(raw).where(F.col("user_id").isNotNull() & (F.col("duration_ms") > 0))
     return entries.withColumn("end_ms", F.col("start_ms") + F.col("duration_ms"))
 
 
@@ -116,12 +116,6 @@ def filter_period(raw: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     return raw.where(parse_integer("time_start").between(from_ms, to_ms))
 
 
-def undated_entries(raw: DataFrame, since_ms: int) -> DataFrame:
-    """The entries without a readable start that were fetched late enough to have begun at `since_ms` or after."""
-    is_recent = F.col("fetched_at") >= F.timestamp_millis(F.lit(since_ms))
-    return raw.where(is_recent & parse_integer("time_start").isNull())
-
-
 def sum_time(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The `entries` and `duration_ms` per group. Rows are single entries, or sums made by this function."""
     entries = F.sum("entries") if "entries" in rows.columns else F.count("*")

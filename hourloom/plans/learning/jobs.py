@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.models import duration, forecast, patterns, suggestion, suspicion
-from hourloom.operators.entries import flatten_entries, with_task
+from hourloom.operators.entries import complete_entries, flatten_entries, with_task
 from hourloom.operators.tasks import enrich_entries, with_project
 from hourloom.period import Period
 from hourloom.plans.defaults import FORECAST_HISTORY, TRAINING_CUTOFF_MS, ZONE
@@ -45,15 +45,19 @@ def weekly_hours_forecast(
 
 
 def entry_duration_estimate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff_ms: int = TRAINING_CUTOFF_MS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff_ms: int = TRAINING_CUTOFF_MS,
+    zone: str = ZONE,
 ) -> DataFrame:
     """Estimate the length of running timers, and of the finished entries after the cutoff as a check."""
     entries, out = Inputs(spark, data_dir).entries(), Output(spark, out_dir).folder("duration_estimate")
     is_finished, is_early = F.col("duration_ms") > 0, F.col("start_ms") < cutoff_ms
-    model = out.write_table("model", duration.train(entries.where(is_finished & is_early)))
+    model = out.write_table("model", duration.train(entries.where(is_finished & is_early), zone))
     others = entries.where((is_finished & ~is_early) | (F.col("duration_ms") < 0))
     others = others.withColumn("actual_ms", F.when(is_finished, F.col("duration_ms")))
-    predictions = out.write_table("predictions", duration.predict(model, others, "entry_pos", "actual_ms"))
+    predictions = out.write_table("predictions", duration.predict(model, others, zone, "entry_pos", "actual_ms"))
     out.write_table("quality", duration.evaluate(predictions, "actual_ms"))
     return predictions.drop("median_ms")
 
@@ -69,6 +73,7 @@ def work_pattern_clusters(
 
 
 def suspicious_entry_scores(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
-    """Rank timed entries by how unusual their hour, length, project and description are for that person."""
+    """Rank entries by how unusual their hour, length, project and description are for that person."""
     data = Inputs(spark, data_dir)
-    return suspicion.suspicion_scores(with_project(with_task(data.timed_entries()), data.tasks()), zone)
+    entries = with_task(complete_entries(data.raw_entries()))
+    return suspicion.suspicion_scores(with_project(entries, data.tasks()), zone)

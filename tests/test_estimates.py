@@ -15,7 +15,19 @@ from hourloom.plans.catalog import with_shared_views
 from hourloom.plans.dashboard import jobs as dashboard
 from hourloom.plans.defaults import FORECAST_HISTORY, TRAINING_CUTOFF_MS
 from hourloom.plans.learning import jobs as learning
-from tests.builders import CLUSTER_LIKE, DAY, HOUR, MINUTE, at, doc, entry, rows_of, session_settings, write_tables
+from tests.builders import (
+    CLUSTER_LIKE,
+    DAY,
+    HOUR,
+    MINUTE,
+    at,
+    doc,
+    entry,
+    rows_of,
+    session_settings,
+    task_text,
+    write_tables,
+)
 from tests.comparison import connect
 
 
@@ -126,6 +138,17 @@ def test_a_suggestion_follows_the_description_never_the_task(spark, tmp_path):
     assert rows_of(learning.project_suggestion(spark, data)) == [(20, "l1", "l2"), (21, None, "l1"), (22, "l1", None)]
 
 
+def test_a_list_that_is_rare_for_every_clue_can_win(spark, tmp_path):
+    clues = [f"word{n}" for n in range(200)]
+    history = [(f"t{n}-{rival}", clue) for n, clue in enumerate(clues) for rival in range(3) for _ in range(8)]
+    history.append(("rare", " ".join(clues)))
+    rows = [entry(n, "2019-01-07 09:00", task_id=task, time_description=text) for n, (task, text) in enumerate(history)]
+    rows.append(entry(-1, "2019-02-04 09:00", task="0", time_description=" ".join(clues)))
+    docs = [doc(n, task, list_id=task) for n, task in enumerate(dict(history))]
+    data = write_tables(tmp_path, time_entries=rows, task_docs=docs)
+    assert rows_of(learning.project_suggestion(spark, data)) == [(-1, None, "rare")]
+
+
 def test_forecasts_cover_four_weeks_of_everyone_active(spark, data_dir):
     expected = query(
         data_dir,
@@ -161,6 +184,30 @@ def test_a_forecast_ignores_entries_outside_its_history(spark, tmp_path):
     assert rows_of(found, "actual_hours", "forecast_hours") == [(0.0, 5.0)] * 3 + [(30.0, 5.0)]
 
 
+@pytest.mark.parametrize(("booked_weeks", "forecast"), [(range(10), 0.0), ([n for n in range(18) if n != 9], 5.0)])
+def test_what_an_idle_week_means_is_learned_from_other_people(spark, tmp_path, booked_weeks, forecast):
+    weeks = [(1, week) for week in range(17)] + [(user, week) for user in (2, 3) for week in booked_weeks]
+    first = FORECAST_HISTORY.start_ms
+    rows = [entry(n, first + 7 * week * DAY, 5 * HOUR, (user, "")) for n, (user, week) in enumerate(weeks)]
+    found = learning.weekly_hours_forecast(spark, write_tables(tmp_path, time_entries=rows))
+    assert rows_of(found.where("user_id = 1"), "forecast_hours") == [(forecast,)] * 4
+
+
+def test_any_word_the_team_and_the_start_change_a_duration_estimate(spark, tmp_path):
+    usual = {"start": "2019-01-07 09:00", "name": "fix typo", "time_description": "quick note", "team_id": "T1"}
+    slow = {"start": "2019-01-05 22:00", "name": "fix roof", "time_description": "quick retreat", "team_id": "T2"}
+    cases = [usual] + [usual | {name: value} for name, value in slow.items()]
+
+    def booked(pos, duration, name, **columns):
+        return entry(pos, duration=duration, task=task_text(f"t{pos}", name), **columns)
+
+    history = cases * 50 + [usual] * 900
+    rows = [booked(100 + n, HOUR if case is usual else 9 * HOUR, **case) for n, case in enumerate(history)]
+    rows += [booked(n, -1, **case) for n, case in enumerate(cases)]
+    plain, *others = rows_of(learning.entry_duration_estimate(spark, write_tables(tmp_path, time_entries=rows)))
+    assert len(others) == 4 and all(other[2] > 1.1 * plain[2] for other in others)
+
+
 def test_durations_are_estimated_for_later_entries_and_running_timers(spark, data_dir):
     expected = query(
         data_dir,
@@ -225,13 +272,17 @@ def test_planted_oddities_rank_first(cluster_like, tmp_path):
         entry(n, monday + n % 30 * DAY, HOUR + n % 7 * 5 * MINUTE, time_description="daily work") for n in range(90)
     ]
     rows += [entry(100 + n, monday + n * DAY - 7 * HOUR, user=night_owl) for n in range(30)]
+    rows += [entry(150, monday, 0, user=None)]
     rows += [
         entry(201, monday - 7 * HOUR, time_description="daily work"),
         entry(202, monday, 60 * HOUR, time_description="daily work"),
         entry(203, monday, task_id="t2", time_description="daily work"),
         entry(204, monday, time_description="pasted log " * 900),
+        entry(205, monday, time_description="beach trip"),
+        entry(206, monday, -monday, time_description="daily work"),
     ]
     data = write_tables(tmp_path, time_entries=rows, task_docs=[doc(1, "t1", "Alpha"), doc(2, "t2", "Beta")])
     ranked = rows_of(learning.suspicious_entry_scores(cluster_like, data), "review_rank", "entry_pos", "reason")
     assert [row[0] for row in ranked] == list(range(1, len(rows) + 1))
-    assert dict(row[1:] for row in ranked[:4]) == {201: "hour", 202: "length", 203: "project", 204: "description"}
+    reasons = ["hour", "length", "project", "description", "description", "length"]
+    assert dict(row[1:] for row in ranked[:6]) == dict(enumerate(reasons, 201))
