@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,8 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     pushes no filter through the generator that makes a column, so the value is exploded from an array of one.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` within one expression, computing the value once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

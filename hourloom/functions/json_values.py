@@ -12,11 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
 
-from hourloom.functions.columns import ColumnOrName, as_column, with_computed
+from hourloom.functions.columns import ColumnOrName, as_column, with_computed, with_value
 from hourloom.functions.numbers import parse_user_id
 
 _WHITE_SPACE = " \t\r\n"
 _END_MARK = "hourloom: end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# A text of up to so many bytes always fits one variant.
+VARIANT_BYTES = 16 * 2**20
+
+
+def _opens_object(text: ColumnOrName) -> Column:
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+
+
+def is_long(text: ColumnOrName) -> Column:
+    """Whether a text may be too much for one variant."""
+    return F.octet_length(text) > VARIANT_BYTES
+
+
+def _or_refusal(parsed: Column, text: ColumnOrName) -> Column:
+    """Fail the job rather than let a long, well-formed text that could not be parsed pass for a malformed one."""
+    is_well_formed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    message = F.format_string("cannot decode a well-formed JSON document of %d bytes", F.octet_length(text))
+    return F.coalesce(parsed, F.when(is_long(text) & is_well_formed, F.raise_error(message)))
 
 
 def with_json_object(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
@@ -27,12 +47,36 @@ def with_json_object(rows: DataFrame, name: str, text: ColumnOrName) -> DataFram
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. Only a text with nothing after it puts the mark second.
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    opens_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    parsed = rows.withColumn(name, F.when(opens_object, framed))
+    parsed = rows.withColumn(name, F.when(_opens_object(text), _or_refusal(framed, text)))
     return with_computed(parsed, name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
 
 
+def parse_in_parts(text: ColumnOrName, shape: str) -> Column:
+    """A JSON object of any length as `shape`, a struct or map whose variants each hold only a part of it."""
+    framed = F.concat(F.lit('{"frame":['), text, F.lit(f'],"{_END_MARK}":true}}'))
+    schema = f"frame array<{shape}>, `{_END_MARK}` boolean, flaw string"
+    parsed = F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": "flaw"})
+
+    def unframe(found: Column) -> Column:
+        return F.when(found[_END_MARK] & found["flaw"].isNull() & (F.size(found["frame"]) == 1), found["frame"][0])
+
+    return F.when(_opens_object(text), _or_refusal(with_value(parsed, unframe), text))
+
+
+def last_entries(parts: str) -> Column:
+    """The entries of a map from `parse_in_parts`, which lists a repeated key each time, with each key's last value."""
+    ordered = F.sort_array(F.transform(F.map_keys(parts), lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
+
+    def last_of_each(places: Column) -> Column:
+        return F.filter(places, lambda place, rank: ~F.get(places, rank + 1)["key"].eqNullSafe(place["key"]))
+
+    def entry(place: Column) -> Column:
+        return F.struct(place["key"].alias("key"), F.map_values(parts)[place["at"]].alias("value"))
+
+    return F.transform(with_value(ordered, last_of_each), entry)
+
+
 def field(value: ColumnOrName, name: str) -> Column:
     """One field of a variant, null unless the variant is an object that has it."""
     return F.try_variant_get(value, f"$.{name}", "variant")

@@ -7,25 +7,42 @@ that is cut off yields nothing, however well it begins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.columns import with_computed
-from hourloom.functions.json_values import as_text, decode, elements, fields, with_json_object
+from hourloom.functions.json_values import (
+    as_text,
+    decode,
+    elements,
+    fields,
+    is_long,
+    last_entries,
+    parse_in_parts,
+    with_json_object,
+)
 from hourloom.functions.numbers import parse_integer
+from hourloom.scratch import materialize
 from hourloom.sources.schemas import BLOCKED_TASK, ENTRY_DOCUMENT, ID_AND_NAME, TASK_DOCUMENT, TEAM_DOCUMENT
 
 
+def _parse(responses: DataFrame, body: Column, shape: str) -> DataFrame:
+    """Add the parsed `body`: as the variant `document` or, if it is long, as the `parts` of `shape`."""
+    in_parts = F.when(is_long(body), parse_in_parts(body, shape))
+    return with_computed(with_json_object(responses, "document", F.when(~is_long(body), body)), "parts", in_parts)
+
+
 def _check_listing(responses: DataFrame, array_name: str) -> DataFrame:
-    parsed = with_json_object(responses, "document", F.when(F.col("http_status") == 200, F.col("body")))
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    parsed = _parse(responses, body, f"struct<{array_name}: array<variant>>")
     reason = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") != 200, "http_error")
-        .when(F.col("document").isNull(), "malformed")
+        .when(F.col("document").isNull() & F.col("parts").isNull(), "malformed")
         .when(F.col("items").isNull(), "no_data")
     )
-    listed = with_computed(parsed, "items", elements("document", f"$.{array_name}"))
-    return listed.withColumn("reason", reason).drop("document")
+    items = F.coalesce(elements("document", f"$.{array_name}"), F.col("parts")[array_name])
+    return with_computed(parsed, "items", items).withColumn("reason", reason).drop("document", "parts")
 
 
 def check_entry_responses(responses: DataFrame) -> DataFrame:
@@ -40,8 +57,14 @@ def check_team_responses(responses: DataFrame) -> DataFrame:
 
 def check_task_snapshots(snapshots: DataFrame) -> DataFrame:
     """A good task snapshot is a JSON object from the task id asked for to its document."""
-    parsed = with_json_object(snapshots, "items", "body")
-    return parsed.withColumn("reason", F.when(F.col("items").isNull(), "malformed"))
+    parsed = _parse(snapshots, F.col("body"), "map<string, variant>")
+    listed = with_computed(parsed, "items", F.coalesce(F.map_entries(fields("document")), last_entries("parts")))
+    return listed.withColumn("reason", F.when(F.col("items").isNull(), "malformed")).drop("document", "parts")
+
+
+def parsed_once(checked: DataFrame) -> DataFrame:
+    """Store checked responses for several readers. Only the bad ones keep their `body`."""
+    return materialize(checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
 
 
 def good(checked: DataFrame) -> DataFrame:
@@ -110,7 +133,7 @@ def decode_task_documents(answers: DataFrame, *keep: str) -> DataFrame:
 
 def snapshot_task_docs(checked: DataFrame, *keep: str) -> DataFrame:
     """One row per key (`task_key`) of a good task snapshot. A failed lookup has a null `task_id`."""
-    answers = good(checked).select(*keep, F.explode(fields("items")).alias("task_key", "document"))
+    answers = good(checked).select(*keep, F.inline("items").alias("task_key", "document"))
     return decode_task_documents(answers, *keep, "task_key")
 
 
