@@ -1,7 +1,10 @@
-"""Look at any file system that Spark can write to."""
+"""Small operations on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -31,3 +34,41 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(folder):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, location = locate(spark, path)
+    if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
+        raise FileExistsError(f"cannot move {path} to {target}")
+
+
+def change_suffix(spark: SparkSession, path: str, old: str, new: str) -> None:
+    """Rename the `part-` files below a folder of Spark's partition folders."""
+    file_system, root = locate(spark, path)
+    make_path, folders = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, [root]
+    while folders:
+        folder = folders.pop()
+        for status in file_system.listStatus(folder):
+            found = status.getPath()
+            name = found.getName()
+            if name.startswith("part-"):
+                file_system.rename(found, make_path(folder, name.removesuffix(old) + new))
+            elif "=" in name:
+                folders.append(found)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+    rename(spark, draft, path)

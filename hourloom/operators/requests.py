@@ -14,10 +14,11 @@ from hourloom.functions import clock
 from hourloom.functions.columns import with_computed
 from hourloom.functions.numbers import MINUTE_MS, hours_or_zero, parse_integer
 from hourloom.functions.text import TIMESHEET_KIND, report_name, task_report_kind
-from hourloom.operators.entries import in_hours, sum_time
+from hourloom.operators.entries import filter_period, in_hours, reportable_entries, sum_time
 from hourloom.operators.joins import range_join, skew_join, with_group_values
 from hourloom.operators.members import EVERYONE, assignee_lists, first_team, member_choices
 from hourloom.operators.reports import project_share
+from hourloom.operators.tasks import with_project
 from hourloom.operators.timesheet import timesheet_cells
 from hourloom.scratch import materialize
 
@@ -132,46 +133,62 @@ def _slot_start_ms() -> Column:
     return F.col("start_ms") - offset + stretch
 
 
+def _entries_asked_for(raw: DataFrame, asked: DataFrame) -> DataFrame:
+    """Only the span that is asked for is read, and only the entries of the people asked for are parsed."""
+    from_ms, to_ms = asked.agg(F.min("from_ms"), F.max("to_ms")).first()
+    in_span = filter_period(raw, from_ms or 0, to_ms or 0).withColumn("user_id", F.col("assignee.id"))
+    people = asked.select("user_id", "team_id").distinct()
+    return reportable_entries(skew_join(in_span, people, ["user_id", "team_id"], "left_semi"))
+
+
 def covered_time(
-    valid: DataFrame, rosters: DataFrame, entries: DataFrame, detail: Sequence[str] = (), by_day: bool = False
+    valid: DataFrame,
+    rosters: DataFrame,
+    raw: DataFrame,
+    tasks: DataFrame | None = None,
+    detail: Sequence[str] = (),
+    by_day: bool = False,
 ) -> DataFrame:
     """The time that each request covers, by member, user name, `detail` columns and optionally `work_date`.
 
-    Both sides shrink before they meet: entries are summed per time slot, and requests for the same member
-    and period are answered once. So neither a busy login nor a popular team multiplies the work.
+    With `tasks` it is also by project. Both sides shrink before they meet: entries are summed per time slot,
+    and requests for the same member and period are answered once. So neither a busy login nor a popular team
+    multiplies the work.
     """
     asked = skew_join(valid, member_choices(rosters, "user_id"), ["account_id", "member_no"], "inner")
     question = ["user_id", "team_id", "from_ms", "to_ms", "zone"]
     asked = materialize(asked.select("request_id", "requested_at", "first_day", "last_day", *question))
 
-    named = entries.where(F.col("user_name").isNotNull())
+    named = _entries_asked_for(raw, asked).where(F.col("user_name").isNotNull())
+    if tasks is not None:
+        named, detail = with_project(named, tasks), [*detail, "project"]
     slots = sum_time(named, "team_id", "user_id", "user_name", *detail, _slot_start_ms().alias("start_ms"))
     covered = range_join(slots, asked.select(*question).distinct(), ["user_id", "team_id"])
     day = [clock.local_date("start_ms", F.col("zone")).alias("work_date")] if by_day else []
     return skew_join(sum_time(covered, *question, "user_name", *detail, *day), asked, question, "inner")
 
 
-def requested_totals(valid: DataFrame, rosters: DataFrame, entries: DataFrame) -> DataFrame:
+def requested_totals(valid: DataFrame, rosters: DataFrame, raw: DataFrame) -> DataFrame:
     """Entries and hours per request and person."""
-    return in_hours(sum_time(covered_time(valid, rosters, entries), "request_id", "user_name"))
+    return in_hours(sum_time(covered_time(valid, rosters, raw), "request_id", "user_name"))
 
 
-def requested_shares(valid: DataFrame, rosters: DataFrame, booked: DataFrame) -> DataFrame:
+def requested_shares(valid: DataFrame, rosters: DataFrame, raw: DataFrame, tasks: DataFrame) -> DataFrame:
     """Hours and share per request, person and project."""
-    return project_share(covered_time(valid, rosters, booked, ["project"]), "request_id")
+    return project_share(covered_time(valid, rosters, raw, tasks), "request_id")
 
 
-def requested_timesheets(valid: DataFrame, rosters: DataFrame, booked: DataFrame) -> DataFrame:
+def requested_timesheets(valid: DataFrame, rosters: DataFrame, raw: DataFrame, tasks: DataFrame) -> DataFrame:
     """The long daily timesheet per request and person, by the days of the request's own zone."""
-    daily = covered_time(valid, rosters, booked, ["project"], by_day=True)
+    daily = covered_time(valid, rosters, raw, tasks, by_day=True)
     sheet = ["request_id", "user_name", "first_day", "last_day"]
     cells = timesheet_cells(daily, sheet, "work_date", clock.calendar_days("first_day", "last_day"))
     return cells.drop("first_day", "last_day")
 
 
-def stale_reports(valid: DataFrame, rosters: DataFrame, entries: DataFrame) -> DataFrame:
+def stale_reports(valid: DataFrame, rosters: DataFrame, raw: DataFrame) -> DataFrame:
     """Per request and person, the covered time that was only fetched after the request was made."""
-    covered = covered_time(valid, rosters, entries, ["fetched_at"])
+    covered = covered_time(valid, rosters, raw, detail=["fetched_at"])
     is_late = F.col("fetched_at") > F.col("requested_at")
     reports = covered.groupBy("request_id", "user_name").agg(
         hours_or_zero(F.sum(F.when(~is_late, F.col("duration_ms")))).alias("reported_hours"),

@@ -2,39 +2,65 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourloom.functions.clock import local_week
+from hourloom.functions.numbers import parse_integer
 from hourloom.operators.reports import project_share
+from hourloom.period import Period
 from hourloom.plans.inputs import Inputs
-from hourloom.scratch import materialize
-from hourloom.sinks.commit_table import TableSpec
+from hourloom.sinks.commit_table import CommitTable, TableSpec
 from hourloom.sinks.output import Output
 
 TABLE = "weekly_reports"
-LEDGER = TableSpec("weekly_reports_finished", "week_start DATE")
+SCHEMA = "week_start DATE, user_name STRING, project STRING, hours DOUBLE, fraction DOUBLE"
+LEDGER = TableSpec("weekly_reports_progress", "week_start DATE, is_finished BOOLEAN")
 WEEKS_PER_STEP = 13
 
 
+def _record(ledger: CommitTable, weeks: list[date], is_finished: bool) -> None:
+    listed = ledger.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(weeks)).alias("week_start"))
+    ledger.append(listed.withColumn("is_finished", F.lit(is_finished)))
+
+
+def _steps(weeks: set[date]) -> list[list[date]]:
+    """The weeks in order, in steps that each span at most WEEKS_PER_STEP."""
+    steps: list[list[date]] = []
+    for week in sorted(weeks):
+        if not steps or week - steps[-1][0] >= timedelta(weeks=WEEKS_PER_STEP):
+            steps.append([])
+        steps[-1].append(week)
+    return steps
+
+
 def backfill_weekly_reports(data: Inputs, out: Output, zone: str, max_steps: int | None = None) -> DataFrame:
     """Write members' project shares for the weeks not finished yet, oldest first; return all finished weeks.
 
-    Each step replaces its own weeks' partitions and only then records them in a ledger, so a restart
-    skips what is recorded and overwrites whatever a stop left half written. `max_steps` ends the run
+    A ledger lists the weeks that have entries; only when all of them are finished are new ones looked for.
+    Each step reads just its own range of starts, replaces its weeks' partitions and only then records them, so
+    a restart skips what is recorded and overwrites whatever a stop left half written. `max_steps` ends the run
     early, to spread a long history over several maintenance windows.
     """
     ledger, week = out.commit_table(LEDGER), F.col("week_start")
-    # Lists of weeks are bounded by the calendar. As a literal filter they reach below every shuffle.
-    finished = [row.week_start for row in ledger.read().collect()]
-    booked = data.member_time(None, local_week("start_ms", zone).alias("week_start")).where(~week.isin(finished))
-    # One pass computes all open weeks. They are stored by week, so that each step reads only its own.
-    pending = materialize(project_share(booked, "week_start").hint("rebalance", week).sortWithinPartitions(week))
-    weeks = sorted(row.week_start for row in pending.select(week).distinct().collect())
-
-    steps = [weeks[first : first + WEEKS_PER_STEP] for first in range(0, len(weeks), WEEKS_PER_STEP)]
-    for step in steps[:max_steps]:
-        out.replace_partitions(TABLE, pending.where(week.isin(step)), "week_start")
-        ledger.append(out.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(step)).alias("week_start")))
-        finished += step
-    return out.read_table(TABLE, pending.schema).where(week.isin(finished)) if finished else pending.limit(0)
+    # Lists of weeks are bounded by the calendar.
+    progress = ledger.read().collect()
+    finished = {row.week_start for row in progress if row.is_finished}
+    pending = {row.week_start for row in progress} - finished
+    if not pending:
+        weeks = data.raw_entries().select(local_week(parse_integer("time_start"), zone).alias("week_start"))
+        pending = {row.week_start for row in weeks.distinct().collect()} - finished - {None}
+        if pending:
+            _record(ledger, sorted(pending), is_finished=False)
+
+    for step in _steps(pending)[:max_steps]:
+        span = Period(step[0], step[-1] + timedelta(weeks=1), zone)
+        booked = data.member_time(span, local_week("start_ms", zone).alias("week_start")).where(week.isin(step))
+        out.replace_partitions(TABLE, project_share(booked, "week_start"), "week_start")
+        _record(ledger, step, is_finished=True)
+        finished.update(step)
+    schema = StructType.fromDDL(SCHEMA)
+    return out.read_table(TABLE, schema).where(week.isin(finished)) if finished else out.spark.range(0).to(schema)

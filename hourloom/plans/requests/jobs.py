@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourloom.operators import members, requests
-from hourloom.operators.tasks import with_project
 from hourloom.plans.inputs import Inputs
 from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
@@ -63,20 +62,18 @@ def report_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_reports_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer all valid requests at once with hours and share per project, as a table."""
     data, out = Inputs(spark, data_dir), Output(spark, out_dir)
-    booked = with_project(data.entries(), data.tasks())
-    shares = requests.requested_shares(_valid(data, out), data.read("rosters"), booked)
+    shares = requests.requested_shares(_valid(data, out), data.read("rosters"), data.raw_entries(), data.tasks())
     return out.write_table("requested_reports", shares)
 
 
 def requested_timesheets_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer all valid requests at once with the cells and totals of daily timesheets, as a table."""
     data, out = Inputs(spark, data_dir), Output(spark, out_dir)
-    booked = with_project(data.entries(), data.tasks())
-    cells = requests.requested_timesheets(_valid(data, out), data.read("rosters"), booked)
+    cells = requests.requested_timesheets(_valid(data, out), data.read("rosters"), data.raw_entries(), data.tasks())
     return out.write_table("requested_timesheets", cells)
 
 
 def stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports to issue again, because entries of their period arrived after they were requested."""
     data = Inputs(spark, data_dir)
-    return requests.stale_reports(_valid(data), data.read("rosters"), data.entries())
+    return requests.stale_reports(_valid(data), data.read("rosters"), data.raw_entries())

@@ -2,149 +2,169 @@
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Container, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourloom.filesystem import list_folder
+from hourloom.filesystem import create_file, exists, list_folder, read_file
+from hourloom.functions.numbers import DAY_MS
 from hourloom.operators.joins import latest_per_key, skew_join
-from hourloom.scratch import materialize
 
-_FULL, _CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(r"(?P<version>\d{12})-(?P<kind>\w+)-\w+")
+
+def by_week(day: str) -> str:
+    """A part per week from Monday, of a date."""
+    return f"floor((unix_date({day}) + 3) / 7)"
+
+
+def by_week_of_ms(ms: str) -> str:
+    """A part per week from Monday in UTC, of epoch milliseconds. Null counts as 0."""
+    return f"floor((coalesce({ms}, 0) / {DAY_MS} + 3) / 7)"
+
+
+def by_hash(key: str, buckets: int = 16) -> str:
+    """A part per bucket of keys."""
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 class TableSpec(NamedTuple):
-    """What the writer and all readers of a CommitTable must agree on; `schema` is DDL."""
+    """What the writer and all readers of a CommitTable must agree on. `schema` is DDL and `part` SQL."""
 
     name: str
     schema: str
     keys: Sequence[str] = ()
-
-
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    path: str
+    part: str | None = None
 
 
 class CommitTable:
-    """Every commit is a new numbered folder, which counts once Spark has marked it `_SUCCESS`.
+    """A commit writes its changes into new folders, one per part, and then a numbered list of all live folders.
 
-    So a stopped writer leaves the old table readable, and a commit costs as much as its changes, not as
-    much as the table. Committing the last `version` again does nothing, which makes the replay of a
-    micro-batch harmless. Nothing is ever deleted: folders below the newest `full` one are no longer read
-    and can be expired by the storage's own rules. There is one writer at a time.
+    So a stopped writer leaves the old table readable, and committing the last `version` again does nothing, which
+    makes the replay of a micro-batch harmless. A reader opens only the parts it asks for. A part that has gathered
+    `compact_every` folders is rewritten as one, so the cost of a batch does not grow with the batches before it.
+    Nothing is ever deleted. There is one writer at a time.
 
     With `keys` the table holds one row per key and takes `merge`; without, it only takes `append`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int = 20) -> None:
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int = 8) -> None:
         self.spark = spark
         self.path = f"{root}/{spec.name}"
         self.schema = StructType.fromDDL(spec.schema)
         self.columns = self.schema.names
         self.keys = list(spec.keys)
+        self.part = spec.part or ("0" if self.keys else None)
         self.compact_every = compact_every
 
-    def exists(self, before: int | None = None) -> bool:
-        """Whether anything was committed, optionally only below version `before`."""
-        return any(self._newest_first(before))
-
     def has_version(self, version: int) -> bool:
         """Whether the table has reached that version."""
-        return version < self._next_version()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was below version `before`. Later commits do not change the result."""
-        commits = self._live_commits(before)
-        if not self.keys or len(commits) < 2:
-            return self._scan(commits).select(*self.columns)
-        return self._apply(self._scan(commits[:1]), self._scan(commits[1:]))
+        return exists(self.spark, self._list_path(version))
+
+    def next_version(self) -> int:
+        """The number of commits so far. They have no gaps, so bisection finds it without a listing."""
+        beyond = 1
+        while self.has_version(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda version: not self.has_version(version))
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that these rows belong in, which the calendar or the number of buckets bounds."""
+        return set(rows.agg(F.collect_set(F.expr(self.part))).first()[0])
+
+    def parts_changed(self, version: int) -> set[int]:
+        """The parts that a commit wrote to."""
+        before = self._folders(version)
+        return {part for part, listed in self._folders(version + 1).items() if listed != before.get(part)}
+
+    def read(self, before: int | None = None, parts: Container[int] | None = None) -> DataFrame:
+        """The table, or some `parts`, now or as it was below version `before`. Later commits do not change it."""
+        folders = self._folders(self.next_version() if before is None else before)
+        wanted = [listed for part, listed in folders.items() if parts is None or part in parts]
+        return self._current(wanted).select(*self.columns)
 
     def create(self, rows: DataFrame) -> None:
         """Make `rows` the first version, unless the table exists."""
-        self._commit(self._conform(rows), _FULL, 0)
+        self._commit(self._marked(rows), 0)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows to a table without keys."""
+        """Add rows to a table without keys. If it names no part, consecutive commits share one."""
         if self.keys:
             raise ValueError("a table with keys takes merge, not append")
-        self._commit(self._conform(rows), _CHANGES, self._version_for(version))
+        version = self._version_for(version)
+        self._commit(self._marked(rows, self.part or str(version // self.compact_every)), version)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> None:
-        """In one commit, remove the keys of `deletes` and then put in `upserts`, which has each key once."""
+        """In one commit, remove the stored rows `deletes` and then put in `upserts`, which has each key once.
+
+        A row that an upsert moves to another part must be among the deletes.
+        """
         if not self.keys:
             raise ValueError("a table without keys takes append, not merge")
-        version = self._version_for(version)
-        commits = self._live_commits(version)
-        if not commits:
-            self._commit(self._conform(upserts), _FULL, version)
-            return
-        changes = self._conform(upserts).withColumn("_present", F.lit(True))
+        changes = self._marked(upserts)
         if deletes is not None:
-            removed = deletes.select(*self.keys, F.lit(False).alias("_present"))
+            removed = deletes.select(*self.keys, F.expr(self.part).alias("_part"), F.lit(False).alias("_present"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        if self._worth_compacting(commits):
-            # Sorted by key, so that a filter on the leading key skips most files.
-            merged = self._apply(self.read(version), materialize(changes))
-            self._commit(merged.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys), _FULL, version)
-        else:
-            self._commit(changes, _CHANGES, version)
-
-    def _worth_compacting(self, commits: list[_Commit]) -> bool:
-        """Waiting for changes of half the table's size keeps rewriting in proportion to what was merged."""
-        if len(commits) % self.compact_every:
-            return False
-        return 2 * self._scan(commits[1:]).count() >= self._scan(commits[:1]).count()
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(self.schema)
-
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = latest_per_key(changes, self.keys, F.col("_version") * 2 + F.col("_present").cast("long"))
-        untouched = skew_join(base, changes.select(*self.keys), self.keys, "left_anti", nulls_match=True)
-        return untouched.select(*self.columns).unionByName(newest.where("_present").select(*self.columns))
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        stored = StructType(list(self.schema)).add("_present", "boolean").add("_version", "long")
-        if not commits:
-            return self.spark.range(0).limit(0).to(stored)
-        return self.spark.read.schema(stored).parquet(*[commit.path for commit in commits])
-
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        if not self.has_version(version):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+        self._commit(changes, self._version_for(version))
+
+    def _marked(self, rows: DataFrame, part: str | None = None) -> DataFrame:
+        marks = {"_part": F.expr(part or self.part).cast("long"), "_present": F.lit(True)}
+        return rows.select(*self.columns).to(self.schema).withColumns(marks)
+
+    def _current(self, parts: list[list[str]]) -> DataFrame:
+        """The rows of the parts with these folders. Only parts that have changes are joined to them."""
+        changed = [listed for listed in parts if self.keys and len(listed) > 1]
+        if not changed:
+            return self._scan(folder for listed in parts for folder in listed).where("_present")
+        identity = ["_part", *self.keys]
+        bases = self._scan(listed[0] for listed in changed)
+        changes = self._scan(folder for listed in changed for folder in listed[1:])
+        return (
+            self._scan(listed[0] for listed in parts if len(listed) == 1)
+            .unionByName(skew_join(bases, changes.select(*identity), identity, "left_anti", nulls_match=True))
+            .unionByName(latest_per_key(changes, identity, F.col("_version") * 2 + F.col("_present").cast("long")))
+            .where("_present")
+        )
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        stored = StructType(list(self.schema)).add("_part", "long").add("_present", "boolean").add("_version", "long")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(stored).parquet(*paths) if paths else self.spark.range(0).limit(0).to(stored)
+
+    def _worth_compacting(self, listed: list[str]) -> bool:
+        return len(listed) >= self.compact_every
+
+    def _commit(self, changes: DataFrame, version: int) -> None:
+        if self.has_version(version):
+            return
+        folders = self._folders(version)
+        crowded = [folders.pop(part) for part, listed in list(folders.items()) if self._worth_compacting(listed)]
+        for rows in [self._current(crowded), changes] if crowded else [changes]:
+            name = f"{version:012d}-{uuid.uuid4().hex}"
+            stamped = rows.withColumns({"_version": F.lit(version).cast("long"), "part": F.col("_part")})
+            stamped.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{name}")
+            for folder in list_folder(self.spark, f"{self.path}/{name}"):
+                if folder.startswith("part="):
+                    folders.setdefault(int(folder.removeprefix("part=")), []).append(f"{name}/{folder}")
+        create_file(self.spark, self._list_path(version), json.dumps(folders).encode())
 
     def _version_for(self, wanted: int | None) -> int:
-        upcoming = self._next_version()
+        upcoming = self.next_version()
         # Only the last batch is ever replayed. Skipping older ones in silence would drop their new rows.
         if wanted is not None and wanted < upcoming - 1:
             raise ValueError(f"{self.path} is past version {wanted}; was its stream's checkpoint lost?")
+        if wanted is not None and wanted > upcoming:
+            raise ValueError(f"{self.path} lacks versions below {wanted}; was the table lost?")
         return upcoming if wanted is None else wanted
 
-    def _next_version(self) -> int:
-        return next((commit.version + 1 for commit in self._newest_first()), 0)
-
-    def _live_commits(self, before: int | None) -> list[_Commit]:
-        """The finished commits from the newest full one onwards."""
-        live = []
-        for commit in self._newest_first(before):
-            live.append(commit)
-            if commit.kind == _FULL:
-                break
-        return live[::-1]
-
-    def _newest_first(self, before: int | None = None) -> Iterator[_Commit]:
-        for name in reversed(list_folder(self.spark, self.path)):
-            if parts := _FOLDER_NAME.fullmatch(name):
-                commit = _Commit(int(parts["version"]), parts["kind"], f"{self.path}/{name}")
-                if (before is None or commit.version < before) and "_SUCCESS" in list_folder(self.spark, commit.path):
-                    yield commit
+    def _list_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:012d}.json"
+
+    def _folders(self, before: int) -> dict[int, list[str]]:
+        """The folders of each part, oldest first, as of the version below `before`."""
+        listing = json.loads(read_file(self.spark, self._list_path(before - 1))) if before else {}
+        return {int(part): listed for part, listed in listing.items()}

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from hourloom.operators.entries import flatten_entries
 from hourloom.operators.tasks import with_project
 from hourloom.scratch import materialize
-from hourloom.sinks.commit_table import TableSpec
+from hourloom.sinks.commit_table import TableSpec, by_hash
 from hourloom.sinks.output import Output
 from hourloom.sources.payloads import check_entry_responses, rejected, response_entries
 from hourloom.sources.schemas import table_ddl
-from hourloom.streaming.runner import run_stream
+from hourloom.streaming.runner import run_stream, touched_rows
 
 INGESTED_ENTRIES = TableSpec(
     "ingested_entries",
@@ -25,6 +25,7 @@ LATEST_ENTRIES = TableSpec(
     "time_id STRING, entry_pos BIGINT, team_id STRING, user_id BIGINT, task_id STRING, start_ms BIGINT, "
     "duration_ms BIGINT, running BOOLEAN, deliveries BIGINT",
     keys=["time_id"],
+    part=by_hash("time_id"),
 )
 
 
@@ -44,23 +45,23 @@ def ingest_responses(responses: DataFrame, tasks: DataFrame, out: Output, every:
     return ingested.read()
 
 
-def keep_latest_entries(raw: DataFrame, out: Output, every: str | None = None) -> DataFrame:
-    """Keep each entry's delivery with the highest load position, whenever it arrives, and count them all."""
-    table = out.commit_table(LATEST_ENTRIES)
+def _latest(deliveries: DataFrame) -> DataFrame:
     version = F.struct("entry_pos", "team_id", "user_id", "task_id", "start_ms", "duration_ms")
-    latest = (
-        flatten_entries(raw)
-        .groupBy("time_id")
-        .agg(F.max_by(version, "entry_pos").alias("version"), F.count("*").alias("deliveries"))
+    return (
+        deliveries.groupBy("time_id")
+        .agg(F.max_by(version, "entry_pos").alias("version"), F.sum("deliveries").alias("deliveries"))
         .select("time_id", "version.*", "deliveries")
         .withColumn("running", F.coalesce(F.col("duration_ms") < 0, F.lit(False)))
     )
 
-    def handle_batch(changed: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only once the batch has been computed, so even a replay computes it.
-        if table.has_version(batch_id):
-            changed.count()
-        table.merge(changed, version=batch_id)
 
-    run_stream(latest, handle_batch, out, "latest_entries", every, mode="update")
+def keep_latest_entries(raw: DataFrame, out: Output, every: str | None = None) -> DataFrame:
+    """Keep each entry's delivery with the highest load position, whenever it arrives, and count them all."""
+    table = out.commit_table(LATEST_ENTRIES)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_latest(flatten_entries(batch).withColumn("deliveries", F.lit(1))))
+        table.merge(_latest(arrived.unionByName(touched_rows(table, arrived, batch_id))), version=batch_id)
+
+    run_stream(raw.drop("time_description"), handle_batch, out, "latest_entries", every)
     return table.read()

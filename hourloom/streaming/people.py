@@ -6,6 +6,8 @@ task and a shared login can hold a large share of a batch.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from hourloom.operators import workload
 from hourloom.operators.entries import timed_entries
 from hourloom.operators.joins import skew_join
 from hourloom.scratch import materialize
-from hourloom.sinks.commit_table import TableSpec
+from hourloom.sinks.commit_table import TableSpec, by_week, by_week_of_ms
 from hourloom.sinks.output import Output
 from hourloom.streaming.runner import new_totals, run_stream, touched_rows
 
@@ -22,13 +24,19 @@ WORK_SESSIONS = TableSpec(
     "work_sessions",
     "user_id BIGINT, start_ms BIGINT, end_ms BIGINT, entries BIGINT, booked_ms BIGINT",
     keys=["user_id", "start_ms"],
+    part=by_week_of_ms("end_ms"),
 )
-WEEKLY_BOOKINGS = TableSpec("weekly_bookings", "user_id BIGINT, week_start DATE, start_ms BIGINT, duration_ms BIGINT")
 WEEKLY_TIME = TableSpec(
-    "weekly_time", "user_id BIGINT, week_start DATE, duration_ms BIGINT", keys=["week_start", "user_id"]
+    "weekly_time",
+    "user_id BIGINT, week_start DATE, duration_ms BIGINT",
+    keys=["week_start", "user_id"],
+    part=by_week("week_start"),
+)
+WEEKLY_BOOKINGS = TableSpec(
+    "weekly_bookings", "user_id BIGINT, week_start DATE, start_ms BIGINT, duration_ms BIGINT", part=WEEKLY_TIME.part
 )
-WEEKLY_OVERTIME = TableSpec(
-    "weekly_overtime", "user_id BIGINT, week_start DATE, hours DOUBLE, crossed_ms BIGINT", keys=WEEKLY_TIME.keys
+WEEKLY_OVERTIME = WEEKLY_TIME._replace(
+    name="weekly_overtime", schema="user_id BIGINT, week_start DATE, hours DOUBLE, crossed_ms BIGINT"
 )
 OVERTIME_ALERTS = TableSpec("overtime_alerts", WEEKLY_OVERTIME.schema)
 
@@ -45,7 +53,10 @@ def keep_work_sessions(
             (F.min("start_ms") - gap_ms).alias("from_ms"), (F.max("end_ms") + gap_ms).alias("to_ms")
         )
         in_reach = (F.col("end_ms") >= F.col("from_ms")) & (F.col("start_ms") <= F.col("to_ms"))
-        reopened = materialize(skew_join(table.read(before=batch_id), reach, ["user_id"], "left_semi", in_reach))
+        # Sessions are stored by their ends, so the weeks before the batch's reach are not read.
+        earliest = table.parts_of(reach.select(F.col("from_ms").alias("end_ms")))
+        recent = table.read(batch_id, range(min(earliest, default=sys.maxsize), sys.maxsize))
+        reopened = materialize(skew_join(recent, reach, ["user_id"], "left_semi", in_reach))
         table.merge(workload.merge_sessions(reopened.unionByName(arrived), gap_ms), reopened, batch_id)
 
     run_stream(workload.entry_sessions(timed_entries(raw)), handle_batch, out, "work_sessions", every)
@@ -64,12 +75,12 @@ def watch_overtime(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
-        sums = materialize(new_totals(totals, arrived.drop("start_ms"), batch_id, day="week_start"))
-        known = overtime.read(before=batch_id).select(*week, F.col("crossed_ms").alias("crossed_before"))
+        sums = materialize(new_totals(totals, arrived.drop("start_ms"), batch_id))
+        known = touched_rows(overtime, sums, batch_id).select(*week, F.col("crossed_ms").alias("crossed_before"))
         over = materialize(skew_join(sums.where(F.col("duration_ms") > limit_ms), known, week))
 
         # More time can only bring a crossing forward, so bookings after a known one need not be sorted again.
-        history = touched_rows(bookings.read(before=batch_id), over, week, day="week_start").unionByName(arrived)
+        history = touched_rows(bookings, over, batch_id, week).unionByName(arrived)
         matters = F.isnull("crossed_before") | (F.col("start_ms") <= F.col("crossed_before"))
         early = skew_join(history, over.drop("duration_ms"), week, "left_semi", matters)
         crossings = workload.overtime_crossings(early, limit_ms)

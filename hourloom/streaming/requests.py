@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hourloom.operators.entries import filter_period, reportable_entries
-from hourloom.operators.joins import skew_join
-from hourloom.operators.requests import vet_requests, refused_requests, requested_totals, valid_requests
+from hourloom.operators.requests import refused_requests, requested_totals, valid_requests, vet_requests
 from hourloom.scratch import materialize
 from hourloom.sinks.commit_table import TableSpec
 from hourloom.sinks.output import Output
@@ -29,13 +26,7 @@ def serve_requests(
         # A stateful stream's own session has no adaptive execution, so the batch is read again outside it.
         vetted = materialize(vet_requests(materialize(batch, out.spark), rosters))
         refused.append(refused_requests(vetted), batch_id)
-
-        valid = valid_requests(vetted)
-        from_ms, to_ms = valid.agg(F.min("from_ms"), F.max("to_ms")).first()
-        if from_ms is not None:
-            teams = valid.select("team_id").distinct()
-            asked_for = skew_join(filter_period(raw, from_ms, to_ms), teams, ["team_id"], "left_semi")
-            answers.append(requested_totals(valid, rosters, reportable_entries(asked_for)), batch_id)
+        answers.append(requested_totals(valid_requests(vetted), rosters, raw), batch_id)
 
     run_stream(requests.dropDuplicates(["request_id"]), handle_batch, out, "request_answers", every)
     return answers.read()

@@ -23,12 +23,7 @@ _STATE_ON_DISK = {
 
 
 def run_stream(
-    rows: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    out: Output,
-    name: str,
-    every: str | None = None,
-    mode: str = "append",
+    rows: DataFrame, handle_batch: Callable[[DataFrame, int], None], out: Output, name: str, every: str | None = None
 ) -> None:
     """Pass each micro-batch and its id to `handle_batch`, resuming from the checkpoint `name` below `out`."""
 
@@ -36,7 +31,7 @@ def run_stream(
         with scratch_scope(out.spark):
             handle_batch(batch, batch_id)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
+    writer = rows.writeStream.foreachBatch(handle_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(rows.sparkSession, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=out.path(f"checkpoints/{name}"))
@@ -46,20 +41,14 @@ def run_stream(
         query.stop()
 
 
-def touched_rows(stored: DataFrame, batch: DataFrame, keys: list[str], day: str | None = None) -> DataFrame:
-    """The stored rows whose `keys` occur in the batch.
-
-    `day` names a date among the keys. The batch's dates, which the calendar bounds, then go into the scan
-    as a filter, so that files of other dates are skipped.
-    """
-    if day:
-        stored = stored.where(F.col(day).isin(batch.agg(F.collect_set(day)).first()[0]))
+def touched_rows(table: CommitTable, batch: DataFrame, batch_id: int, keys: list[str] | None = None) -> DataFrame:
+    """The table's rows, before the batch, whose keys occur in it. Only the parts with those keys are read."""
+    keys = keys or table.keys
+    stored = table.read(batch_id, table.parts_of(batch) if batch_id else ())
     return skew_join(stored, batch.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
 
-def new_totals(table: CommitTable, increments: DataFrame, batch_id: int, day: str | None = None) -> DataFrame:
+def new_totals(table: CommitTable, increments: DataFrame, batch_id: int) -> DataFrame:
     """For the keys in `increments`: the table's sums before the batch, plus the increments."""
-    if table.exists(before=batch_id):
-        increments = increments.unionByName(touched_rows(table.read(before=batch_id), increments, table.keys, day))
     sums = [F.sum(column).alias(column) for column in table.columns if column not in table.keys]
-    return increments.groupBy(*table.keys).agg(*sums)
+    return increments.unionByName(touched_rows(table, increments, batch_id)).groupBy(*table.keys).agg(*sums)

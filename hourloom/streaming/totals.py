@@ -9,7 +9,7 @@ from hourloom.functions.clock import local_date
 from hourloom.operators.entries import in_hours, reportable_entries, sum_time
 from hourloom.operators.tasks import answered_lookups, project_time
 from hourloom.scratch import materialize
-from hourloom.sinks.commit_table import TableSpec
+from hourloom.sinks.commit_table import TableSpec, by_hash, by_week
 from hourloom.sinks.output import Output
 from hourloom.streaming.runner import new_totals, run_stream, touched_rows
 
@@ -17,11 +17,13 @@ DAILY_TIMESHEET = TableSpec(
     "daily_timesheet",
     "user_name STRING, project STRING, work_date DATE, entries BIGINT, duration_ms BIGINT",
     keys=["work_date", "user_name", "project"],
+    part=by_week("work_date"),
 )
 TASK_TOTALS = TableSpec(
     "task_totals",
     "task_id STRING, doc_pos BIGINT, list_id STRING, entries BIGINT, duration_ms BIGINT",
     keys=["task_id"],
+    part=by_hash("task_id"),
 )
 LIST_TOTALS = TableSpec(
     "list_totals", "list_id STRING, tasks BIGINT, entries BIGINT, duration_ms BIGINT", keys=["list_id"]
@@ -43,7 +45,7 @@ def keep_daily_timesheet(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         booked = project_time(batch, projects, "user_name", "work_date").where(F.col("project").isNotNull())
         increments = materialize(sum_time(booked, *table.keys))
-        table.merge(new_totals(table, increments, batch_id, day="work_date"), version=batch_id)
+        table.merge(new_totals(table, increments, batch_id), version=batch_id)
 
     run_stream(entries, handle_batch, out, "daily_timesheet", every)
     return in_hours(table.read())
@@ -80,7 +82,7 @@ def keep_list_totals(raw: DataFrame, docs: DataFrame, out: Output, every: str |
 
     def handle_batch(events: DataFrame, batch_id: int) -> None:
         arrived = materialize(_per_task(events))
-        old = materialize(touched_rows(task_table.read(before=batch_id), arrived, ["task_id"]))
+        old = materialize(touched_rows(task_table, arrived, batch_id))
         new = _per_task(old.unionByName(arrived))
         task_table.merge(new, version=batch_id)
         totals = materialize(new_totals(list_table, _list_shares(new, 1).union(_list_shares(old, -1)), batch_id))
