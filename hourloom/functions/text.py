@@ -40,9 +40,11 @@ def summary_heading(user_name: ColumnOrName) -> Column:
     return F.format_string(HEADING_FORMAT, F.upper(user_name))
 
 
-def summary_line(project: ColumnOrName, hours: ColumnOrName, fraction: ColumnOrName) -> Column:
-    """One project's hours and share in fixed-width columns. A null share reads `nan%`."""
-    percent = F.concat(F.coalesce(fixed_point(as_column(fraction) * 100, 2), F.lit("nan")), F.lit("%"))
+def summary_line(project: ColumnOrName, hours: ColumnOrName, total_hours: ColumnOrName) -> Column:
+    """One project's hours and share in fixed-width columns. A share of no time is `inf%`, `-inf%` or `nan%`."""
+    hours = as_column(hours)
+    of_nothing = F.when(hours > 0, "inf").when(hours < 0, "-inf").otherwise("nan")
+    percent = F.concat(F.coalesce(fixed_point(F.try_divide(hours, total_hours) * 100, 2), of_nothing), F.lit("%"))
     return F.format_string(
         PROJECT_LINE_FORMAT,
         F.rpad(project, _at_least(project, 20), " "),

@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.clock import local_week
-from hourloom.functions.numbers import hours
+from hourloom.functions.numbers import DAY_MS, LARGEST_INTEGER, hours
 from hourloom.operators.entries import flatten_entries, with_times
 from hourloom.operators.joins import earliest_per_key, latest_per_key, range_join, skew_join
-from hourloom.operators.ordered import max_before, scan
+from hourloom.operators.ordered import max_before, number_rows, scan
 from hourloom.operators.tasks import HIERARCHY, answered_lookups
 from hourloom.scratch import materialize
-from hourloom.sources.payloads import good, response_entries
+from hourloom.sources.payloads import good, response_entries, response_raw_entries
 
 ENTRY_COLUMNS = ("time_id", "team_id", "user_id", "task_id", "description", "start_ms", "duration_ms")
-PERIOD_COLUMNS = ("run_id", "source_pos", "team_id", "time_id", "user_id", "start_ms", "duration_ms")
 TASK_COLUMNS = ("task_name", *HIERARCHY)
 
+# Rows of responses are given load positions from here on, after those of all stored rows.
+NOT_LOADED = 2**62
+
 
 def stored_entries(raw: DataFrame) -> DataFrame:
     """The last delivered version of every entry, blocked and malformed ones included."""
@@ -56,26 +58,46 @@ def run_scopes(runs: DataFrame) -> DataFrame:
 
 
 def stored_period_rows(raw: DataFrame) -> DataFrame:
-    """All raw rows as the starting point of period refreshes; a null `run_id` marks them."""
-    origin = {"run_id": F.lit(None).cast("long"), "source_pos": F.col("entry_pos")}
-    return with_times(raw).withColumns(origin).select(*PERIOD_COLUMNS)
+    """All raw rows, typed, as the starting point of period refreshes; a null `run_id` marks them."""
+    return with_times(raw).withColumns({"run_id": F.lit(None).cast("long"), "source_pos": F.col("entry_pos")})
 
 
-def period_changes(stored: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows to add and to remove when each run, in turn, replaces everything in its scope.
+def scope_days(asked: DataFrame) -> DataFrame:
+    """A `start_ms` in each UTC day that `run_scopes` reach, by which to find the parts of a table to refresh."""
+    first, last = F.greatest("from_ms", F.lit(-LARGEST_INTEGER)), F.least("to_ms", F.lit(LARGEST_INTEGER))
+    spans = asked.where(first <= last).select(F.floor(first / DAY_MS), F.floor(last / DAY_MS)).toDF("first", "last")
+    days = spans.distinct().select(F.explode(F.sequence("first", "last")).alias("day"))
+    return days.select((F.col("day") * DAY_MS).alias("start_ms"))
 
-    The runs need not be played one by one: in the end a stored row is gone if any run covers it, and an
-    element stays if its own run covers it and no later one does.
-    """
-    asked = run_scopes(runs)
-    scopes = asked.groupBy("team_id", "user_id", "from_ms", "to_ms").agg(F.max("run_id").alias("last_run"))
-    removed = range_join(stored, scopes, ["user_id", "team_id"], "left_semi")
 
-    entries = response_entries(runs, "run_id", "team_id").withColumnRenamed("item_pos", "source_pos")
+def _last_runs(asked: DataFrame) -> DataFrame:
+    return asked.groupBy("team_id", "user_id", "from_ms", "to_ms").agg(F.max("run_id").alias("last_run"))
+
+
+def covered_rows(stored: DataFrame, asked: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The stored rows that some of the `run_scopes` replace, or with `left_anti` the others."""
+    return range_join(stored, _last_runs(asked), ["user_id", "team_id"], how)
+
+
+def lasting_elements(entries: DataFrame, asked: DataFrame) -> DataFrame:
+    """The runs' entries that remain when each run, in turn, replaces everything in its scope.
+
+    The runs need not be played one by one: an element stays if its own run covers it and no later one does.
+    """
     in_range = F.col("start_ms").between(F.col("from_ms"), F.col("to_ms"))
     own = skew_join(entries, asked.drop("team_id"), ["run_id", "user_id"], "left_semi", in_range)
-    added = range_join(own, scopes, ["user_id", "team_id"], "left_anti", F.col("last_run") > F.col("run_id"))
-    return added.select(*PERIOD_COLUMNS), removed
+    is_replaced = F.col("last_run") > F.col("run_id")
+    lasting = range_join(own, _last_runs(asked), ["user_id", "team_id"], "left_anti", is_replaced)
+    return lasting.withColumnRenamed("item_pos", "source_pos")
+
+
+def refreshed_raw_entries(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """`time_entries` as if each run had replaced everything in its scope."""
+    asked = run_scopes(runs)
+    elements = with_times(response_raw_entries(runs, "run_id", "team_id", "fetched_at").drop("item"))
+    lasting = materialize(lasting_elements(elements, asked))
+    added = number_rows(lasting, ["run_id", "source_pos"], "entry_pos", NOT_LOADED)
+    return covered_rows(with_times(raw), asked, "left_anti").select(*raw.columns).union(added.select(*raw.columns))
 
 
 def refetch_differences(stored: DataFrame, runs: DataFrame) -> DataFrame:

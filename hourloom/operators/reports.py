@@ -18,6 +18,7 @@ from hourloom.functions.text import summary_heading, summary_line
 from hourloom.operators.entries import in_hours, sum_time
 from hourloom.operators.joins import skew_join
 from hourloom.operators.ordered import count_before, group_sum, number_rows, scan
+from hourloom.operators.tasks import HIERARCHY, enrich_entries
 
 
 def user_totals(entries: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def summary_lines(booked: DataFrame) -> DataFrame:
         person_ms=group_sum("duration_ms"),
     )
     heading = F.when(F.col("earlier") == 0, summary_heading("user_name"))
-    text = summary_line("project", hours("duration_ms"), F.try_divide("duration_ms", "person_ms"))
+    text = summary_line("project", hours("duration_ms"), hours("person_ms"))
     lines = F.stack(F.lit(2), "earlier", heading, F.col("earlier") + 1, F.when(~F.col("is_hidden"), text))
     return numbered.select("user_name", lines.alias("line_no", "line_text")).dropna(subset=["line_text"])
 
@@ -72,6 +73,13 @@ def task_hours(booked: DataFrame, *report: str) -> DataFrame:
     return sum_time(named, *keys).select(*keys, hours("duration_ms").alias("hours"))
 
 
+def hierarchy_task_hours(entries: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Entries and hours per team, person, place in the hierarchy and task name. Nothing is left out for a null."""
+    placed = enrich_entries(sum_time(entries, "team_id", "user_name", "task_id", "task_name"), tasks)
+    totals = sum_time(placed, "team_id", "user_name", *HIERARCHY, "task_name")
+    return in_hours(totals).withColumnsRenamed({"list_name": "project", "task_name": "task"})
+
+
 def index_task_rows(task_rows: DataFrame) -> DataFrame:
     """Number each person's `task_hours` from 0 by project and task."""
     return scan(task_rows, ["user_name"], ["project", "task"], row_index=count_before())

@@ -1,7 +1,7 @@
 """Lay out timesheets whose columns differ from person to person, as lines of CSV.
 
-With a column per start instant no schema fits everybody, so these sheets are text. A sheet too wide for a
-spreadsheet continues on further pages, each with a header of its own, which also bounds the size of a line.
+With a column per start instant no schema fits everybody, so these sheets are text. On request a sheet is cut into
+pages of so many columns, each a whole table with its own header, which also bounds the size of a line.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from hourloom.operators.joins import skew_join
 from hourloom.operators.ordered import count_before, group_sum, scan
 from hourloom.operators.timesheet import TOTAL_LABEL
 
-PAGE_COLUMNS = 16_000
+# A line that `instant_sheet_lines` wrote: its label, plain or in quotes, and all that follows.
+_LINE = r'("[^"]*+(?:""[^"]*+)*+"|[^",\n]++),([^\n]*+)\n'
 
 # The values of `section`, in the order of a page.
 HEADER, PROJECTS, TOTALS = 0, 1, 2
@@ -45,9 +46,13 @@ def _join_cells(filled: Column, width: Column) -> Column:
     return F.concat(F.array_join(F.transform(filled, after_gap), ""), trailing)
 
 
-def instant_sheet_lines(cells: DataFrame, zone: str, page_columns: int = PAGE_COLUMNS) -> DataFrame:
-    """`instant_cells` as `line_text`, to be ordered by `user_name`, `page`, `section` and `project`."""
-    placed = skew_join(cells, _column_places(cells, page_columns), ["user_name", "start_ms"], nulls_match=True)
+def instant_sheet_lines(cells: DataFrame, zone: str, page_columns: int | None = None) -> DataFrame:
+    """`instant_cells` as `line_text`, to be ordered by `user_name`, `page`, `section` and `project`.
+
+    A line has the project, whether it `is_total`, and the cells. Without `page_columns` all is on page 0.
+    """
+    places = _column_places(cells, page_columns or 2**62)
+    placed = skew_join(cells, places, ["user_name", "start_ms"], nulls_match=True)
     in_total_row = F.isnull("project")
     heading = F.when(in_total_row, F.coalesce(instant_label("start_ms", zone), F.lit(TOTAL_LABEL)))
     own_section = F.when(in_total_row, TOTALS).otherwise(PROJECTS)
@@ -61,5 +66,26 @@ def instant_sheet_lines(cells: DataFrame, zone: str, page_columns: int = PAGE_CO
     )
     quoted_project = F.format_string('"%s"', F.replace("project", F.lit('"'), F.lit('""')))
     section = F.col("section")
-    label = F.when(section == HEADER, "project").when(section == TOTALS, TOTAL_LABEL).otherwise(quoted_project)
+    label = (
+        F.when(section == HEADER, "project,is_total")
+        .when(section == TOTALS, f"{TOTAL_LABEL},true")
+        .otherwise(F.concat(quoted_project, F.lit(",false")))
+    )
     return lines.select(*line, F.concat(label, _join_cells(F.col("filled"), F.col("width"))).alias("line_text"))
+
+
+def parse_instant_sheets(pages: DataFrame, *keep: str) -> DataFrame:
+    """The filled cells (`project`, `start_ms`, `hours`) in the `text` of whole pages, without the totals."""
+    lines = F.arrays_zip(*[F.regexp_extract_all("text", F.lit(_LINE), part) for part in (1, 2)])
+    headings = F.split(F.substring_index("text", "\n", 1), ",")
+    headed = pages.select(*keep, headings.alias("headings"), lines.alias("lines"))
+    rows = headed.select(*keep, "headings", F.inline("lines").alias("label", "rest"))
+    cells = rows.where(F.col("rest").startswith("false")).select("*", F.posexplode(F.split("rest", ",")))
+    heading = F.col("headings")[F.col("pos") + 1]
+    unquoted = F.substring("label", F.lit(2), F.length("label") - 2)
+    return cells.where((F.col("pos") > 0) & (F.col("col") != "") & (heading != TOTAL_LABEL)).select(
+        *keep,
+        F.replace(unquoted, F.lit('""'), F.lit('"')).alias("project"),
+        F.unix_millis(heading.try_cast("timestamp")).alias("start_ms"),
+        F.col("col").try_cast("double").alias("hours"),
+    )

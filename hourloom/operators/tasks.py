@@ -5,6 +5,8 @@ A project is the name of a task's list.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from hourloom.functions.clock import local_date, local_time
 from hourloom.functions.columns import ColumnOrName
 from hourloom.functions.numbers import hours
 from hourloom.operators.entries import in_hours, sum_time
-from hourloom.operators.joins import latest_per_key, skew_join
-from hourloom.operators.ordered import max_before, scan, streaks
+from hourloom.operators.joins import latest_per_key, skew_join, with_group_values
+from hourloom.operators.ordered import max_before, number_rows, scan, streaks
 
 HIERARCHY = ("space_id", "folder_id", "list_id", "list_name")
 
@@ -40,6 +42,13 @@ def current_tasks(docs: DataFrame) -> DataFrame:
     return latest_per_key(answered_lookups(docs), ["task_id"], "doc_pos")
 
 
+def number_documents(docs: DataFrame, snapshot: Sequence[str], *ties: str, first: int = 0) -> DataFrame:
+    """Add `doc_pos` so that a task's current document is from the last `snapshot`, and there the smallest key's."""
+    numbered = number_rows(docs, [*snapshot, "task_key", *ties], "doc_pos")
+    spanned = with_group_values(numbered, snapshot, _ends=F.min("doc_pos") + F.max("doc_pos"))
+    return spanned.withColumn("doc_pos", F.col("_ends") - F.col("doc_pos") + first).drop("_ends")
+
+
 def referenced_tasks(tasks: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows of `tasks` that at least one entry names."""
     return skew_join(tasks, entries.select("task_id").distinct(), ["task_id"], "left_semi")

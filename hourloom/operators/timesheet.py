@@ -5,12 +5,12 @@
 it still earns its person a sheet.
 
 The long form has a fixed schema for any period and grain, with null standing for "all projects" and "all
-times". The wide form is for a known, short list of columns.
+times". The wide form is for a known list of columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,41 +73,33 @@ def instant_cells(booked: DataFrame, period: Period) -> DataFrame:
     return timesheet_cells(booked, ["user_name"], "start_ms", midnights)
 
 
-def timesheet_pivot(
-    booked: DataFrame, sheet: Sequence[str], column: str, headings: Mapping[str, object]
-) -> DataFrame:
-    """The wide form: a column of hours for each heading's value of `column`, and `total`.
+def timesheet_pivot(booked: DataFrame, sheet: Sequence[str], place: Column, headings: Sequence[str]) -> DataFrame:
+    """The wide form: a column of hours per heading, and `total`. `place` is the number of a row's heading, from 0.
 
     Empty cells are null, but 0 in the sheet's total row. `is_total` tells that row from a project that
-    happens to be called Total. Both kinds of row come from one aggregation.
+    happens to be called Total. Cells are summed in the long form and only then spread out, so an entry
+    costs the same however many headings there are.
     """
-    counted_ms = F.when(F.col("project").isNotNull(), F.col("duration_ms"))
-    rows = booked.where(F.col("user_name").isNotNull()).withColumn("duration_ms", counted_ms)
-    cells = {heading: F.when(F.col(column) == value, F.col("duration_ms")) for heading, value in headings.items()}
-    cells["total"] = F.col("duration_ms")
-    sums = rows.groupingSets([[*sheet, "project"], [*sheet]], *sheet, "project").agg(
-        (F.grouping("project") == 1).alias("is_total"), *[F.sum(ms).alias(name) for name, ms in cells.items()]
-    )
-    is_total = F.col("is_total")
-    idle = F.when(is_total, 0)
-    return sums.where(is_total | F.col("project").isNotNull()).select(
-        *sheet,
-        F.coalesce("project", F.lit(TOTAL_LABEL)).alias("project"),
-        "is_total",
-        *[hours(F.coalesce(name, idle)).alias(name) for name in cells],
-    )
+    rows = booked.where(F.col("user_name").isNotNull()).withColumn("place", place)
+    cell = F.struct(F.coalesce("place", F.lit(len(headings))), hours("duration_ms"))
+    lines = timesheet_margins(rows, sheet, "place").groupBy(*sheet, "project")
+    gathered = lines.agg(F.map_from_entries(F.collect_list(cell)).alias("cells"), F.isnull("project").alias("is_total"))
+    # As text, thousands of columns reach Spark in one call.
+    names = [*headings, "total"]
+    columns = [f"coalesce(cells[{n}], if(is_total, 0D, NULL)) AS `{name}`" for n, name in enumerate(names)]
+    return gathered.fillna({"project": TOTAL_LABEL}).selectExpr(*sheet, "project", "is_total", *columns)
 
 
 def period_timesheets(booked: DataFrame, period: Period) -> DataFrame:
     """Each person's wide timesheet by `work_date`, with the period's ISO dates as headings."""
-    return timesheet_pivot(booked, ["user_name"], "work_date", {day.isoformat(): day for day in period.days})
+    place = F.datediff("work_date", F.lit(period.start))
+    return timesheet_pivot(booked, ["user_name"], place, [day.isoformat() for day in period.days])
 
 
 def monthly_timesheets(booked: DataFrame) -> DataFrame:
     """A wide timesheet, `d01` to `d31`, per person and month with project time by `work_date`."""
-    by_month = booked.where(F.col("project").isNotNull()).withColumns(
-        {"month_start": F.trunc("work_date", "month"), "day": F.dayofmonth("work_date")}
-    )
-    sheets = timesheet_pivot(by_month, ["user_name", "month_start"], "day", {f"d{n:02d}": n for n in range(1, 32)})
+    by_month = booked.where(F.col("project").isNotNull()).withColumn("month_start", F.trunc("work_date", "month"))
+    headings = [f"d{n:02d}" for n in range(1, 32)]
+    sheets = timesheet_pivot(by_month, ["user_name", "month_start"], F.dayofmonth("work_date") - 1, headings)
     month_length = F.dayofmonth(F.last_day("month_start"))
     return sheets.withColumns({f"d{n}": F.when(month_length >= n, F.col(f"d{n}")) for n in (29, 30, 31)})

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourloom.functions.columns import ColumnOrName
 from hourloom.operators.entries import filter_period, reportable_entries, sum_time, timed_entries
-from hourloom.operators.members import filter_assignees, select_members
-from hourloom.operators.tasks import current_tasks, with_project
+from hourloom.operators.members import filter_assignees, newest_rosters, refreshed_rosters, select_members
+from hourloom.operators.refresh import NOT_LOADED, refreshed_raw_entries
+from hourloom.operators.tasks import current_tasks, number_documents, with_project
 from hourloom.period import Period
 from hourloom.sources import payloads
 from hourloom.sources.tables import Tables
@@ -57,3 +59,24 @@ class Inputs(Tables):
     def team_responses(self) -> DataFrame:
         """The newer roster responses, checked."""
         return payloads.check_team_responses(self.read("team_payloads"))
+
+    def newest_rosters(self) -> DataFrame:
+        """The roster of each account's last good response."""
+        return newest_rosters(payloads.response_rosters(self.team_responses(), "response_id", "account_id"))
+
+    def loaded_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The raw entries, task documents and rosters, as stored."""
+        return self.raw_entries(), self.read("task_docs"), self.read("rosters")
+
+    def refreshed_tables(self, period: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """`loaded_tables` for a period, as if the responses in the payload tables, if any, had been loaded."""
+        raw, docs, rosters = self.loaded_tables()
+        if self.has("entry_payloads"):
+            overlaps = (F.col("from_ms") <= period.eod_ms) & (F.col("to_ms") >= period.start_ms)
+            raw = refreshed_raw_entries(self.raw_entries(period), self.entry_responses().where(overlaps))
+        if self.has("task_payloads"):
+            saved = payloads.snapshot_task_docs(self.task_snapshots(), "run_id", "fetched_at")
+            docs = docs.unionByName(number_documents(saved, ["run_id"], first=NOT_LOADED).drop("run_id"))
+        if self.has("team_payloads"):
+            rosters = refreshed_rosters(rosters, self.newest_rosters())
+        return raw, docs, rosters

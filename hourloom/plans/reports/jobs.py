@@ -17,7 +17,7 @@ from hourloom.period import Period
 from hourloom.plans.defaults import BILLING_PERIOD, REPORT_WEEK, ZONE
 from hourloom.plans.inputs import Inputs
 from hourloom.plans.reports.backfill import backfill_weekly_reports
-from hourloom.plans.reports.period_run import run_period
+from hourloom.plans.reports.period_run import Layout, run_period
 from hourloom.scratch import materialize
 from hourloom.sinks import person_files
 from hourloom.sinks.output import Output, in_file_order
@@ -33,17 +33,23 @@ def timesheet_report(
     period: Period = REPORT_WEEK,
     member_no: int | None = None,
     lang: str = "pt",
+    grain: str = "day",
+    headings: str = "weekday",
+    page_columns: int | None = None,
+    refreshed: bool = False,
 ) -> DataFrame:
-    """The weekly run: write every person's reports and return the project-by-day timesheets.
+    """The weekly run: write every person's reports and return the timesheets.
 
-    The days of a week or less are returned under their weekday names, those of a longer period as dates.
+    `grain` is `day` or `instant`. Days are returned under `headings` by `weekday` or by `date`; the files
+    always have dates. With `refreshed`, responses that were fetched but not loaded yet count too.
     """
+    layout, by_weekday = Layout(lang, grain, page_columns), (grain, headings) == ("day", "weekday")
+    if by_weekday and len(period.days) > len(WEEKDAYS):
+        raise ValueError("a period longer than a week needs headings by date")
     data = Inputs(spark, data_dir)
-    out = Output(spark, out_dir).folder("periods")
-    sheets = run_period(data.raw_entries(), data.read("task_docs"), data.read("rosters"), out, period, member_no, lang)
-    if len(period.days) > len(WEEKDAYS):
-        return sheets
-    return sheets.withColumnsRenamed({day.isoformat(): WEEKDAYS[day.weekday()] for day in period.days})
+    raw, docs, rosters = data.refreshed_tables(period) if refreshed else data.loaded_tables()
+    sheets = run_period(raw, docs, rosters, Output(spark, out_dir).folder("periods"), period, member_no, layout)
+    return sheets.withColumnsRenamed({day.isoformat(): WEEKDAYS[day.weekday()] for day in period.days if by_weekday})
 
 
 def timesheet_by_day(spark: SparkSession, data_dir: str, period: Period = BILLING_PERIOD) -> DataFrame:
@@ -67,12 +73,16 @@ def timesheet_by_start_instant(
 
 
 def instant_sheet_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = BILLING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: Period = BILLING_PERIOD,
+    page_columns: int | None = None,
 ) -> DataFrame:
-    """Write every member's timesheet with a column per start instant, and return its lines."""
+    """Write every member's timesheet as CSV with a column per start instant, and return its lines."""
     out = Output(spark, out_dir).folder(f"instant_timesheets/{period}")
     cells = materialize(timesheet.instant_cells(Inputs(spark, data_dir).member_entries(period), period))
-    lines = materialize(instant_sheet_lines(cells, period.zone))
+    lines = materialize(instant_sheet_lines(cells, period.zone, page_columns))
     person_files.write_people_index(out, lines, period)
     person_files.write_instant_sheets(out, lines)
     return lines
@@ -151,7 +161,7 @@ def ordered_task_hours(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One numbered task report for everybody, written as CSV files whose name order is the report's order."""
     data = Inputs(spark, data_dir)
     booked = project_time(data.entries(), data.tasks(), "user_name", "task_name")
-    rows = reports.order_report(reports.task_hours(booked))
+    rows = materialize(reports.order_report(reports.task_hours(booked)))
     Output(spark, out_dir).write_csv("ordered_task_hours", in_file_order(rows, "report_pos"))
     return rows
 

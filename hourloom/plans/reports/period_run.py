@@ -2,21 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.clock import local_date
 from hourloom.operators import reports
-from hourloom.operators.entries import filter_period, flatten_entries, rejection_reason, undated_entries
+from hourloom.operators.entries import filter_period, flatten_entries, rejection_reason
+from hourloom.operators.joins import latest_per_key
 from hourloom.operators.members import filter_assignees, select_members
-from hourloom.operators.tasks import current_tasks, project_time, referenced_tasks
-from hourloom.operators.timesheet import period_timesheets
+from hourloom.operators.sheet_text import instant_sheet_lines
+from hourloom.operators.tasks import project_time, referenced_tasks, task_hierarchy
+from hourloom.operators.timesheet import instant_cells, period_timesheets
 from hourloom.period import Period
 from hourloom.scratch import materialize
 from hourloom.session import run_together
 from hourloom.sinks import person_files
 from hourloom.sinks.output import Output
 
+GRAINS = ("day", "instant")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The language of report names, what a timesheet has a column for, and the columns per page of instants."""
+
+    lang: str = "pt"
+    grain: str = "day"
+    page_columns: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.grain not in GRAINS:
+            raise ValueError(f"the grain is {' or '.join(GRAINS)}, not {self.grain}")
+        if self.page_columns is not None and (self.grain != "instant" or self.page_columns < 1):
+            raise ValueError("only sheets by instant have pages, of one column or more")
+
+
+def save_snapshots(out: Output, raw: DataFrame, docs: DataFrame) -> None:
+    """Save rows of `time_entries` and `task_docs` as JSON Lines, from which the tables can be restored."""
+    out.write_json("snapshots/time_entries", raw)
+    out.write_json("snapshots/tasks", docs)
+
+
+def _write_sheets(out: Output, sheets: DataFrame, period: Period, layout: Layout) -> None:
+    if layout.grain == "day":
+        person_files.write_timesheets(out, sheets)
+    else:
+        lines = instant_sheet_lines(sheets, period.zone, layout.page_columns)
+        person_files.write_instant_sheets(out, materialize(lines))
+
 
 def run_period(
     raw: DataFrame,
@@ -25,12 +60,13 @@ def run_period(
     out: Output,
     period: Period,
     member_no: int | None = None,
-    lang: str = "pt",
+    layout: Layout = Layout(),
 ) -> DataFrame:
-    """Write everything for a period and return its timesheets, with ISO dates as headings.
+    """Write everything for a period and return its timesheets: wide by ISO date, or as cells by instant.
 
     The files go to a folder named after the period and the member choice, so a rerun replaces only its
-    own. A member number that no first team has is refused before anything is written.
+    own. A member number that no first team has is refused before anything is written. Only the period's
+    entries are read, so one without a readable start is in no period's quarantine.
     """
     members = select_members(rosters, member_no)
     if member_no is not None and members.isEmpty():
@@ -39,22 +75,21 @@ def run_period(
 
     in_period = flatten_entries(filter_period(raw, period.start_ms, period.eod_ms))
     fetched = materialize(filter_assignees(in_period, members).withColumn("reason", rejection_reason()))
-    tasks = materialize(referenced_tasks(current_tasks(docs), fetched))
-    undated = filter_assignees(flatten_entries(undated_entries(raw, period.start_ms)), members)
-    doubtful = fetched.unionByName(undated.withColumn("reason", rejection_reason()))
-    malformed = doubtful.where(F.col("reason") != "blocked").select(*raw.columns, "reason")
-
-    work_date = local_date("start_ms", period.zone).alias("work_date")
-    booked = materialize(project_time(fetched.where(F.isnull("reason")), tasks, "user_name", "task_name", work_date))
-    timesheets = materialize(period_timesheets(booked, period))
+    named = materialize(latest_per_key(referenced_tasks(docs, fetched), ["task_id"], "doc_pos"))
+    malformed = fetched.where(F.col("reason") != "blocked").select(*raw.columns, "reason")
+
+    by_day = layout.grain == "day"
+    column = local_date("start_ms", period.zone).alias("work_date") if by_day else "start_ms"
+    usable = fetched.where(F.isnull("reason"))
+    booked = materialize(project_time(usable, task_hierarchy(named), "user_name", "task_name", column))
+    sheets = materialize((period_timesheets if by_day else instant_cells)(booked, period))
     run_together(
         out.spark,
-        lambda: out.write_json("snapshots/time_entries", fetched.select(*raw.columns)),
-        lambda: out.write_json("snapshots/tasks", tasks),
+        lambda: save_snapshots(out, fetched.select(*raw.columns), named),
         lambda: out.write_table("quarantine", malformed),
-        lambda: person_files.write_people_index(out, booked, period, lang),
-        lambda: person_files.write_task_reports(out, reports.index_task_rows(reports.task_hours(booked))),
-        lambda: person_files.write_timesheets(out, timesheets),
+        lambda: person_files.write_people_index(out, booked, period, layout.lang),
+        lambda: person_files.write_task_reports(out, materialize(reports.index_task_rows(reports.task_hours(booked)))),
+        lambda: _write_sheets(out, sheets, period, layout),
         lambda: person_files.write_summaries(out, reports.summary_lines(booked)),
     )
-    return timesheets
+    return sheets

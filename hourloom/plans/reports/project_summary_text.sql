@@ -1,6 +1,6 @@
 WITH shares AS (
     SELECT user_name, project, sum(ms) / 3600000 AS hours,
-        sum(ms) / nullif(sum(sum(ms)) OVER (PARTITION BY user_name), 0) AS fraction
+        (sum(ms) / 3600000) / nullif(sum(sum(ms)) OVER (PARTITION BY user_name) / 3600000, 0) AS fraction
     FROM facts WHERE user_name IS NOT NULL
     GROUP BY user_name, project
 )
@@ -10,5 +10,5 @@ FROM shares
 UNION ALL
 SELECT user_name, row_number() OVER (PARTITION BY user_name ORDER BY project),
     '### ' || project || repeat(' ', 20 - length(project)) || printf(' | %4.1f hrs | ', hours)
-        || coalesce(printf('%5.2f%%', fraction * 100), '  nan%')
+        || coalesce(printf('%5.2f%%', fraction * 100), [' -inf%', '  nan%', '  inf%'][sign(hours) + 2])
 FROM shares WHERE project IS NOT NULL

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hourloom.filesystem import exists, list_folder, touch
+from hourloom.filesystem import change_suffix, exists, list_folder, touch
 from hourloom.functions.columns import ColumnOrName
 from hourloom.scratch import scratch_dir
 from hourloom.session import default_settings
@@ -90,9 +90,16 @@ class Output:
         """A CSV report whose text cells are never null, so that an empty one is empty text."""
         return self._load(name, "csv", schema, **CSV_DIALECT, multiLine="true", mode="FAILFAST").fillna("")
 
-    def write_text(self, name: str, lines: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write_text(self, name: str, lines: DataFrame, partition_by: Sequence[str] = (), suffix: str = ".txt") -> None:
         """Replace a text report by the one column of `lines`."""
         self._save(name, "text", lines, partition_by, **_NO_CHECKSUM_FILES)
+        # Spark's text writer has no option for the suffix.
+        if suffix != ".txt":
+            change_suffix(self.spark, self.path(name), ".txt", suffix)
+
+    def read_texts(self, name: str, partitions: str) -> DataFrame:
+        """The whole `text` of each file of a report, with its partition columns, given as DDL."""
+        return self._load(name, "text", f"text STRING, {partitions}", wholetext="true")
 
     def _load(self, name: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
         # Left alone, Spark lists each partition folder in a task of its own.

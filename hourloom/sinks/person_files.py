@@ -1,8 +1,9 @@
 """Reports that are handed to each person separately.
 
 Every report has one `person=<folder>` directory per user name. User names are not safe as paths, so a
-`people` index beside the reports says whose folder is which. The writers read their rows more than
-once, so costly ones should be materialized first.
+`people` index beside the reports says whose folder is which. A folder's CSV files, in name order, are the
+report: rows are dealt to tasks in even ranges, and a report that crosses a border continues in the next
+file. The writers read their rows more than once, so costly ones should be materialized first.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from hourloom.functions.clock import local_time
 from hourloom.functions.columns import ColumnOrName
 from hourloom.functions.text import TIMESHEET_KIND, person_folder, report_name, task_report_kind
 from hourloom.operators.joins import skew_join
+from hourloom.operators.sheet_text import parse_instant_sheets
 from hourloom.operators.timesheet import TOTAL_LABEL
 from hourloom.period import Period
 from hourloom.session import shuffle_partitions
 from hourloom.sinks.output import Output, in_file_order
 
-LONGEST_SINGLE_FILE = 1_000_000
+_FEWEST_ROWS_PER_TASK = 250
 
 PEOPLE_SCHEMA = "person STRING, user_name STRING, task_file STRING, timesheet_file STRING"
 TASK_FILE_SCHEMA = "index BIGINT, Project STRING, Task STRING, hours DOUBLE, person STRING"
@@ -32,16 +34,14 @@ def period_report_name(kind: Column, period: Period) -> Column:
     return report_name("user_name", kind, F.lit(period.start), F.lit(period.end))
 
 
-def _per_person(rows: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[ColumnOrName]) -> DataFrame:
-    """Arrange `columns` for one sorted file per `person`; a very long report continues over several."""
-    # There is at most one such name for every LONGEST_SINGLE_FILE rows.
-    long_reports = F.broadcast(rows.groupBy("user_name").count().where(F.col("count") > LONGEST_SINGLE_FILE))
-    cut = F.when(F.col("count").isNotNull(), F.struct(*order))
+def _dealt(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     # The cost is in opening files, not in bytes, so adaptive execution must not merge the tasks.
-    tasks = shuffle_partitions(rows.sparkSession)
-    spread = skew_join(rows, long_reports, ["user_name"]).repartitionByRange(tasks, "user_name", cut)
-    files = spread.withColumn("person", person_folder("user_name")).sortWithinPartitions("person", *order)
-    return files.select("person", *columns)
+    tasks = min(shuffle_partitions(rows.sparkSession), 1 + rows.count() // _FEWEST_ROWS_PER_TASK)
+    return rows.repartitionByRange(tasks, "user_name", *order).withColumn("person", person_folder("user_name"))
+
+
+def _per_person(rows: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[ColumnOrName]) -> DataFrame:
+    return _dealt(rows, *order).sortWithinPartitions("person", *order).select("person", *columns)
 
 
 def write_people_index(out: Output, rows: DataFrame, period: Period, lang: str = "pt") -> None:
@@ -77,7 +77,7 @@ def read_task_reports(out: Output) -> DataFrame:
 
 def write_timesheets(out: Output, sheets: DataFrame) -> None:
     """Write each person's wide timesheet: projects in order, the total row last, empty cells blank."""
-    columns = [column for column in sheets.columns if column not in ("user_name", "is_total")]
+    columns = [column for column in sheets.columns if column != "user_name"]
     out.write_csv("timesheets", _per_person(sheets, ["is_total", "project"], columns), ["person"])
 
 
@@ -86,6 +86,7 @@ def write_instant_cells(out: Output, cells: DataFrame, zone: str) -> None:
     total = F.lit(TOTAL_LABEL)
     columns = [
         F.coalesce("project", total).alias("project"),
+        F.isnull("project").alias("is_total"),
         F.coalesce(local_time("start_ms", zone).cast("string"), total).alias("local_start"),
         "start_ms",
         "hours",
@@ -95,8 +96,16 @@ def write_instant_cells(out: Output, cells: DataFrame, zone: str) -> None:
 
 
 def write_instant_sheets(out: Output, lines: DataFrame) -> None:
-    """Write each person's `instant_sheet_lines`: comma-separated text with a column per start instant."""
-    out.write_text("instant_sheets", _per_person(lines, ["page", "section", "project"], ["line_text"]), ["person"])
+    """Write each page of each person's `instant_sheet_lines` as one CSV file, in a folder `page=<number>`."""
+    pages = _dealt(lines, "page").sortWithinPartitions("person", "page", "section", "project")
+    out.write_text("instant_sheets", pages.select("person", "page", "line_text"), ["person", "page"], suffix=".csv")
+
+
+def read_instant_sheets(out: Output) -> DataFrame:
+    """The filled cells of all sheets by instant, without totals, under the user names of the people index."""
+    cells = parse_instant_sheets(out.read_texts("instant_sheets", "person STRING, page BIGINT"), "person")
+    named = skew_join(cells, out.read_csv("people", PEOPLE_SCHEMA), ["person"])
+    return named.select("user_name", "project", "start_ms", "hours")
 
 
 def write_summaries(out: Output, lines: DataFrame) -> None:

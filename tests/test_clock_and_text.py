@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hourloom import Period
 from hourloom.functions import clock, text
 from hourloom.operators import requests
-from hourloom.operators.entries import reportable_entries
-from tests.builders import FETCHED, HOUR, at, entry, frame, roster, rows_of, team
+from hourloom.operators.tasks import current_tasks
+from tests.builders import FETCHED, HOUR, at, doc, entry, frame, roster, rows_of, team
 
 
 @pytest.mark.parametrize(
@@ -57,17 +57,23 @@ def test_requests_see_the_true_day_where_clocks_change_a_minute_after_midnight(s
     typed = {"start_text": "2006-10-28", "end_text": "2006-10-29", "time_zone": zone}
     queue = frame(spark, "report_requests", [{"request_id": 1, "account_id": 1, "requested_at": FETCHED, **typed}])
     valid = requests.valid_requests(requests.vet_requests(queue, rosters))
-    cells = requests.requested_timesheets(valid, rosters, reportable_entries(raw).withColumn("project", F.lit("Alpha")))
+    cells = requests.requested_timesheets(valid, rosters, raw, current_tasks(frame(spark, "task_docs", [doc(1, "t1")])))
     assert rows_of(cells.dropna(), "work_date", "hours") == [(date(2006, 10, 28), 2.0), (date(2006, 10, 29), 1.0)]
 
 
 def test_summary_lines_round_and_pad_like_python(spark):
     draw = random.Random(0)
     values = [0.25, 0.35, -0.04, -0.0, 1234.55, 0.00005, 1e9] + [draw.randrange(-4000, 4000) / 800 for _ in range(2000)]
-    cases = [(draw.choice(["🚀 launch", "", "x" * 25]), value, value / 25) for value in values]
-    rows = spark.createDataFrame(cases, "project STRING, hours DOUBLE, fraction DOUBLE")
-    lines = [line for (line,) in rows.select(text.summary_line("project", "hours", "fraction")).collect()]
-    assert lines == ["### {:20} | {:4.1f} hrs | {:6.2%}".format(*case) for case in cases]
+    cases = [(draw.choice(["🚀 launch", "", "x" * 25]), value, 25.0) for value in values]
+    rows = spark.createDataFrame(cases, "project STRING, hours DOUBLE, total DOUBLE")
+    lines = [line for (line,) in rows.select(text.summary_line("project", "hours", "total")).collect()]
+    assert lines == [f"### {project:20} | {hours:4.1f} hrs | {hours / total:6.2%}" for project, hours, total in cases]
+
+
+def test_shares_of_no_time(spark):
+    rows = spark.createDataFrame([(1.0,), (-1.0,), (0.0,)], "hours DOUBLE")
+    lines = rows.select(text.summary_line(F.lit("Alpha"), "hours", F.lit(0.0))).collect()
+    assert [line[-8:] for (line,) in lines] == ["|   inf%", "|  -inf%", "|   nan%"]
 
 
 def test_every_name_gets_a_safe_folder_of_its_own(spark):

@@ -6,26 +6,35 @@ from itertools import groupby
 
 import pytest
 
-from hourloom.operators.sheet_text import PAGE_COLUMNS, PROJECTS, instant_sheet_lines
+from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.timesheet import instant_cells
 from hourloom.plans.defaults import BILLING_PERIOD
 from hourloom.plans.inputs import Inputs
 from hourloom.scratch import materialize
+from hourloom.sinks import person_files
+from hourloom.sinks.output import Output
 from tests.builders import rows_of
 
 
-@pytest.mark.parametrize("page_columns", [7, PAGE_COLUMNS])
-def test_parsing_the_lines_gives_the_cells_back(cluster_like, awkward_dir, page_columns):
+@pytest.mark.parametrize("page_columns", [7, None])
+def test_parsing_the_lines_gives_the_cells_back(cluster_like, awkward_dir, tmp_path, page_columns):
     booked = Inputs(cluster_like, awkward_dir).member_entries(BILLING_PERIOD)
     cells = materialize(instant_cells(booked, BILLING_PERIOD))
-    lines = rows_of(instant_sheet_lines(cells, BILLING_PERIOD.zone, page_columns))
+    written = materialize(instant_sheet_lines(cells, BILLING_PERIOD.zone, page_columns))
+    lines = rows_of(written)
     parsed = {}
     for (user_name, _), page in groupby(lines, key=lambda line: line[:2]):
-        (_, (_, *headings)), *body = [(line[2], next(csv.reader([line[4]]))) for line in page]
+        (_, _, *headings), *body = [next(csv.reader([line[4]])) for line in page]
         instants = [round(datetime.fromisoformat(text).timestamp() * 1000) for text in headings if text != "Total"]
-        assert instants == sorted(instants) and len(headings) <= page_columns
+        assert instants == sorted(instants) and len(headings) <= (page_columns or len(headings))
         instants += [None] * (headings[-1] == "Total")
-        for section, (label, *texts) in body:
-            project = label if section == PROJECTS else None
+        for label, is_total, *texts in body:
+            project = label if is_total == "false" else None
             parsed |= {(user_name, project, ms): float(text) for ms, text in zip(instants, texts, strict=True) if text}
     assert parsed == {row[:3]: row[3] for row in rows_of(cells)}
+
+    out = Output(cluster_like, str(tmp_path))
+    person_files.write_people_index(out, written, BILLING_PERIOD)
+    person_files.write_instant_sheets(out, written)
+    assert len(list(tmp_path.glob("instant_sheets/*/*/*.csv"))) == len({line[:2] for line in lines})
+    assert rows_of(person_files.read_instant_sheets(out)) == rows_of(cells.dropna())

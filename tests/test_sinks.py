@@ -66,8 +66,7 @@ def test_a_result_that_someone_added_files_to_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "report" / "notes.txt").exists()
 
 
-def test_only_a_very_long_report_is_split_over_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(person_files, "LONGEST_SINGLE_FILE", 100)
+def test_a_long_report_is_dealt_over_tasks_and_its_files_follow_its_order(spark, tmp_path):
     sizes = {"Ana": 100, "Shared": 700, "Zoe": 100}
     rows = [(name, n, "Alpha", "Design", 1.0) for name, size in sizes.items() for n in reversed(range(size))]
     schema = "user_name STRING, row_index BIGINT, project STRING, task STRING, hours DOUBLE"
@@ -84,14 +83,14 @@ def test_instant_cells_are_written_ascending_with_totals_last(spark, tmp_path):
     data = write_tables(
         tmp_path / "data",
         time_entries=[entry(n, start) for n, start in enumerate(starts)],
-        task_docs=[doc(1, "t1", "Zeta")],
+        task_docs=[doc(1, "t1", "Total")],
         rosters=[roster(1, team("T1", (1, "Ana")))],
     )
     reports.timesheet_by_start_instant(spark, data, str(tmp_path / "out"), Period.parse("2019-01-07", "2019-01-07"))
     (path,) = tmp_path.rglob("instant_cells/*/*.csv")
-    assert [line.split(",")[:2] for line in path.read_text().replace("2019-01-07 ", "").splitlines()[1:]] == [
-        *[["Zeta", time] for time in ("09:00:00", "10:00:00", "Total")],
-        *[["Total", time] for time in ("00:00:00", "09:00:00", "10:00:00", "Total")],
+    assert [line.split(",")[:3] for line in path.read_text().replace("2019-01-07 ", "").splitlines()[1:]] == [
+        *[["Total", "false", time] for time in ("09:00:00", "10:00:00", "Total")],
+        *[["Total", "true", time] for time in ("00:00:00", "09:00:00", "10:00:00", "Total")],
     ]
 
 
@@ -123,7 +122,7 @@ def test_merges_deletes_and_compaction(spark, tmp_path):
         removed = spark.createDataFrame([(key,) for key in deletes], "key STRING")
         table.merge(spark.createDataFrame(list(upserts.items()), PAIRS), removed)
         states.append({key: value for key, value in states[-1].items() if key not in deletes} | upserts)
-    assert len(list(tmp_path.glob("pairs/*-full-*"))) == 2
+    assert len(table.read().inputFiles()) == 3
     for version, state in enumerate(states):
         found = table.read(before=version).collect()
         assert dict(found) == state and len(found) == len(state)
