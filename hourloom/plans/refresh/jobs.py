@@ -6,14 +6,19 @@ stop leaves the old or the new table, and merging the same responses again chang
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourloom.operators import members, refresh
+from hourloom.operators.joins import skew_join
 from hourloom.operators.tasks import list_history
 from hourloom.plans.defaults import ZONE
 from hourloom.plans.inputs import Inputs
+from hourloom.plans.refresh.closing import close_weeks
+from hourloom.plans.refresh.publishing import CURRENT_TASKS, period_changes, publish_reports
 from hourloom.scratch import materialize
-from hourloom.sinks.commit_table import TableSpec
+from hourloom.sinks.commit_table import TableSpec, by_week, by_week_of_ms
 from hourloom.sinks.output import Output
 from hourloom.sources import payloads
 
@@ -22,20 +27,20 @@ CURRENT_ENTRIES = TableSpec(
     "time_id STRING, team_id STRING, user_id BIGINT, task_id STRING, description STRING, start_ms BIGINT, "
     "duration_ms BIGINT, last_run_id BIGINT",
     keys=["time_id"],
+    part=by_week_of_ms("start_ms"),
 )
 REFRESHED_ENTRIES = TableSpec(
     "refreshed_entries",
     "run_id BIGINT, source_pos BIGINT, team_id STRING, time_id STRING, user_id BIGINT, start_ms BIGINT, "
     "duration_ms BIGINT",
     keys=["source_pos", "run_id"],
-)
-CURRENT_TASKS = TableSpec(
-    "current_tasks",
-    "task_id STRING, task_name STRING, space_id STRING, folder_id STRING, list_id STRING, list_name STRING",
-    keys=["task_id"],
+    part=by_week_of_ms("start_ms"),
 )
 WEEKLY_TOTALS = TableSpec(
-    "weekly_totals", "user_id BIGINT, week_start DATE, total_ms BIGINT", keys=["week_start", "user_id"]
+    "weekly_totals",
+    "user_id BIGINT, week_start DATE, total_ms BIGINT",
+    keys=["week_start", "user_id"],
+    part=by_week("week_start"),
 )
 
 
@@ -44,7 +49,10 @@ def entry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     data = Inputs(spark, data_dir)
     table = Output(spark, out_dir).commit_table(CURRENT_ENTRIES)
     table.create(refresh.stored_entries(data.raw_entries()))
-    table.merge(refresh.entry_updates(table.read(), data.entry_responses()))
+    stored = table.read()
+    updates = materialize(refresh.entry_updates(stored, data.entry_responses()))
+    # An edit may move an entry to another week, so its old row is looked up by id and removed.
+    table.merge(updates, skew_join(stored, updates.select("time_id"), ["time_id"], "left_semi"))
     return table.read()
 
 
@@ -53,15 +61,14 @@ def period_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     data = Inputs(spark, data_dir)
     table = Output(spark, out_dir).commit_table(REFRESHED_ENTRIES)
     table.create(refresh.stored_period_rows(data.raw_entries()))
-    added, removed = refresh.period_changes(table.read(), data.entry_responses())
-    table.merge(added, removed)
+    table.merge(*period_changes(table, data.entry_responses()))
     return table.read()
 
 
 def task_dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge saved task snapshots into the task table, and return it with what this run did to each task."""
     data, out = Inputs(spark, data_dir), Output(spark, out_dir)
-    snapshots = data.task_snapshots()
+    snapshots = payloads.parsed_once(data.task_snapshots())
     out.write_table("rejected_task_snapshots", payloads.rejected(snapshots))
     table = out.commit_table(CURRENT_TASKS)
     table.create(data.tasks())
@@ -102,7 +109,20 @@ def roster_changes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write the refreshed member table, and return who joined, left or was renamed in each first team."""
     data = Inputs(spark, data_dir)
     stored = data.read("rosters")
-    fetched = payloads.response_rosters(data.team_responses(), "response_id", "account_id")
-    newest = materialize(members.newest_rosters(fetched))
+    newest = materialize(data.newest_rosters())
     Output(spark, out_dir).write_table("members", members.number_members(members.refreshed_rosters(stored, newest)))
     return members.roster_changes(stored, newest)
+
+
+def incremental_report_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = ZONE
+) -> DataFrame:
+    """Carry new responses through the stored tables to the teams' weekly reports, and reissue those that change."""
+    return publish_reports(Inputs(spark, data_dir), Output(spark, out_dir).folder("published"), zone)
+
+
+def weekly_close_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = ZONE, through: date | None = None
+) -> DataFrame:
+    """Close each week for good, and post late entries, edits and task moves in the week they become known."""
+    return close_weeks(Inputs(spark, data_dir), Output(spark, out_dir), zone, through)

@@ -79,6 +79,17 @@ def doc(pos, task_id, project="Alpha", list_id="l1", **columns) -> dict:
     }
 
 
+def response(run_id, day: str, entries) -> dict:
+    """An `entry_payloads` row: what the service said about one local day of user 1, made of `entry` rows."""
+    items = [
+        {"task": json.loads(row["task"]), "user": row["assignee"]}
+        | {name: row[f"time_{name}"] for name in ("id", "description", "start", "end", "duration")}
+        for row in entries
+    ]
+    asked = {"run_id": run_id, "team_id": "T1", "from_ms": at(day), "to_ms": at(day) + DAY - 1, "assignees": "1"}
+    return {**asked, "fetched_at": FETCHED, "http_status": 200, "body": json.dumps({"data": items})}
+
+
 def team(team_id, *users) -> dict:
     """A roster's team of (id, name) or (id, name, email) users."""
     return {"id": team_id, "members": [{"user": dict(zip(("id", "username", "email"), user))} for user in users]}
