@@ -8,6 +8,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import SparkSession
 from hourloom.functions.text import TASK_KINDS
 from hourloom.period import DEFAULT_ZONE, Period, check_zone
 from hourloom.plans.catalog import GROUPS, Job, all_jobs, jobs_of
-from hourloom.plans.loading.acquire import fetch_tables, import_tables
+from hourloom.plans.loading.acquire import fetch_and_report, fetch_tables, restore_tables
+from hourloom.plans.reports.period_run import GRAINS, Layout
 from hourloom.scratch import scratch_scope
 from hourloom.session import build_session
 from hourloom.sinks.output import Output
@@ -23,6 +25,8 @@ from hourloom.sources.service import ServiceError
 from hourloom.sources.tables import Tables
 from hourloom.sources.transport import HttpsTransport, Service
 
+_JOB_OPTIONS = ("member_no", "lang", "grain", "headings", "page_columns", "refreshed", "every", "max_steps", "through")
+
 
 @contextmanager
 def _session() -> Iterator[SparkSession]:
@@ -45,7 +49,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _job_options(job: Job, args: argparse.Namespace) -> dict[str, object]:
     """The given options as the job's keyword arguments. One that the job does not take is an error."""
     parameters = inspect.signature(job).parameters
-    options = {name: getattr(args, name, None) for name in ("member_no", "lang", "every", "max_steps")}
+    options = {name: getattr(args, name, None) for name in _JOB_OPTIONS}
     if args.start:
         options["period"] = _period(args)
     elif args.end:
@@ -73,16 +77,27 @@ def _run_job(args: argparse.Namespace) -> None:
             result.show(args.show, truncate=False)
 
 
+def _service(args: argparse.Namespace) -> Service:
+    return Service(HttpsTransport(args.url, args.key_variable, args.user_agent), args.connections)
+
+
 def _fetch(args: argparse.Namespace) -> None:
-    service = Service(HttpsTransport(args.url, args.key_variable, args.user_agent), args.connections)
-    period = _period(args)
+    service, period = _service(args), _period(args)
     with _session() as spark:
         fetch_tables(service, Tables(spark, args.data), period, args.member_no).show()
 
 
+def _weekly(args: argparse.Namespace) -> None:
+    service, period = _service(args), _period(args)
+    layout = Layout(args.lang or Layout.lang, args.grain or Layout.grain, args.page_columns)
+    with _session() as spark:
+        tables, out = Tables(spark, args.data), Output(spark, args.out).folder("periods")
+        fetch_and_report(service, tables, out, period, args.member_no, layout).show(args.show, truncate=False)
+
+
 def _import(args: argparse.Namespace) -> None:
     with _session() as spark:
-        import_tables(args.teams, args.entries, args.tasks, Tables(spark, args.data), args.lines)
+        restore_tables(args.entries, args.tasks, Tables(spark, args.data), args.teams, args.lines)
 
 
 def _add_selection(command: argparse.ArgumentParser, needs_period: bool) -> None:
@@ -97,6 +112,15 @@ def _add_results(command: argparse.ArgumentParser) -> None:
     command.add_argument("--out", required=True, help="the folder for the results")
     command.add_argument("--lang", choices=sorted(TASK_KINDS), help="the language of report names (default: pt)")
     command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
+    command.add_argument("--grain", choices=GRAINS, help="what a timesheet has a column for (default: day)")
+    command.add_argument("--page-columns", type=int, help="cut sheets by instant into pages of so many columns")
+
+
+def _add_service(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--url", required=True, help="the root of the service's API")
+    command.add_argument("--key-variable", default=HttpsTransport.key_variable, help="the variable with the access key")
+    command.add_argument("--user-agent", default=HttpsTransport.user_agent)
+    command.add_argument("--connections", type=int, default=Service.connections, help="most requests at once")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="write every person's reports for a period")
     _add_selection(report, needs_period=True)
     _add_results(report)
-    report.set_defaults(action=_run_job, job="timesheet_report", save=False)
+    report.add_argument("--as-loaded", dest="refreshed", action="store_false", help="ignore the payload tables")
+    report.set_defaults(action=_run_job, job="timesheet_report", save=False, headings="date")
 
     run = commands.add_parser("run", help="run any job and save its result under OUT/results")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -117,21 +142,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--no-save", dest="save", action="store_false", help="keep only what the job itself writes")
     run.add_argument("--every", help="keep a stream running with this interval, such as '5 minutes'")
     run.add_argument("--max-steps", type=int, help="end a backfill after this many steps")
+    run.add_argument("--headings", choices=("weekday", "date"), help="how the result names a timesheet's days")
+    run.add_argument("--through", type=date.fromisoformat, help="a day of the last week to close in the ledger")
     run.set_defaults(action=_run_job)
 
-    fetch = commands.add_parser("fetch", help="fill a new data folder from the service")
+    fetch = commands.add_parser("fetch", help="add a period from the service to a data folder")
     _add_selection(fetch, needs_period=True)
-    fetch.add_argument("--url", required=True, help="the root of the service's API")
-    fetch.add_argument("--key-variable", default=HttpsTransport.key_variable, help="the variable with the access key")
-    fetch.add_argument("--user-agent", default=HttpsTransport.user_agent)
-    fetch.add_argument("--connections", type=int, default=Service.connections, help="most requests at once")
+    _add_service(fetch)
     fetch.set_defaults(action=_fetch)
 
-    load = commands.add_parser("import", help="fill a new data folder from saved JSON responses")
+    weekly = commands.add_parser("weekly", help="fetch a period and write its reports in one go")
+    _add_selection(weekly, needs_period=True)
+    _add_service(weekly)
+    _add_results(weekly)
+    weekly.set_defaults(action=_weekly)
+
+    load = commands.add_parser("import", help="fill a new data folder from JSON snapshots or saved responses")
     load.add_argument("--data", required=True, help="the folder of the stored tables")
     for name in ("teams", "entries", "tasks"):
-        load.add_argument(f"--{name}", required=True, help=f"a file, folder or pattern with the {name}")
-    load.add_argument("--lines", action="store_true", help="files hold one document per line")
+        load.add_argument(f"--{name}", required=name != "teams", help=f"a file, folder or pattern with the {name}")
+    load.add_argument("--lines", action=argparse.BooleanOptionalAction, help="whether files have a document per line")
     load.set_defaults(action=_import)
     return parser
 

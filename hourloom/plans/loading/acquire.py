@@ -1,68 +1,167 @@
-"""Fill a new data folder with the three tables that reports read, from the service or from saved files."""
+"""Fill a data folder, from the service or from saved files.
+
+The first fetch or import makes the three tables that reports read. Those are raw data that may exist nowhere else,
+so they are never replaced: every fetch appends its responses to the three payload tables, from which the refresh
+jobs and `Inputs.refreshed_tables` work.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.filesystem import exists
-from hourloom.operators.entries import named_tasks
+from hourloom.filesystem import exists, list_folder, touch
+from hourloom.operators.entries import named_tasks, reportable_entries
+from hourloom.operators.joins import skew_join
 from hourloom.operators.members import first_team, select_members
+from hourloom.operators.ordered import number_rows
+from hourloom.operators.tasks import number_documents
 from hourloom.period import Period
+from hourloom.plans.reports.period_run import Layout, run_period
+from hourloom.scratch import materialize
+from hourloom.session import run_together
 from hourloom.sinks.output import Output
 from hourloom.sources import saved_files
-from hourloom.sources.schemas import TABLES
-from hourloom.sources.service import extract_time_entries, fetch_roster, lookup_tasks
+from hourloom.sources import service as remote
 from hourloom.sources.tables import Tables
 from hourloom.sources.transport import Service
 
-REPORT_TABLES = ("rosters", "time_entries", "task_docs")
+# A response's id is the number of its fetch times this, plus its rank in the fetch.
+_IDS_PER_FETCH = 2**32
 
 
-def _require_new(tables: Tables) -> None:
-    """Stored tables are raw data that may exist nowhere else, so they are never replaced."""
-    for name in REPORT_TABLES:
-        if exists(tables.spark, tables.path(name)):
-            raise FileExistsError(f"{tables.path(name)} exists already; choose a new data folder")
+class Fetched(NamedTuple):
+    """What one fetch got, shaped like the stored tables of these names."""
 
-
-def _store(tables: Tables, name: str, rows: DataFrame) -> None:
-    rows.select(*TABLES[name].names).write.parquet(tables.path(name))
+    rosters: DataFrame
+    time_entries: DataFrame
+    task_docs: DataFrame
 
 
 def snapshot_tasks(raw: DataFrame, service: Service, out: Output) -> DataFrame:
     """Look up every task that the raw entries name, replace the JSON task snapshot, and read it back."""
-    return out.write_json("snapshots/tasks", lookup_tasks(named_tasks(raw), service))
+    return out.write_json("snapshots/tasks", remote.lookup_tasks(named_tasks(raw), service))
+
+
+def _open_fetch(tables: Tables, selection: str) -> tuple[int, str]:
+    """The number and journal folder of this selection's last fetch if it is unfinished, else of a new one."""
+    root = f"{tables.data_dir}/fetches"
+    begun = [name.split("-", 1) for name in list_folder(tables.spark, root)]
+    number = max((int(number) for number, label in begun if label == selection), default=None)
+    if number is None or exists(tables.spark, f"{root}/{number:06d}-{selection}/_FINISHED"):
+        number = 1 + max((int(number) for number, _ in begun), default=0)
+    return number, f"{root}/{number:06d}-{selection}"
+
+
+def _with_ids(responses: DataFrame, name: str, fetch_no: int) -> DataFrame:
+    """Number the responses the same way on every restart, without sorting their bodies."""
+    ids = number_rows(responses.select("path"), ["path"], name, first=fetch_no * _IDS_PER_FETCH)
+    return responses.join(materialize(ids), "path")
+
+
+def _task_snapshots(named: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each entry response, the answers for the tasks that it names; so no more than it has entries."""
+    keys = named.select("run_id", F.col("task_id").alias("task_key")).distinct()
+    body = F.concat(F.lit("{"), F.array_join(F.sort_array(F.collect_list("member")), ","), F.lit("}"))
+    answered = skew_join(keys, lookups, ["task_key"], "inner")
+    return answered.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"), body.alias("body"))
+
+
+def fetch_range(
+    service: Service,
+    tables: Tables,
+    from_ms: int,
+    to_ms: int,
+    member_no: int | None = None,
+    accounts: DataFrame | None = None,
+) -> Fetched:
+    """Fetch the rosters of `accounts`, their first teams' entries of a range of starts, and those entries' tasks.
+
+    A fetch that was stopped goes on where it was. Once finished, the same selection is fetched anew.
+    """
+    fetch_no, journal = _open_fetch(tables, f"{from_ms}_{to_ms}_member-{member_no or 'all'}")
+    teams = remote.team_responses(accounts or remote.own_account(tables.spark), service, f"{journal}/teams")
+    rosters = materialize(remote.rosters_of(teams))
+    members = select_members(rosters, member_no)
+    if member_no is not None and members.isEmpty():
+        touch(tables.spark, f"{journal}/_FINISHED")
+        raise ValueError(f"no first team has a member number {member_no}")
+
+    runs = _with_ids(remote.entry_responses(members, from_ms, to_ms, service, f"{journal}/entries"), "run_id", fetch_no)
+    position = F.shiftleft(F.col("run_id") % _IDS_PER_FETCH, 31) + F.col("item_pos")
+    raw = materialize(remote.entries_of(runs, "run_id").withColumn("entry_pos", position).drop("item", "item_pos"))
+    named = reportable_entries(raw)
+    lookups = remote.task_responses(named, service, f"{journal}/tasks")
+    docs = number_documents(remote.documents_of(lookups).withColumn("fetch_no", F.lit(fetch_no)), ["fetch_no"])
+
+    assignees = F.array_join(F.col("user_ids").cast("array<string>"), ",")
+    run_together(
+        tables.spark,
+        lambda: tables.add_missing("team_payloads", _with_ids(teams, "response_id", fetch_no)),
+        lambda: tables.add_missing("entry_payloads", runs.withColumn("assignees", assignees)),
+        lambda: tables.add_missing("task_payloads", _task_snapshots(named, lookups)),
+    )
+    fetched = Fetched(rosters, raw.drop("run_id"), docs.drop("fetch_no"))
+    for name, rows in fetched._asdict().items():
+        if not tables.has(name):
+            tables.create(name, rows)
+    touch(tables.spark, f"{journal}/_FINISHED")
+    return fetched
 
 
 def fetch_tables(service: Service, tables: Tables, period: Period, member_no: int | None = None) -> DataFrame:
-    """Fetch the account's roster, its first team's entries of a period, and the tasks these name.
+    """Fetch a period of the access key's account, through its last millisecond.
 
     Returns the number of task lookups per outcome, since time on a task that was not found has no project.
     """
-    _require_new(tables)
-    roster = fetch_roster(tables.spark, service)
-    members = select_members(roster, member_no)
-    if member_no is not None and members.isEmpty():
-        raise ValueError(f"the first team has no member number {member_no}")
-    raw = extract_time_entries(members, period.start_ms, period.last_ms, service)
-    lookups = snapshot_tasks(raw, service, Output(tables.spark, tables.data_dir))
-    # The answers lie in fixed files by now, so a retried task numbers its rows the same way again.
-    position = F.monotonically_increasing_id()
-    _store(tables, "rosters", roster)
-    _store(tables, "time_entries", raw.withColumn("entry_pos", position))
-    _store(tables, "task_docs", lookups.withColumn("doc_pos", position))
-    return lookups.groupBy("outcome").agg(F.count("*").alias("tasks"))
-
-
-def import_tables(teams_path: str, entries_path: str, tasks_path: str, tables: Tables, lines: bool = False) -> None:
-    """Load saved responses. The entries are taken to be those of the first listing's first team."""
-    _require_new(tables)
-    rosters = saved_files.scan_teams(tables.spark, teams_path, lines)
-    first = first_team(rosters).where(F.col("account_id") == 0).select("team_id").dropna().first()
-    if first is None:
-        raise ValueError(f"{teams_path} names no team")
-    raw = saved_files.scan_time_entries(tables.spark, entries_path, first.team_id, lines)
-    docs = saved_files.scan_tasks(tables.spark, tasks_path, lines)
-    for name, rows in zip(REPORT_TABLES, (rosters, raw, docs)):
-        _store(tables, name, rows)
+    fetched = fetch_range(service, tables, period.start_ms, period.last_ms, member_no)
+    return fetched.task_docs.groupBy("outcome").agg(F.count("*").alias("tasks"))
+
+
+def fetch_and_report(
+    service: Service,
+    tables: Tables,
+    out: Output,
+    period: Period,
+    member_no: int | None = None,
+    layout: Layout = Layout(grain="instant"),
+    accounts: DataFrame | None = None,
+) -> DataFrame:
+    """The whole weekly run: fetch a period, keep the responses, and write the reports of just what was fetched."""
+    rosters, raw, docs = fetch_range(service, tables, period.start_ms, period.eod_ms, member_no, accounts)
+    return run_period(raw, docs, rosters, out, period, member_no, layout)
+
+
+def _content(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first())
+
+
+def _store_new(tables: Tables, **contents: DataFrame) -> None:
+    """Create the tables that are missing, once it is certain that the others hold these very rows."""
+    for name, rows in contents.items():
+        if tables.has(name) and _content(tables.read(name)) != _content(rows):
+            raise FileExistsError(f"{tables.path(name)} holds other data already; choose a new data folder")
+    for name, rows in contents.items():
+        if not tables.has(name):
+            tables.create(name, rows)
+
+
+def restore_tables(
+    entries_path: str, tasks_path: str, tables: Tables, teams_path: str | None = None, lines: bool | None = None
+) -> None:
+    """Load saved snapshots or responses. Nothing is written unless all are usable, and a repeat changes nothing.
+
+    Entries in a response are taken to be those of the first listing's first team, or of a team with an empty id.
+    """
+    team_id, listings = "", {}
+    if teams_path:
+        listings["rosters"] = saved_files.scan_teams(tables.spark, teams_path, lines)
+        first = first_team(listings["rosters"]).where(F.col("account_id") == 0).select("team_id").dropna().first()
+        if first is None:
+            raise ValueError(f"{teams_path} names no team")
+        team_id = first.team_id
+    raw = saved_files.scan_time_entries(tables.spark, entries_path, team_id, lines)
+    docs = saved_files.scan_tasks(tables.spark, tasks_path, lines, by_precedence=True)
+    _store_new(tables, time_entries=raw, task_docs=docs, **listings)

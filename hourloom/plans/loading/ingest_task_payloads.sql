@@ -1 +1 @@
-SELECT * FROM run_tasks
+SELECT * EXCLUDE (key_pos) FROM run_tasks

@@ -9,37 +9,43 @@ from hourloom.operators import entries, members, refresh, tasks
 from hourloom.period import Period
 from hourloom.plans.defaults import BILLING_PERIOD, ZONE
 from hourloom.plans.inputs import Inputs
+from hourloom.session import run_together
 from hourloom.sinks.output import Output
 from hourloom.sources import payloads
 
 ENTRY_SNAPSHOT = "snapshots/time_entries"
 
 
+def _load(out: Output, name: str, rows: DataFrame, quarantine: str, checked: DataFrame) -> DataFrame:
+    refused = payloads.rejected(checked)
+    run_together(out.spark, lambda: out.write_table(name, rows), lambda: out.write_table(quarantine, refused))
+    return out.read_table(name, rows.schema)
+
+
 def ingest_entry_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load good entry responses into a typed table, a row per element, and quarantine the others."""
-    responses, out = Inputs(spark, data_dir).entry_responses(), Output(spark, out_dir)
-    out.write_table("rejected_entry_responses", payloads.rejected(responses))
+    responses = payloads.parsed_once(Inputs(spark, data_dir).entry_responses())
     rows = payloads.response_entries(responses, "run_id", "team_id")
     key = ("run_id", "item_pos")
-    return out.write_table("response_entries", rows.select(*key, *rows.drop(*key).columns))
+    rows = rows.select(*key, *rows.drop(*key).columns)
+    return _load(Output(spark, out_dir), "response_entries", rows, "rejected_entry_responses", responses)
 
 
 def ingest_task_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load task snapshots into a flat table, a row per task asked for, and quarantine malformed ones."""
-    snapshots, out = Inputs(spark, data_dir).task_snapshots(), Output(spark, out_dir)
-    out.write_table("rejected_task_snapshots", payloads.rejected(snapshots))
+    snapshots = payloads.parsed_once(Inputs(spark, data_dir).task_snapshots())
     docs = tasks.task_hierarchy(payloads.snapshot_task_docs(snapshots, "run_id"))
-    return out.write_table("snapshot_tasks", docs.select(*docs.drop("err").columns, "err"))
+    docs = docs.select(*docs.drop("err").columns, "err")
+    return _load(Output(spark, out_dir), "snapshot_tasks", docs, "rejected_task_snapshots", snapshots)
 
 
 def ingest_team_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load roster responses into a member table that keeps their order; quarantine bad and teamless ones."""
-    responses, out = Inputs(spark, data_dir).team_responses(), Output(spark, out_dir)
     reason = F.coalesce("reason", F.when(F.array_size("items") == 0, "no_team"))
-    out.write_table("rejected_team_responses", payloads.rejected(responses.withColumn("reason", reason)))
+    responses = payloads.parsed_once(Inputs(spark, data_dir).team_responses().withColumn("reason", reason))
     origin = ("response_id", "account_id")
-    rosters = payloads.response_rosters(responses, *origin)
-    return out.write_table("response_members", members.flatten_members(rosters, *origin))
+    listings = members.flatten_members(payloads.response_rosters(responses, *origin), *origin)
+    return _load(Output(spark, out_dir), "response_members", listings, "rejected_team_responses", responses)
 
 
 def failed_fetch_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Read responses that were saved as JSON files into the shapes of the stored tables.
+"""Read saved JSON files into the shapes of the stored tables.
 
-A file holds one document, or with `lines=True` one per line, which lets Spark split large files. Order
-carries meaning (the first team, the last name seen), so documents are ranked by file path and place in
-the file. An unusable document raises; it never passes for an empty one.
+Two layouts are known: responses as the service gave them, and the snapshots that runs write, which have one table
+row per line. A file holds one document, or one per line, which lets Spark split large files; `lines` says which,
+and by default the first line decides. Order carries meaning (the first team, the last name seen), so documents are
+ranked by file path and place in the file. An unusable document raises; it never passes for an empty one.
 """
 
 from __future__ import annotations
@@ -11,16 +12,38 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hourloom.filesystem import exists
+from hourloom.functions.columns import with_computed
 from hourloom.operators.ordered import number_rows
+from hourloom.operators.tasks import number_documents
 from hourloom.scratch import materialize
 from hourloom.sources import payloads
 from hourloom.sources.schemas import TABLES
 
 _ORIGIN = ["file", "block", "line"]
+# The columns that every row of a snapshot has, and no response.
+_ROW_MARKS = {
+    "rosters": ["account_id", "fetched_at"],
+    "time_entries": ["entry_pos", "team_id", "fetched_at"],
+    "task_docs": ["task_key", "fetched_at"],
+}
 
 
-def _good_documents(spark: SparkSession, path: str, lines: bool, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _has_a_document_per_line(spark: SparkSession, path: str) -> bool:
+    is_whole = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))).isNotNull()
+    first = spark.read.text(path).where(F.trim("value") != "").select(is_whole).first()
+    # Without any line, only a snapshot that was finished without rows is in order.
+    return first[0] if first else exists(spark, f"{path}/_SUCCESS")
+
+
+def _documents(
+    spark: SparkSession, path: str, lines: bool | None, table: str, check: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The responses that pass `check`, and the snapshot rows of `table`, each with its origin and `snapshot`."""
+    if lines is None:
+        lines = _has_a_document_per_line(spark, path)
     documents = spark.read.text(path, wholetext=not lines).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -29,33 +52,66 @@ def _good_documents(spark: SparkSession, path: str, lines: bool, check: Callable
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
     )
-    checked = materialize(check(documents.where(F.trim("body") != "") if lines else documents).drop("body"))
-    failure = payloads.rejected(checked).first()
-    if failure:
+    schema = StructType(list(TABLES[table])).add("flaw", "string")
+    row = F.from_json("body", schema, {"columnNameOfCorruptRecord": "flaw", "maxStringLen": str(2**31 - 1)})
+    parsed = with_computed(check(documents.where(F.trim("body") != "") if lines else documents), "row", row)
+    is_row = F.isnull("row.flaw") & ~F.col("reason").eqNullSafe("malformed")
+    for name in _ROW_MARKS[table]:
+        is_row &= F.col("row")[name].isNotNull()
+    told_apart = {"row": F.when(is_row, F.col("row")), "items": F.when(~is_row, F.col("items"))}
+    checked = materialize(parsed.withColumns(told_apart).drop("body"))
+
+    responses = checked.where(F.isnull("row")).drop("row")
+    if failure := payloads.rejected(responses).first():
         raise ValueError(f"{failure['file']} holds an unusable document: {failure['reason']}")
     # Spark gives no row at all for a file of zero bytes.
-    if not lines and checked.count() < len(documents.inputFiles()):
-        raise ValueError(f"{path} includes an empty file")
-    return checked
+    if not lines and checked.count() < max(len(documents.inputFiles()), 1):
+        raise ValueError(f"{path} is empty or includes an empty file")
+    # A response is a snapshot of its own, while the rows of all files in a folder make one together.
+    folder = F.struct(F.regexp_replace("file", "[^/]*$", "").alias("file"), *[F.lit(0).alias(n) for n in _ORIGIN[1:]])
+    rows = checked.where(F.col("row").isNotNull()).select(*_ORIGIN, folder.alias("snapshot"), "row.*").drop("flaw")
+    return responses.withColumn("snapshot", F.struct(*_ORIGIN)), rows
 
 
-def scan_teams(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+def scan_teams(spark: SparkSession, path: str, lines: bool | None = None) -> DataFrame:
     """Team listings as `rosters`. They name no account, so `account_id` is the document's rank."""
-    checked = _good_documents(spark, path, lines, payloads.check_team_responses)
-    rosters = payloads.response_rosters(checked, *_ORIGIN, "fetched_at")
+    responses, rows = _documents(spark, path, lines, "rosters", payloads.check_team_responses)
+    rosters = payloads.response_rosters(responses, *_ORIGIN, "fetched_at")
+    rosters = rosters.unionByName(rows.select(*rosters.columns))
     return number_rows(rosters, _ORIGIN, "account_id").select(*TABLES["rosters"].names)
 
 
-def scan_time_entries(spark: SparkSession, path: str, team_id: str, lines: bool = False) -> DataFrame:
-    """One team's entry responses as `time_entries`."""
-    checked = _good_documents(spark, path, lines, payloads.check_entry_responses)
-    entries = payloads.response_raw_entries(checked, *_ORIGIN, "fetched_at").drop("item")
-    numbered = number_rows(entries, [*_ORIGIN, "item_pos"], "entry_pos")
-    return numbered.withColumn("team_id", F.lit(team_id)).select(*TABLES["time_entries"].names)
+def scan_time_entries(spark: SparkSession, path: str, team_id: str, lines: bool | None = None) -> DataFrame:
+    """Saved entries as `time_entries`. A response names no team, so its entries are taken to be of `team_id`."""
+    responses, rows = _documents(spark, path, lines, "time_entries", payloads.check_entry_responses)
+    listed = payloads.response_raw_entries(responses, *_ORIGIN, "snapshot", "fetched_at").drop("item")
+    entries = listed.withColumn("team_id", F.lit(team_id)).unionByName(rows.withColumnRenamed("entry_pos", "item_pos"))
+    return number_rows(entries, ["snapshot", "item_pos", *_ORIGIN], "entry_pos").select(*TABLES["time_entries"].names)
+
+
+def check_task_maps(documents: DataFrame) -> DataFrame:
+    """`payloads.check_task_snapshots`, but an object with values other than documents has an unknown layout."""
+    is_foreign = F.exists("items", lambda item: ~F.schema_of_variant(item["value"]).rlike("^(OBJECT|VOID)"))
+    reason = F.coalesce("reason", F.when(is_foreign, "unknown_layout"))
+    return payloads.check_task_snapshots(documents).withColumn("reason", reason)
+
+
+def scan_tasks(spark: SparkSession, path: str, lines: bool | None = None, by_precedence: bool = False) -> DataFrame:
+    """Saved task documents as `task_docs`, numbered in file order.
+
+    `by_precedence` numbers them so that reports use the right one where a task comes twice: that of the last
+    snapshot, and within a snapshot that of the smallest key.
+    """
 
+    def check(documents: DataFrame) -> DataFrame:
+        return check_task_maps(documents).withColumn("keys", F.json_object_keys("body"))
 
-def scan_tasks(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
-    """Maps from task id to document as `task_docs`; a later snapshot's documents are the current ones."""
-    checked = _good_documents(spark, path, lines, payloads.check_task_snapshots)
-    docs = payloads.snapshot_task_docs(checked, *_ORIGIN, "fetched_at")
-    return number_rows(docs, [*_ORIGIN, "task_key"], "doc_pos").select(*TABLES["task_docs"].names)
+    responses, rows = _documents(spark, path, lines, "task_docs", check)
+    docs = payloads.snapshot_task_docs(responses, *_ORIGIN, "snapshot", "fetched_at").unionByName(rows.drop("doc_pos"))
+    if by_precedence:
+        numbered = number_documents(docs, ["snapshot"], *_ORIGIN)
+    else:
+        keys = responses.select(*_ORIGIN, F.posexplode("keys").alias("key_pos", "task_key"))
+        places = keys.groupBy(*_ORIGIN, "task_key").agg(F.max("key_pos").alias("key_pos"))
+        numbered = number_rows(docs.join(places, [*_ORIGIN, "task_key"], "left"), [*_ORIGIN, "key_pos"], "doc_pos")
+    return numbered.select(*TABLES["task_docs"].names)

@@ -1,22 +1,26 @@
 """Fetch rosters, entries and task documents from the time-tracking service.
 
-The requests are rows of a DataFrame, and executors send them. Answers are written to the shared folder
-before anything reads them, so the service is asked once however often a result is used, and a lost
-executor only repeats the requests it had not finished.
+The requests are rows of a DataFrame, and executors send them in waves of small tasks. Each wave's answers are
+saved in a journal before the next begins. So a lost executor repeats at most one small task per connection,
+and a fetch that is started again with the same journal asks only for what is unanswered.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
+from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourloom.functions.json_values import with_json_object
+from hourloom.filesystem import exists
 from hourloom.functions.numbers import DAY_MS, parse_integer
-from hourloom.operators.joins import with_group_values
-from hourloom.scratch import materialize
+from hourloom.operators.joins import latest_per_key, with_group_values
+from hourloom.scratch import materialize, scratch_dir
 from hourloom.sources import payloads
 from hourloom.sources.transport import NOT_FOUND, OK, TOO_LARGE, Service
 
@@ -36,29 +40,72 @@ def _path_part(column: str) -> Column:
     return F.replace(F.url_encode(column), F.lit("+"), F.lit("%20"))
 
 
-def _send(calls: DataFrame, service: Service, array_name: str | None = None) -> DataFrame:
-    """Replace each row's `path` by the `http_status` and `body` of its answer, and `fetched_at`."""
-    schema = StructType(list(calls.schema)).add("http_status", "integer").add("body", "string")
-    spread = calls.repartition(service.connections, "path").sortWithinPartitions("path")
-    answers = spread.mapInArrow(partial(service.answer_batches, array_name=array_name), schema)
-    return materialize(answers.drop("path").withColumn("fetched_at", F.current_timestamp()))
+def _is_usable() -> Column:
+    return F.col("is_final") & F.col("http_status").eqNullSafe(OK)
 
 
-def _raise_on_failure(checked: DataFrame, what: str) -> None:
-    failure = payloads.rejected(checked).drop("body").first()
-    if failure:
-        raise ServiceError(f"could not fetch {what}: {failure.asDict()}")
+@dataclass(frozen=True)
+class _Journal:
+    """The answers to one set of calls, which must be listings of `array_name` if that is given."""
 
+    service: Service
+    folder: str
+    array_name: str | None = None
 
-def fetch_roster(spark: SparkSession, service: Service, account_id: int = 0) -> DataFrame:
-    """The teams that the access key's account sees, as one row of `rosters`."""
-    call = spark.range(account_id, account_id + 1).toDF("account_id").withColumn("path", F.lit(TEAMS_PATH))
-    checked = payloads.check_team_responses(_send(call, service, "teams"))
-    _raise_on_failure(checked, "the teams")
-    roster = payloads.response_rosters(checked, "account_id", "fetched_at")
-    if roster.where(F.get("teams", 0)["id"].isNotNull()).isEmpty():
+    def complete(self, calls: DataFrame, is_settled: Column) -> DataFrame:
+        """Each call (`path`, `can_split`) with its `http_status`, `body`, `is_final` and `fetched_at`.
+
+        Calls with a settled answer in the journal are not sent. A listing that stays unsettled raises.
+        """
+        spark = calls.sparkSession
+        schema = StructType(list(calls.schema)).add("http_status", "integer").add("body", "string")
+        schema = schema.add("is_final", "boolean").add("fetched_at", "timestamp")
+        is_resumed = exists(spark, self.folder)
+        if is_resumed:
+            settled = _saved(spark, self.folder, schema).where(is_settled)
+            calls = calls.join(settled, "path", "left_anti").select(*calls.columns)
+        calls = materialize(calls)
+        n_waves = math.ceil(calls.count() / (self.service.connections * self.service.requests_per_task)) or 1
+        for wave in range(n_waves):
+            answers = self._send(calls.where(F.pmod(F.xxhash64("path"), F.lit(n_waves)) == wave), schema)
+            if self.array_name and (failure := answers.where(~is_settled).select("path", "http_status").first()):
+                raise ServiceError(f"no usable answer to {failure.path}; the last status was {failure.http_status}")
+        answers = _saved(spark, self.folder, schema)
+        if not is_resumed:
+            return answers
+        still_open = answers.where(~is_settled).join(answers.where(is_settled), "path", "left_anti")
+        return answers.where(is_settled).unionByName(latest_per_key(still_open, ["path"], "fetched_at"))
+
+    def _send(self, calls: DataFrame, schema: StructType) -> DataFrame:
+        spread = calls.repartition(self.service.connections, "path").sortWithinPartitions("path")
+        ask = partial(self.service.answer_batches, array_name=self.array_name)
+        answers = spread.mapInArrow(ask, schema[:-1]).withColumn("fetched_at", F.current_timestamp())
+        folder = f"{self.folder}/{uuid.uuid4().hex}"
+        answers.write.parquet(folder)
+        return _saved(calls.sparkSession, folder, schema)
+
+
+def _saved(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def own_account(spark: SparkSession) -> DataFrame:
+    """The account of the access key, as `account_id` 0, with the `path` of its teams."""
+    return spark.range(1).toDF("account_id").withColumn("path", F.lit(TEAMS_PATH))
+
+
+def team_responses(accounts: DataFrame, service: Service, journal: str | None = None) -> DataFrame:
+    """The answer at each account's `path`. A failure raises ServiceError; it never passes for an empty roster."""
+    answers = _Journal(service, journal or scratch_dir(accounts.sparkSession, "journal"), "teams")
+    return answers.complete(accounts.select("account_id", "path", F.lit(False).alias("can_split")), _is_usable())
+
+
+def rosters_of(responses: DataFrame) -> DataFrame:
+    """`team_responses` as `rosters`. Raises unless some account has a team."""
+    rosters = payloads.response_rosters(payloads.check_team_responses(responses), "account_id", "fetched_at")
+    if rosters.where(F.get("teams", 0)["id"].isNotNull()).isEmpty() and not responses.isEmpty():
         raise ServiceError("the account has no team")
-    return roster
+    return rosters
 
 
 def _slice_ranges(requests: DataFrame, width_ms: Column) -> DataFrame:
@@ -82,55 +129,85 @@ def _narrow(requests: DataFrame) -> DataFrame:
     """Smaller requests that cover the same: one per person, or for a single person, shorter ranges."""
     span = F.col("to_ms") - F.col("from_ms") + 1
     is_single = F.array_size("user_ids") == 1
-    stuck = requests.where(is_single & (span == 1)).first()
-    if stuck:
-        raise ServiceError(f"one person's entries of one millisecond are too large to fetch: {stuck.asDict()}")
     sliced = _slice_ranges(requests, F.when(is_single, F.ceil(span / _SPLIT_INTO)).otherwise(span))
     return sliced.withColumn("user_ids", F.explode("user_ids")).withColumn("user_ids", F.array("user_ids"))
 
 
-def extract_time_entries(
-    users: DataFrame, from_ms: int, to_ms: int, service: Service, batch_users: int = 50, slice_ms: int = 31 * DAY_MS
+def entry_responses(
+    users: DataFrame,
+    from_ms: int,
+    to_ms: int,
+    service: Service,
+    journal: str | None = None,
+    batch_users: int = 50,
+    slice_ms: int = 31 * DAY_MS,
 ) -> DataFrame:
-    """The raw entries that `users` booked in their teams, starting from `from_ms` through `to_ms`.
+    """Answers, each for a `team_id`, `user_ids` and a range, that together cover `users` and the range once.
 
-    The columns are those of `payloads.response_raw_entries`, after `team_id` and `fetched_at`. A request
-    whose answer is too large is split and sent again across the cluster, so a shared login never has to
-    fit one response. Any other failure raises ServiceError; it never passes for an empty period.
+    A request whose answer is too large is split and sent again across the cluster, so a shared login never has
+    to fit one response; one that cannot be split is read whole. Any other failure raises ServiceError; it never
+    passes for an empty period.
     """
+    journal = journal or scratch_dir(users.sparkSession, "journal")
     requests = plan_entry_requests(users, from_ms, to_ms, batch_users, slice_ms)
     # Asking for a millisecond more on both sides is right whether or not the service includes its bounds.
     assignees = F.array_join(F.col("user_ids").cast("array<string>"), ",")
     path = F.format_string(ENTRIES_PATH, _path_part("team_id"), F.col("from_ms") - 1, F.col("to_ms") + 1, assignees)
-    is_too_large = F.col("http_status").eqNullSafe(TOO_LARGE)
+    can_split = (F.array_size("user_ids") > 1) | (F.col("from_ms") < F.col("to_ms"))
+    is_settled = _is_usable() | (F.col("can_split") & F.col("http_status").eqNullSafe(TOO_LARGE))
     answered = []
-    while True:
-        responses = _send(requests.withColumn("path", path), service, "data")
-        answered.append(responses.where(~is_too_large))
-        oversized = responses.where(is_too_large).select(*requests.columns)
+    for depth in count():
+        calls = requests.withColumns({"path": path, "can_split": can_split})
+        responses = _Journal(service, f"{journal}/{depth}", "data").complete(calls, is_settled)
+        answered.append(responses.where(_is_usable()))
+        oversized = responses.where(~_is_usable()).select(*requests.columns)
         if oversized.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, answered)
         requests = _narrow(oversized)
 
-    checked = payloads.check_entry_responses(reduce(DataFrame.unionByName, answered))
-    _raise_on_failure(checked, "entries")
-    entries = payloads.response_raw_entries(checked, "team_id", "fetched_at", "from_ms", "to_ms")
+
+def entries_of(responses: DataFrame, *keep: str) -> DataFrame:
+    """`payloads.response_raw_entries` of `entry_responses`, each once, with `team_id` and `fetched_at`."""
+    checked = payloads.check_entry_responses(responses)
+    # The sender took these bodies for good ones. Should Spark disagree, their entries must not just vanish.
+    refusal = F.raise_error(F.format_string("cannot decode the answer to %s", "path"))
+    checked = checked.withColumn("reason", F.when(F.col("reason").isNotNull(), refusal.cast("string")))
+    entries = payloads.response_raw_entries(checked, *keep, "team_id", "fetched_at", "from_ms", "to_ms")
     return entries.where(parse_integer("time_start").between(F.col("from_ms"), F.col("to_ms"))).drop("from_ms", "to_ms")
 
 
-def lookup_tasks(task_ids: DataFrame, service: Service) -> DataFrame:
-    """Ask once for each distinct `task_id`, which becomes `task_key` beside the columns of `task_docs`.
+def extract_time_entries(users: DataFrame, from_ms: int, to_ms: int, service: Service, **options: object) -> DataFrame:
+    """The raw entries that `users` booked in their teams in the range; `options` are those of `entry_responses`."""
+    return entries_of(entry_responses(users, from_ms, to_ms, service, **options))
+
 
-    `outcome` is `found`, `unknown` or `failed`. A failed lookup keeps its row and stops nothing.
+def task_responses(task_ids: DataFrame, service: Service, journal: str | None = None) -> DataFrame:
+    """Ask once for each distinct `task_id`, as `task_key`. A failed lookup keeps its row and stops nothing.
+
+    `member` is the text `"key":document` that stands for the answer in a task snapshot.
     """
     keys = task_ids.select(F.col("task_id").alias("task_key")).dropna().distinct()
-    answers = _send(keys.withColumn("path", F.format_string(TASK_PATH, _path_part("task_key"))), service)
-    docs = payloads.decode_task_documents(
-        with_json_object(answers, "document", "body"), "task_key", "fetched_at", "http_status"
-    )
+    calls = keys.withColumns({"path": F.format_string(TASK_PATH, _path_part("task_key")), "can_split": F.lit(False)})
+    answers = _Journal(service, journal or scratch_dir(keys.sparkSession, "journal")).complete(calls, F.col("is_final"))
+    # A refusal may come with any text, of which only a JSON object's `err` is of use.
+    failure = F.to_json(F.struct(F.get_json_object("body", "$.err").alias("err"), "http_status"))
+    quoted_key = F.btrim(F.to_json(F.array("task_key")), F.lit("[]"))
+    document = F.when(_is_usable(), F.col("body")).otherwise(failure)
+    return answers.withColumn("member", F.concat(quoted_key, F.lit(":"), document))
+
+
+def documents_of(responses: DataFrame) -> DataFrame:
+    """`task_responses` in the columns of `task_docs`, with `http_status` and `outcome`: found, unknown or failed."""
+    snapshots = responses.withColumn("body", F.concat(F.lit("{"), "member", F.lit("}")))
+    docs = payloads.snapshot_task_docs(payloads.check_task_snapshots(snapshots), "fetched_at", "http_status")
     outcome = (
         F.when(F.col("http_status") == NOT_FOUND, "unknown")
-        .when((F.col("http_status") == OK) & F.col("task_id").isNotNull(), "found")
+        .when(F.col("task_id").isNotNull(), "found")
         .otherwise("failed")
     )
-    return docs.withColumn("outcome", outcome).drop("http_status")
+    return docs.withColumn("outcome", outcome)
+
+
+def lookup_tasks(task_ids: DataFrame, service: Service, journal: str | None = None) -> DataFrame:
+    """The `documents_of` the `task_responses`."""
+    return documents_of(task_responses(task_ids, service, journal))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourloom.filesystem import exists, rename
 from hourloom.sources.schemas import TABLES
 
 
@@ -24,6 +26,25 @@ class Tables:
         """The whole table."""
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether the table exists."""
+        return exists(self.spark, self.path(name))
+
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Store a new table, which appears whole or not at all. Raw data is never replaced."""
+        draft = f"{self.data_dir}/.{name}-{uuid.uuid4().hex}"
+        rows.select(*TABLES[name].names).write.parquet(draft)
+        rename(self.spark, draft, self.path(name))
+
+    def add_missing(self, name: str, rows: DataFrame) -> None:
+        """Append the rows whose id, the table's first column, is new. Repeating this completes a stopped append."""
+        columns = TABLES[name].names
+        if self.has(name):
+            rows = rows.join(self.read(name).join(rows, columns[0], "left_semi"), columns[0], "left_anti")
+        # This way of committing leaves no finished files behind that a later append would adopt a second time.
+        writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        writer.parquet(self.path(name), mode="append")
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream: the files it has now, then each new one."""
         # By default Spark ignores a file that turns up with a modification time over a week old.

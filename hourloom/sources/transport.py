@@ -20,6 +20,7 @@ OK = 200
 NOT_FOUND = 404
 TOO_LARGE = 413
 _TRY_LATER = (408, 429)
+_BUFFER_CHARS = 4 * 2**20
 
 
 class Response(NamedTuple):
@@ -32,8 +33,12 @@ class Response(NamedTuple):
 class Transport(Protocol):
     """Anything picklable that answers a GET for a path, with its query string, below the service's root."""
 
-    def get(self, path: str) -> Response:
-        """Answer one request. Failures are returned, not raised."""
+    def get(self, path: str, max_bytes: int | None = None) -> Response:
+        """Answer one request. Failures are returned, not raised.
+
+        `max_bytes` is only given if the caller can ask for less at a time. A longer body may then be
+        answered as TOO_LARGE.
+        """
 
 
 @dataclass(frozen=True)
@@ -41,34 +46,34 @@ class HttpsTransport:
     """The live service, over verified TLS.
 
     The access key is read on the executor from the environment variable `key_variable`, so it is in no
-    plan, log or output, and it is not passed on to a redirect's target. A body above `max_bytes` is
-    answered as TOO_LARGE, which makes the caller ask for less at a time.
+    plan, log or output, and it is not passed on to a redirect's target.
     """
 
     base_url: str
     key_variable: str = "HOURLOOM_ACCESS_KEY"
     user_agent: str = "hourloom"
     timeout_seconds: float = 60
-    max_bytes: int = 16 * 2**20
 
     def __post_init__(self) -> None:
         if not self.base_url.startswith("https://"):
             raise ValueError("the access key is only sent over https")
 
-    def get(self, path: str) -> Response:
+    def get(self, path: str, max_bytes: int | None = None) -> Response:
         """Answer one request."""
         request = urllib.request.Request(f"{self.base_url.rstrip('/')}/{path}", headers={"User-Agent": self.user_agent})
         request.add_unredirected_header("Authorization", self._access_key())
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as answer:
-                status, content = answer.status, answer.read(self.max_bytes + 1)
-        except urllib.error.HTTPError as refusal:
-            status, content = refusal.code, refusal.read(self.max_bytes)
+            try:
+                answer = urllib.request.urlopen(request, timeout=self.timeout_seconds)
+            except urllib.error.HTTPError as refusal:
+                answer, max_bytes = refusal, None
+            with answer:
+                content = answer.read() if max_bytes is None else answer.read(max_bytes + 1)
         except (OSError, HTTPException):
             return Response(None)
-        if len(content) > self.max_bytes:
+        if max_bytes is not None and len(content) > max_bytes:
             return Response(TOO_LARGE)
-        return Response(status, content.decode("utf-8", errors="replace"))
+        return Response(answer.status, content.decode("utf-8", errors="replace"))
 
     def _access_key(self) -> str:
         key = os.environ.get(self.key_variable, "").strip()
@@ -80,73 +85,69 @@ class HttpsTransport:
 
 @dataclass(frozen=True)
 class Service:
-    """A transport and how hard to press it: at most `connections` at once, and `attempts` per request."""
+    """A transport and how hard to press it.
+
+    At most `connections` tasks run at once, each with about `requests_per_task`, and a request gets
+    `attempts`. One that can be split is sent again in parts if its answer passes `split_bytes`.
+    """
 
     transport: Transport
     connections: int = 8
     # The waits add up to just over a minute, which outlasts a per-minute rate limit.
     attempts: int = 7
     first_wait_seconds: float = 1.0
-    piece_chars: int = 4 * 2**20
+    requests_per_task: int = 1000
+    split_bytes: int = 16 * 2**20
 
-    def get(self, path: str, array_name: str | None = None) -> Response:
-        """Ask until the answer is final, waiting twice as long each time.
+    def get(self, path: str, array_name: str | None = None, max_bytes: int | None = None) -> tuple[Response, bool]:
+        """Ask until the answer is final, waiting twice as long each time; return the last one and whether it is.
 
         Status 200 is only final with a JSON object as body, which must have the array `array_name`, if given.
         """
-        response = self.transport.get(path)
-        for retry in range(self.attempts - 1):
+        for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
+            response = self.transport.get(path, max_bytes)
             if _is_final(response, array_name):
-                break
-            time.sleep(self.first_wait_seconds * 2**retry)
-            response = self.transport.get(path)
-        return response
+                return response, True
+        return response, False
 
     def answer_batches(self, batches: Iterator[pa.RecordBatch], array_name: str | None) -> Iterator[pa.RecordBatch]:
-        """Add `http_status` and `body` to Arrow batches with a `path`, holding few bodies at a time.
-
-        A listing longer than `piece_chars` becomes several rows, which Spark can then decode side by side.
-        """
+        """Add `http_status`, `body` and `is_final` to batches of `path` and `can_split`, holding few bodies at once."""
         for batch in batches:
-            pending: list[tuple[int, int | None, str | None]] = []
+            pending: list[tuple[int, int | None, str | None, bool]] = []
             size = 0
-            for row, path in enumerate(batch["path"].to_pylist()):
-                response = self.get(path, array_name)
-                for body in self._pieces(response, array_name):
-                    pending.append((row, response.status, body))
-                    size += len(body or "")
-                    if size >= self.piece_chars:
-                        yield _answered(batch, pending)
-                        pending, size = [], 0
+            for row, (path, can_split) in enumerate(zip(batch["path"].to_pylist(), batch["can_split"].to_pylist())):
+                response, is_final = self.get(path, array_name, self.split_bytes if can_split else None)
+                pending.append((row, *response, is_final))
+                size += len(response.body or "")
+                if size >= _BUFFER_CHARS:
+                    yield _answered(batch, pending)
+                    pending, size = [], 0
             if pending:
                 yield _answered(batch, pending)
 
-    def _pieces(self, response: Response, array_name: str | None) -> Iterator[str | None]:
-        is_long = array_name and response.status == OK and len(response.body or "") > self.piece_chars
-        items = json.loads(response.body)[array_name] if is_long and _is_final(response, array_name) else []
-        if not items:
-            yield response.body
-            return
-        step = max(1, len(items) * self.piece_chars // len(response.body))
-        for first in range(0, len(items), step):
-            yield json.dumps({array_name: items[first : first + step]})
-
 
-def _answered(batch: pa.RecordBatch, answers: list[tuple[int, int | None, str | None]]) -> pa.RecordBatch:
-    rows, statuses, bodies = zip(*answers)
-    with_status = batch.take(list(rows)).append_column("http_status", pa.array(statuses, pa.int32()))
-    return with_status.append_column("body", pa.array(bodies, pa.string()))
+def _answered(batch: pa.RecordBatch, answers: list[tuple[int, int | None, str | None, bool]]) -> pa.RecordBatch:
+    rows, statuses, bodies, finals = zip(*answers)
+    return (
+        batch.take(list(rows))
+        .append_column("http_status", pa.array(statuses, pa.int32()))
+        .append_column("body", pa.array(bodies, pa.string()))
+        .append_column("is_final", pa.array(finals))
+    )
 
 
 def _is_final(response: Response, array_name: str | None) -> bool:
     if response.status != OK:
         return response.status is not None and response.status < 500 and response.status not in _TRY_LATER
     try:
-        document = json.loads(response.body or "")
+        # Python would take NaN and Infinity, which are not JSON; `int` refuses them.
+        document = json.loads(response.body or "", parse_constant=int)
     except ValueError:
         return False
     return isinstance(document, dict) and (array_name is None or isinstance(document.get(array_name), list))
 
 
-# This is the only Python that runs on executors. Sending it with the task spares installing the package there.
+# Sending this module with the task spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

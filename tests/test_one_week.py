@@ -100,10 +100,10 @@ def test_the_last_task_name_wins(spark, week_dir):
 
 def test_timesheet_file(written):
     assert read_csv(folder_of(written, "timesheets", "Ana")) == [
-        ["project", "2021-09-06", "2021-09-07", "2021-09-08", "2021-09-09", "2021-09-10", "total"],
-        ["Alpha", "3.5", "", "1.0", "", "0.25", "4.75"],
-        [SUPPORT, "", "", "", "", "0.25", "0.25"],
-        ["Total", "3.5", "0.0", "1.0", "0.0", "0.5", "5.0"],
+        ["project", "is_total", "2021-09-06", "2021-09-07", "2021-09-08", "2021-09-09", "2021-09-10", "total"],
+        ["Alpha", "false", "3.5", "", "1.0", "", "0.25", "4.75"],
+        [SUPPORT, "false", "", "", "", "", "0.25", "0.25"],
+        ["Total", "true", "3.5", "0.0", "1.0", "0.0", "0.5", "5.0"],
     ]
 
 
@@ -140,7 +140,31 @@ def test_snapshots_and_quarantine(spark, written):
     tasks = spark.read.json(str(written / "snapshots" / "tasks"))
     assert rows_of(tasks, "task_id") == [(f"t{n}",) for n in (1, 2, 3, 4)]
     quarantine = spark.read.parquet(str(written / "quarantine"))
-    assert rows_of(quarantine, "time_id", "reason") == [("e11", "bad_duration"), ("e14", "bad_start")]
+    assert rows_of(quarantine, "time_id", "reason") == [("e11", "bad_duration")]
+
+
+def test_an_undated_entry_is_quarantined_once_and_not_with_every_period(spark, week_dir):
+    assert ("e14", "bad_start") in rows_of(loading.entry_quarantine(spark, week_dir), "time_id", "reason")
+
+
+def test_reports_from_restored_snapshots_are_the_same(spark, week_dir, written, tmp_path):
+    saved = {"teams": Path(week_dir).with_name("teams.json"), "entries": written / "snapshots" / "time_entries"}
+    options = [f"--{name}={path}" for name, path in {**saved, "tasks": written / "snapshots" / "tasks"}.items()]
+    assert main(["import", "--data", str(tmp_path), *options]) == 0
+    files = sorted(tmp_path.rglob("*"))
+    assert main(["import", "--data", str(tmp_path), *options]) == 0
+    assert sorted(tmp_path.rglob("*")) == files
+    assert main(["import", "--data", week_dir, *options]) == 1
+    original, restored = (reports.timesheet_report(spark, folder, period=WEEK) for folder in (week_dir, str(tmp_path)))
+    assert rows_of(restored) == rows_of(original)
+
+
+def test_snapshots_that_are_mixed_up_are_refused(written, tmp_path, capsys):
+    entries, tasks = (written / "snapshots" / name for name in ("time_entries", "tasks"))
+    for same, complaint in [(entries, "unknown_layout"), (tasks, "no_data")]:
+        assert main(["import", "--data", str(tmp_path), f"--entries={same}", f"--tasks={same}"]) == 1
+        assert complaint in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_rerun_replaces_only_its_own_period_and_choice(spark, week_dir, written):
@@ -155,8 +179,11 @@ def test_a_rerun_replaces_only_its_own_period_and_choice(spark, week_dir, writte
     assert sorted(written.rglob("*")) == before
 
 
-def test_a_period_longer_than_a_week_has_dates_as_headings(spark, week_dir):
-    sheets = reports.timesheet_report(spark, week_dir, period=Period.parse("2021-09-01", "2021-09-30"))
+def test_headings_are_chosen_by_the_caller_for_a_period_of_any_length(spark, week_dir):
+    years = Period.parse("2019-01-01", "2021-09-30")
+    with pytest.raises(ValueError, match="headings by date"):
+        reports.timesheet_report(spark, week_dir, period=years)
+    sheets = reports.timesheet_report(spark, week_dir, period=years, headings="date")
     assert rows_of(sheets.where("is_total"), "2021-09-05", "total") == [(0.0, 0.0), (0.0, 5.0), (1.0, 3.0)]
 
 
@@ -172,14 +199,15 @@ def test_accounts_without_the_chosen_member_are_listed(spark, week_dir, tmp_path
     assert rows_of(spark.read.parquet(str(listed))) == [(0, "T1")]
 
 
-def test_sheet_with_a_column_per_instant(spark, week_dir, tmp_path):
-    reports.instant_sheet_export(spark, week_dir, str(tmp_path), WEEK)
-    (path,) = folder_of(tmp_path / "instant_timesheets" / str(WEEK), "instant_sheets", "João/QA").glob("*.txt")
+def test_one_members_sheet_with_a_column_per_instant(week_dir, tmp_path):
+    selection = "--start 2021-09-06 --end 2021-09-10 --member 2 --grain instant".split()
+    assert main(["report", "--data", week_dir, "--out", str(tmp_path), *selection]) == 0
+    folder = folder_of(tmp_path / "periods" / f"{WEEK}_member-2", "instant_sheets", "João/QA")
     midnights = [f"2021-09-{day:02d} 00:00:00-03:00" for day in range(6, 11)]
-    assert list(csv.reader(path.read_text().splitlines())) == [
-        ["project", *midnights, "2021-09-10 23:59:59-03:00", "Total"],
-        ["Alpha", "1.0", "", "", "", "", "0.5", "1.5"],
-        ["Total", "1.0", "0.0", "0.0", "0.0", "0.0", "0.5", "1.5"],
+    assert read_csv(folder / "page=0") == [
+        ["project", "is_total", *midnights, "2021-09-10 23:59:59-03:00", "Total"],
+        ["Alpha", "false", "1.0", "", "", "", "", "0.5", "1.5"],
+        ["Total", "true", "1.0", "0.0", "0.0", "0.0", "0.0", "0.5", "1.5"],
     ]
 
 

@@ -5,10 +5,15 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from hourloom.functions import json_values
 from hourloom.functions.numbers import parse_integer
 from hourloom.operators.entries import filter_period, with_task
 from hourloom.operators.members import flatten_members
+from hourloom.operators.tasks import current_tasks
+from hourloom.scratch import materialize
 from hourloom.sources import payloads, saved_files
 from tests.builders import entry, frame, rows_of
 
@@ -23,6 +28,13 @@ def responses(spark, *bodies):
     return spark.createDataFrame(rows, "n INT, http_status INT, body STRING")
 
 
+@pytest.fixture(params=["whole", "in parts"])
+def either_parser(request, monkeypatch):
+    """Bodies must read the same whether or not they count as long."""
+    if request.param == "in parts":
+        monkeypatch.setattr(json_values, "VARIANT_BYTES", 30)
+
+
 def test_integers(spark):
     cases = {"0": 0, "-0": 0, "007": 7, "-9999999999999": -9999999999999}
     cases |= dict.fromkeys(["", "-", "+1", " 1", "1 ", "1\n", "1.0", "1e3", "١", "10000000000000"])
@@ -57,7 +69,7 @@ def test_any_id_and_name_survive_json(spark, tasks):
     assert tasks_of(spark, texts) == [task[:2] for task in tasks]
 
 
-def test_a_wrong_shape_spoils_only_its_own_field(spark):
+def test_a_wrong_shape_spoils_only_its_own_field(spark, either_parser):
     items = [
         7,
         {"id": 1, "task": 0, "start": 5, "end": 5.0, "duration": "-5", "user": {"id": str(2**63 - 1), "username": []}},
@@ -78,14 +90,14 @@ def test_reasons_for_bad_responses(spark):
     assert [reason for _, reason in rows_of(checked, "n", "reason")] == list(cases.values())
 
 
-def test_the_last_value_of_a_repeated_snapshot_key_counts(spark):
+def test_the_last_value_of_a_repeated_snapshot_key_counts(spark, either_parser):
     body = '{"k": {"id": "old"}, "a.b[0]": null, "": 3, "k": {"id": "new", "list": {"name": "Alpha"}}}'
     docs = payloads.snapshot_task_docs(payloads.check_task_snapshots(responses(spark, body)))
     expected = [("", None, None), ("a.b[0]", None, None), ("k", "new", "Alpha")]
     assert rows_of(docs, "task_key", "task_id", "task_list.name") == expected
 
 
-def test_empty_teams_and_members_keep_their_positions(spark):
+def test_empty_teams_and_members_keep_their_positions(spark, either_parser):
     members = [None, {"user": {"id": "7", "username": "Bo"}}]
     teams = [None, {"id": "A", "members": "none"}, {"id": 5, "members": members}]
     rosters = payloads.response_rosters(payloads.check_team_responses(responses(spark, json.dumps({"teams": teams}))))
@@ -113,3 +125,36 @@ def test_saved_entries_are_numbered_by_file_line_and_position(cluster_like, tmp_
         (tmp_path / name).write_text("\n\n".join(json.dumps({"data": [{"id": i} for i in ids]}) for ids in lines))
     raw = saved_files.scan_time_entries(cluster_like, str(tmp_path), "T1", lines=True)
     assert rows_of(raw, "entry_pos", "time_id") == list(enumerate("abcdefg"))
+
+
+def test_saved_tasks_are_numbered_in_file_order_but_the_smallest_key_is_current(spark, tmp_path):
+    def answer(task_id, project):
+        return {"id": task_id, "list": {"name": project}}
+
+    (tmp_path / "1.json").write_text(json.dumps({"z": answer("t2", "old"), "a": answer("t1", "old")}, indent=1))
+    later = {"m": answer("t1", "merged"), "b": answer("t1", "own"), "x": answer("t1", "merged too")}
+    (tmp_path / "2.json").write_text(json.dumps(later, indent=1))
+    assert rows_of(saved_files.scan_tasks(spark, str(tmp_path)), "doc_pos", "task_key") == list(enumerate("zambx"))
+    current = current_tasks(saved_files.scan_tasks(spark, str(tmp_path), by_precedence=True))
+    assert rows_of(current, "task_id", "list_name") == [("t1", "own"), ("t2", "old")]
+
+
+def made_body(spark, opening, filler, times, closing):
+    body = F.concat(F.lit(opening), F.repeat(F.lit(filler), (F.col("id") + times).cast("int")), F.lit(closing))
+    return materialize(spark.range(1).select(F.lit(200).alias("http_status"), body.alias("body")))
+
+
+def test_bodies_beyond_the_limits_of_a_variant_are_decoded(spark):
+    long_text = made_body(spark, '{"data": [{"description": "', "x", 21_000_000, '"}]}')
+    many = made_body(spark, '{"data": [', json.dumps({"description": "x" * 100_000}) + ",", 1400, "{}]}")
+    for body, expected in [(long_text, (1, 21_000_000)), (many, (1401, 140_000_000))]:
+        entries = payloads.response_entries(payloads.check_entry_responses(body))
+        assert rows_of(entries.agg(F.count("*"), F.sum(F.length("description")))) == [expected]
+
+
+def test_a_long_body_is_malformed_only_if_it_is(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "VARIANT_BYTES", 5)
+    broken = ['{"data": [{}, {}', '{"data": [{}]} x', '{"data": [{}]},{}', '{"data": [{"a": x}, {}]}', "[1, 2, 3]"]
+    assert set(rows_of(payloads.check_entry_responses(responses(spark, *broken)), "reason")) == {("malformed",)}
+    with pytest.raises(PySparkException, match="well-formed JSON document"):
+        payloads.check_entry_responses(responses(spark, '{"data": "no array"}')).collect()

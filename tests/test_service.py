@@ -6,6 +6,7 @@ import sys
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
+from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import parse_qs, unquote, urlsplit
 
@@ -14,8 +15,8 @@ from pyspark import TaskContext, cloudpickle
 
 from hourloom import Period, Tables, cli
 from hourloom.plans.loading.acquire import fetch_tables
-from hourloom.plans.reports.jobs import project_share_report
-from hourloom.sources.service import ServiceError, extract_time_entries, fetch_roster, lookup_tasks
+from hourloom.plans.reports.jobs import project_share_report, timesheet_report
+from hourloom.sources.service import ServiceError, extract_time_entries, lookup_tasks
 from hourloom.sources.transport import HttpsTransport, Response, Service
 from tests.builders import HOUR, at, rows_of, team
 
@@ -32,7 +33,7 @@ class FakeService:
     includes_bounds: bool = True
     most_entries: int = 10**6
 
-    def get(self, path):
+    def get(self, path, max_bytes=None):
         url = urlsplit(path)
         parts = [unquote(part) for part in url.path.split("/")]
         if parts == ["team"]:
@@ -51,7 +52,23 @@ class FakeService:
             and str(user) in query["assignee"].split(",")
             and int(query["start_date"]) + margin <= start <= int(query["end_date"]) - margin
         ]
-        return Response(413) if len(items) > self.most_entries else Response(200, json.dumps({"data": items}))
+        body = json.dumps({"data": items})
+        is_too_large = len(items) > self.most_entries or len(body) > (max_bytes or len(body))
+        return Response(413) if is_too_large else Response(200, body)
+
+
+@dataclass
+class Logged:
+    """Notes every request in a file, and gives no answer to those that contain `failing`."""
+
+    service: FakeService
+    log: Path
+    failing: str | None = None
+
+    def get(self, path, max_bytes=None):
+        with self.log.open("a") as log:
+            log.write(f"{path}\n")
+        return Response(None) if self.failing and self.failing in path else self.service.get(path, max_bytes)
 
 
 @dataclass
@@ -59,7 +76,7 @@ class Scripted:
     answers: list[Response]
     calls: int = 0
 
-    def get(self, path):
+    def get(self, path, max_bytes=None):
         self.calls += 1
         return self.answers[min(self.calls, len(self.answers)) - 1]
 
@@ -77,17 +94,31 @@ def test_every_entry_comes_once_however_requests_are_cut(spark, quirks):
     assert rows_of(raw, "assignee.id", "time_start") == expected
 
 
-def test_a_long_answer_that_cannot_be_narrowed_arrives_whole_in_pieces(spark):
-    service = Service(FakeService([(1, 100)] * 500 + [(2, 101)]), piece_chars=1000)
+def test_a_long_answer_that_cannot_be_narrowed_arrives_whole(spark):
+    service = Service(FakeService([(1, 100)] * 500 + [(2, 101)]), split_bytes=1000)
     raw = extract_time_entries(users(spark, 1, 2), 100, 102, service, slice_ms=1)
     assert sorted(int(time_id) for (time_id,) in rows_of(raw, "time_id")) == list(range(501))
+    assert rows_of(raw.where("assignee.id = 1"), "item_pos") == [(n,) for n in range(500)]
+
+
+def test_a_restart_asks_only_for_what_is_unanswered(spark, tmp_path):
+    def extract(log, failing=None):
+        transport = Logged(FakeService([(1, start) for start in range(100, 200)]), tmp_path / log, failing)
+        service = Service(transport, connections=2, attempts=1, requests_per_task=2)
+        return extract_time_entries(users(spark, 1), 100, 199, service, journal=str(tmp_path / "journal"), slice_ms=10)
+
+    with pytest.raises(ServiceError, match="start_date=149"):
+        extract("first", failing="start_date=149")
+    assert rows_of(extract("second"), "time_start") == [(str(start),) for start in range(100, 200)]
+    first, second = ((tmp_path / log).read_text().split() for log in ("first", "second"))
+    assert len(first + second) == 11 and ["start_date=149" in path for path in set(first) & set(second)] == [True]
 
 
 def test_a_task_that_dies_halfway_doubles_nothing(spark):
     class DiesOnce(FakeService):
         calls = 0
 
-        def get(self, path):
+        def get(self, path, max_bytes=None):
             self.calls += 1
             if self.calls == 3 and TaskContext.get().attemptNumber() == 0:
                 raise ConnectionError("ended by the test")
@@ -107,26 +138,26 @@ def test_a_lasting_failure_is_raised(spark, answer):
 def test_passing_failures_are_retried_and_refusals_are_not():
     good = Response(200, '{"data": []}')
     flaky = Scripted([Response(None), Response(429), Response(200, '{"data": ['), Response(200, "{}"), good])
-    assert Service(flaky, attempts=9, first_wait_seconds=0).get("path", "data") == good
+    assert Service(flaky, attempts=9, first_wait_seconds=0).get("path", "data") == (good, True)
     refusing = Scripted([Response(401), good])
-    assert Service(refusing, first_wait_seconds=0).get("path", "data").status == 401
+    assert Service(refusing, first_wait_seconds=0).get("path", "data") == (Response(401), True)
     assert (flaky.calls, refusing.calls) == (5, 1)
 
 
 def test_failed_lookups_keep_their_rows(spark):
     ids = spark.createDataFrame([(i,) for i in ["a/b c+", "a/b c+", "gone", "locked", "lost", None]], "task_id STRING")
     docs = lookup_tasks(ids, Service(FakeService(), first_wait_seconds=0))
-    assert rows_of(docs, "task_key", "outcome", "task_id", "err") == [
-        ("a/b c+", "found", "a/b c+", None),
-        ("gone", "unknown", None, None),
-        ("locked", "failed", None, "no"),
-        ("lost", "failed", None, None),
+    assert rows_of(docs, "task_key", "outcome", "task_id", "err", "http_status") == [
+        ("a/b c+", "found", "a/b c+", None, 200),
+        ("gone", "unknown", None, None, 404),
+        ("locked", "failed", None, "no", 403),
+        ("lost", "failed", None, None, None),
     ]
 
 
-def test_an_account_without_a_team_is_an_error(spark):
+def test_an_account_without_a_team_is_an_error(spark, tmp_path):
     with pytest.raises(ServiceError, match="no team"):
-        fetch_roster(spark, Service(FakeService()))
+        fetch_tables(Service(FakeService()), Tables(spark, str(tmp_path)), Period.parse("2019-01-07", "2019-01-13"))
 
 
 def test_from_the_service_to_a_report(spark, tmp_path):
@@ -135,11 +166,31 @@ def test_from_the_service_to_a_report(spark, tmp_path):
     starts = [(1, monday), (2, monday), (2, at("2019-01-13 23:00")), (2, period.last_ms + 1)]
     service = Service(FakeService(starts, [team(TEAM, (1, "1"), (2, "2")), team("other", (3, "3"))]))
     assert rows_of(fetch_tables(service, Tables(spark, str(tmp_path)), period, member_no=2)) == [("found", 1)]
-    with pytest.raises(FileExistsError):
-        fetch_tables(service, Tables(spark, str(tmp_path)), period)
     assert rows_of(project_share_report(spark, str(tmp_path), period)) == [("2", "Alpha", 2.0, 1.0)]
 
 
+def test_week_after_week_into_one_folder(spark, tmp_path):
+    tables, teams = Tables(spark, str(tmp_path)), [team(TEAM, (1, "1"))]
+    first, second = Period.parse("2019-01-07", "2019-01-13"), Period.parse("2019-01-14", "2019-01-20")
+    starts = [(1, at(f"2019-01-{day} 09:00")) for day in (10, 11, 12, 15)]
+    # Before the first week is fetched again, one of its entries is deleted.
+    for period, booked in [(first, starts), (second, starts), (first, starts[1:])]:
+        fetch_tables(Service(FakeService(booked, teams), connections=1), tables, period)
+    assert [tables.read(f"{kind}_payloads").count() for kind in ("team", "entry", "task")] == [3, 3, 3]
+    for period, total in [(first, 2.0), (second, 1.0)]:
+        sheets = timesheet_report(spark, str(tmp_path), period=period, refreshed=True)
+        assert rows_of(sheets, "project", "total") == [("Alpha", total), ("Total", total)]
+
+
+def test_the_weekly_command_fetches_and_reports(spark, tmp_path, monkeypatch):
+    service = FakeService([(1, at("2019-01-07 09:00"))], [team(TEAM, (1, "1"))])
+    monkeypatch.setattr(cli, "_service", lambda _: Service(service, connections=1))
+    folders = ["--data", str(tmp_path / "tables"), "--out", str(tmp_path)]
+    assert cli.main(["weekly", *folders, *"--url https://service.example --start 2019-1-7 --end 2019-1-7".split()]) == 0
+    (sheet,) = tmp_path.glob("periods/*/timesheets/*/*.csv")
+    assert sheet.read_text().split()[1:] == ["Alpha,false,1.0,1.0", "Total,true,1.0,1.0"]
+
+
 def test_the_fetch_command_passes_its_options_on(spark, monkeypatch):
     fetch = Mock()
     monkeypatch.setattr(cli, "fetch_tables", fetch)
@@ -164,14 +215,16 @@ def https(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     monkeypatch.setenv(HttpsTransport.key_variable, MADE_UP_KEY)
-    return HttpsTransport("https://service.example/v2/", max_bytes=10), sent, outcomes
+    return HttpsTransport("https://service.example/v2/"), sent, outcomes
 
 
 def test_https_outcomes(https):
     transport, sent, outcomes = https
-    refusal = urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slow down"))
-    outcomes += [b"{}", b"x" * 11, refusal, TimeoutError()]
-    assert [transport.get("team") for _ in range(4)] == [(200, "{}"), (413, None), (429, "slow down"), (None, None)]
+    refusal = urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"please slow down"))
+    outcomes += [b"{}", b"x" * 11, refusal, TimeoutError(), b"x" * 2**25]
+    answers = [transport.get("team", max_bytes=10) for _ in range(4)]
+    assert answers == [(200, "{}"), (413, None), (429, "please slow down"), (None, None)]
+    assert len(transport.get("team").body) == 2**25
     assert sent[0].full_url == "https://service.example/v2/team"
 
 
