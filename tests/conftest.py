@@ -35,6 +35,8 @@ def cluster_like(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
