@@ -54,7 +54,7 @@ class ChatTemplate:
 
 def _turns(conversations: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
-    turns = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", role, whole_text().alias("text"))
+    turns = conversations.select("conv_id", "turn", role, whole_text().alias("text")).dropna(subset=["conv_id"])
     return turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
 
 

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourloom.functions.columns import ColumnOrName, as_column
+from hourloom.functions.columns import ColumnOrName, as_column, with_value
 
 # Contents of character classes: ASCII white space, and all of ASCII but digits and letters.
 SPACES = r"\x20\x09-\x0D"
@@ -66,6 +66,5 @@ def cut_spans(text: Column, spans: Column, separators: str) -> Column:
         gaps = _gaps(spans, F.size(parts))
         return F.flatten(F.transform(gaps, lambda gap: F.slice(parts, gap["start"] + 1, gap["end"] - gap["start"])))
 
-    # Passing the parts as a lambda's argument splits the text once, and not once per gap.
     parts = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
-    return F.when(F.size(spans) > 0, F.array_join(F.transform(F.array(parts), remainder)[0], "")).otherwise(text)
+    return F.when(F.size(spans) > 0, F.array_join(with_value(parts, remainder), "")).otherwise(text)
