@@ -130,7 +130,8 @@ def _send(k: int, n_buckets: int, reach: int, batches: Batches) -> Batches:
 
 
 def _forward(n_buckets: int, reach: int, batches: Batches) -> Batches:
-    return _to_parcels(_from_parcels(batches), n_buckets, reach)
+    edges = _from_parcels(batches)
+    return _to_parcels(edges._replace(repeats=edges.repeats[:, np.lexsort(edges.repeats[[2, 1]])]), n_buckets, reach)
 
 
 def _keep_repeated(batches: Batches) -> Batches:
@@ -160,7 +161,9 @@ def repeated_edges(walks: DataFrame, k: int, bucket_bytes: int = BUCKET_BYTES, f
     size = walks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(math.ceil(size / bucket_bytes), walks.sparkSession.sparkContext.defaultParallelism)
     reach = math.ceil(n_buckets / fan_out)
-    parcels = map_batches(walks.select("doc", "text"), partial(_send, k, n_buckets, reach), _PARCELS)
+    # Parcels depend on the order of their input, and a task that is run again must fill the same ones.
+    ordered = walks.select("doc", "text").sortWithinPartitions("doc")
+    parcels = map_batches(ordered, partial(_send, k, n_buckets, reach), _PARCELS)
     while reach > 1:
         reach = math.ceil(reach / fan_out)
         delivered = parcels.repartitionById(n_buckets, "bucket")

@@ -1,7 +1,7 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al., 2006).
 
-Each partition is one online stream, tokenised and packed where it is read: nothing is shuffled, so no source or
-group of copies can be hot, and a lost task is simply run again.
+Each partition is one online stream in id order, tokenised and packed where it is read. Nothing is shuffled, so no
+source or group of copies can be hot, and a lost task that is run again packs the same sequences.
 """
 
 from __future__ import annotations
@@ -167,7 +167,7 @@ def pack_documents(
         while some := list(islice(windows, 1 + BATCH_BYTES // (capacity * ID_TYPE.itemsize))):
             yield _sequences(some, capacity, pad_id)
 
-    sequences = map_batches(texts_of(docs), pack, _SEQUENCES)
+    sequences = map_batches(texts_of(docs).sortWithinPartitions("doc_id", "text"), pack, _SEQUENCES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
