@@ -20,6 +20,8 @@ from hourloom.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
 
+_TURN = ["conv_id", "turn", "digest"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -59,24 +61,23 @@ def _turns(conversations: DataFrame) -> DataFrame:
 
 
 def prefix_hashes(conversations: DataFrame) -> DataFrame:
-    """For each turn, the hash `prefix` of its conversation up to it, and whether it `is_last`.
+    """For each distinct turn, its `position`, the hash `prefix` of the turns up to it, and whether it `is_last`.
 
     The hash is two running sums of 64-bit hashes of position and content. Sums can be carried from one slice of a
     conversation to the next, so even a conversation with a large share of all turns is not sorted in one task.
     """
-    turns = materialize(_turns(conversations).select("conv_id", "turn", "digest").distinct())
+    turns = materialize(_turns(conversations).select(*_TURN).distinct())
     placed = scan(turns, ["conv_id"], ["turn", "digest"], position=count_before(), n_turns=group_sum(F.lit(1)))
     terms = {lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(28,0)") for lane in ("low", "high")}
-    summands = materialize(placed.withColumns(terms).drop("turn", "digest"))
+    summands = materialize(placed.withColumns(terms))
     rolled = scan(summands, ["conv_id"], ["position"], **{f"{lane}_before": sum_before(lane) for lane in terms})
     prefix = F.concat_ws(":", "position", *[F.col(f"{lane}_before") + F.col(lane) for lane in terms])
     is_last = F.col("position") == F.col("n_turns") - 1
-    return rolled.select("conv_id", prefix.alias("prefix"), is_last.alias("is_last"))
+    return rolled.select(*_TURN, "position", prefix.alias("prefix"), is_last.alias("is_last"))
 
 
-def maximal_conversations(conversations: DataFrame) -> DataFrame:
-    """The `conv_id` of each conversation that no longer one begins with; of equal ones, the smallest."""
-    prefixes = materialize(prefix_hashes(conversations))
+def maximal_conversations(prefixes: DataFrame) -> DataFrame:
+    """From `prefix_hashes`, each `conv_id` that no longer conversation begins with; of equal ones, the smallest."""
     whole = prefixes.where("is_last").groupBy("prefix").agg(F.min("conv_id").alias("conv_id"))
     continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
     return whole.join(continued, "prefix", "left_anti").select("conv_id")
@@ -87,19 +88,23 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations of a log of `conv_id`, `turn`, `role` and `text`.
 
-    A row has `conv_id`, `part`, `n_turns`, the rendered `text` and its `loss_spans`, in characters. Part p has the
-    turns numbered from p * `turns_per_part` on, so an endless conversation is many rows and none of it is lost.
+    A row has `conv_id`, `part`, `n_turns`, the rendered `text` and its `loss_spans`, in characters. A part has up to
+    `turns_per_part` turns, so an endless conversation is many rows and none of it is lost.
 
     Conversations are compared by their roles and whole texts in turn order; the turn numbers themselves do not
     matter. Repeated rows count once. Different turns with one number all stay, in the order of their hashes, and
-    unnumbered ones lead part 0. A null text is empty and a null role is `unknown`. A turn without `conv_id` is in
+    unnumbered ones come first. A null text is empty and a null role is `unknown`. A turn without `conv_id` is in
     no conversation and is left out. No turns give no rows.
     """
-    maximal = materialize(maximal_conversations(conversations))
+    prefixes = materialize(prefix_hashes(conversations))
+    maximal = materialize(maximal_conversations(prefixes))
     kept = skew_join(_turns(conversations), broadcast_if_few(maximal, maximal.count()), ["conv_id"], "left_semi")
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
+    # Only the turns beyond a first part need to be told their position.
+    later = prefixes.where(F.col("position") >= turns_per_part).select(*_TURN, "position")
+    placed = skew_join(kept, broadcast_if_few(later, later.count()), _TURN, nulls_match=True)
+    part = F.coalesce(F.floor(F.col("position") / turns_per_part), F.lit(0)).alias("part")
     turn = F.struct("turn", "digest", *[template.defuse(F.col(name)).alias(name) for name in ("role", "text")])
-    gathered = kept.groupBy("conv_id", part).agg(F.sort_array(F.array_distinct(F.collect_set(turn))).alias("turns"))
+    gathered = placed.groupBy("conv_id", part).agg(F.sort_array(F.array_distinct(F.collect_set(turn))).alias("turns"))
     return gathered.select(
         "conv_id",
         "part",

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 
 from hourloom.llm import queries
-from hourloom.llm.chat import format_conversations, maximal_conversations
+from hourloom.llm.chat import format_conversations, maximal_conversations, prefix_hashes
 from tests.builders import rows_of
 from tests.llm.samples import LONG_TEXT, table
 
@@ -33,7 +33,7 @@ def test_maximal_conversations_equal_brute_force(cluster_like):
         for conv_id, turns in logged.items()
         if not any(more[: len(turns)] == turns and (more != turns or other < conv_id) for other, more in logged.items())
     ]
-    assert rows_of(maximal_conversations(log(cluster_like, turns_of(logged)))) == expected
+    assert rows_of(maximal_conversations(prefix_hashes(log(cluster_like, turns_of(logged))))) == expected
 
 
 def test_rendering_and_loss_spans(spark):
@@ -59,7 +59,8 @@ def test_odd_turns(spark):
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_it(spark):
-    parts = rows_of(format_conversations(log(spark, [(1, n, "user", str(n)) for n in range(10)]), turns_per_part=4))
+    rows = [(1, 10**n, "user", str(n)) for n in range(10)]
+    parts = rows_of(format_conversations(log(spark, rows), turns_per_part=4))
     assert [row[1:3] for row in parts] == [(0, 4), (1, 4), (2, 2)]
     assert "".join(row[3] for row in parts) == "".join(f"<|im_start|>user\n{n}<|im_end|>\n" for n in range(10))
 
