@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourloom.filesystem import locate
+from hourloom.filesystem import create_file, locate
 from hourloom.scratch import scratch_dir
 
 Batches = Iterator[pa.RecordBatch]
@@ -38,11 +38,10 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as files:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    file_system, path = locate(spark, f"{scratch_dir(spark, 'library')}.zip")
-    stream = file_system.create(path)
-    stream.write(archive.getvalue())
-    stream.close()
-    spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
+    path = f"{scratch_dir(spark, 'library')}.zip"
+    create_file(spark, path, archive.getvalue())
+    file_system, location = locate(spark, path)
+    spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
     _supplied.add(spark.sparkContext)
 
 
