@@ -31,6 +31,8 @@ CONFIDENT_WORDS = 64
 
 _HASH_BITS = 17
 _LONGEST_GRAM = 4
+# ASCII digits and punctuation say nothing about a language, so they read as blanks.
+_LETTER_OR_BLANK = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 _EPOCHS, _STEP_PASSAGES, _LEARNING_RATE = 2, 256, 0.1
 _PREDICTIONS = "doc_id bigint, lang_pred string, score double, runner_up string, ambiguous boolean"
 
@@ -56,14 +58,15 @@ class _Grams:
 
         self._spelt = Ragged.of_bytes(pc.binary_join_element_wise(" ", pc.utf8_lower(vocabulary), " ", ""))
         size = len(self._spelt.values)
-        data = np.pad(self._spelt.values, (0, _LONGEST_GRAM))
+        data = np.pad(_LETTER_OR_BLANK[self._spelt.values], (0, _LONGEST_GRAM))
         owners = np.pad(self._spelt.owners(), (0, _LONGEST_GRAM), constant_values=-1)
         self._slots, gram = [], np.zeros(size, np.uint32)
         for last in range(_LONGEST_GRAM):
             gram = (gram << 8) | data[last : last + size]
             slots = (gram * np.uint32(2654435761)) >> (32 - _HASH_BITS)
-            # Slot 0 takes what runs over the end of a word, and never gets a weight.
-            self._slots.append((slots * (owners[last : last + size] == owners[:size])).view(np.int32))
+            # Slot 0 takes what is all blank or runs over the end of a word, and never gets a weight.
+            counts = (gram != int.from_bytes(b" " * (last + 1))) & (owners[last : last + size] == owners[:size])
+            self._slots.append((slots * counts).view(np.int32))
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Texts by bits: what each classifier says."""
