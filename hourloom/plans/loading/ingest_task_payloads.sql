@@ -1 +1 @@
-SELECT * EXCLUDE (key_pos) FROM run_tasks
+SELECT * EXCLUDE (key_pos, doc_type) FROM run_tasks

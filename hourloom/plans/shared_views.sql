@@ -112,7 +112,8 @@ run_tasks AS (
     SELECT run_id, task_key,
         doc ->> '$.id' AS task_id, doc ->> '$.name' AS task_name, doc ->> '$.parent' AS parent_id,
         doc ->> '$.space.id' AS space_id, doc ->> '$.folder.id' AS folder_id,
-        doc ->> '$.list.id' AS list_id, doc ->> '$.list.name' AS list_name, doc ->> '$.err' AS err, key_pos
+        doc ->> '$.list.id' AS list_id, doc ->> '$.list.name' AS list_name, doc ->> '$.err' AS err,
+        key_pos, json_type(doc) AS doc_type
     FROM (
         SELECT run_id, answer.key AS task_key, answer.value AS doc, answer.id AS key_pos
         FROM (SELECT * FROM task_payloads WHERE json_type(TRY_CAST(body AS JSON)) = 'OBJECT') p,

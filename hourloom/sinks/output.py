@@ -97,9 +97,10 @@ class Output:
         if suffix != ".txt":
             change_suffix(self.spark, self.path(name), ".txt", suffix)
 
-    def read_texts(self, name: str, partitions: str) -> DataFrame:
-        """The whole `text` of each file of a report, with its partition columns, given as DDL."""
-        return self._load(name, "text", f"text STRING, {partitions}", wholetext="true")
+    def read_texts(self, name: str, *partitions: str) -> DataFrame:
+        """The whole `text` of each file of a report, with its partition columns as text."""
+        schema = ", ".join(f"{column} STRING" for column in ("text", *partitions))
+        return self._load(name, "text", schema, wholetext="true")
 
     def _load(self, name: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
         # Left alone, Spark lists each partition folder in a task of its own.
