@@ -67,15 +67,17 @@ def _sum_per_edge(colours: np.ndarray) -> np.ndarray:
 
 
 def _compress(table: np.ndarray) -> bytes:
-    """Differences between neighbours, byte plane by byte plane, which leaves little of ascending coordinates."""
-    steps = np.ascontiguousarray(np.diff(table, axis=1, prepend=np.uint64(0)))
+    """Byte plane by byte plane, which leaves little of the edges' shared top bits and of steps between coordinates."""
+    steps = table.copy()
+    steps[1:, 1:] -= table[1:, :-1]
     return zstandard.compress(steps.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes(), 1)
 
 
 def _expand(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(3, 8, -1)
     steps = np.stack([planes[:, plane] for plane in range(8)], axis=2).view(np.uint64)[:, :, 0]
-    return np.cumsum(steps, axis=1)
+    np.cumsum(steps[1:], axis=1, out=steps[1:])
+    return steps
 
 
 def _edges_of(batch: pa.RecordBatch, k: int) -> _Edges:
@@ -102,7 +104,7 @@ def _to_parcels(edges: _Edges, n_buckets: int, reach: int) -> Batches:
     """One parcel for each range of `reach` buckets, addressed to any bucket of that range."""
 
     def by_range(table: np.ndarray) -> dict[int, np.ndarray]:
-        ranges = ((table[0] >> 16) % n_buckets // reach).astype(np.min_scalar_type(n_buckets))
+        ranges = (((table[0] >> 32) * n_buckets >> 32) // reach).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(ranges, kind="stable")
         starts = np.flatnonzero(_opens_run(ranges[order]))
         return dict(zip(ranges[order[starts]].tolist(), np.split(order, starts[1:])))

@@ -17,7 +17,6 @@ from hourloom.llm.packing import pack_documents, pieces_of
 from hourloom.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from hourloom.llm.simhash import near_copies
 from hourloom.llm.substrings import remove_repeated_spans
-from hourloom.llm.text import SPACES, words
 from hourloom.llm.token_store import TokenStore
 from hourloom.llm.tokens import tokenizer_file
 from hourloom.llm.toxicity import score_toxicity, train_toxicity_model
@@ -60,7 +59,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"), window_words=13)
-    digest = F.sha2(F.array_join(words("text", SPACES), " "), 256)
+    digest = F.sha2(F.array_join("kept_words", " "), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 

@@ -19,7 +19,10 @@ from hourloom.scratch import materialize
 from hourloom.session import default_settings
 
 # Each step ends in a stored table, so its shuffle files can go as soon as it is done.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def _walks(docs: DataFrame) -> DataFrame:
@@ -73,7 +76,8 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 13, bucket_bytes:
     """Cut out each word in a window of `window_words` that also occurs in a document with a smaller id.
 
     Words lie between ASCII white space and are compared unchanged, always on the input. Every input row comes
-    back, with `doc_id`, `n_words`, the `removed` spans of words, their size `n_removed`, and the remaining `text`.
+    back, with `doc_id`, `n_words`, the `removed` spans of words, their size `n_removed`, and what remains as
+    `text` and as `kept_words`.
 
     Texts of any length count whole. A null text is empty, and one shorter than a window stays. Repeats inside a
     document, or between rows with one id, remove nothing; a row without an id neither loses words nor causes a
@@ -81,13 +85,14 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 13, bucket_bytes:
     """
     if window_words < 1:
         raise ValueError("a window must have at least one word")
-    with default_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(docs.sparkSession, _SPARING_DISK):
         walks = _walks(docs)
         marked = _with_spans(walks, _repeated_spans(walks, window_words, bucket_bytes), "left")
-    return marked.withColumn("removed", merge_spans(F.coalesce("spans", F.array()))).select(
+    cut = marked.withColumn("removed", merge_spans(F.coalesce("spans", F.array()))).select(
         "doc_id",
-        F.size(words("text", SPACES)).cast("long").alias("n_words"),
         "removed",
         covered_words("removed").alias("n_removed"),
         cut_spans(F.col("text"), F.col("removed"), SPACES).alias("text"),
     )
+    split = cut.withColumn("kept_words", words("text", SPACES))
+    return split.withColumn("n_words", F.size("kept_words") + F.col("n_removed"))
