@@ -8,6 +8,10 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# On a local disk Hadoop puts a checksum file beside each file, which doubles the cost of a small one and makes
+# an edited one unreadable. Other file systems ignore these writer options.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a path."""

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourloom.filesystem import locate
+from hourloom.filesystem import NO_CHECKSUM_FILES, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_dir(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**NO_CHECKSUM_FILES).parquet(path)
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
     return spark.read.schema(rows.schema).parquet(path)

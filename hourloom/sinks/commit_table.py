@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourloom.filesystem import create_file, exists, list_folder, read_file
+from hourloom.filesystem import NO_CHECKSUM_FILES, create_file, exists, list_folder, read_file
 from hourloom.functions.numbers import DAY_MS
 from hourloom.operators.joins import latest_per_key, skew_join
 
@@ -146,7 +146,8 @@ class CommitTable:
         for rows in [self._current(crowded), changes] if crowded else [changes]:
             name = f"{version:012d}-{uuid.uuid4().hex}"
             stamped = rows.withColumns({"_version": F.lit(version).cast("long"), "part": F.col("_part")})
-            stamped.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{name}")
+            writer = stamped.hint("rebalance", "part").write.options(**NO_CHECKSUM_FILES)
+            writer.partitionBy("part").parquet(f"{self.path}/{name}")
             for folder in list_folder(self.spark, f"{self.path}/{name}"):
                 if folder.startswith("part="):
                     folders.setdefault(int(folder.removeprefix("part=")), []).append(f"{name}/{folder}")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hourloom.filesystem import change_suffix, exists, list_folder, touch
+from hourloom.filesystem import NO_CHECKSUM_FILES, change_suffix, exists, list_folder, touch
 from hourloom.functions.columns import ColumnOrName
 from hourloom.scratch import scratch_dir
 from hourloom.session import default_settings
@@ -23,10 +23,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# On a local disk Hadoop puts a checksum file beside each file, which slows down a report per person and makes
-# an edited one unreadable. Other file systems ignore these options.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 # What Spark's writers leave in a folder: data files, partition folders and hidden bookkeeping.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 
@@ -84,7 +80,7 @@ class Output:
 
         Rows keep their order, provided that it begins with `partition_by`.
         """
-        self._save(name, "csv", rows, partition_by, **CSV_DIALECT, **_NO_CHECKSUM_FILES)
+        self._save(name, "csv", rows, partition_by, **CSV_DIALECT, **NO_CHECKSUM_FILES)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A CSV report whose text cells are never null, so that an empty one is empty text."""
@@ -92,7 +88,7 @@ class Output:
 
     def write_text(self, name: str, lines: DataFrame, partition_by: Sequence[str] = (), suffix: str = ".txt") -> None:
         """Replace a text report by the one column of `lines`."""
-        self._save(name, "text", lines, partition_by, **_NO_CHECKSUM_FILES)
+        self._save(name, "text", lines, partition_by, **NO_CHECKSUM_FILES)
         # Spark's text writer has no option for the suffix.
         if suffix != ".txt":
             change_suffix(self.spark, self.path(name), ".txt", suffix)
