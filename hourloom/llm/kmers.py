@@ -13,7 +13,7 @@ next just if all walks of either also take the other: the path does not branch t
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.tasks import Batches, map_batches, word_hashes
+from hourloom.scratch import materialize
 
 # Text per bucket, which bounds the memory of the task that sorts it.
 BUCKET_BYTES = 8 * 2**20
@@ -30,6 +31,7 @@ BUCKET_BYTES = 8 * 2**20
 FAN_OUT = 2048
 
 _PARCELS = "bucket int, firsts binary, colours binary, repeats binary"
+_OCCURRENCES = "edge bigint, doc bigint, position bigint, tail bigint, head bigint"
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -80,7 +82,7 @@ def _expand(data: bytes) -> np.ndarray:
     return steps
 
 
-def _edges_of(batch: pa.RecordBatch, k: int) -> _Edges:
+def _edges_of(batch: pa.RecordBatch, k: int, share: int, n_shares: int) -> _Edges:
     docs = batch["doc"].to_numpy().view(np.uint64)
     by_doc = np.argsort(docs)
     words = word_hashes(batch["text"].take(by_doc))
@@ -89,7 +91,7 @@ def _edges_of(batch: pa.RecordBatch, k: int) -> _Edges:
         edges *= _GOLDEN
         edges += words.values[skip : skip + len(edges)]
     owners = words.owners()
-    starts = np.flatnonzero(owners[: len(edges)] == owners[k - 1 :])
+    starts = np.flatnonzero((owners[: len(edges)] == owners[k - 1 :]) & (edges.astype(np.uint16) % n_shares == share))
     owners = owners[starts]
     occurrences = np.stack([edges[starts], docs[by_doc][owners], (starts - words.offsets[owners]).view(np.uint64)])
 
@@ -126,9 +128,9 @@ def _from_parcels(batches: Batches) -> _Edges:
     return _Edges(*[np.hstack(tables) for tables in parts.values()])
 
 
-def _send(k: int, n_buckets: int, reach: int, batches: Batches) -> Batches:
+def _send(k: int, share: int, n_shares: int, n_buckets: int, reach: int, batches: Batches) -> Batches:
     for batch in batches:
-        yield from _to_parcels(_edges_of(batch, k), n_buckets, reach)
+        yield from _to_parcels(_edges_of(batch, k, share, n_shares), n_buckets, reach)
 
 
 def _forward(n_buckets: int, reach: int, batches: Batches) -> Batches:
@@ -154,21 +156,32 @@ def _keep_repeated(batches: Batches) -> Batches:
     yield pa.record_batch([*others.view(np.int64), *[pa.nulls(others.shape[1], pa.int64())] * 2], names)
 
 
+def _deliver(parcels: DataFrame, n_buckets: int, reach: int, fan_out: int) -> DataFrame:
+    """Pass the parcels on until each is for a single bucket, and sort out the repeated edges there."""
+    delivered = parcels.repartitionById(n_buckets, "bucket")
+    if reach == 1:
+        return map_batches(delivered, _keep_repeated, _OCCURRENCES)
+    reach = math.ceil(reach / fan_out)
+    return _deliver(map_batches(delivered, partial(_forward, n_buckets, reach), _PARCELS), n_buckets, reach, fan_out)
+
+
 def repeated_edges(walks: DataFrame, k: int, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
-    """All occurrences (`edge` hash, `doc`, `position`) of the runs of `k` words that occur more than once.
+    """Store all occurrences (`edge` hash, `doc`, `position`) of the runs of `k` words that occur more than once.
 
     `walks` has a number `doc` for each distinct document, and its `text`. An edge's occurrence with the lowest
     coordinates is its source; that row alone has the colours `tail` and `head`.
+
+    Where parcels take several passes, the edges are worked off in as many shares, one after the other, so that
+    the shuffle files on disk at one time still hold each edge about once.
     """
     size = walks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(math.ceil(size / bucket_bytes), walks.sparkSession.sparkContext.defaultParallelism)
+    n_shares = math.ceil(math.log(max(size / bucket_bytes, fan_out), fan_out))
+    n_buckets = max(math.ceil(size / bucket_bytes / n_shares), walks.sparkSession.sparkContext.defaultParallelism)
     reach = math.ceil(n_buckets / fan_out)
     # Parcels depend on the order of their input, and a task that is run again must fill the same ones.
     ordered = walks.select("doc", "text").sortWithinPartitions("doc")
-    parcels = map_batches(ordered, partial(_send, k, n_buckets, reach), _PARCELS)
-    while reach > 1:
-        reach = math.ceil(reach / fan_out)
-        delivered = parcels.repartitionById(n_buckets, "bucket")
-        parcels = map_batches(delivered, partial(_forward, n_buckets, reach), _PARCELS)
-    schema = "edge bigint, doc bigint, position bigint, tail bigint, head bigint"
-    return map_batches(parcels.repartitionById(n_buckets, "bucket"), _keep_repeated, schema)
+    stored = []
+    for share in range(n_shares):
+        parcels = map_batches(ordered, partial(_send, k, share, n_shares, n_buckets, reach), _PARCELS)
+        stored.append(materialize(_deliver(parcels, n_buckets, reach, fan_out)))
+    return reduce(DataFrame.union, stored)

@@ -58,7 +58,7 @@ def _with_spans(walks: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
 def _repeated_spans(walks: DataFrame, k: int, bucket_bytes: int) -> DataFrame:
     """Each `span` of a `doc` whose very words a document with a smaller id has too."""
-    occurrences = materialize(repeated_edges(walks, k, bucket_bytes))
+    occurrences = repeated_edges(walks, k, bucket_bytes)
     paths = materialize(compact_paths(occurrences))
     visits = skew_join(occurrences, broadcast_if_few(paths, paths.count()), ["edge"], "inner")
     visited = span(F.col("position"), F.col("position") + F.col("n_edges") + k - 1)
