@@ -49,6 +49,14 @@ def select_members(rosters: DataFrame, member_no: int | None = None) -> DataFram
     return number_members(rosters).where(F.col("member_no") == member_no)
 
 
+def required_members(rosters: DataFrame, member_no: int | None) -> DataFrame:
+    """`select_members`, refusing a number that no first team has."""
+    members = select_members(rosters, member_no)
+    if member_no is not None and members.isEmpty():
+        raise ValueError(f"no first team has a member number {member_no}")
+    return members
+
+
 def accounts_lacking_member(rosters: DataFrame, member_no: int) -> DataFrame:
     """The accounts whose first team has no id, or no user with an id at that number."""
     user_id = F.get("members", member_no - 1)["user"]["id"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourloom.filesystem import exists, list_folder, touch
 from hourloom.operators.entries import named_tasks, reportable_entries
 from hourloom.operators.joins import skew_join
-from hourloom.operators.members import first_team, select_members
+from hourloom.operators.members import first_team, required_members
 from hourloom.operators.ordered import number_rows
 from hourloom.operators.tasks import number_documents
 from hourloom.period import Period
@@ -51,7 +51,9 @@ def _open_fetch(tables: Tables, selection: str) -> tuple[int, str]:
     begun = [name.split("-", 1) for name in list_folder(tables.spark, root)]
     number = max((int(number) for number, label in begun if label == selection), default=None)
     if number is None or exists(tables.spark, f"{root}/{number:06d}-{selection}/_FINISHED"):
-        number = 1 + max((int(number) for number, _ in begun), default=0)
+        # Finished journals may have been expired, so the stored ids count as well.
+        stored = tables.has("team_payloads") and tables.read("team_payloads").agg(F.max("response_id")).first()[0]
+        number = 1 + max([0, (stored or 0) // _IDS_PER_FETCH, *[int(number) for number, _ in begun]])
     return number, f"{root}/{number:06d}-{selection}"
 
 
@@ -83,11 +85,13 @@ def fetch_range(
     """
     fetch_no, journal = _open_fetch(tables, f"{from_ms}_{to_ms}_member-{member_no or 'all'}")
     teams = remote.team_responses(accounts or remote.own_account(tables.spark), service, f"{journal}/teams")
-    rosters = materialize(remote.rosters_of(teams))
-    members = select_members(rosters, member_no)
-    if member_no is not None and members.isEmpty():
+    try:
+        rosters = materialize(remote.rosters_of(teams))
+        members = required_members(rosters, member_no)
+    except (remote.ServiceError, ValueError):
+        # These rosters will never do, so the next attempt has to ask for them again.
         touch(tables.spark, f"{journal}/_FINISHED")
-        raise ValueError(f"no first team has a member number {member_no}")
+        raise
 
     runs = _with_ids(remote.entry_responses(members, from_ms, to_ms, service, f"{journal}/entries"), "run_id", fetch_no)
     position = F.shiftleft(F.col("run_id") % _IDS_PER_FETCH, 31) + F.col("item_pos")

@@ -11,7 +11,7 @@ from hourloom.functions.clock import local_date
 from hourloom.operators import reports
 from hourloom.operators.entries import filter_period, flatten_entries, rejection_reason
 from hourloom.operators.joins import latest_per_key
-from hourloom.operators.members import filter_assignees, select_members
+from hourloom.operators.members import filter_assignees, required_members
 from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.tasks import project_time, referenced_tasks, task_hierarchy
 from hourloom.operators.timesheet import instant_cells, period_timesheets
@@ -68,9 +68,7 @@ def run_period(
     own. A member number that no first team has is refused before anything is written. Only the period's
     entries are read, so one without a readable start is in no period's quarantine.
     """
-    members = select_members(rosters, member_no)
-    if member_no is not None and members.isEmpty():
-        raise ValueError(f"no first team has a member number {member_no}")
+    members = required_members(rosters, member_no)
     out = out.folder(f"{period}" if member_no is None else f"{period}_member-{member_no}")
 
     in_period = flatten_entries(filter_period(raw, period.start_ms, period.eod_ms))

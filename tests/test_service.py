@@ -16,6 +16,7 @@ from pyspark import TaskContext, cloudpickle
 from hourloom import Period, Tables, cli
 from hourloom.plans.loading.acquire import fetch_tables
 from hourloom.plans.reports.jobs import project_share_report, timesheet_report
+from hourloom.sources.schemas import TABLES
 from hourloom.sources.service import ServiceError, extract_time_entries, lookup_tasks
 from hourloom.sources.transport import HttpsTransport, Response, Service
 from tests.builders import HOUR, at, rows_of, team
@@ -155,9 +156,22 @@ def test_failed_lookups_keep_their_rows(spark):
     ]
 
 
-def test_an_account_without_a_team_is_an_error(spark, tmp_path):
+def test_an_account_without_a_team_is_an_error_until_it_has_one(spark, tmp_path):
+    destination = (Tables(spark, str(tmp_path)), Period.parse("2019-01-07", "2019-01-13"))
     with pytest.raises(ServiceError, match="no team"):
-        fetch_tables(Service(FakeService()), Tables(spark, str(tmp_path)), Period.parse("2019-01-07", "2019-01-13"))
+        fetch_tables(Service(FakeService()), *destination)
+    assert fetch_tables(Service(FakeService(teams=[team(TEAM, (1, "1"))])), *destination).collect() == []
+
+
+def test_a_fetch_stopped_after_its_appends_doubles_no_response(spark, tmp_path, monkeypatch):
+    transport = Logged(FakeService([(1, at("2019-01-07 09:00"))], [team(TEAM, (1, "1"))]), tmp_path / "log")
+    tables, period = Tables(spark, str(tmp_path)), Period.parse("2019-01-07", "2019-01-13")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Tables, "create", Mock(side_effect=InterruptedError))
+        fetch_tables(Service(transport, connections=1), tables, period)
+    fetch_tables(Service(transport, connections=1), tables, period)
+    assert [tables.read(name).count() for name in TABLES if name != "report_requests"] == [1] * 6
+    assert len(transport.log.read_text().split()) == 3
 
 
 def test_from_the_service_to_a_report(spark, tmp_path):
