@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
@@ -47,19 +48,15 @@ def rename(spark: SparkSession, path: str, target: str) -> None:
         raise FileExistsError(f"cannot move {path} to {target}")
 
 
-def change_suffix(spark: SparkSession, path: str, old: str, new: str) -> None:
-    """Rename the `part-` files below a folder of Spark's partition folders."""
-    file_system, root = locate(spark, path)
-    make_path, folders = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, [root]
-    while folders:
-        folder = folders.pop()
-        for status in file_system.listStatus(folder):
-            found = status.getPath()
-            name = found.getName()
-            if name.startswith("part-"):
-                file_system.rename(found, make_path(folder, name.removesuffix(old) + new))
-            elif "=" in name:
-                folders.append(found)
+def change_suffix(spark: SparkSession, path: str, depth: int, old: str, new: str) -> None:
+    """Rename the files that Spark wrote `depth` partition folders below a path."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    file_system, pattern = locate(spark, f"{literal}{'/*' * depth}/part-*{old}")
+    make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for status in file_system.globStatus(pattern):
+        found = status.getPath()
+        if not file_system.rename(found, make_path(found.toString().removesuffix(old) + new)):
+            raise OSError(f"cannot rename {found}")
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

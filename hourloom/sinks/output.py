@@ -91,12 +91,12 @@ class Output:
         self._save(name, "text", lines, partition_by, **NO_CHECKSUM_FILES)
         # Spark's text writer has no option for the suffix.
         if suffix != ".txt":
-            change_suffix(self.spark, self.path(name), ".txt", suffix)
+            change_suffix(self.spark, self.path(name), len(partition_by), ".txt", suffix)
 
-    def read_texts(self, name: str, *partitions: str) -> DataFrame:
-        """The whole `text` of each file of a report, with its partition columns as text."""
-        schema = ", ".join(f"{column} STRING" for column in ("text", *partitions))
-        return self._load(name, "text", schema, wholetext="true")
+    def read_texts(self, name: str) -> DataFrame:
+        """The whole `text` of each `file` of a report."""
+        files = self._load(name, "text", "text STRING", wholetext="true", recursiveFileLookup="true")
+        return files.withColumn("file", files["_metadata.file_path"])
 
     def _load(self, name: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
         # Left alone, Spark lists each partition folder in a task of its own.

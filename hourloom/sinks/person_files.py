@@ -103,7 +103,8 @@ def write_instant_sheets(out: Output, lines: DataFrame) -> None:
 
 def read_instant_sheets(out: Output) -> DataFrame:
     """The filled cells of all sheets by instant, without totals, under the user names of the people index."""
-    cells = parse_instant_sheets(out.read_texts("instant_sheets", "person", "page"), "person")
+    person = F.regexp_extract("file", "/person=([^/]+)/page=[0-9]+/[^/]+$", 1)
+    cells = parse_instant_sheets(out.read_texts("instant_sheets").withColumn("person", person), "person")
     named = skew_join(cells, out.read_csv("people", PEOPLE_SCHEMA), ["person"])
     return named.select("user_name", "project", "start_ms", "hours")
 
