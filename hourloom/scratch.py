@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +63,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, folder = locate(spark, path)
             file_system.delete(folder, True)
+
+
+def materialize_only(spark: SparkSession, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """`materialize` what `build` returns, and delete the tables that it staged on the way there."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build(*arguments))
