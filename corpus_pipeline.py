@@ -14,7 +14,7 @@ from hourloom.llm.exact_dedup import drop_exact_copies
 from hourloom.llm.language import keep_identified
 from hourloom.llm.queries import corpus_language_model, training_pieces
 from hourloom.llm.simhash import drop_near_copies
-from hourloom.scratch import materialize
+from hourloom.scratch import materialize_only
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_only(spark, stage, spark, docs, sf_dir)
     return docs

@@ -15,7 +15,7 @@ from hourloom.llm.corpus import broadcast_if_few, texts_of
 from hourloom.llm.kmers import BUCKET_BYTES, repeated_edges
 from hourloom.llm.text import SPACES, covered_words, cut_spans, merge_spans, span, words
 from hourloom.operators.joins import skew_join, with_group_values
-from hourloom.scratch import materialize
+from hourloom.scratch import materialize, materialize_only
 from hourloom.session import default_settings
 
 # Each step ends in a stored table, so its shuffle files can go as soon as it is done.
@@ -50,8 +50,7 @@ def compact_paths(occurrences: DataFrame) -> DataFrame:
 
 
 def _with_spans(walks: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Add each document's `spans`, of which it has at most one per word."""
-    spans = materialize(spans)
+    """Add each document's stored `spans`, of which it has at most one per word."""
     gathered = spans.groupBy("doc").agg(F.collect_set("span").alias("spans"))
     return skew_join(walks, broadcast_if_few(gathered, spans.count()), ["doc"], how)
 
@@ -62,7 +61,7 @@ def _repeated_spans(walks: DataFrame, k: int, bucket_bytes: int) -> DataFrame:
     paths = materialize(compact_paths(occurrences))
     visits = skew_join(occurrences, broadcast_if_few(paths, paths.count()), ["edge"], "inner")
     visited = span(F.col("position"), F.col("position") + F.col("n_edges") + k - 1)
-    located = _with_spans(walks, visits.select("doc", visited.alias("span")), "inner")
+    located = _with_spans(walks, materialize(visits.select("doc", visited.alias("span"))), "inner")
 
     split = located.select("doc", "doc_id", "spans", words("text", SPACES).alias("words"))
     passage = F.slice("words", F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))
@@ -87,7 +86,8 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 13, bucket_bytes:
         raise ValueError("a window must have at least one word")
     with default_settings(docs.sparkSession, _SPARING_DISK):
         walks = _walks(docs)
-        marked = _with_spans(walks, _repeated_spans(walks, window_words, bucket_bytes), "left")
+        repeated = materialize_only(docs.sparkSession, _repeated_spans, walks, window_words, bucket_bytes)
+    marked = _with_spans(walks, repeated, "left")
     cut = marked.withColumn("removed", merge_spans(F.coalesce("spans", F.array()))).select(
         "doc_id",
         "removed",

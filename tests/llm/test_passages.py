@@ -5,10 +5,12 @@ import re
 
 import pytest
 
+from hourloom.filesystem import list_folder
 from hourloom.llm import corpus
 from hourloom.llm.decontamination import contamination, cut_benchmark_spans, drop_contaminated
 from hourloom.llm.kmers import repeated_edges
 from hourloom.llm.substrings import compact_paths, remove_repeated_spans
+from hourloom.scratch import shared_dir
 from tests.builders import rows_of, session_settings
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, ascii_lower, benchmark, documents, in_order, prose, words_of
 
@@ -60,6 +62,15 @@ def test_the_rest_of_a_text_keeps_its_layout(spark):
     ]
 
 
+def test_only_the_spans_to_cut_stay_in_the_shared_folder(spark):
+    def staged():
+        return {name for name in list_folder(spark, shared_dir(spark)) if name.startswith("stage")}
+
+    before = staged()
+    assert remove_repeated_spans(documents(spark, tangled(0, 9)), 3).count() == 9
+    assert len(staged() - before) == 1 and before <= staged()
+
+
 def walks(spark, rows):
     return documents(spark, rows).select("doc_id", "text").withColumnRenamed("doc_id", "doc")
 
