@@ -24,7 +24,7 @@ from hourloom.scratch import scratch_dir
 Batches = Iterator[pa.RecordBatch]
 
 # A task's working arrays are a small multiple of one batch. A longer text is a batch of its own.
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()

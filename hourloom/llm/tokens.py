@@ -26,7 +26,7 @@ from hourloom.llm.tasks import Ragged, offsets_of
 # How ids leave the operators: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 64 * 2**20
+_MEMO_BYTES = 24 * 2**20
 _CHUNKS_PER_TEXT = 256
 _TEXTS_PER_CALL = 128
 _DIVIDER = " ~"
@@ -74,6 +74,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 def encode_texts(texts: pa.Array, tokenizer: Broadcast[str], end_id: int) -> Ragged:
     """The ids of each text, without added special tokens, followed by `end_id`."""
     ids = encoder_of(tokenizer.value).encode(texts)
+    pa.default_memory_pool().release_unused()
     ended = np.insert(ids.values.astype(ID_TYPE), ids.offsets[1:], end_id)
     return Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
 
