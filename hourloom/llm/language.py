@@ -14,13 +14,14 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.corpus import texts_of
 from hourloom.llm.tasks import Batches, Ragged, map_batches, split_words
 from hourloom.llm.text import whole_text
 from hourloom.operators.joins import top_per_key
+from hourloom.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -33,6 +34,7 @@ _HASH_BITS = 17
 _LONGEST_GRAM = 4
 # ASCII digits and punctuation say nothing about a language, so they read as blanks.
 _LETTER_OR_BLANK = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
+_OVERSAMPLING = 4
 _EPOCHS, _STEP_PASSAGES, _LEARNING_RATE = 2, 256, 0.1
 _PREDICTIONS = "doc_id bigint, lang_pred string, score double, runner_up string, ambiguous boolean"
 
@@ -140,20 +142,28 @@ class LanguageModel:
         }
 
 
-def train_language_model(docs: DataFrame, docs_per_language: int = 1000) -> LanguageModel:
+def _passages(text: Column, draw: Column) -> Column:
+    starts = [1 + F.pmod(draw, F.greatest(F.length(text) - length, F.lit(1))) for length in PASSAGE_CHARS]
+    return F.array(*[F.substring(text, start, F.lit(length)) for start, length in zip(starts, PASSAGE_CHARS)])
+
+
+def train_language_model(docs: DataFrame, sample_docs: int = 4000) -> LanguageModel:
     """Learn from the `text` and `lang` of a sample of the documents that have both a letter and a language.
 
-    The sample is chosen by hash. It holds at most `docs_per_language` documents of each language, and of each of
-    them one passage per length in PASSAGE_CHARS, from anywhere in the text.
+    The sample is chosen by hash. It holds at most `sample_docs` distinct texts, in equal shares per language, and
+    of each of them one passage per length in PASSAGE_CHARS, from anywhere in the text.
     """
-    labelled = docs.select("lang", whole_text().alias("text")).dropna().where(F.col("text").rlike(r"\p{L}"))
-    measured = labelled.select("*", F.xxhash64("text").alias("draw"), F.length("text").alias("size"))
-    passages = [
-        F.substring("text", 1 + F.pmod("draw", F.greatest(F.col("size") - length, F.lit(1))), F.lit(length))
-        for length in PASSAGE_CHARS
-    ]
-    drawn = measured.select("lang", "draw", F.array(*passages).alias("passages"))
-    chosen = top_per_key(drawn, ["lang"], ["draw"], docs_per_language, "rank")
+    labelled = docs.select("lang", whole_text().alias("text")).dropna(subset=["lang"])
+    sizes = materialize(labelled.groupBy("lang").count())
+    share = sample_docs // max(sizes.count(), 1)
+    if not share:
+        raise ValueError(f"there are more languages than the {sample_docs} documents to sample")
+    # Thinning first leaves each language a few times its share to sort, however large it is.
+    drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    thinned = drawn.where(F.col("draw") / 2.0**63 * F.col("count") < _OVERSAMPLING * share)
+    passages = _passages(F.col("text"), F.col("draw")).alias("passages")
+    distinct = thinned.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw", passages).distinct()
+    chosen = top_per_key(distinct, ["lang"], ["draw"], share, "rank")
     sample = chosen.select("lang", F.explode("passages").alias("passage")).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("passage", "ascending")])
     return LanguageModel.fit(sample["passage"].combine_chunks(), sample["lang"].to_pylist())

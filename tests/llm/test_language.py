@@ -16,7 +16,7 @@ TRAINING += [(None, prose(0, 80), "aa"), (300, prose(1, 80), None), (301, None,
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(labelled_documents(spark, TRAINING), docs_per_language=40)
+    return train_language_model(labelled_documents(spark, TRAINING), sample_docs=160)
 
 
 @pytest.mark.parametrize(("n_languages", "distance"), [(2, 1), (4, 4), (6, 16), (40, 12)])
@@ -47,6 +47,17 @@ def test_short_unseen_texts_and_the_whole_of_a_long_one(spark, model):
     assert found == [(n, LANGUAGES[n % 4]) for n, _ in rows]
 
 
+def test_case_digits_and_punctuation_do_not_mislead(spark, model):
+    rows = [(n, prose(n, 30, LANGUAGES[n]).upper().replace(" ", "!!!### 1234 ")) for n in range(4)]
+    found = identify_languages(documents(spark, rows), model).where("score > 0.9")
+    assert rows_of(found, "doc_id", "lang_pred") == list(enumerate(LANGUAGES))
+
+
+def test_more_languages_than_the_sample_holds_are_refused(spark):
+    with pytest.raises(ValueError, match="more languages"):
+        train_language_model(labelled_documents(spark, TRAINING), sample_docs=3)
+
+
 def test_an_even_mix_is_ambiguous(spark, model):
     rows = [(share, f"{prose(1, share, 'aa')} {prose(2, 400 - share, 'bb')}") for share in range(401)]
     unsure = identify_languages(documents(spark, rows), model).where("ambiguous").collect()
