@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from hourloom.llm import queries
@@ -45,6 +47,43 @@ def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stored_tokens,
+        queries.document_languages,
+        queries.repeated_passages,
+        queries.document_likelihoods,
+        queries.near_copy_groups,
+        queries.document_toxicity,
+        queries.packed_pieces,
+        queries.exact_copy_groups,
+        queries.benchmark_overlap,
+    ],
+)
+def test_a_corpus_without_a_single_word_keeps_its_rows(spark, tmp_path, query):
+    data = data_folder(spark, tmp_path, [(1, None, "aa"), (2, "", None), (None, " ", "aa")], [(None, None)])
+    spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, toxic int").write.parquet(f"{data}/labels.parquet")
+    assert rows_of(materialize(query(spark, data)), "doc_id") == [(None,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("query", [queries.stored_tokens, queries.repeated_passages, queries.packed_pieces])
+def test_tasks_that_die_after_their_work_change_no_result(spark, tmp_path, monkeypatch, query):
+    data = data_folder(spark, tmp_path, [(n, prose(n % 40, 300 + n), "aa") for n in range(60)], [])
+    expected, map_in_arrow = rows_of(query(spark, data)), DataFrame.mapInArrow
+
+    def dying_once(rows, function, schema):
+        def attempt(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("ended by the test")
+
+        return map_in_arrow(rows, attempt, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", dying_once)
+    assert rows_of(query(spark, data)) == expected
+
+
 @pytest.mark.parametrize("query", [queries.repeated_passages, queries.exact_copy_groups, queries.benchmark_overlap])
 def test_queries_match_their_sql(cluster_like, sample_dir, query):
     assert assert_matches_sql(query(cluster_like, sample_dir), queries.query_sql(query), sample_dir) > 0
