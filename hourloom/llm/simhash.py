@@ -22,6 +22,7 @@ from hourloom.llm.text import text_key
 from hourloom.operators.graph import connected_components
 from hourloom.operators.joins import skew_join
 from hourloom.scratch import materialize
+from hourloom.session import shuffle_partitions
 
 HASH_SEED = 42
 LARGEST_DISTANCE = 4
@@ -73,7 +74,9 @@ def ball_links(prints: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"ball hashing takes a distance from 0 to {LARGEST_DISTANCE}, not {max_distance}")
     masks = F.from_json(F.lit(str(_ball((max_distance + 1) // 2))), "array<bigint>")
-    balls = prints.select("fingerprint").distinct().withColumn("mask", F.explode(masks))
+    # Adaptive execution would size the tasks by the few fingerprints, not by the many variants that they become.
+    distinct = prints.select("fingerprint").distinct().repartition(shuffle_partitions(prints.sparkSession))
+    balls = distinct.withColumn("mask", F.explode(masks))
     variants = balls.select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "mask")
     origin = F.col("variant").bitwiseXOR(F.col("mask"))
     hub = F.min(F.when(F.bit_count("mask") <= max_distance // 2, origin)).over(Window.partitionBy("variant"))
