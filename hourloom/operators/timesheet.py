@@ -73,6 +73,23 @@ def instant_cells(booked: DataFrame, period: Period) -> DataFrame:
     return timesheet_cells(booked, ["user_name"], "start_ms", midnights)
 
 
+def _timesheet_lines(booked: DataFrame, sheet: Sequence[str], place: Column, width: int) -> DataFrame:
+    """A line per project and a total line, each with an array of `cells`: `width` of them, and their total."""
+    rows = booked.where(F.col("user_name").isNotNull()).withColumn("place", place)
+    cell = F.struct(F.coalesce("place", F.lit(width)), hours("duration_ms"))
+    lines = timesheet_margins(rows, sheet, "place").groupBy(*sheet, "project")
+    gathered = lines.agg(F.isnull("project").alias("is_total"), F.map_from_entries(F.collect_list(cell)).alias("cells"))
+    idle = F.when(F.col("is_total"), 0.0)
+    cells = F.transform(F.sequence(F.lit(0), F.lit(width)), lambda n: F.coalesce(F.col("cells")[n], idle))
+    return gathered.withColumn("cells", cells).fillna({"project": TOTAL_LABEL})
+
+
+def _spread(lines: DataFrame, headings: Sequence[str]) -> DataFrame:
+    # As text, thousands of columns reach Spark in one call.
+    columns = [f"cells[{n}] AS `{name}`" for n, name in enumerate([*headings, "total"])]
+    return lines.selectExpr(*lines.drop("cells").columns, *columns)
+
+
 def timesheet_pivot(booked: DataFrame, sheet: Sequence[str], place: Column, headings: Sequence[str]) -> DataFrame:
     """The wide form: a column of hours per heading, and `total`. `place` is the number of a row's heading, from 0.
 
@@ -80,20 +97,22 @@ def timesheet_pivot(booked: DataFrame, sheet: Sequence[str], place: Column, head
     happens to be called Total. Cells are summed in the long form and only then spread out, so an entry
     costs the same however many headings there are.
     """
-    rows = booked.where(F.col("user_name").isNotNull()).withColumn("place", place)
-    cell = F.struct(F.coalesce("place", F.lit(len(headings))), hours("duration_ms"))
-    lines = timesheet_margins(rows, sheet, "place").groupBy(*sheet, "project")
-    gathered = lines.agg(F.map_from_entries(F.collect_list(cell)).alias("cells"), F.isnull("project").alias("is_total"))
-    # As text, thousands of columns reach Spark in one call.
-    names = [*headings, "total"]
-    columns = [f"coalesce(cells[{n}], if(is_total, 0D, NULL)) AS `{name}`" for n, name in enumerate(names)]
-    return gathered.fillna({"project": TOTAL_LABEL}).selectExpr(*sheet, "project", "is_total", *columns)
+    return _spread(_timesheet_lines(booked, sheet, place, len(headings)), headings)
+
+
+def period_lines(booked: DataFrame, period: Period) -> DataFrame:
+    """`period_timesheets` with the `cells` still in one column, which is cheaper to store and sort."""
+    return _timesheet_lines(booked, ["user_name"], F.datediff("work_date", F.lit(period.start)), len(period.days))
+
+
+def spread_days(lines: DataFrame, period: Period) -> DataFrame:
+    """Replace the `cells` of `period_lines` by a column per ISO date, and `total`."""
+    return _spread(lines, [day.isoformat() for day in period.days])
 
 
 def period_timesheets(booked: DataFrame, period: Period) -> DataFrame:
     """Each person's wide timesheet by `work_date`, with the period's ISO dates as headings."""
-    place = F.datediff("work_date", F.lit(period.start))
-    return timesheet_pivot(booked, ["user_name"], place, [day.isoformat() for day in period.days])
+    return spread_days(period_lines(booked, period), period)
 
 
 def monthly_timesheets(booked: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from hourloom.operators.joins import latest_per_key
 from hourloom.operators.members import filter_assignees, required_members
 from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.tasks import project_time, referenced_tasks, task_hierarchy
-from hourloom.operators.timesheet import instant_cells, period_timesheets
+from hourloom.operators.timesheet import instant_cells, period_lines, spread_days
 from hourloom.period import Period
 from hourloom.scratch import materialize
 from hourloom.session import run_together
@@ -47,7 +47,7 @@ def save_snapshots(out: Output, raw: DataFrame, docs: DataFrame) -> None:
 
 def _write_sheets(out: Output, sheets: DataFrame, period: Period, layout: Layout) -> None:
     if layout.grain == "day":
-        person_files.write_timesheets(out, sheets)
+        person_files.write_timesheets(out, sheets, period)
     else:
         lines = instant_sheet_lines(sheets, period.zone, layout.page_columns)
         person_files.write_instant_sheets(out, materialize(lines))
@@ -80,7 +80,7 @@ def run_period(
     column = local_date("start_ms", period.zone).alias("work_date") if by_day else "start_ms"
     usable = fetched.where(F.isnull("reason"))
     booked = materialize(project_time(usable, task_hierarchy(named), "user_name", "task_name", column))
-    sheets = materialize((period_timesheets if by_day else instant_cells)(booked, period))
+    sheets = materialize((period_lines if by_day else instant_cells)(booked, period))
     run_together(
         out.spark,
         lambda: save_snapshots(out, fetched.select(*raw.columns), named),
@@ -90,4 +90,4 @@ def run_period(
         lambda: _write_sheets(out, sheets, period, layout),
         lambda: person_files.write_summaries(out, reports.summary_lines(booked)),
     )
-    return sheets
+    return spread_days(sheets, period) if by_day else sheets

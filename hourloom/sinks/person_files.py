@@ -18,7 +18,7 @@ from hourloom.functions.columns import ColumnOrName
 from hourloom.functions.text import TIMESHEET_KIND, person_folder, report_name, task_report_kind
 from hourloom.operators.joins import skew_join
 from hourloom.operators.sheet_text import parse_instant_sheets
-from hourloom.operators.timesheet import TOTAL_LABEL
+from hourloom.operators.timesheet import TOTAL_LABEL, spread_days
 from hourloom.period import Period
 from hourloom.session import shuffle_partitions
 from hourloom.sinks.output import Output, in_file_order
@@ -75,10 +75,10 @@ def read_task_reports(out: Output) -> DataFrame:
     )
 
 
-def write_timesheets(out: Output, sheets: DataFrame) -> None:
-    """Write each person's wide timesheet: projects in order, the total row last, empty cells blank."""
-    columns = [column for column in sheets.columns if column != "user_name"]
-    out.write_csv("timesheets", _per_person(sheets, ["is_total", "project"], columns), ["person"])
+def write_timesheets(out: Output, lines: DataFrame, period: Period) -> None:
+    """Write each person's `period_lines` wide: projects in order, the total row last, empty cells blank."""
+    ordered = _per_person(lines, ["is_total", "project"], ["project", "is_total", "cells"])
+    out.write_csv("timesheets", spread_days(ordered, period), ["person"])
 
 
 def write_instant_cells(out: Output, cells: DataFrame, zone: str) -> None:
