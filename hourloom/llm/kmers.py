@@ -2,8 +2,8 @@
 
 There is an edge for nearly every word and few of them repeat, so edges are not shuffled as rows. Each task packs
 them into compressed parcels by hash, about ten bytes an edge, and one task per bucket sorts out the repeated ones.
-An edge goes to its bucket only once per batch. Its other occurrences are summed up beside it and travel in even
-shares to all buckets, so a passage that is everywhere overloads none.
+An edge leaves each batch, and each task that passes parcels on, only once. Its other occurrences are summed up
+beside it and travel in even shares to all buckets, so a passage that is everywhere overloads none.
 
 A document is a walk through the graph. The colour of a node, as seen from an edge, is a sum of hashes of the
 coordinates at which that edge's walks pass it. So the `head` colour of one edge equals the `tail` colour of the
@@ -39,7 +39,7 @@ _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 class _Edges(NamedTuple):
     """Three tables, each an array of three uint64 rows."""
 
-    firsts: np.ndarray  # edge, doc, position: an edge's first occurrence in its batch
+    firsts: np.ndarray  # edge, doc, position: an edge's first occurrence among those of one sender
     colours: np.ndarray  # edge, tail, head: summed over its other occurrences there
     repeats: np.ndarray  # edge, doc, position: those other occurrences
 
@@ -68,6 +68,19 @@ def _sum_per_edge(colours: np.ndarray) -> np.ndarray:
     return np.vstack([colours[0, starts], np.add.reduceat(colours[1:], starts, axis=1)])
 
 
+def _by_coordinates(occurrences: np.ndarray) -> np.ndarray:
+    return occurrences.take(np.lexsort(occurrences[[2, 1]]), axis=1)
+
+
+def _set_repeats_aside(occurrences: np.ndarray) -> _Edges:
+    """Split occurrences, which are in the order of their coordinates, into each edge's first and the rest."""
+    order = np.argsort(occurrences[0])
+    is_first = np.zeros(len(order), bool)
+    is_first[np.minimum.reduceat(order, np.flatnonzero(_opens_run(occurrences[0][order])))] = True
+    repeats = occurrences.compress(~is_first, axis=1)
+    return _Edges(occurrences.compress(is_first, axis=1), _sum_per_edge(_colours_of(repeats)), repeats)
+
+
 def _compress(table: np.ndarray) -> bytes:
     """Byte plane by byte plane, which leaves little of the edges' shared top bits and of steps between coordinates."""
     steps = table.copy()
@@ -93,13 +106,8 @@ def _edges_of(batch: pa.RecordBatch, k: int, share: int, n_shares: int) -> _Edge
     owners = words.owners()
     starts = np.flatnonzero((owners[: len(edges)] == owners[k - 1 :]) & (edges.astype(np.uint16) % n_shares == share))
     owners = owners[starts]
-    occurrences = np.stack([edges[starts], docs[by_doc][owners], (starts - words.offsets[owners]).view(np.uint64)])
-
-    order = np.argsort(occurrences[0])
-    is_first = np.zeros(len(order), bool)
-    is_first[np.minimum.reduceat(order, np.flatnonzero(_opens_run(occurrences[0][order])))] = True
-    repeats = occurrences.compress(~is_first, axis=1)
-    return _Edges(occurrences.compress(is_first, axis=1), _sum_per_edge(_colours_of(repeats)), repeats)
+    positions = (starts - words.offsets[owners]).view(np.uint64)
+    return _set_repeats_aside(np.stack([edges[starts], docs[by_doc][owners], positions]))
 
 
 def _to_parcels(edges: _Edges, n_buckets: int, reach: int) -> Batches:
@@ -134,8 +142,11 @@ def _send(k: int, share: int, n_shares: int, n_buckets: int, reach: int, batches
 
 
 def _forward(n_buckets: int, reach: int, batches: Batches) -> Batches:
-    edges = _from_parcels(batches)
-    return _to_parcels(edges._replace(repeats=edges.repeats[:, np.lexsort(edges.repeats[[2, 1]])]), n_buckets, reach)
+    received = _from_parcels(batches)
+    firsts, colours, repeats = _set_repeats_aside(_by_coordinates(received.firsts))
+    colours = _sum_per_edge(np.hstack([colours, received.colours]))
+    repeats = _by_coordinates(np.hstack([repeats, received.repeats]))
+    return _to_parcels(_Edges(firsts, colours, repeats), n_buckets, reach)
 
 
 def _keep_repeated(batches: Batches) -> Batches:

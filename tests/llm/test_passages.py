@@ -3,10 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from hourloom.filesystem import list_folder
-from hourloom.llm import corpus
+from hourloom.llm import corpus, kmers
 from hourloom.llm.decontamination import contamination, cut_benchmark_spans, drop_contaminated
 from hourloom.llm.kmers import repeated_edges
 from hourloom.llm.substrings import compact_paths, remove_repeated_spans
@@ -86,6 +87,14 @@ def test_parcels_that_take_several_passes_arrive_the_same(spark):
     assert rows_of(repeated_edges(texts, 5, bucket_bytes=200, fan_out=3)) == rows_of(repeated_edges(texts, 5))
 
 
+def test_a_passage_in_every_batch_is_passed_on_once():
+    batches = [pa.record_batch({"doc": [n], "text": ["a b c d e f"]}) for n in range(59, 9, -1)]
+    sent = kmers._send(k=3, share=0, n_shares=1, n_buckets=9, reach=3, batches=batches)
+    firsts, colours, repeats = kmers._from_parcels(kmers._forward(n_buckets=9, reach=1, batches=sent))
+    assert sorted(firsts[1:].T.tolist()) == [[10, position] for position in range(4)]
+    assert (colours.shape[1], repeats.shape[1]) == (4, 49 * 4)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "too short")]])
 def test_a_corpus_without_a_window(spark, rows):
     assert cleaned(documents(spark, rows), 13) == without_repeats(rows, 13)
