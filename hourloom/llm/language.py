@@ -151,16 +151,17 @@ def train_language_model(docs: DataFrame, sample_docs: int = 4000) -> LanguageMo
     """Learn from the `text` and `lang` of a sample of the documents that have both a letter and a language.
 
     The sample is chosen by hash. It holds at most `sample_docs` distinct texts, in equal shares per language, and
-    of each of them one passage per length in PASSAGE_CHARS, from anywhere in the text.
+    of each of them one passage per length in PASSAGE_CHARS, from anywhere in the text. Copies count once.
     """
     labelled = docs.select("lang", whole_text().alias("text")).dropna(subset=["lang"])
-    sizes = materialize(labelled.groupBy("lang").count())
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    sizes = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")))
     share = sample_docs // max(sizes.count(), 1)
     if not share:
         raise ValueError(f"there are more languages than the {sample_docs} documents to sample")
     # Thinning first leaves each language a few times its share to sort, however large it is.
-    drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    thinned = drawn.where(F.col("draw") / 2.0**63 * F.col("count") < _OVERSAMPLING * share)
+    sized = labelled.join(F.broadcast(sizes), "lang")
+    thinned = sized.where(F.col("draw") / 2.0**63 * F.col("n_texts") < _OVERSAMPLING * share)
     passages = _passages(F.col("text"), F.col("draw")).alias("passages")
     distinct = thinned.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw", passages).distinct()
     chosen = top_per_key(distinct, ["lang"], ["draw"], share, "rank")

@@ -91,6 +91,12 @@ def test_held_out_documents_and_partitioning_do_not_reach_the_model(spark):
     assert np.array_equal(queries.corpus_language_model(docs).weights, without.weights)
 
 
+def test_copies_of_one_text_do_not_crowd_its_language_out_of_the_sample(spark, model):
+    copies = [(n, *TRAINING[1][1:]) for n in range(1000, 6000)]
+    learned = train_language_model(labelled_documents(spark, TRAINING + copies), sample_docs=160)
+    assert learned.languages == LANGUAGES and np.array_equal(learned.weights, model.weights)
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id")
     pairs = rows_of(found.where("held_out"), "lang", "lang_pred")
