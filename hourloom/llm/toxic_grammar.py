@@ -16,7 +16,7 @@ from functools import cache, cached_property, reduce
 
 import regex
 
-Tag = IntEnum("Tag", "OTHER ABUSE VIOLENCE INTENT PERSON NEGATOR REPORTER QUOTE COMMA INSULT THREAT")
+Tag = IntEnum("Tag", "OTHER ABUSE VIOLENCE INTENT PERSON NEGATOR REPORTER QUOTE COMMA CONTRAST INSULT THREAT")
 MARKS = (Tag.INSULT, Tag.THREAT)
 
 # The English words of each tag. Abuse in other languages is learned from labels.
@@ -31,18 +31,19 @@ ENGLISH = {
     Tag.PERSON: "he he's her him she she's them they they're u you you're your yourself yourselves",
     Tag.NEGATOR: "ain't aren't cannot can't didn't doesn't don't isn't never nobody nor not wasn't won't wouldn't",
     Tag.REPORTER: "alleged called calls claimed claims quoted reported said says shouted testified tweeted wrote",
-    Tag.QUOTE: '" “ ” „ « »',
-    Tag.COMMA: ", but",
+    Tag.CONTRAST: "but",
 }
 
+QUOTATION_MARKS = '"“”„«»'
 WORD = r"\p{L}+(?:'\p{L}+)?"
-CLAUSE_END = r"[.!?;\n]+"
+CLAUSE_END = r"[.!?;]+"
 
 # How many words a person or a negator reaches, and what each finding multiplies an attack's weight by.
 REACH = 3
 THREAT_WEIGHT, INTENT_FACTOR, TARGET_FACTOR, NEGATED_FACTOR, REPORTED_FACTOR = 0.2, 10.0, 2.5, 0.05, 0.1
 
-_TOKEN = regex.compile(rf'{WORD}|["“”„«»,]')
+_PUNCTUATION = {",": Tag.COMMA} | dict.fromkeys(QUOTATION_MARKS, Tag.QUOTE)
+_TOKEN = regex.compile(f"{WORD}|[{''.join(_PUNCTUATION)}]")
 
 State = Hashable
 Arcs = Iterable[tuple[State, Tag, float]]
@@ -122,18 +123,20 @@ def _target(state: tuple[Tag | None, int], tag: Tag) -> Arcs:
 
 
 def _negation(reach: int, tag: Tag) -> Arcs:
-    """Lower an attack shortly after a negator. A comma or a second negator ends its scope."""
+    """Lower an attack shortly after a negator. A comma, a contrast or a second negator ends its scope."""
     if tag == Tag.NEGATOR:
         yield 0 if reach else REACH + 1, tag, 1.0
+    elif tag in (Tag.COMMA, Tag.CONTRAST):
+        yield 0, tag, 1.0
     else:
-        yield 0 if tag == Tag.COMMA else max(reach - 1, 0), tag, NEGATED_FACTOR if reach and tag in MARKS else 1.0
+        yield max(reach - 1, 0), tag, NEGATED_FACTOR if reach and tag in MARKS else 1.0
 
 
 def _reported_speech(state: tuple[bool, bool], tag: Tag) -> Arcs:
-    """Lower an attack after a verb of saying or inside quotation marks."""
+    """Lower an attack inside quotation marks, or between a verb of saying and the next contrast."""
     reported, quoted = state
     weight = REPORTED_FACTOR if tag in MARKS and (reported or quoted) else 1.0
-    yield (reported or tag == Tag.REPORTER, quoted != (tag == Tag.QUOTE)), tag, weight
+    yield (tag == Tag.REPORTER or (reported and tag != Tag.CONTRAST), quoted != (tag == Tag.QUOTE)), tag, weight
 
 
 @cache
@@ -145,6 +148,21 @@ def clause_grammar() -> Transducer:
     return reduce(Transducer.compose, [attack, target, negation, reported_speech])
 
 
+def pair_quotes(tags: Iterable[Tag], marks_ahead: int) -> Iterator[Tag]:
+    """Reopen a quotation that began in an earlier clause, and leave out a mark that nothing closes.
+
+    `marks_ahead` counts the paired quotation marks from the start of the clause to the end of its line.
+    """
+    if marks_ahead % 2:
+        yield Tag.QUOTE
+    for tag in tags:
+        if tag != Tag.QUOTE:
+            yield tag
+        elif marks_ahead:
+            marks_ahead -= 1
+            yield tag
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The `words` of each tag, and `stems` that make any word abusive. A stem ending in a space is a whole word."""
@@ -154,7 +172,7 @@ class Lexicon:
 
     @cached_property
     def _tags(self) -> dict[str, Tag]:
-        return {word: tag for tag, listed in self.words.items() for word in listed.split()}
+        return _PUNCTUATION | {word: tag for tag, listed in self.words.items() for word in listed.split()}
 
     def trigger_pattern(self) -> str:
         """A regular expression that every lower-cased clause with an attack matches."""

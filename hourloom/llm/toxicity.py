@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.corpus import texts_of
-from hourloom.llm.tasks import Batches, Ragged, map_batches
-from hourloom.llm.toxic_grammar import CLAUSE_END, WORD, Lexicon, clause_grammar
+from hourloom.llm.tasks import Batches, Ragged, map_batches, offsets_of
+from hourloom.llm.toxic_grammar import CLAUSE_END, QUOTATION_MARKS, WORD, Lexicon, clause_grammar, pair_quotes
 from hourloom.scratch import materialize
 from hourloom.session import shuffle_partitions
 
@@ -73,20 +73,45 @@ class ToxicityModel:
     curve: Curve = Curve()
 
 
+class _Clauses(NamedTuple):
+    """Clauses, each with the number of its text in the batch and its `marks_ahead` for `pair_quotes`."""
+
+    texts: pa.Array
+    owners: np.ndarray
+    marks_ahead: np.ndarray
+
+
+def _matching(texts: pa.Array, trigger: str) -> np.ndarray:
+    return pc.indices_nonzero(pc.match_substring_regex(pc.utf8_lower(texts), trigger)).to_numpy().astype(np.int64)
+
+
+def _suspect_clauses(texts: pa.Array, trigger: str) -> _Clauses:
+    """A clause without a word of abuse or violence has no path, so only the others are taken out for the machine."""
+    lines = pc.split_pattern(texts, "\n")
+    suspect_lines = _matching(lines.values, trigger)
+    clauses = pc.split_pattern_regex(lines.values.take(suspect_lines), CLAUSE_END)
+    found = _matching(clauses.values, trigger)
+    line = pc.list_parent_indices(clauses).to_numpy()[found]
+
+    marks_before = offsets_of(pc.count_substring_regex(clauses.values, f"[{QUOTATION_MARKS}]").to_numpy())
+    at_line_start = marks_before[clauses.offsets.to_numpy()]
+    paired_until = at_line_start[1:] - np.diff(at_line_start) % 2
+    owners = pc.list_parent_indices(lines).to_numpy()[suspect_lines[line]]
+    return _Clauses(clauses.values.take(found), owners, np.maximum(paired_until[line] - marks_before[found], 0))
+
+
 def match_clauses(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each row's `n_chars`, the `clauses` that the grammar gives a weight, and their summed weight `evidence`."""
 
     def match(batches: Batches) -> Batches:
         grammar, trigger = clause_grammar(), lexicon.trigger_pattern()
         for batch in batches:
-            clauses = pc.split_pattern_regex(batch["text"], CLAUSE_END)
-            lowered = pc.utf8_lower(clauses.values)
-            # A clause without a word of abuse or violence has no path, so the machine need not read it.
-            found = pc.indices_nonzero(pc.match_substring_regex(lowered, trigger)).to_numpy().astype(np.int64)
-            weights = np.array([grammar.weigh(lexicon.tag(text)) for text in lowered.take(found).to_pylist()], float)
-            found, weights = found[weights > 0], weights[weights > 0]
-            offsets = np.searchsorted(found, clauses.offsets.to_numpy())
-            listed = pa.StructArray.from_arrays([clauses.values.take(found), pa.array(weights)], fields=list(_CLAUSE))
+            texts, owners, marks_ahead = _suspect_clauses(batch["text"], trigger)
+            tagged = map(pair_quotes, map(lexicon.tag, pc.utf8_lower(texts).to_pylist()), marks_ahead.tolist())
+            weights = np.fromiter(map(grammar.weigh, tagged), float)
+            texts, owners, weights = texts.filter(weights > 0), owners[weights > 0], weights[weights > 0]
+            offsets = offsets_of(np.bincount(owners, minlength=len(batch)))
+            listed = pa.StructArray.from_arrays([texts, pa.array(weights)], fields=list(_CLAUSE))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -171,6 +196,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Score each row from its whole text alone, without a shuffle.
 
+    A clause ends at a stop, a semicolon or a line break. A quotation may span the clauses of one line.
+
     Every input row comes back, repeated or without an id, with `doc_id`, `score` from 0 to 1, and the matched
     `clauses` with their weights, which add up to `evidence`. A null or empty text scores like any other without a
     match: the model's lowest score. No rows give no rows.

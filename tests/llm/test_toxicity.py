@@ -36,6 +36,8 @@ def labels(spark, rows):
         ("i’ll kill you", 5),
         ("i will never hurt you", 0.25),
         ("the caller said i will kill you", 0.5),
+        ("the clerk said it was fine but you are an idiot", 2.5),
+        ("not clever but stupid", 1),
     ],
 )
 def test_clause_weights(clause, weight):
@@ -49,6 +51,19 @@ def test_scores_follow_clauses_to_the_end_of_the_text(spark):
     assert [found[0][2], found[2][2], found[3][2]] == [[(" You IDIOT", 2.5)], [], [(" I will hurt you", 5.0)]]
 
 
+def test_a_quotation_lasts_from_its_opening_to_its_closing_mark(spark):
+    weights = {
+        'The sign read "Welcome." You idiot.': 2.5,
+        "The sign read “Welcome!” You idiot.": 2.5,
+        'The note read "Go away. You idiot. Stay out." It hung there.': 0.25,
+        'The 5" screen suits you idiot. You idiot.': 5,
+        'A 5" screen.\nYou idiot.\nA 7" screen.': 2.5,
+        '"Go. You idiot." On a 5" screen, you idiot.': 2.75,
+    }
+    found = score_toxicity(documents(spark, list(enumerate(weights)), partitions=1))
+    assert [evidence for _, evidence in rows_of(found, "doc_id", "evidence")] == pytest.approx(list(weights.values()))
+
+
 def test_odd_rows(spark):
     found = score_toxicity(documents(spark, ODD_ROWS))
     assert rows_of(found, "doc_id", "evidence") == in_order((doc_id, 0.0) for doc_id, _ in ODD_ROWS)
