@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -30,6 +31,7 @@ ENTRIES_PATH = "team/%s/time_entries?start_date=%d&end_date=%d&assignee=%s"
 TASK_PATH = "task/%s"
 
 _SPLIT_INTO = 16
+_DRAWS = 2**62
 
 
 class ServiceError(RuntimeError):
@@ -44,6 +46,18 @@ def _is_usable() -> Column:
     return F.col("is_final") & F.col("http_status").eqNullSafe(OK)
 
 
+def in_waves(calls: DataFrame, wave_size: int) -> Iterator[DataFrame]:
+    """Deal calls by their `path` into one or more waves of about `wave_size`.
+
+    They are stored in the order of a hash and a wave is a range of it, so its scan skips the other waves' pages.
+    """
+    draw = F.col("_draw")
+    stored = materialize(calls.withColumn("_draw", F.pmod(F.xxhash64("path"), F.lit(_DRAWS))).orderBy(draw))
+    n_waves = math.ceil(stored.count() / wave_size) or 1
+    for wave in range(n_waves):
+        yield stored.where(draw.between(wave * _DRAWS // n_waves, (wave + 1) * _DRAWS // n_waves - 1)).drop("_draw")
+
+
 @dataclass(frozen=True)
 class _Journal:
     """The answers to one set of calls, which must be listings of `array_name` if that is given."""
@@ -64,10 +78,8 @@ class _Journal:
         if is_resumed:
             settled = _saved(spark, self.folder, schema).where(is_settled)
             calls = calls.join(settled, "path", "left_anti").select(*calls.columns)
-        calls = materialize(calls)
-        n_waves = math.ceil(calls.count() / (self.service.connections * self.service.requests_per_task)) or 1
-        for wave in range(n_waves):
-            answers = self._send(calls.where(F.pmod(F.xxhash64("path"), F.lit(n_waves)) == wave), schema)
+        for wave in in_waves(calls, self.service.connections * self.service.requests_per_task):
+            answers = self._send(wave, schema)
             if self.array_name and (failure := answers.where(~is_settled).select("path", "http_status").first()):
                 raise ServiceError(f"no usable answer to {failure.path}; the last status was {failure.http_status}")
         answers = _saved(spark, self.folder, schema)
