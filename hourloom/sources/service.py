@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourloom.filesystem import exists
+from hourloom.functions.json_values import with_json_object
 from hourloom.functions.numbers import DAY_MS, parse_integer
 from hourloom.operators.joins import latest_per_key, with_group_values
 from hourloom.scratch import materialize, scratch_dir
@@ -30,6 +31,9 @@ TEAMS_PATH = "team"
 ENTRIES_PATH = "team/%s/time_entries?start_date=%d&end_date=%d&assignee=%s"
 TASK_PATH = "task/%s"
 
+# What is kept of a refused lookup: all of a task document but its id, with which it would pass for a found task.
+_REFUSAL_FIELDS = ("name", "parent", "space", "folder", "list", "err")
+
 _SPLIT_INTO = 16
 _DRAWS = 2**62
 
@@ -201,11 +205,13 @@ def task_responses(task_ids: DataFrame, service: Service, journal: str | None =
     keys = task_ids.select(F.col("task_id").alias("task_key")).dropna().distinct()
     calls = keys.withColumns({"path": F.format_string(TASK_PATH, _path_part("task_key")), "can_split": F.lit(False)})
     answers = _Journal(service, journal or scratch_dir(keys.sparkSession, "journal")).complete(calls, F.col("is_final"))
-    # A refusal may come with any text, of which only a JSON object's `err` is of use.
-    failure = F.to_json(F.struct(F.get_json_object("body", "$.err").alias("err"), "http_status"))
+    # A refusal may come with any text, of which only a JSON object is of use.
+    answers = with_json_object(answers, "refusal", F.when(~_is_usable(), F.col("body")))
+    details = [F.try_variant_get("refusal", f"$.{name}", "variant").alias(name) for name in _REFUSAL_FIELDS]
+    failure = F.to_json(F.struct(*details, "http_status"))
     quoted_key = F.btrim(F.to_json(F.array("task_key")), F.lit("[]"))
     document = F.when(_is_usable(), F.col("body")).otherwise(failure)
-    return answers.withColumn("member", F.concat(quoted_key, F.lit(":"), document))
+    return answers.withColumn("member", F.concat(quoted_key, F.lit(":"), document)).drop("refusal")
 
 
 def documents_of(responses: DataFrame) -> DataFrame:

@@ -251,3 +251,26 @@ def test_the_key_goes_only_to_the_service(https):
     assert MADE_UP_KEY.encode() not in cloudpickle.dumps(Service(transport))
     with pytest.raises(ValueError, match="https"):
         HttpsTransport("http://service.example")
+
+
+@dataclass
+class Refusing:
+    bodies: dict
+
+    def get(self, path, max_bytes=None):
+        return Response(403, self.bodies[path.removeprefix("task/")])
+
+
+def test_a_refused_lookup_keeps_what_its_answer_says_but_is_never_a_found_task(spark):
+    bodies = {
+        "detailed": json.dumps({"id": "x", "space": {"id": 7}, "list": {"id": "l", "name": 'A "b"'}, "err": "locked"}),
+        "empty": None,
+        "page": "<html>",
+        "torn": '{"list": {"name": "A"}, "err": "lo',
+    }
+    keys = spark.createDataFrame([(key,) for key in bodies], "task_id STRING")
+    docs = lookup_tasks(keys, Service(Refusing(bodies), connections=1))
+    assert rows_of(docs, "task_key", "outcome", "task_id", "task_space.id", "task_list.name", "err", "http_status") == [
+        ("detailed", "failed", None, "7", 'A "b"', "locked", 403),
+        *[(key, "failed", None, None, None, None, 403) for key in ("empty", "page", "torn")],
+    ]
