@@ -2,7 +2,8 @@
 
 A store is a folder with `shards/*.dac` (see `dac`) and `manifest`, a Parquet table that lists each `file` with its
 `start` in the stream and its `n_tokens`. Every task attempt writes under names of its own, and only the files of
-attempts that succeed reach the manifest, so a lost executor leaves at most files that nobody reads.
+attempts that succeed reach the manifest, so a lost executor leaves at most files that nobody reads. The manifest
+appears whole or not at all, so a write that was stopped leaves no store and can be started again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.filesystem import exists, locate
+from hourloom.filesystem import exists, locate, rename
 from hourloom.llm.corpus import texts_of
 from hourloom.llm.dac import CHUNK_WIDTHS, Shard, check_widths, write_shard
 from hourloom.llm.tasks import Batches, Ragged, map_batches
@@ -119,7 +120,9 @@ class TokenStore:
         written = map_batches(ordered, writer.write, "task bigint, number bigint, file string, n_tokens bigint")
         shards = materialize(written).withColumn("store", F.lit(0))
         placed = scan(shards, ["store"], ["task", "number"], start=sum_before("n_tokens"))
-        placed.select("file", "start", "n_tokens").write.parquet(f"{self.path}/manifest")
+        draft = f"{self.path}/manifest-{uuid.uuid4().hex}"
+        placed.select("file", "start", "n_tokens").write.parquet(draft)
+        rename(self.spark, draft, f"{self.path}/manifest")
         return self
 
     def manifest(self) -> DataFrame:

@@ -12,9 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hourloom.llm import dac, queries, tokens
+from hourloom.llm import dac, queries, token_store, tokens
 from hourloom.llm.tasks import Ragged
 from hourloom.llm.token_store import TokenStore
 from tests.builders import rows_of
@@ -137,6 +139,17 @@ def test_an_empty_store_is_readable_and_never_replaced(spark, tmp_path):
         TokenStore(spark, str(tmp_path)).write(*arguments)
 
 
+def test_a_write_that_stops_at_the_manifest_leaves_no_store_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    store, failing = TokenStore(spark, str(tmp_path)), F.raise_error("stopped").cast("long")
+    arguments = (documents(spark, [(1, "two words")]), tokens.tokenizer_file(NAMES[0]), 0)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(token_store, "scan", lambda shards, *_, **__: shards.withColumn("start", failing))
+        store.write(*arguments)
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        store.documents()
+    assert rows_of(store.write(*arguments).documents(), "doc_id", "start", "n_tokens") == [(1, 0, 3)]
+
+
 def test_the_stored_sample_corpus(spark, sample_dir):
     expected, start = [], 0
     for row in pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist():
