@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.columns import ColumnOrName
-from hourloom.operators.entries import filter_period, reportable_entries, sum_time, timed_entries
+from hourloom.operators.entries import filter_period, named_tasks, reportable_entries, sum_time, timed_entries
 from hourloom.operators.members import filter_assignees, newest_rosters, refreshed_rosters, select_members
 from hourloom.operators.refresh import NOT_LOADED, refreshed_raw_entries
-from hourloom.operators.tasks import current_tasks, number_documents, with_project
+from hourloom.operators.tasks import current_tasks, number_documents, referenced_tasks, with_project
 from hourloom.period import Period
+from hourloom.scratch import materialize
 from hourloom.sources import payloads
 from hourloom.sources.tables import Tables
 
@@ -69,13 +70,17 @@ class Inputs(Tables):
         return self.raw_entries(), self.read("task_docs"), self.read("rosters")
 
     def refreshed_tables(self, period: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """`loaded_tables` for a period, as if the responses in the payload tables, if any, had been loaded."""
+        """`loaded_tables` for a period, as if the responses in the payload tables, if any, had been loaded.
+
+        Of the saved task documents, only those of the period's tasks are sorted and added.
+        """
         raw, docs, rosters = self.loaded_tables()
         if self.has("entry_payloads"):
             overlaps = (F.col("from_ms") <= period.eod_ms) & (F.col("to_ms") >= period.start_ms)
-            raw = refreshed_raw_entries(self.raw_entries(period), self.entry_responses().where(overlaps))
+            raw = materialize(refreshed_raw_entries(self.raw_entries(period), self.entry_responses().where(overlaps)))
         if self.has("task_payloads"):
-            saved = payloads.snapshot_task_docs(self.task_snapshots(), "run_id", "fetched_at")
+            named = named_tasks(filter_period(raw, period.start_ms, period.eod_ms))
+            saved = referenced_tasks(payloads.snapshot_task_docs(self.task_snapshots(), "run_id", "fetched_at"), named)
             docs = docs.unionByName(number_documents(saved, ["run_id"], first=NOT_LOADED).drop("run_id"))
         if self.has("team_payloads"):
             rosters = refreshed_rosters(rosters, self.newest_rosters())
