@@ -3,7 +3,7 @@
 P(word | neighbours) = P(class | neighbours) * P(word | class). `window_network` gives the first factor, and word
 counts over the whole corpus give the classes and the second. The network is trained on the whole corpus too, by
 iterative parameter mixing (McDonald, Hall and Mann, 2010): in each turn every task trains a copy on a share of its
-documents, and Spark averages the copies. Words are counted by hash, so the model has one size for any corpus.
+documents, and Spark averages the copies. Every distinct word has a count of its own (see `vocabulary`).
 """
 
 from __future__ import annotations
@@ -18,120 +18,101 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.llm.corpus import texts_of
-from hourloom.llm.tasks import Batches, Ragged, map_batches, sum_over_tasks, word_hashes
-from hourloom.llm.window_network import CLASSES, INPUTS, REACH, WindowNetwork
+from hourloom.llm.tasks import Batches, Ragged, map_batches, sum_over_tasks
+from hourloom.llm.vocabulary import (
+    HEAD_WORDS,
+    OUTSIDE,
+    Vocabulary,
+    WordClasses,
+    count_words,
+    decode_batch,
+    encode_texts,
+)
+from hourloom.llm.window_network import REACH, WindowNetwork
+from hourloom.scratch import materialize_only
 
 _NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
-_OUTSIDE = INPUTS - 1
 _STEP_WORDS = 4096
 _FEWEST_STEPS = 64
 
 
-class Vocabulary(NamedTuple):
-    """For each hash slot: the network's input id, the class, and the log of the slot's share of that class."""
-
-    inputs: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-    class_counts: np.ndarray
-
-    @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        """Give half the classes to the most frequent words, and cut the rest into bands of equal frequency.
-
-        Unseen words together weigh as much as those seen once, as in Good-Turing smoothing. A word too rare for
-        an embedding of its own has that of its class.
-        """
-        ranking = np.argsort(-counts, kind="stable")
-        counts = counts + (np.count_nonzero(counts == 1) + 1) / len(counts)
-        single = CLASSES // 2
-        mass = np.cumsum(counts[ranking[single:]])
-        classes = np.empty(len(counts), np.uint8)
-        classes[ranking[:single]] = np.arange(single)
-        classes[ranking[single:]] = np.minimum(single + mass * ((CLASSES - single) / mass[-1]), CLASSES - 1)
-        inputs = classes.astype(np.uint16)
-        inputs[ranking[single : single + _OUTSIDE - CLASSES]] = np.arange(CLASSES, _OUTSIDE)
-        class_counts = np.maximum(np.bincount(classes, counts, CLASSES), counts.min())
-        return cls(inputs, classes, np.log(counts / class_counts[classes]).astype(np.float32), class_counts)
-
-
 class MaskedModel(NamedTuple):
-    """A vocabulary and the state of its trained network."""
+    """A vocabulary, the state of its trained network, and the encoded corpus that both were learned from."""
 
     vocabulary: Vocabulary
     state: np.ndarray
+    corpus: DataFrame
 
 
-def _slots_of(texts: pa.Array, n_slots: int) -> Ragged:
-    hashes, offsets = word_hashes(texts)
-    return Ragged((hashes % n_slots).view(np.int64), offsets)
-
-
-def _examples(slots: Ragged, vocabulary: Vocabulary, order: np.ndarray, step: int) -> Iterator[tuple]:
+def _examples(inputs: Ragged, classes: WordClasses, order: np.ndarray, step: int) -> Iterator[tuple]:
     """The neighbours and classes of the words, taken in `order`. No window reaches into another document."""
-    places = np.arange(len(slots.values)) + REACH * (slots.owners() + 1)
-    padded = np.full(len(places) + REACH * len(slots.offsets), _OUTSIDE, np.uint16)
-    padded[places] = vocabulary.inputs[slots.values]
-    classes = vocabulary.classes[slots.values]
+    places = np.arange(len(inputs.values)) + REACH * (inputs.owners() + 1)
+    padded = np.full(len(places) + REACH * len(inputs.offsets), OUTSIDE, np.uint16)
+    padded[places] = inputs.values
+    truths = classes.of_inputs[inputs.values]
     for first in range(0, len(order), step):
         chosen = order[first : first + step]
-        yield padded.take(places[chosen, None] + _NEIGHBOURS), classes[chosen]
-
-
-def _count_words(n_slots: int, batches: Batches) -> np.ndarray:
-    counts = np.zeros(n_slots, np.int64)
-    for batch in batches:
-        counts += np.bincount(_slots_of(batch["text"], n_slots).values, minlength=n_slots)
-    return counts
+        yield padded.take(places[chosen, None] + _NEIGHBOURS), truths[chosen]
 
 
-def _train_copy(shared: Broadcast[Vocabulary], state: np.ndarray, batches: Batches) -> np.ndarray:
+def _train_copy(shared: Broadcast[WordClasses], state: np.ndarray, batches: Batches) -> np.ndarray:
     """The state after one pass, times the number of words, followed by that number."""
-    vocabulary, network, n_words = shared.value, WindowNetwork(state), 0
+    classes, network, n_words = shared.value, WindowNetwork(state), 0
     for batch in batches:
-        slots = _slots_of(batch["text"], len(vocabulary.inputs))
-        order = np.random.default_rng(n_words).permutation(len(slots.values))
-        for example in _examples(slots, vocabulary, order, min(_STEP_WORDS, len(order) // _FEWEST_STEPS + 1)):
+        inputs, _ = decode_batch(batch, classes)
+        order = np.random.default_rng(n_words).permutation(len(inputs.values))
+        for example in _examples(inputs, classes, order, min(_STEP_WORDS, len(order) // _FEWEST_STEPS + 1)):
             network.learn(*example)
         n_words += len(order)
     return np.append(network.state.astype(np.float64), 1) * n_words
 
 
-def train_masked_model(docs: DataFrame, n_slots: int = 2**20, mixes: int = 4, epochs: int = 1) -> MaskedModel:
-    """Count all words into `n_slots`, then learn from every word `epochs` times, averaging `mixes` times in each."""
-    if n_slots < INPUTS:
-        raise ValueError(f"the vocabulary needs at least {INPUTS} slots")
-    texts = texts_of(docs).select("text")
-    vocabulary = Vocabulary.of(sum_over_tasks(texts, partial(_count_words, n_slots), n_slots))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    state = WindowNetwork.untrained(vocabulary.class_counts).state
+def train_masked_model(docs: DataFrame, head_words: int = HEAD_WORDS, mixes: int = 4, epochs: int = 1) -> MaskedModel:
+    """Count all words, then learn from every word `epochs` times, averaging `mixes` times in each.
+
+    The `head_words` most frequent words are broadcast, and the others are joined to their counts.
+    """
+    vocabulary = count_words(docs, head_words)
+    corpus = materialize_only(docs.sparkSession, encode_texts, docs, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.classes)
+    state = WindowNetwork.untrained(vocabulary.classes.weights).state
     for turn in range(epochs * mixes):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixes)) == turn % mixes)
+        share = corpus.where(F.pmod("text_key", F.lit(mixes)) == turn % mixes)
         total = sum_over_tasks(share, partial(_train_copy, shared, state), state.size + 1)
         if total[-1]:
             state = WindowNetwork(total[:-1] / total[-1]).state
     shared.unpersist()
-    return MaskedModel(vocabulary, state)
+    return MaskedModel(vocabulary, state, corpus)
 
 
-def _score_batches(shared: Broadcast[MaskedModel], batches: Batches) -> Batches:
-    vocabulary, network = shared.value.vocabulary, WindowNetwork(shared.value.state)
+def _score_batches(shared: Broadcast[tuple[WordClasses, np.ndarray]], batches: Batches) -> Batches:
+    classes, state = shared.value
+    network = WindowNetwork(state)
     for batch in batches:
-        slots = _slots_of(batch["text"], len(vocabulary.inputs))
-        examples = _examples(slots, vocabulary, np.arange(len(slots.values)), _STEP_WORDS)
+        inputs, log_shares = decode_batch(batch, classes)
+        examples = _examples(inputs, classes, np.arange(len(inputs.values)), _STEP_WORDS)
         of_classes = np.concatenate([np.zeros(0), *[network.log_chances(*example) for example in examples]])
-        sums = Ragged(of_classes + vocabulary.log_shares[slots.values], slots.offsets).sums()
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": slots.lengths, "log_likelihood": sums})
+        sums = Ragged(of_classes, inputs.offsets).sums() + log_shares
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": inputs.lengths, "log_likelihood": sums})
+
+
+def _scores(encoded: DataFrame, model: MaskedModel) -> DataFrame:
+    shared = encoded.sparkSession.sparkContext.broadcast((model.vocabulary.classes, model.state))
+    scorer = partial(_score_batches, shared)
+    scored = map_batches(encoded, scorer, "doc_id bigint, n_words bigint, log_likelihood double")
+    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Predict every word of every text from both sides, without a shuffle. Words lie between ASCII white space.
+    """Predict every word of every text from both sides. Words lie between ASCII white space.
 
     Every input row comes back, repeated or without an id, with `doc_id`, `n_words`, the summed natural
     `log_likelihood`, and `pseudo_perplexity`, which is lower for text more like the training corpus. A null or
     blank text has no words, the sum 0 and a null perplexity. No rows give no rows.
     """
-    scorer = partial(_score_batches, docs.sparkSession.sparkContext.broadcast(model))
-    scored = map_batches(texts_of(docs), scorer, "doc_id bigint, n_words bigint, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    return _scores(encode_texts(docs, model.vocabulary), model)
+
+
+def score_training_corpus(model: MaskedModel) -> DataFrame:
+    """`score_pseudo_likelihood` of the documents that the model learned from, without encoding them again."""
+    return _scores(model.corpus, model)

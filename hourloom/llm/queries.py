@@ -14,7 +14,7 @@ from hourloom.llm.decontamination import contamination
 from hourloom.llm.exact_dedup import exact_copies
 from hourloom.llm.language import LanguageModel, identify_languages, train_language_model
 from hourloom.llm.packing import pack_documents, pieces_of
-from hourloom.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from hourloom.llm.pseudo_likelihood import score_training_corpus, train_masked_model
 from hourloom.llm.simhash import near_copies
 from hourloom.llm.substrings import remove_repeated_spans
 from hourloom.llm.token_store import TokenStore
@@ -65,8 +65,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pseudo-likelihood of every document under a masked model of the whole corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    return score_pseudo_likelihood(docs, train_masked_model(docs))
+    return score_training_corpus(train_masked_model(read_table(spark, data_dir, "documents")))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
-import xxhash
 
 from hourloom.llm import queries
-from hourloom.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from hourloom.llm.pseudo_likelihood import score_pseudo_likelihood, score_training_corpus, train_masked_model
+from hourloom.llm.vocabulary import count_words
 from hourloom.llm.window_network import CLASSES, INPUTS, WindowNetwork
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, documents, in_order, words_of
@@ -22,9 +23,18 @@ def chained(seed, n_words=200):
     return " ".join(f"w{number}" for number in numbers)
 
 
+def looked_up(vocabulary, words):
+    """The input ids, classes and log shares of words that are in the head or unseen."""
+    head, classes = vocabulary.head, vocabulary.classes
+    counts, known = dict(vocabulary.table.collect()), dict(zip(head.words.to_pylist(), head.inputs))
+    inputs = [known.get(word, classes.of_counts[0]) for word in words]
+    of_words = classes.of_inputs[inputs]
+    return inputs, of_words, np.log([counts.get(word, 0.5) for word in words] / classes.weights[of_words])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_masked_model(documents(spark, [(n, chained(n)) for n in range(150)]), n_slots=2**16)
+    return train_masked_model(documents(spark, [(n, chained(n)) for n in range(150)]))
 
 
 def test_the_gradient_matches_finite_differences():
@@ -52,24 +62,52 @@ def test_every_neighbour_can_tell_the_masked_word(side):
 
 def test_the_chances_of_all_words_add_up_to_one(model):
     of_classes = WindowNetwork(model.state).log_chances(np.tile([0, 1, 2, 3], (CLASSES, 1)), np.arange(CLASSES))
-    of_words = of_classes[model.vocabulary.classes] + model.vocabulary.log_shares
-    assert np.exp(of_words).sum() == pytest.approx(1, abs=1e-4)
+    head, classes = model.vocabulary.head, model.vocabulary.classes
+    of_words = of_classes[classes.of_inputs[head.inputs]] + head.log_shares
+    of_unseen = (np.exp(of_classes) * classes.unseen_weight / classes.weights)[classes.of_counts[0]]
+    assert np.exp(of_words).sum() + of_unseen == pytest.approx(1, abs=1e-4)
 
 
 def test_a_score_is_the_sum_over_each_word_masked_in_turn(spark, model):
     rows = [(1, chained(900, 30)), (2, "w3"), (3, ""), (4, "w1 never-seen w2")]
     vocabulary, network, expected = model.vocabulary, WindowNetwork(model.state), []
     for _, text in rows:
-        slots = [xxhash.xxh3_64_intdigest(word.encode()) % 2**16 for word in words_of(text)]
-        inputs, total = [INPUTS - 1] * 2 + [vocabulary.inputs[slot] for slot in slots] + [INPUTS - 1] * 2, 0
-        for n, slot in enumerate(slots):
+        inputs, classes, log_shares = looked_up(vocabulary, words_of(text))
+        inputs, total = [INPUTS - 1] * 2 + inputs + [INPUTS - 1] * 2, 0
+        for n, log_share in enumerate(log_shares):
             around = np.array([inputs[n : n + 2] + inputs[n + 3 : n + 5]])
-            total += network.log_chances(around, vocabulary.classes[[slot]])[0] + vocabulary.log_shares[slot]
+            total += network.log_chances(around, classes[[n]])[0] + log_share
         expected.append(total)
     found = rows_of(score_pseudo_likelihood(documents(spark, rows, partitions=1), model), "doc_id", "log_likelihood")
     assert [total for _, total in found] == pytest.approx(expected, rel=1e-4)
 
 
+def test_no_unseen_word_is_scored_as_a_seen_one(spark):
+    learned = train_masked_model(documents(spark, [(n, f"seen{n} " * (1 + n % 5)) for n in range(5000)]), mixes=1)
+    scored = score_pseudo_likelihood(documents(spark, [(n, f"unseen{n}") for n in range(5000)]), learned)
+    totals = [total for (total,) in rows_of(scored, "log_likelihood")]
+    assert len(totals) == 5000 and max(totals) == pytest.approx(min(totals), abs=1e-4)
+
+
+def test_words_beyond_the_head_keep_their_own_counts(cluster_like):
+    words = [f"w{n}" for n in range(2 * INPUTS) for _ in range(1 + n % 7)]
+    random.Random(0).shuffle(words)
+    docs = documents(cluster_like, [(n, " ".join(words[n::50])) for n in range(50)])
+    learned = train_masked_model(docs, head_words=INPUTS, mixes=1)
+    assert len(learned.vocabulary.head.words) == INPUTS
+    assert dict(learned.vocabulary.table.collect()) == Counter(words)
+    assert learned.vocabulary.classes.unseen_weight == list(Counter(words).values()).count(1) + 1
+
+    whole = count_words(docs, head_words=2 * INPUTS)
+    shares = np.bincount(whole.classes.of_inputs[whole.head.inputs], np.exp(whole.head.log_shares))
+    rarest = whole.classes.of_counts[0]
+    shares[rarest] += whole.classes.unseen_weight / whole.classes.weights[rarest]
+    assert shares[shares > 0] == pytest.approx(1)
+    joined = rows_of(score_training_corpus(learned), "doc_id", "log_likelihood")
+    broadcast = rows_of(score_pseudo_likelihood(docs, learned._replace(vocabulary=whole)), "doc_id", "log_likelihood")
+    assert dict(joined) == pytest.approx(dict(broadcast))
+
+
 def test_held_out_text_beats_its_shuffle_which_beats_unknown_words(spark, model):
     words = words_of(chained(901))
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, 200))), (3, "x ".join(words))]
@@ -80,7 +118,7 @@ def test_held_out_text_beats_its_shuffle_which_beats_unknown_words(spark, model)
 
 @pytest.mark.parametrize("training", [[], ODD_ROWS])
 def test_odd_rows(spark, training):
-    learned = train_masked_model(documents(spark, training), n_slots=INPUTS, mixes=2)
+    learned = train_masked_model(documents(spark, training), head_words=INPUTS, mixes=2)
     found = score_pseudo_likelihood(documents(spark, ODD_ROWS), learned).collect()
     assert in_order(row[:2] for row in found) == in_order((doc_id, len(words_of(text))) for doc_id, text in ODD_ROWS)
     assert all(1 < row.pseudo_perplexity < math.inf if row.n_words else row[2:] == (0, None) for row in found)
