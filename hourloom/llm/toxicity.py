@@ -137,15 +137,26 @@ def _observations(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _stem_hits(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per document and `stem`, the `hits` among the words that the lexicon does not know, and the observations."""
+    """Per document and `stem`, the `hits` among the words that the lexicon does not know."""
     spread = sample.repartition(shuffle_partitions(sample.sparkSession), "doc_id")
     words = spread.select("doc_id", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
     unknown = words.where(~F.col("word").isin(" ".join(lexicon.words.values()).split()))
     ended = unknown.where(F.length("word") >= SHORTEST_STEM).withColumn("word", F.concat("word", F.lit(" ")))
     sizes = F.explode(F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM))))
     stems = ended.withColumn("size", sizes).groupBy("doc_id", F.left("word", "size").alias("stem"))
-    observations = materialize(_observations(sample, lexicon))
-    return stems.agg(F.count("*").alias("hits")).join(F.broadcast(observations), "doc_id")
+    return stems.agg(F.count("*").alias("hits"))
+
+
+def _best_postings(postings: DataFrame, curve: Curve, learned: list[str], block_stems: int) -> pa.Table:
+    """The postings of the `block_stems` stems of most gain that neither begin nor extend a `learned` one."""
+    evidence, facts = F.col("evidence"), (F.col("n_chars"), F.col("toxic"))
+    ratio = curve.likelihood(evidence + F.col("hits"), *facts) / curve.likelihood(evidence, *facts)
+    gains = postings.groupBy("stem").agg(F.round(F.sum(F.log(ratio)), 6).alias("gain"))
+    taken = postings.sparkSession.createDataFrame(pa.table({"taken": pa.array(learned, pa.string())}))
+    overlaps = F.startswith("stem", "taken") | F.startswith("taken", "stem")
+    candidates = gains.where(F.col("gain") >= MIN_GAIN).join(F.broadcast(taken), overlaps, "left_anti")
+    block = candidates.orderBy(F.desc("gain"), "stem").limit(block_stems)
+    return postings.join(F.broadcast(block), "stem", "left_semi").toArrow()
 
 
 def _choose_stems(postings: pa.Table, curve: Curve) -> list[str]:
@@ -173,23 +184,27 @@ def train_toxicity_model(
     labels: DataFrame,
     seed: ToxicityModel = ToxicityModel(),
     sample_docs: int = 8000,
-    max_stems: int = 1000,
+    block_stems: int = 1000,
 ) -> ToxicityModel:
-    """Extend `seed` by at most `max_stems`, learned from at most `sample_docs` labelled documents, chosen by hash.
+    """Extend `seed` by the stems learned from at most `sample_docs` labelled documents, chosen by hash.
+
+    Stems are chosen among `block_stems` candidates at a time. All gains are then computed again with the chosen
+    stems in the lexicon, until no stem reaches MIN_GAIN.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Null labels and those of unknown documents are ignored, and of
     conflicting ones 1 counts. Without any label the seed stays as it is.
     """
     sample = _labelled_sample(docs, labels, sample_docs)
-    hits = _stem_hits(sample, seed.lexicon)
-    evidence, facts = F.col("evidence"), (F.col("n_chars"), F.col("toxic"))
-    ratio = seed.curve.likelihood(evidence + F.col("hits"), *facts) / seed.curve.likelihood(evidence, *facts)
-    gains = hits.groupBy("stem").agg(F.round(F.sum(F.log(ratio)), 6).alias("gain")).where(F.col("gain") >= MIN_GAIN)
-    promising = gains.orderBy(F.desc("gain"), "stem").limit(max_stems)
-    stems = _choose_stems(hits.join(F.broadcast(promising), "stem", "left_semi").toArrow(), seed.curve)
+    hits, learned = materialize(_stem_hits(sample, seed.lexicon)), []
+    while True:
+        lexicon = replace(seed.lexicon, stems=(*seed.lexicon.stems, *learned))
+        observations = materialize(_observations(sample, lexicon))
+        postings = _best_postings(hits.join(F.broadcast(observations), "doc_id"), seed.curve, learned, block_stems)
+        if not (stems := _choose_stems(postings, seed.curve)):
+            break
+        learned += stems
 
-    lexicon = replace(seed.lexicon, stems=(*seed.lexicon.stems, *stems))
-    seen = _observations(sample, lexicon).toArrow().sort_by("doc_id")
+    seen = observations.toArrow().sort_by("doc_id")
     return ToxicityModel(lexicon, seed.curve.fit(*[seen[name].to_numpy() for name in ("evidence", "n_chars", "toxic")]))
 
 

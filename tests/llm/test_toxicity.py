@@ -89,6 +89,17 @@ def test_a_learned_stem_covers_unseen_words_and_obeys_the_grammar(spark):
     assert [score >= 0.3 for _, score in scores] == [True, False, False]
 
 
+def test_a_rare_stem_is_learned_behind_more_than_a_block_of_redundant_ones(spark):
+    # Made-up abuse: 150 words that always come together, with ten candidate stems each, and one rarer word.
+    draw = random.Random(0)
+    tirade = " ".join("".join(draw.choices("bcfjkmpqvx", k=12)) for _ in range(150))
+    abuse = [f"{tirade} {tirade}"] * 30 + ["zork zork"] * 8 + [""] * 160
+    rows = [(n, f"plain words {text}") for n, text in enumerate(abuse)]
+    verdicts = [(n, int(bool(text))) for n, text in enumerate(abuse)]
+    common, *rare = train_toxicity_model(documents(spark, rows), labels(spark, verdicts)).lexicon.stems
+    assert common in tirade and rare == ["zork "]
+
+
 def test_held_out_quality_on_the_sample_corpus(spark, sample_dir):
     found = queries.document_toxicity(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
     pairs = rows_of(found.where("held_out"), "toxic", "predicted")
