@@ -19,6 +19,7 @@ from hourloom.operators.members import first_team, required_members
 from hourloom.operators.ordered import number_rows
 from hourloom.operators.tasks import number_documents
 from hourloom.period import Period
+from hourloom.plans.defaults import PAGE_COLUMNS
 from hourloom.plans.reports.period_run import Layout, run_period
 from hourloom.scratch import materialize
 from hourloom.session import run_together
@@ -130,7 +131,7 @@ def fetch_and_report(
     out: Output,
     period: Period,
     member_no: int | None = None,
-    layout: Layout = Layout(grain="instant"),
+    layout: Layout = Layout(grain="instant", page_columns=PAGE_COLUMNS),
     accounts: DataFrame | None = None,
 ) -> DataFrame:
     """The whole weekly run: fetch a period, keep the responses, and write the reports of just what was fetched."""

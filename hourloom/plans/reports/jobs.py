@@ -14,7 +14,7 @@ from hourloom.operators.members import accounts_lacking_member
 from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.tasks import project_time, with_project
 from hourloom.period import Period
-from hourloom.plans.defaults import BILLING_PERIOD, REPORT_WEEK, ZONE
+from hourloom.plans.defaults import BILLING_PERIOD, PAGE_COLUMNS, REPORT_WEEK, ZONE
 from hourloom.plans.inputs import Inputs
 from hourloom.plans.reports.backfill import backfill_weekly_reports
 from hourloom.plans.reports.period_run import Layout, run_period
@@ -77,7 +77,7 @@ def instant_sheet_export(
     data_dir: str,
     out_dir: str | None = None,
     period: Period = BILLING_PERIOD,
-    page_columns: int | None = None,
+    page_columns: int | None = PAGE_COLUMNS,
 ) -> DataFrame:
     """Write every member's timesheet as CSV with a column per start instant, and return its lines."""
     out = Output(spark, out_dir).folder(f"instant_timesheets/{period}")

@@ -8,12 +8,14 @@ import pytest
 
 from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.timesheet import instant_cells
-from hourloom.plans.defaults import BILLING_PERIOD
+from hourloom.plans.defaults import BILLING_PERIOD, REPORT_WEEK
 from hourloom.plans.inputs import Inputs
+from hourloom.plans.loading import acquire
+from hourloom.plans.reports.jobs import instant_sheet_export
 from hourloom.scratch import materialize
 from hourloom.sinks import person_files
 from hourloom.sinks.output import Output
-from tests.builders import rows_of
+from tests.builders import MINUTE, doc, entry, roster, rows_of, team, write_tables
 
 
 @pytest.mark.parametrize("page_columns", [7, None])
@@ -38,3 +40,27 @@ def test_parsing_the_lines_gives_the_cells_back(cluster_like, awkward_dir, tmp_p
     person_files.write_instant_sheets(out, written)
     assert len(list(tmp_path.glob("instant_sheets/*/*/*.csv"))) == len({line[:2] for line in lines})
     assert rows_of(person_files.read_instant_sheets(out)) == rows_of(cells.dropna())
+
+
+@pytest.mark.parametrize("folder", ["instant_timesheets", "periods"])
+def test_a_shared_logins_sheet_comes_whole_in_bounded_pages(spark, tmp_path, monkeypatch, folder):
+    starts = [REPORT_WEEK.start_ms + n * MINUTE for n in range(4500)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        time_entries=[entry(n, start) for n, start in enumerate(starts)],
+        task_docs=[doc(1, "t1")],
+        rosters=[roster(1, team("T1", (1, "Ana")))],
+    )
+    data, out = Inputs(spark, data_dir), Output(spark, str(tmp_path / "out"))
+    if folder == "periods":
+        fetched = [data.read(name) for name in ("rosters", "time_entries", "task_docs")]
+        monkeypatch.setattr(acquire, "fetch_range", lambda *_: fetched)
+        acquire.fetch_and_report(None, data, out.folder(folder), REPORT_WEEK)
+    else:
+        instant_sheet_export(spark, data_dir, out.root, REPORT_WEEK)
+
+    files = sorted(tmp_path.glob(f"out/{folder}/*/instant_sheets/*/*/*.csv"))
+    headings = [next(csv.reader(file.read_text().splitlines()))[2:] for file in files]
+    assert [len(page) for page in headings] == [2000, 2000, 504] and headings[-1][-1] == "Total"
+    cells = person_files.read_instant_sheets(out.folder(f"{folder}/{REPORT_WEEK}"))
+    assert rows_of(cells) == [("Ana", "Alpha", start, 1.0) for start in starts]
