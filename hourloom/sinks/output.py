@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourloom.filesystem import NO_CHECKSUM_FILES, change_suffix, exists, list_folder, touch
+from hourloom.filesystem import NO_CHECKSUM_FILES, change_suffix, exists, list_folder, mounted_path, touch
 from hourloom.functions.columns import ColumnOrName
 from hourloom.scratch import scratch_dir
 from hourloom.session import default_settings
 from hourloom.sinks.commit_table import CommitTable, TableSpec
+from hourloom.sinks.small_files import write_small_files
 
 # CSV as spreadsheets expect it: quotes are doubled, and spaces around a value belong to it.
 CSV_DIALECT = {
@@ -25,6 +30,7 @@ CSV_DIALECT = {
 
 # What Spark's writers leave in a folder: data files, partition folders and hidden bookkeeping.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def in_file_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
@@ -32,6 +38,12 @@ def in_file_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Sort as Spark's writer requires, without disturbing the order within a folder."""
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    return placed.sortWithinPartitions(*partition_by, "_place").drop("_place")
+
+
 class Output:
     """Writes named results below `root`; without a root, below a new folder in the shared scratch space.
 
@@ -93,17 +105,62 @@ class Output:
         if suffix != ".txt":
             change_suffix(self.spark, self.path(name), len(partition_by), ".txt", suffix)
 
+    def write_csv_folders(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """`write_csv` for very many partitions. Each task's rows must be grouped by them; headings are not quoted."""
+        if mounted_path(self.spark, self.root) is None:
+            self.write_csv(name, _by_folder(rows, partition_by), partition_by)
+            return
+        headings = rows.drop(*partition_by).columns
+        # As text, thousands of columns reach Spark in one call.
+        cells = F.expr(f"struct({', '.join(f'`{heading}`' for heading in headings)})")
+        self._save_folders(name, rows, partition_by, F.to_csv(cells, CSV_DIALECT), ",".join(headings))
+
+    def write_line_folders(self, name: str, lines: DataFrame, partition_by: Sequence[str]) -> None:
+        """`write_csv_folders` for one column of finished lines, which include their own headers."""
+        if mounted_path(self.spark, self.root) is None:
+            self.write_text(name, _by_folder(lines, partition_by), partition_by, suffix=".csv")
+            return
+        (line,) = lines.drop(*partition_by).columns
+        self._save_folders(name, lines, partition_by, line)
+
     def read_texts(self, name: str) -> DataFrame:
         """The whole `text` of each `file` of a report."""
-        files = self._load(name, "text", "text STRING", wholetext="true", recursiveFileLookup="true")
-        return files.withColumn("file", files["_metadata.file_path"])
+        return self._load_folders(name, "text", "text STRING", wholetext="true")
+
+    @property
+    def _file_tasks(self) -> int:
+        return 4 * self.spark.sparkContext.defaultParallelism
 
     def _load(self, name: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
         # Left alone, Spark lists each partition folder in a task of its own.
-        tasks = str(4 * self.spark.sparkContext.defaultParallelism)
+        tasks = str(self._file_tasks)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return self.spark.read.load(self.path(name), file_format, schema, **options)
 
+    def _load_folders(self, name: str, file_format: str, schema: str, **options: str) -> DataFrame:
+        rows = self._load(name, file_format, schema, **options, recursiveFileLookup="true")
+        # Spark reckons every file at several megabytes, and would start a task for each handful of small ones.
+        return rows.withColumn("file", rows["_metadata.file_path"]).coalesce(self._file_tasks)
+
+    def _save_folders(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], line: ColumnOrName, header: str | None = None
+    ) -> None:
+        """Fill a new hidden folder, and give it the result's name once all its files are there."""
+        path = mounted_path(self.spark, self._claim(name))
+        draft = f"{os.path.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        folder = F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in partition_by])
+        os.mkdir(draft)
+        try:
+            write_small_files(rows.select(folder, line).toDF("folder", "line"), draft, header)
+            if os.path.exists(path):
+                no_lines = self.spark.range(0).selectExpr("id", "'' AS line")
+                self._save(name, "text", no_lines, ["id"], **_NO_SUCCESS_FILE)
+            touch(self.spark, f"file:{draft}/_SUCCESS")
+            os.rename(draft, path)
+        except BaseException:
+            shutil.rmtree(draft, ignore_errors=True)
+            raise
+
     def _save(
         self, name: str, file_format: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str
     ) -> None:

@@ -37,18 +37,27 @@ def period_report_name(kind: Column, period: Period) -> Column:
 def _dealt(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     # The cost is in opening files, not in bytes, so adaptive execution must not merge the tasks.
     tasks = min(shuffle_partitions(rows.sparkSession), 1 + rows.count() // _FEWEST_ROWS_PER_TASK)
-    return rows.repartitionByRange(tasks, "user_name", *order).withColumn("person", person_folder("user_name"))
+    return rows.repartitionByRange(tasks, "user_name", *order)
+
+
+def _person() -> Column:
+    return person_folder("user_name").alias("person")
 
 
 def _per_person(rows: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[ColumnOrName]) -> DataFrame:
-    return _dealt(rows, *order).sortWithinPartitions("person", *order).select("person", *columns)
+    return _dealt(rows, *order).sortWithinPartitions("user_name", *order).select(_person(), *columns)
+
+
+def _with_owner(rows: DataFrame) -> DataFrame:
+    """Replace the `file` that rows were read from by the `person` in whose folder it lies."""
+    return rows.withColumn("person", F.substring_index(F.substring_index("file", "/person=", -1), "/", 1)).drop("file")
 
 
 def write_people_index(out: Output, rows: DataFrame, period: Period, lang: str = "pt") -> None:
     """List the user names in `rows` with their folder and the names to hand their reports over under."""
     people = rows.select("user_name").dropna().distinct()
     index = people.select(
-        person_folder("user_name").alias("person"),
+        _person(),
         "user_name",
         period_report_name(task_report_kind(F.lit(lang)), period).alias("task_file"),
         period_report_name(F.lit(TIMESHEET_KIND), period).alias("timesheet_file"),
@@ -59,7 +68,7 @@ def write_people_index(out: Output, rows: DataFrame, period: Period, lang: str =
 def write_task_reports(out: Output, task_rows: DataFrame) -> None:
     """Write each person's numbered task hours under the header `index, Project, Task, hours`."""
     renamed = task_rows.withColumnsRenamed({"row_index": "index", "project": "Project", "task": "Task"})
-    out.write_csv("tasks", _per_person(renamed, ["index"], ["index", "Project", "Task", "hours"]), ["person"])
+    out.write_csv_folders("tasks", _per_person(renamed, ["index"], ["index", "Project", "Task", "hours"]), ["person"])
 
 
 def read_task_reports(out: Output) -> DataFrame:
@@ -97,14 +106,13 @@ def write_instant_cells(out: Output, cells: DataFrame, zone: str) -> None:
 
 def write_instant_sheets(out: Output, lines: DataFrame) -> None:
     """Write each page of each person's `instant_sheet_lines` as one CSV file, in a folder `page=<number>`."""
-    pages = _dealt(lines, "page").sortWithinPartitions("person", "page", "section", "project")
-    out.write_text("instant_sheets", pages.select("person", "page", "line_text"), ["person", "page"], suffix=".csv")
+    pages = _dealt(lines, "page").sortWithinPartitions("user_name", "page", "section", "project")
+    out.write_line_folders("instant_sheets", pages.select(_person(), "page", "line_text"), ["person", "page"])
 
 
 def read_instant_sheets(out: Output) -> DataFrame:
     """The filled cells of all sheets by instant, without totals, under the user names of the people index."""
-    person = F.regexp_extract("file", "/person=([^/]+)/page=[0-9]+/[^/]+$", 1)
-    cells = parse_instant_sheets(out.read_texts("instant_sheets").withColumn("person", person), "person")
+    cells = parse_instant_sheets(_with_owner(out.read_texts("instant_sheets")), "person")
     named = skew_join(cells, out.read_csv("people", PEOPLE_SCHEMA), ["person"])
     return named.select("user_name", "project", "start_ms", "hours")
 
