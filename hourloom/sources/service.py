@@ -1,13 +1,13 @@
 """Fetch rosters, entries and task documents from the time-tracking service.
 
-The requests are rows of a DataFrame, and executors send them in waves of small tasks. Each wave's answers are
-saved in a journal before the next begins. So a lost executor repeats at most one small task per connection,
+The requests are rows of a DataFrame, and executors send them in waves of short tasks. Each wave's answers are
+saved in a journal before the next begins. So a lost executor repeats at most one short task per connection,
 and a fetch that is started again with the same journal asks only for what is unanswered.
 """
 
 from __future__ import annotations
 
-import math
+import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +22,7 @@ from hourloom.filesystem import exists
 from hourloom.functions.json_values import with_json_object
 from hourloom.functions.numbers import DAY_MS, parse_integer
 from hourloom.operators.joins import latest_per_key, with_group_values
+from hourloom.operators.ordered import number_rows
 from hourloom.scratch import materialize, scratch_dir
 from hourloom.sources import payloads
 from hourloom.sources.transport import NOT_FOUND, OK, TOO_LARGE, Service
@@ -35,7 +36,7 @@ TASK_PATH = "task/%s"
 _REFUSAL_FIELDS = ("name", "parent", "space", "folder", "list", "err")
 
 _SPLIT_INTO = 16
-_DRAWS = 2**62
+_MOST_WAVE_GROWTH = 8
 
 
 class ServiceError(RuntimeError):
@@ -50,16 +51,21 @@ def _is_usable() -> Column:
     return F.col("is_final") & F.col("http_status").eqNullSafe(OK)
 
 
-def in_waves(calls: DataFrame, wave_size: int) -> Iterator[DataFrame]:
-    """Deal calls by their `path` into one or more waves of about `wave_size`.
+def in_waves(calls: DataFrame, wave_size: int, wave_seconds: float = 0) -> Iterator[DataFrame]:
+    """Deal calls, in the order of their `path`, into one or more waves of `wave_size`.
 
-    They are stored in the order of a hash and a wave is a range of it, so its scan skips the other waves' pages.
+    Where the caller gets through a wave in less than `wave_seconds`, the next is enlarged to fill that time, so
+    that a quick service does not wait for one Spark job after another. The calls are stored in order and a wave
+    is a range of them, so its scan skips the other waves' pages.
     """
-    draw = F.col("_draw")
-    stored = materialize(calls.withColumn("_draw", F.pmod(F.xxhash64("path"), F.lit(_DRAWS))).orderBy(draw))
-    n_waves = math.ceil(stored.count() / wave_size) or 1
-    for wave in range(n_waves):
-        yield stored.where(draw.between(wave * _DRAWS // n_waves, (wave + 1) * _DRAWS // n_waves - 1)).drop("_draw")
+    stored = materialize(number_rows(calls, ["path"], "_turn"))
+    total, sent, size = stored.count(), 0, wave_size
+    while sent < max(total, 1):
+        began = time.monotonic()
+        yield stored.where(F.col("_turn").between(sent, sent + size - 1)).drop("_turn")
+        sent += size
+        growth = wave_seconds / max(time.monotonic() - began, 1e-3)
+        size = max(wave_size, int(size * min(growth, _MOST_WAVE_GROWTH)))
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,8 @@ class _Journal:
         if is_resumed:
             settled = _saved(spark, self.folder, schema).where(is_settled)
             calls = calls.join(settled, "path", "left_anti").select(*calls.columns)
-        for wave in in_waves(calls, self.service.connections * self.service.requests_per_task):
+        wave_size = self.service.connections * self.service.requests_per_task
+        for wave in in_waves(calls, wave_size, self.service.task_seconds):
             answers = self._send(wave, schema)
             if self.array_name and (failure := answers.where(~is_settled).select("path", "http_status").first()):
                 raise ServiceError(f"no usable answer to {failure.path}; the last status was {failure.http_status}")
@@ -93,7 +100,7 @@ class _Journal:
         return answers.where(is_settled).unionByName(latest_per_key(still_open, ["path"], "fetched_at"))
 
     def _send(self, calls: DataFrame, schema: StructType) -> DataFrame:
-        spread = calls.repartition(self.service.connections, "path").sortWithinPartitions("path")
+        spread = calls.repartitionByRange(self.service.connections, "path").sortWithinPartitions("path")
         ask = partial(self.service.answer_batches, array_name=self.array_name)
         answers = spread.mapInArrow(ask, schema[:-1]).withColumn("fetched_at", F.current_timestamp())
         folder = f"{self.folder}/{uuid.uuid4().hex}"

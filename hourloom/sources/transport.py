@@ -88,7 +88,8 @@ class Service:
     """A transport and how hard to press it.
 
     At most `connections` tasks run at once, each with about `requests_per_task`, and a request gets
-    `attempts`. One that can be split is sent again in parts if its answer passes `split_bytes`.
+    `attempts`. One that can be split is sent again in parts if its answer passes `split_bytes`. Tasks get
+    more requests as long as they finish within about `task_seconds`, which bounds the work that a stop loses.
     """
 
     transport: Transport
@@ -98,6 +99,7 @@ class Service:
     first_wait_seconds: float = 1.0
     requests_per_task: int = 1000
     split_bytes: int = 16 * 2**20
+    task_seconds: float = 30
 
     def get(self, path: str, array_name: str | None = None, max_bytes: int | None = None) -> tuple[Response, bool]:
         """Ask until the answer is final, waiting twice as long each time; return the last one and whether it is.

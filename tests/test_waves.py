@@ -30,3 +30,14 @@ def test_no_calls_make_one_empty_wave(spark):
 def test_a_wave_does_not_scan_the_other_waves(spark):
     first = next(in_waves(task_calls(spark, 1_000_000), 1000))
     assert 0 < first.count() <= rows_scanned(first) <= 40_000
+
+
+def test_waves_grow_while_they_are_quick_and_hold_neighbouring_calls(spark):
+    calls = task_calls(spark, 700)
+    waves = [rows_of(wave) for wave in in_waves(calls, 10, wave_seconds=3600)]
+    assert [len(wave) for wave in waves] == [10, 80, 610]
+    assert [call for wave in waves for call in wave] == rows_of(calls)
+
+
+def test_slow_waves_keep_their_size(spark):
+    assert [wave.count() for wave in in_waves(task_calls(spark, 30), 10, wave_seconds=1e-6)] == [10, 10, 10]
