@@ -22,13 +22,15 @@ HEADER, PROJECTS, TOTALS = 0, 1, 2
 
 
 def _column_places(cells: DataFrame, page_columns: int) -> DataFrame:
-    """For each person and instant: its `page`, its `place` there from 1, and the page's `width`."""
-    columns = cells.where(F.isnull("project")).select("user_name", F.isnull("start_ms").alias("is_last"), "start_ms")
+    """For each person and instant: its total `hours`, its `page`, its `place` there from 1, and the page's `width`."""
+    totals = cells.where(F.isnull("project"))
+    columns = totals.select("user_name", F.isnull("start_ms").alias("is_last"), "start_ms", "hours")
     numbered = scan(columns, ["user_name"], ["is_last", "start_ms"], n=count_before(), total=group_sum(F.lit(1)))
     page = F.floor(F.col("n") / page_columns)
     return numbered.select(
         "user_name",
         "start_ms",
+        "hours",
         page.alias("page"),
         (F.col("n") % page_columns + 1).cast("int").alias("place"),
         F.least(F.col("total") - page * page_columns, F.lit(page_columns)).cast("int").alias("width"),
@@ -46,32 +48,35 @@ def _join_cells(filled: Column, width: Column) -> Column:
     return F.concat(F.array_join(F.transform(filled, after_gap), ""), trailing)
 
 
+def _margin_lines(places: DataFrame, zone: str) -> DataFrame:
+    """The header and the total line of each page. They have every column, so they need no join and have no gaps."""
+    heading = F.coalesce(instant_label("start_ms", zone), F.lit(TOTAL_LABEL))
+    column = F.struct("place", heading.alias("heading"), F.col("hours").cast("string").alias("text"))
+    pages = places.select("user_name", "page", column.alias("column")).groupBy("user_name", "page")
+    header = F.concat(F.lit("project,is_total,"), F.array_join("columns.heading", ","))
+    totals = F.concat(F.lit(f"{TOTAL_LABEL},true,"), F.array_join("columns.text", ",", ""))
+    lines = F.stack(F.lit(2), F.lit(HEADER), header, F.lit(TOTALS), totals).alias("section", "line_text")
+    return pages.agg(F.sort_array(F.collect_list("column")).alias("columns")).select("user_name", "page", lines)
+
+
+def _project_lines(cells: DataFrame, places: DataFrame) -> DataFrame:
+    """The line of each project on each page where it has a cell."""
+    booked = cells.dropna(subset=["project", "hours"])
+    placed = skew_join(booked, places.drop("hours"), ["user_name", "start_ms"], nulls_match=True)
+    filled = F.sort_array(F.collect_list(F.struct("place", F.col("hours").cast("string").alias("text"))))
+    lines = placed.groupBy("user_name", "page", "project", "width").agg(filled.alias("filled"))
+    label = F.concat(F.lit('"'), F.replace("project", F.lit('"'), F.lit('""')), F.lit('",false'))
+    text = F.concat(label, _join_cells(F.col("filled"), F.col("width")))
+    return lines.select("user_name", "page", F.lit(PROJECTS).alias("section"), "project", text.alias("line_text"))
+
+
 def instant_sheet_lines(cells: DataFrame, zone: str, page_columns: int | None = None) -> DataFrame:
     """`instant_cells` as `line_text`, to be ordered by `user_name`, `page`, `section` and `project`.
 
     A line has the project, whether it `is_total`, and the cells. Without `page_columns` all is on page 0.
     """
     places = _column_places(cells, page_columns or 2**62)
-    placed = skew_join(cells, places, ["user_name", "start_ms"], nulls_match=True)
-    in_total_row = F.isnull("project")
-    heading = F.when(in_total_row, F.coalesce(instant_label("start_ms", zone), F.lit(TOTAL_LABEL)))
-    own_section = F.when(in_total_row, TOTALS).otherwise(PROJECTS)
-    texts = F.stack(F.lit(2), F.lit(HEADER), heading, own_section, F.col("hours").cast("string"))
-    line = ["user_name", "page", "section", "project"]
-    lines = (
-        placed.select("*", texts.alias("section", "text"))
-        .dropna(subset=["text"])
-        .groupBy(*line, "width")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("filled"))
-    )
-    quoted_project = F.format_string('"%s"', F.replace("project", F.lit('"'), F.lit('""')))
-    section = F.col("section")
-    label = (
-        F.when(section == HEADER, "project,is_total")
-        .when(section == TOTALS, f"{TOTAL_LABEL},true")
-        .otherwise(F.concat(quoted_project, F.lit(",false")))
-    )
-    return lines.select(*line, F.concat(label, _join_cells(F.col("filled"), F.col("width"))).alias("line_text"))
+    return _project_lines(cells, places).unionByName(_margin_lines(places, zone), allowMissingColumns=True)
 
 
 def parse_instant_sheets(pages: DataFrame, *keep: str) -> DataFrame:
