@@ -7,17 +7,22 @@ with in that team. The model is a sparse table of votes, and predicting is a joi
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.models.features import words
-from hourloom.operators.joins import skew_join, with_group_values
+from hourloom.operators.joins import skew_join, top_per_key, with_group_values
 from hourloom.scratch import materialize
 
 # The clue that every entry has. Its votes are the team's habits, and its favourite is the baseline.
 TEAM_CLUE = "#team"
 # Imaginary sightings elsewhere, which keep a clue seen once or twice from sounding certain.
 DOUBT = 2.0
+# How many of each clue's votes are counted first, and by what factor each recount takes more.
+_DEPTH = 8
 
 
 def _clues() -> Column:
@@ -43,24 +48,58 @@ def train(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _ballots(model: DataFrame, asked: DataFrame, depth: int) -> DataFrame:
+    """The `depth` strongest `votes` of each clue in `asked`. The next one, without its list, bounds all others."""
+    clue = ["team_id", "clue"]
+    wanted = skew_join(model, asked.select(*clue).distinct(), clue, "left_semi")
+    # Fixed-point votes add up the same in any order, so ties always fall the same way.
+    votes = wanted.select(*clue, "list_id", "is_favourite", (F.col("vote") * 1e6).cast("long").alias("points"))
+    ranked = top_per_key(votes, clue, [F.desc("points"), F.desc("is_favourite"), "list_id"], depth + 1, "rank")
+    is_usual = F.col("is_favourite") & (F.col("clue") == TEAM_CLUE)
+    named = F.when(F.col("rank") <= depth, F.col("list_id"))
+    vote = F.struct(named.alias("list_id"), "points", is_usual.alias("is_usual"))
+    return ranked.groupBy(*clue).agg(F.collect_list(vote).alias("votes"))
+
+
+def _verdicts(model: DataFrame, cases: DataFrame, depth: int) -> DataFrame:
+    """Each case's winner among its `_ballots`, and whether it `is_open`: the uncounted votes could still change it."""
+    asked = cases.select("case_no", "team_id", F.explode("clues").alias("clue"))
+    met = skew_join(asked, _ballots(model, asked, depth), ["team_id", "clue"], "inner")
+    # Ballots are opened only where their case is summed, so pairs of case and list are never shuffled.
+    votes = met.select("case_no", "votes").repartition("case_no").select("case_no", F.inline("votes"))
+    tallies = votes.groupBy("case_no", "list_id").agg(F.sum("points").alias("score"), F.max("is_usual").alias("usual"))
+    is_named = F.col("list_id").isNotNull()
+    standing = F.when(is_named, F.struct((-F.col("score")).alias("deficit"), "list_id"))
+    counted = tallies.groupBy("case_no").agg(
+        F.sort_array(F.collect_list(standing)).alias("standings"),
+        F.max(F.when(~is_named, F.col("score"))).alias("uncounted"),
+        F.max(F.when(F.col("usual"), F.col("list_id"))).alias("usual_list_id"),
+    )
+    winner, runner_up = F.get("standings", 0), F.get("standings", 1)
+    is_open = runner_up["deficit"] - winner["deficit"] <= F.col("uncounted")
+    suggested = winner["list_id"].alias("suggested_list_id")
+    return counted.select("case_no", suggested, "usual_list_id", is_open.alias("is_open"))
+
+
 def predict(model: DataFrame, entries: DataFrame, *keep: str) -> DataFrame:
     """Per `entry_pos`: `suggested_list_id` and the team's most frequent list, `usual_list_id`.
 
-    Both are null for a team that the model has not seen. Entries with the same team and clues are one case,
-    which meets the votes only once.
+    Both are null for a team that the model has not seen. Entries with the same team and clues are one case.
+    A common word votes for nearly every list of a large team, so a case first meets only its clues' strongest
+    votes, and then ever more, until the rest cannot close the winner's lead. The result is that of a full count.
     """
     rows = entries.select("entry_pos", *keep, "team_id", _clues().alias("clues"))
     rows = materialize(rows.withColumn("case", F.unhex(F.sha2(F.to_json(F.struct("team_id", "clues")), 256))))
-    cases = rows.select("case", "team_id", "clues").distinct().withColumn("clue", F.explode("clues")).drop("clues")
-    tallies = skew_join(cases, model, ["team_id", "clue"]).groupBy("case", "list_id").agg(
-        # Fixed-point votes add up the same in any order, so ties always fall the same way.
-        F.sum((F.col("vote") * 1e6).cast("long")).alias("score"),
-        F.max(F.col("is_favourite") & (F.col("clue") == TEAM_CLUE)).alias("is_usual"),
-    )
-    verdicts = tallies.groupBy("case").agg(
-        F.min_by("list_id", F.struct(-F.coalesce("score", F.lit(-1)), "list_id")).alias("suggested_list_id"),
-        F.max(F.when(F.col("is_usual"), F.col("list_id"))).alias("usual_list_id"),
-    )
+    distinct = rows.select("case", "team_id", "clues").distinct()
+    cases = materialize(distinct.withColumn("case_no", F.monotonically_increasing_id()))
+    undecided, decided = cases, []
+    for power in count(1):
+        counted = materialize(_verdicts(model, undecided, _DEPTH**power).fillna({"is_open": False}))
+        decided.append(counted.where(~F.col("is_open")).drop("is_open"))
+        if counted.where("is_open").isEmpty():
+            break
+        undecided = materialize(undecided.join(counted.where("is_open"), "case_no", "left_semi"))
+    verdicts = cases.select("case", "case_no").join(reduce(DataFrame.union, decided), "case_no").drop("case_no")
     return skew_join(rows.select("entry_pos", *keep, "case"), verdicts, ["case"]).drop("case")
 
 

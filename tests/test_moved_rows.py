@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hourloom.models import suggestion
 from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.timesheet import instant_cells
 from hourloom.plans.defaults import BILLING_PERIOD
@@ -46,3 +47,22 @@ def test_a_sheets_header_and_totals_need_no_join(spark, measured):
     assert lines[1][-1] == '"Alpha",false,,1.0,1.0' + "," * 119 + ",2.0"
     assert lines[2][-1] == "Total,true,0.0,1.0,1.0" + ",0.0" * 119 + ",2.0"
     assert joined == cells.dropna(subset=["project"]).count() == 3
+
+
+def test_suggesting_does_not_pair_every_entry_with_every_list_of_its_team(spark, measured):
+    columns = ["id AS entry_pos", "'T1' AS team_id", "1L AS user_id", "concat('l', id % 200) AS list_id"]
+    history = spark.range(600).selectExpr(*columns, "concat('meeting about topic', id % 200) AS time_description")
+    model = materialize(suggestion.train(history))
+    found, shuffled = measured(lambda: suggestion.predict(model, history.where("entry_pos < 200")))
+    assert found == [(n, f"l{n}", "l0") for n in range(200)]
+    assert shuffled < 200 * 200 / 4
+
+
+def test_a_list_that_is_last_for_every_clue_wins_by_the_sum_of_its_votes(spark):
+    votes = [("T1", clue, f"{clue}{n}", 0.5, n == 0) for clue in "abc" for n in range(70)]
+    votes += [("T1", clue, "last", 0.2, False) for clue in "abc"] + [("T1", suggestion.TEAM_CLUE, "usual", 0.1, True)]
+    model = spark.createDataFrame(votes, ["team_id", "clue", "list_id", "vote", "is_favourite"])
+    asked = [(1, "T1", 1, "a b c"), (2, "T1", 1, "b c"), (3, "T1", 1, "")]
+    entries = spark.createDataFrame(asked, ["entry_pos", "team_id", "user_id", "time_description"])
+    found = builders.rows_of(suggestion.predict(model, entries))
+    assert found == [(1, "last", "usual"), (2, "b0", "usual"), (3, "usual", "usual")]
