@@ -135,9 +135,15 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
-    """Number all rows in ascending `order`, from `first` and without gaps."""
-    numbered = scan(rows.withColumn("_all", F.lit(True)), ["_all"], order, **{name: count_before()})
-    return numbered.withColumn(name, F.col(name) + first).drop("_all")
+    """Number all rows in ascending `order`, from `first` and without gaps. They are shuffled only once."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # These ids are consecutive within a slice, so each slice only needs shifting to where the one before it ends.
+    sliced = materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("lowest"))
+    earlier = F.sum("size").over(_before(Window.partitionBy(F.lit(True)).orderBy(_SLICE)))
+    shifts = sizes.select(_SLICE, (F.coalesce(earlier, F.lit(0)) - F.col("lowest")).alias("_shift"))
+    shifted = skew_join(sliced, F.broadcast(shifts), [_SLICE])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift") + first).drop(_SLICE, "_shift")
 
 
 def segments(

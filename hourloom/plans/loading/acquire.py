@@ -22,7 +22,7 @@ from hourloom.period import Period
 from hourloom.plans.defaults import PAGE_COLUMNS
 from hourloom.plans.reports.period_run import Layout, run_period
 from hourloom.scratch import materialize
-from hourloom.session import run_together
+from hourloom.session import default_settings, run_together
 from hourloom.sinks.output import Output
 from hourloom.sources import saved_files
 from hourloom.sources import service as remote
@@ -167,6 +167,8 @@ def restore_tables(
         if first is None:
             raise ValueError(f"{teams_path} names no team")
         team_id = first.team_id
-    raw = saved_files.scan_time_entries(tables.spark, entries_path, team_id, lines)
-    docs = saved_files.scan_tasks(tables.spark, tasks_path, lines, by_precedence=True)
-    _store_new(tables, time_entries=raw, task_docs=docs, **listings)
+    # Every row is staged before it is stored, so the denser codec pays several times.
+    with default_settings(tables.spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        raw = saved_files.scan_time_entries(tables.spark, entries_path, team_id, lines)
+        docs = saved_files.scan_tasks(tables.spark, tasks_path, lines, by_precedence=True)
+        _store_new(tables, time_entries=raw, task_docs=docs, **listings)

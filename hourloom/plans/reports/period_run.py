@@ -40,9 +40,9 @@ class Layout:
 
 
 def save_snapshots(out: Output, raw: DataFrame, docs: DataFrame) -> None:
-    """Save rows of `time_entries` and `task_docs` as JSON Lines, from which the tables can be restored."""
-    out.write_json("snapshots/time_entries", raw)
-    out.write_json("snapshots/tasks", docs)
+    """Save rows of `time_entries` and `task_docs` as gzipped JSON Lines, from which the tables can be restored."""
+    out.write_json("snapshots/time_entries", raw, compressed=True)
+    out.write_json("snapshots/tasks", docs, compressed=True)
 
 
 def _write_sheets(out: Output, sheets: DataFrame, period: Period, layout: Layout) -> None:

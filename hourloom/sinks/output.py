@@ -30,6 +30,8 @@ CSV_DIALECT = {
 
 # What Spark's writers leave in a folder: data files, partition folders and hidden bookkeeping.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+# One task has to read a whole gzip file, so each is kept short.
+_GZIP_FILES = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -81,10 +83,10 @@ class Output:
         """A Parquet table, with its columns in the order of `schema`."""
         return self._load(name, "parquet", schema).select(*schema.names)
 
-    def write_json(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a JSON Lines snapshot and return what it now holds."""
+    def write_json(self, name: str, rows: DataFrame, compressed: bool = False) -> DataFrame:
+        """Replace a JSON Lines snapshot, optionally in gzip files, and return what it now holds."""
         options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-        self._save(name, "json", rows, **options)
+        self._save(name, "json", rows, **options, **(_GZIP_FILES if compressed else {}))
         return self._load(name, "json", rows.schema, **options, mode="FAILFAST")
 
     def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -68,7 +68,8 @@ def _documents(
     if not lines and checked.count() < max(len(documents.inputFiles()), 1):
         raise ValueError(f"{path} is empty or includes an empty file")
     # A response is a snapshot of its own, while the rows of all files in a folder make one together.
-    folder = F.struct(F.regexp_replace("file", "[^/]*$", "").alias("file"), *[F.lit(0).alias(n) for n in _ORIGIN[1:]])
+    parent = F.left("file", F.length("file") - F.length(F.substring_index("file", "/", -1)))
+    folder = F.struct(parent.alias("file"), *[F.lit(0).alias(name) for name in _ORIGIN[1:]])
     rows = checked.where(F.col("row").isNotNull()).select(*_ORIGIN, folder.alias("snapshot"), "row.*").drop("flaw")
     return responses.withColumn("snapshot", F.struct(*_ORIGIN)), rows
 
@@ -86,7 +87,15 @@ def scan_time_entries(spark: SparkSession, path: str, team_id: str, lines: bool
     responses, rows = _documents(spark, path, lines, "time_entries", payloads.check_entry_responses)
     listed = payloads.response_raw_entries(responses, *_ORIGIN, "snapshot", "fetched_at").drop("item")
     entries = listed.withColumn("team_id", F.lit(team_id)).unionByName(rows.withColumnRenamed("entry_pos", "item_pos"))
-    return number_rows(entries, ["snapshot", "item_pos", *_ORIGIN], "entry_pos").select(*TABLES["time_entries"].names)
+    # Paths are long and nearly alike, so rows are sorted by their ranks instead of carrying them along.
+    paths = responses.select("file").union(rows.select(F.explode(F.array("file", "snapshot.file")))).distinct()
+    ranks = F.broadcast(materialize(number_rows(paths, ["file"], "file_no")))
+    start = {f"snapshot_{name}": F.col("snapshot")[name] for name in _ORIGIN}
+    ranked = entries.withColumns(start).join(ranks, "file")
+    ranked = ranked.join(ranks.toDF("snapshot_file", "snapshot_no"), "snapshot_file")
+    order = ["snapshot_no", "snapshot_block", "snapshot_line", "item_pos", "file_no", "block", "line"]
+    numbered = number_rows(ranked.drop("file", "snapshot", "snapshot_file"), order, "entry_pos")
+    return numbered.select(*TABLES["time_entries"].names)
 
 
 def check_task_maps(documents: DataFrame) -> DataFrame:

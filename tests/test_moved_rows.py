@@ -7,7 +7,10 @@ from hourloom.models import suggestion
 from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.timesheet import instant_cells
 from hourloom.plans.defaults import BILLING_PERIOD
+from hourloom.plans.reports.period_run import save_snapshots
 from hourloom.scratch import materialize
+from hourloom.sinks.output import Output
+from hourloom.sources.saved_files import scan_time_entries
 from tests import builders
 
 
@@ -66,3 +69,14 @@ def test_a_list_that_is_last_for_every_clue_wins_by_the_sum_of_its_votes(spark):
     entries = spark.createDataFrame(asked, ["entry_pos", "team_id", "user_id", "time_description"])
     found = builders.rows_of(suggestion.predict(model, entries))
     assert found == [(1, "last", "usual"), (2, "b0", "usual"), (3, "usual", "usual")]
+
+
+def test_a_snapshot_is_compressed_and_restored_in_order_with_one_shuffle(spark, measured, tmp_path):
+    entries = [builders.entry(3 * n, "2019-01-07 09:00") for n in reversed(range(1000))]
+    raw = builders.frame(spark, "time_entries", entries).repartition(3)
+    save_snapshots(Output(spark, str(tmp_path)), raw, builders.frame(spark, "task_docs", []))
+    saved = tmp_path / "snapshots" / "time_entries"
+    found, shuffled = measured(lambda: scan_time_entries(spark, str(saved), "").select("entry_pos", "time_id"))
+    assert found == [(n, f"e{3 * n}") for n in range(1000)]
+    assert shuffled < 1.2 * len(entries)
+    assert {path.suffix for path in saved.glob("part-*")} == {".gz"}
