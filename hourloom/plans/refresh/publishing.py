@@ -20,6 +20,7 @@ from hourloom.sinks.output import Output
 from hourloom.sources import payloads
 
 REPORT = ["team_id", "week_start"]
+_PER_TASK = [*REPORT, "user_id", "user_name", "task_id"]
 
 CURRENT_TASKS = TableSpec(
     "current_tasks",
@@ -58,21 +59,31 @@ def _counted(entries: DataFrame, zone: str) -> DataFrame:
     return usable.withColumn("week_start", local_week("start_ms", zone))
 
 
-def _reports(counted: DataFrame, tasks: DataFrame, members: DataFrame) -> DataFrame:
-    per_task = sum_time(counted, *REPORT, "user_id", "user_name", "task_id")
+def _reports(per_task: DataFrame, tasks: DataFrame, members: DataFrame) -> DataFrame:
     booked = with_project(filter_assignees(per_task, members), tasks).dropna(subset=["project"])
     return sum_time(booked, *WEEKLY_REPORTS.keys).drop("entries")
 
 
+def _unpaired(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).count().where(F.col("count") == 1).drop("count")
+
+
 def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that only one of two tables of distinct rows has."""
-    return old.unionByName(new).groupBy(*old.columns).count().where(F.col("count") == 1).drop("count")
+    return _unpaired(old.unionByName(new))
 
 
 def _among(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
     return skew_join(rows, listed.select(*keys).distinct(), keys, "left_semi")
 
 
+def _task_time(entries: DataFrame, zone: str) -> DataFrame:
+    """Sum entries read across a merge: each task's time after it, null if none is left, and whether it `is_edited`."""
+    old_ms, new_ms = (F.sum(F.when(F.col(side), F.col("duration_ms"))) for side in ("was", "remains"))
+    per_task = _counted(entries, zone).groupBy(*_PER_TASK)
+    return per_task.agg(new_ms.alias("duration_ms"), (~old_ms.eqNullSafe(new_ms)).alias("is_edited"))
+
+
 def _load_responses(data: Inputs, out: Output, stored: list[CommitTable], version: int) -> None:
     """Bring each stored table to `version`, unless a run that was stopped has done so already."""
     entries, tasks, members = stored
@@ -100,16 +111,22 @@ def _load_responses(data: Inputs, out: Output, stored: list[CommitTable], versio
 def _reissue(out: Output, stored: list[CommitTable], version: int, zone: str) -> None:
     """Work out again the reports that the stored tables' `version` touches, and replace those that differ."""
     entries, tasks, members = stored
-    reports, counted = out.commit_table(WEEKLY_REPORTS), _counted(entries.read(), zone)
-    weeks = entries.parts_changed(version)
-    edited = _differing(entries.read(version, weeks), entries.read(parts=weeks))
-    moved = _differing(*[tasks.read(before).select("task_id", "list_name") for before in (version, None)])
-    relisted = _differing(*[team_users(members.read(before)) for before in (version, None)])
-    touching = _counted(edited, zone).union(_among(counted, moved, "task_id"))
-    touched = materialize(touching.union(_among(counted, relisted, "user_id", "team_id")).select(*REPORT).distinct())
-
-    old = _among(reports.read(parts=reports.parts_of(touched)), touched, *REPORT).drop("reissued")
-    new = materialize(_reports(_among(counted, touched, *REPORT), tasks.read(), members.read()))
+    reports = out.commit_table(WEEKLY_REPORTS)
+    rewritten = tasks.read_across(version).where(F.col("was") != F.col("remains"))
+    moved = materialize(_unpaired(rewritten.select("task_id", "list_name")))
+    relisted = materialize(_differing(*[team_users(members.read(before)) for before in (version, None)]))
+    # A task's move or a change of members may touch any week, an edited entry only its own.
+    weeks = None
+    if moved.isEmpty() and relisted.isEmpty():
+        # Entries are stored by their week in UTC, which a local week overlaps on one side.
+        weeks = {week + step for week in entries.parts_changed(version) for step in (-1, 0, 1)}
+    per_task = materialize(_task_time(entries.read_across(version, weeks), zone))
+    touching = per_task.where("is_edited").union(_among(per_task, moved, "task_id"))
+    touched = materialize(touching.union(_among(per_task, relisted, "user_id", "team_id")).select(*REPORT).distinct())
+
+    old = materialize(_among(reports.read(parts=reports.parts_of(touched)), touched, *REPORT).drop("reissued"))
+    remaining = _among(per_task.dropna(subset=["duration_ms"]), touched, *REPORT)
+    new = materialize(_reports(remaining, tasks.read(), members.read()))
     changed = _differing(old, new).select(*REPORT).distinct()
     filled = new.select(*REPORT, F.lit("reissued").alias("action")).distinct()
     notices = out.write_table(f"notices/issue={version}", changed.join(filled, REPORT, "left").fillna("withdrawn"))
@@ -131,7 +148,8 @@ def publish_reports(data: Inputs, out: Output, zone: str) -> DataFrame:
         lambda: members.create(data.members()),
     )
     reports = out.commit_table(WEEKLY_REPORTS)
-    first = _reports(_counted(entries.read(before=1), zone), tasks.read(before=1), members.read(before=1))
+    per_task = sum_time(_counted(entries.read(before=1), zone), *_PER_TASK)
+    first = _reports(per_task, tasks.read(before=1), members.read(before=1))
     reports.create(first.withColumn("reissued", F.lit(False)))
 
     version = reports.next_version()

@@ -87,6 +87,21 @@ class CommitTable:
         wanted = [listed for part, listed in folders.items() if parts is None or part in parts]
         return self._current(wanted).select(*self.columns)
 
+    def read_across(self, version: int, parts: Container[int] | None = None) -> DataFrame:
+        """The rows on either side of a merge: whether each `was` in the table before it, and `remains` after it.
+
+        A row that the merge left alone comes once, so comparing the two states takes one pass over the table.
+        """
+        earlier = self._folders(version)
+        stored = self._current([listed for part, listed in earlier.items() if parts is None or part in parts])
+        later = self._folders(version + 1)
+        changes = self._scan(later[part][-1] for part in self.parts_changed(version) if parts is None or part in parts)
+        identity = ["_part", *self.keys]
+        replaced = changes.select(*identity, F.lit(False).alias("remains")).distinct()
+        old = skew_join(stored, replaced, identity, nulls_match=True).fillna({"remains": True})
+        new = changes.where("_present").withColumns({"was": F.lit(False), "remains": F.lit(True)})
+        return old.withColumn("was", F.lit(True)).unionByName(new).select(*self.columns, "was", "remains")
+
     def create(self, rows: DataFrame) -> None:
         """Make `rows` the first version, unless the table exists."""
         self._commit(self._marked(rows), 0)

@@ -7,6 +7,7 @@ from hourloom.models import suggestion
 from hourloom.operators.sheet_text import instant_sheet_lines
 from hourloom.operators.timesheet import instant_cells
 from hourloom.plans.defaults import BILLING_PERIOD
+from hourloom.plans.refresh.jobs import incremental_report_run
 from hourloom.plans.reports.period_run import save_snapshots
 from hourloom.scratch import materialize
 from hourloom.sinks.output import Output
@@ -80,3 +81,17 @@ def test_a_snapshot_is_compressed_and_restored_in_order_with_one_shuffle(spark,
     assert found == [(n, f"e{3 * n}") for n in range(1000)]
     assert shuffled < 1.2 * len(entries)
     assert {path.suffix for path in saved.glob("part-*")} == {".gz"}
+
+
+def test_reissuing_does_not_shuffle_the_history_for_each_kind_of_change(spark, measured, tmp_path):
+    kept = [builders.entry(n, "2019-01-07 09:00", assignee={"id": 2, "username": "Bia"}) for n in range(1, 2001)]
+    data = builders.write_tables(
+        tmp_path / "data",
+        time_entries=[builders.entry(0, "2019-01-07 09:00"), *kept],
+        entry_payloads=[builders.response(1, "2019-01-07", [builders.entry(0, "2019-01-07 09:00", 2 * builders.HOUR)])],
+        task_docs=[builders.doc(1, "t1")],
+        rosters=[builders.roster(1, builders.team("T1", (1, "Ana"), (2, "Bia")))],
+    )
+    found, shuffled = measured(lambda: incremental_report_run(spark, data, str(tmp_path)))
+    assert [row[2:] for row in found] == [("Ana", "Alpha", 2.0, True), ("Bia", "Alpha", 2000.0, True)]
+    assert shuffled < 3 * len(kept)
