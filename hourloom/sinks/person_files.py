@@ -101,7 +101,7 @@ def write_instant_cells(out: Output, cells: DataFrame, zone: str) -> None:
         "hours",
     ]
     order = [F.isnull("project"), "project", F.isnull("start_ms"), "start_ms"]
-    out.write_csv("instant_cells", _per_person(cells, order, columns), ["person"])
+    out.write_csv_folders("instant_cells", _per_person(cells, order, columns), ["person"])
 
 
 def write_instant_sheets(out: Output, lines: DataFrame) -> None:

@@ -75,3 +75,10 @@ def test_a_run_by_instant_commits_no_folder_per_person(spark, one_entry, tmp_pat
     reports.timesheet_report(spark, one_entry, str(tmp_path), DAY, grain="instant")
     assert len([*tmp_path.rglob("instant_sheets/*/page=0/*.csv"), *tmp_path.rglob("tasks/*/*.csv")]) == 2
     assert "person" not in committed_by()
+
+
+def test_instant_cells_commit_no_folder_per_person(spark, one_entry, tmp_path, committed_by):
+    reports.timesheet_by_start_instant(spark, one_entry, str(tmp_path), DAY)
+    (path,) = tmp_path.rglob("instant_cells/*/*.csv")
+    assert path.read_text().splitlines()[-1] == "Total,true,Total,,1.0"
+    assert "person" not in committed_by()
