@@ -87,7 +87,7 @@ def read_task_reports(out: Output) -> DataFrame:
 def write_timesheets(out: Output, lines: DataFrame, period: Period) -> None:
     """Write each person's `period_lines` wide: projects in order, the total row last, empty cells blank."""
     ordered = _per_person(lines, ["is_total", "project"], ["project", "is_total", "cells"])
-    out.write_csv("timesheets", spread_days(ordered, period), ["person"])
+    out.write_csv_folders("timesheets", spread_days(ordered, period), ["person"])
 
 
 def write_instant_cells(out: Output, cells: DataFrame, zone: str) -> None:

@@ -82,3 +82,10 @@ def test_instant_cells_commit_no_folder_per_person(spark, one_entry, tmp_path, c
     (path,) = tmp_path.rglob("instant_cells/*/*.csv")
     assert path.read_text().splitlines()[-1] == "Total,true,Total,,1.0"
     assert "person" not in committed_by()
+
+
+def test_daily_timesheets_commit_no_folder_per_person(spark, one_entry, tmp_path, committed_by):
+    reports.timesheet_report(spark, one_entry, str(tmp_path), DAY)
+    (path,) = tmp_path.rglob("timesheets/*/*.csv")
+    assert path.read_text() == "project,is_total,2019-01-07,total\nAlpha,false,1.0,1.0\nTotal,true,1.0,1.0\n"
+    assert "person" not in committed_by()
