@@ -100,6 +100,12 @@ class Output:
         """A CSV report whose text cells are never null, so that an empty one is empty text."""
         return self._load(name, "csv", schema, **CSV_DIALECT, multiLine="true", mode="FAILFAST").fillna("")
 
+    def read_csv_folders(self, name: str, schema: str) -> DataFrame:
+        """`read_csv` for very many small files, with each row's `file` in place of the partition columns."""
+        # Every file gets a parser of its own, whose buffer would otherwise take megabytes.
+        options = {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "inputBufferSize": "16384"}
+        return self._load_folders(name, "csv", schema, **options).fillna("")
+
     def write_text(self, name: str, lines: DataFrame, partition_by: Sequence[str] = (), suffix: str = ".txt") -> None:
         """Replace a text report by the one column of `lines`."""
         self._save(name, "text", lines, partition_by, **NO_CHECKSUM_FILES)

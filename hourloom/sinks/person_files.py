@@ -26,7 +26,7 @@ from hourloom.sinks.output import Output, in_file_order
 _FEWEST_ROWS_PER_TASK = 250
 
 PEOPLE_SCHEMA = "person STRING, user_name STRING, task_file STRING, timesheet_file STRING"
-TASK_FILE_SCHEMA = "index BIGINT, Project STRING, Task STRING, hours DOUBLE, person STRING"
+TASK_FILE_SCHEMA = "index BIGINT, Project STRING, Task STRING, hours DOUBLE"
 
 
 def period_report_name(kind: Column, period: Period) -> Column:
@@ -73,7 +73,8 @@ def write_task_reports(out: Output, task_rows: DataFrame) -> None:
 
 def read_task_reports(out: Output) -> DataFrame:
     """The rows of all task reports, with the user name and file name that the people index gives them."""
-    rows = skew_join(out.read_csv("tasks", TASK_FILE_SCHEMA), out.read_csv("people", PEOPLE_SCHEMA), ["person"])
+    written = _with_owner(out.read_csv_folders("tasks", TASK_FILE_SCHEMA))
+    rows = skew_join(written, out.read_csv("people", PEOPLE_SCHEMA), ["person"])
     return rows.select(
         "user_name",
         F.col("index").alias("row_index"),

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hourloom import Period
+from hourloom.plans.reports import jobs as reports
+from hourloom.sinks import person_files
 from hourloom.sinks.output import Output
 from tests.awkward_data import NAMES
-from tests.builders import doc, entry, roster, session_settings, team, write_tables
+from tests.builders import doc, entry, roster, rows_of, session_settings, team, write_tables
 
 DAY = Period.parse("2019-01-07", "2019-01-07")
 
@@ -89,3 +91,15 @@ def test_daily_timesheets_commit_no_folder_per_person(spark, one_entry, tmp_path
     (path,) = tmp_path.rglob("timesheets/*/*.csv")
     assert path.read_text() == "project,is_total,2019-01-07,total\nAlpha,false,1.0,1.0\nTotal,true,1.0,1.0\n"
     assert "person" not in committed_by()
+
+
+def test_reading_task_reports_takes_no_more_tasks_for_more_people(spark, tmp_path):
+    most_tasks, out = 4 * spark.sparkContext.defaultParallelism, Output(spark, str(tmp_path))
+    columns = ["concat('/person=', id) AS user_name", "0L AS row_index", "'' AS project", "'a' AS task", "1D AS hours"]
+    rows = spark.range(3 * most_tasks).selectExpr(*columns)
+    person_files.write_people_index(out, rows, DAY)
+    person_files.write_task_reports(out, rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        found = person_files.read_task_reports(out)
+        assert found.rdd.getNumPartitions() <= most_tasks
+        assert rows_of(found, *rows.columns) == rows_of(rows)
